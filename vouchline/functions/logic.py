@@ -15,16 +15,6 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of any number of conditions."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of any number of conditions."""
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of a row's two-valued conditions hold."""
     return reduce(operator.add, (condition.cast("int") for condition in conditions), F.lit(0))

@@ -25,8 +25,12 @@ def standard_name(name: str) -> str:
 
 def standard_name_of(header: Column) -> Column:
     """``standard_name`` for headers that are held in a column."""
-    padding = rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
-    return F.translate(F.lower(F.regexp_replace(header, padding, "")), " ", "_")
+    return F.translate(F.lower(strip(header)), " ", "_")
+
+
+def strip(text: Column) -> Column:
+    """Remove outer white space of every kind; ``trim`` removes only plain spaces."""
+    return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
 
 
 def title_case(text: Column) -> Column:
@@ -34,8 +38,8 @@ def title_case(text: Column) -> Column:
 
     ``initcap`` alone does not start a new word after an apostrophe, an underscore or a digit.
     """
-    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    words = F.regexp_extract_all(text, F.lit(f"(?s)(?=.)[{_CASED}]*+[^{_CASED}]*+"), 0)
+    return F.array_join(F.transform(words, F.initcap), "")
 
 
 def time_text(moment: Column) -> Column:

@@ -3,8 +3,9 @@
 from vouchline.plans.abuse.anomalies import referrer_anomaly_scores
 from vouchline.plans.abuse.claims import self_referrals, shared_transaction_claims
 from vouchline.plans.abuse.timing import referral_bursts, repeat_referees
-from vouchline.plans.audits.grants import grant_reconciliation
+from vouchline.plans.audits.grants import grant_reconciliation, refunded_grants
 from vouchline.plans.audits.keys import conflicting_keys, orphan_key_audit
+from vouchline.plans.audits.labels import stray_label_spellings
 from vouchline.plans.audits.verdicts import (
     audit_sample,
     invalid_reasons_by_month,
@@ -70,6 +71,7 @@ from vouchline.plans.validation.report import (
     current_referral_report,
     enrich_referrals,
     export_report_csv,
+    legacy_referral_report,
     referral_local_times,
     referral_rule_flags,
     validate_referrals,
@@ -115,6 +117,7 @@ __all__ = [
     "join_fanout_audit",
     "lead_key_comparison",
     "lead_status_transitions",
+    "legacy_referral_report",
     "legacy_verdict_diff",
     "linked_referral_clusters",
     "load_csv_folders",
@@ -135,12 +138,14 @@ __all__ = [
     "referrer_influence",
     "referrer_scorecard",
     "referrer_segments",
+    "refunded_grants",
     "rejected_rows",
     "repeat_referees",
     "reward_ledger",
     "score_leads",
     "self_referrals",
     "shared_transaction_claims",
+    "stray_label_spellings",
     "stream_clean_referral_logs",
     "stream_grant_state",
     "stream_lead_status",

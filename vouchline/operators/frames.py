@@ -37,8 +37,8 @@ def keep_rows(frame: DataFrame, condition: Column) -> DataFrame:
     ``where`` is pushed below the projection that makes such a column, which then parses every
     value twice or more. Exploding an array of one element or none stays above it.
     """
-    once_or_never = F.when(condition, F.array(F.lit(True)))
-    return frame.withColumn("_kept", F.explode(once_or_never)).drop("_kept")
+    once_or_never = F.explode(F.when(condition, F.expr("array(true)")))
+    return frame.withColumn("_kept", once_or_never).drop("_kept")
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:

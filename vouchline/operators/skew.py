@@ -8,8 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.sources.storage import Storage
-
 # The most keys that are split one by one; each of the others then holds under 0.1% of the rows.
 MAX_CROWDED_KEYS = 1000
 _PROBED_ROWS_PER_TASK = 200
@@ -20,7 +18,7 @@ class SkewLimits:
     """When the rows of one key are spread over several tasks. Results never depend on these."""
 
     rows_per_task: int = 250_000
-    small_input_bytes: int = 16 * 1024 * 1024
+    small_input_bytes: int = 32 * 1024 * 1024
 
     @classmethod
     def of(cls, spark: SparkSession) -> SkewLimits:
@@ -32,14 +30,9 @@ class SkewLimits:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind a frame are so small that even one key holding all is harmless."""
-    storage = Storage(rows.sparkSession)
-    room = SkewLimits.of(rows.sparkSession).small_input_bytes
-    for file in rows.inputFiles():
-        room -= storage.size_of_uri(file)
-        if room <= 0:
-            break
-    return room > 0
+    """Whether a frame, going by the size of its files, is so small that no key in it can hurt."""
+    estimated_bytes = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return estimated_bytes < SkewLimits.of(rows.sparkSession).small_input_bytes
 
 
 def crowded_keys(rows: DataFrame, key: str) -> dict[object, int]:

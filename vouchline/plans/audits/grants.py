@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.operators.frames import named, union_all
+from vouchline.operators.joins import join
 from vouchline.plans.validation.lookups import granted_checks
-from vouchline.plans.validation.report import VERDICT_TABLES, judge_referrals
+from vouchline.plans.validation.report import judge_with_repeats, read_verdict_tables
 from vouchline.plans.validation.rules import success_apart_from
-from vouchline.schema import LOGS
-from vouchline.sources.exports import read_tables
+from vouchline.schema import LOGS, PAID, REFUNDED
 
 _FINDING = """
     CASE
@@ -44,7 +44,36 @@ def reconcile_grants(judged: DataFrame, cleaned_logs: DataFrame) -> DataFrame:
     )
 
 
+def find_refunded_grants(judged: DataFrame, logs: DataFrame) -> DataFrame:
+    """Each granted referral and payment of it that was refunded and not paid again afterwards.
+
+    The report judges a payment's rows one by one, so ``passed_validation`` may well be true.
+    """
+    last_time_of = "max(if(transaction_status = '{}', transaction_at, NULL))"
+    refunded = (
+        judged.where("referee_reward_granted")
+        .groupBy("referral_id", "transaction_id")
+        .agg(
+            *named(
+                reward_value="max(reward_value)",
+                passed_validation="bool_or(valid_success)",
+                paid_at=last_time_of.format(PAID),
+                refunded_at=last_time_of.format(REFUNDED),
+            )
+        )
+        .where("refunded_at >= coalesce(paid_at, refunded_at)")
+    )
+    grants = granted_checks(logs).groupBy("referral_id").agg(*named(first_granted_at="min(created_at)"))
+    return join(refunded, grants, "referral_id")
+
+
+def refunded_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rewards granted for payments that were refunded, which may have to be taken back."""
+    tables = read_verdict_tables(spark, data_dir)
+    return find_refunded_grants(judge_with_repeats(tables), tables.usable(LOGS))
+
+
 def grant_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rewards granted to unknown or undeserving referrals, granted twice, or never granted."""
-    tables = read_tables(spark, data_dir, *VERDICT_TABLES)
-    return reconcile_grants(judge_referrals(tables), tables.cleaned(LOGS))
+    tables = read_verdict_tables(spark, data_dir)
+    return reconcile_grants(judge_with_repeats(tables), tables.cleaned(LOGS))

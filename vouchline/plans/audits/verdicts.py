@@ -11,10 +11,10 @@ from vouchline.operators.joins import join
 from vouchline.operators.ranking import top_per_key
 from vouchline.plans.validation.lookups import Lookups
 from vouchline.plans.validation.report import (
-    VERDICT_TABLES,
     judge_referrals,
     judge_with,
-    read_verdicts,
+    judge_with_repeats,
+    read_verdict_tables,
 )
 from vouchline.plans.validation.rules import REJECTING_RULES, SUCCESS_CONDITIONS, VERDICT
 from vouchline.schema import REFERRALS, SUCCESS
@@ -100,7 +100,7 @@ def draw_sample(report: DataFrame, size: int) -> DataFrame:
 
 def success_condition_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which conditions stop the referrals that are marked successful from being valid."""
-    return count_failed_conditions(read_verdicts(spark, data_dir))
+    return count_failed_conditions(judge_referrals(read_verdict_tables(spark, data_dir)))
 
 
 def invalid_reasons_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +110,9 @@ def invalid_reasons_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why the report has more rows than referrals, and where the extra rows disagree."""
-    return explain_fan_out(read_tables(spark, data_dir, *VERDICT_TABLES))
+    return explain_fan_out(read_verdict_tables(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
     """Draw a repeatable sample from each status and verdict, for checking the report by eye."""
-    return draw_sample(read_verdicts(spark, data_dir), size)
+    return draw_sample(judge_with_repeats(read_verdict_tables(spark, data_dir)), size)

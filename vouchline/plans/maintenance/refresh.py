@@ -38,16 +38,16 @@ def refresh_report(
     """
     if policy.legacy:
         raise ValueError("one arrival can change every legacy verdict; store the report anew instead")
-    touched = materialize(_touched_referrals(tables, arrivals, policy.lead_key))
-    referrals = materialize(join(tables.usable(REFERRALS), touched, "referral_id", "semi"))
+    touched = _touched_referrals(tables, arrivals, policy.lead_key)
+    referrals = materialize(matching(tables.usable(REFERRALS), touched, "referral_id"))
     revised = judge_referrals(narrowed_to(referrals, tables), policy)
     revised = materialize(revised.select(*REPORT_COLUMNS))
-    changes = _changed_referrals(join(table.read(), touched, "referral_id", "semi"), revised)
+    changes = _changed_referrals(matching(table.read(), referrals, "referral_id"), revised)
     table.replace_keys(join(revised, changes, "referral_id", "inner"))
 
 
 def _touched_referrals(tables: Tables, arrivals: Tables, lead_key: str) -> DataFrame:
-    """The distinct ids of the referrals that any arriving row could affect."""
+    """The ids of the referrals that any arriving row could affect."""
     referrals = tables.typed(REFERRALS)
     touched = [arrivals.typed(REFERRALS)]
     for name in arrivals.names:
@@ -61,7 +61,7 @@ def _touched_referrals(tables: Tables, arrivals: Tables, lead_key: str) -> DataF
             key, referral_column = LOOKUP_KEYS[name]
             arrived = arrivals.typed(name).selectExpr(f"{key} AS {referral_column}")
             touched.append(matching(referrals, arrived, referral_column))
-    return union_all(rows.select("referral_id") for rows in touched).distinct()
+    return union_all(rows.select("referral_id") for rows in touched)
 
 
 def _changed_referrals(stored: DataFrame, revised: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.operators.frames import keep_rows, named, union_all
+from vouchline.operators.frames import keep_rows, union_all
 from vouchline.schema import DRAFT_TRANSACTION, LEAD, REFERRALS, SIGN_UP
 from vouchline.sources.exports import read_usable
 
@@ -26,15 +26,15 @@ HALF_LIFE_DAYS = 90
 def daily_volumes(referrals: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The distinct referrals of each source on each UTC day of a period, 0 where there are none."""
     day = F.col("referral_at").cast("date").alias("referral_day")
-    made = referrals.where(F.col("referral_source").isin(*SOURCES)).select("referral_source", day, "referral_id")
+    made = referrals.select("referral_source", day, "referral_id")
     calendar = (
         referrals.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("referral_day"))
         .withColumn("referral_source", F.explode(F.lit(list(SOURCES))))
     )
-    in_period = keep_rows(made, F.col("referral_day").between(first_day, last_day))
+    counts = F.col("referral_source").isin(*SOURCES) & F.col("referral_day").between(first_day, last_day)
     return (
-        union_all([in_period, calendar])
+        union_all([keep_rows(made, counts), calendar])
         .groupBy("referral_source", "referral_day")
         .agg(F.count_distinct("referral_id").alias("actual_referrals"))
     )
@@ -43,40 +43,27 @@ def daily_volumes(referrals: DataFrame, first_day: date, last_day: date) -> Data
 def forecast_volumes(volumes: DataFrame, forecast_from: date) -> DataFrame:
     """Forecast the ``daily_volumes`` from a day on, using only the days before it.
 
-    The input has one row per source and day, so its windows are small however many referrals
-    there are.
+    The trend is a least-squares line through the volumes with their weekday factor taken out, in
+    which recent and busy days weigh most. The input has one row per source and day, so its windows
+    are small however many referrals there are.
     """
-    everything = Window.partitionBy()
-    same_weekday = Window.partitionBy(F.weekday("referral_day"))
-    same_source = Window.partitionBy("referral_source")
-    day, past, season, weight = (F.col(name) for name in ("day", "past", "season", "weight"))
-
-    def ratio(top: Column, bottom: Column) -> Column:
-        return F.coalesce(F.try_divide(top, bottom), F.lit(0.0))
-
-    def recent_mean(value: Column) -> Column:
-        return ratio(F.sum(weight * value).over(everything), F.sum(weight).over(everything))
-
-    level = ratio(past, season)
-    centred_day = day - F.col("mean_day")
-    forecast = (F.col("mean_level") + F.col("slope") * centred_day) * season * F.col("source_factor")
-    return (
-        volumes.withColumn("day", F.datediff("referral_day", F.lit(forecast_from)))
-        .withColumn("past", F.when(day < 0, F.col("actual_referrals")))
-        .withColumn("weight", F.when(day < 0, F.pow(2.0, day / HALF_LIFE_DAYS)))
-        .withColumn("season", ratio(F.avg(past).over(same_weekday), F.avg(past).over(everything)))
-        .select(
-            "*",
-            *named(
-                mean_day=recent_mean(day),
-                mean_level=recent_mean(level),
-                source_factor=ratio(F.avg(weight * past).over(same_source), F.avg(weight * past).over(everything)),
-            ),
-        )
-        .withColumn("slope", ratio(recent_mean(centred_day * level), recent_mean(centred_day**2)))
-        .where(day >= 0)
-        .select(*volumes.columns, F.round(F.greatest(forecast, F.lit(0.0)), 6).alias("forecast_referrals"))
-    )
+    steps = {
+        "past": "if(day < 0, actual_referrals, NULL)",
+        "recency": f"if(day < 0, pow(2, day / {HALF_LIFE_DAYS}), NULL)",
+        "weekday_factor": "try_divide(avg(past) OVER (PARTITION BY pmod(day, 7)), avg(past) OVER ())",
+        "source_factor": """try_divide(
+            avg(recency * past) OVER (PARTITION BY referral_source), avg(recency * past) OVER ())""",
+        "level": "try_divide(past, weekday_factor)",
+        "weight": "try_divide(recency * weekday_factor, sum(recency * weekday_factor) OVER ())",
+        "offset": "day - sum(weight * day) OVER ()",
+        "slope": "try_divide(sum(weight * offset * level) OVER (), sum(weight * pow(offset, 2)) OVER ())",
+        "trend": "sum(weight * level) OVER () + coalesce(slope, 0) * offset",
+        "forecast_referrals": "round(greatest(trend * weekday_factor * source_factor, 0), 6)",
+    }
+    days = volumes.withColumn("day", F.datediff("referral_day", F.lit(forecast_from)))
+    for name, step in steps.items():
+        days = days.withColumn(name, F.expr(step))
+    return days.where("day >= 0").select(*volumes.columns, "forecast_referrals")
 
 
 def forecast_daily_referrals(

@@ -20,7 +20,7 @@ PRIOR_VARIANCE = 0.1
 CLOCK_FEATURES = ("part_of_day", "is_weekend", "is_month_end")
 
 # Hashing needs no list of the categories, and gives those unseen in training no effect.
-_HASHED_FEATURES = 1 << 14
+_HASHED_FEATURES = 1 << 12
 _PART_OF_DAY = """
     CASE
         WHEN hour(local_at) BETWEEN 5 AND 11 THEN 'morning'
@@ -60,6 +60,7 @@ def with_log_odds(rows: DataFrame, training: DataFrame, features: Sequence[str],
         weightCol="weight",
         regParam=1 / (PRIOR_VARIANCE * cases.agg(F.sum("weight")).first()[0]),
         standardization=False,
+        tol=1e-4,
     ).fit(hasher.transform(cases))
     return hasher.transform(rows).select(*rows.columns, _log_odds(model).alias("log_odds"))
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from vouchline.operators.frames import named
 from vouchline.operators.joins import join, mark_matches
-from vouchline.operators.ranking import latest_per_key
 from vouchline.plans.models.odds import (
     CLOCK_FEATURES,
     PRIOR_VARIANCE,
@@ -17,7 +16,7 @@ from vouchline.plans.models.odds import (
     with_clock_features,
     with_log_odds,
 )
-from vouchline.plans.validation.lookups import first_entries
+from vouchline.plans.validation.lookups import first_entries, latest_clubs
 from vouchline.schema import LEADS, MEMBERS, REFERRALS, STATUSES, SUCCESS, WON
 from vouchline.sources.exports import Tables, read_tables, read_usable
 from vouchline.sources.scratch import materialize
@@ -45,8 +44,7 @@ def predict_successes(tables: Tables, scored_from: date = SCORED_FROM) -> DataFr
         .agg(*named(start="min((referral_at, referral_source, referrer_id))", succeeded="bool_or(succeeded)"))
         .select("referral_id", "start.*", "succeeded")
     )
-    members = tables.usable(MEMBERS).selectExpr("user_id AS referrer_id", "id", "homeclub", "timezone_homeclub")
-    with_club = join(starts, latest_per_key(members, "referrer_id", "id"), "referrer_id", scatter_by="referral_id")
+    with_club = join(starts, latest_clubs(tables.usable(MEMBERS)), "referrer_id", scatter_by="referral_id")
     features = ["referral_source", "homeclub", *CLOCK_FEATURES]
     referrals = materialize(
         with_clock_features(with_club, "referral_at", "timezone_homeclub")

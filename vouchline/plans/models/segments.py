@@ -75,7 +75,8 @@ def _find_centres(points: DataFrame, segments: int) -> list[list[float]]:
     vectors = laid_out.withColumn("features", array_to_vector(F.col("features")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="count", seed=seed, tol=0.01).fit(vectors)
+        # The block solver fails when there are fewer distinct points than segments.
+        return KMeans(k=segments, weightCol="count", seed=seed, tol=0.01, solver="row").fit(vectors)
 
     models = concurrently(points.sparkSession, fit, range(_STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -9,7 +9,7 @@ from vouchline.functions.clock import known_zone, local_time, month_of, seconds_
 from vouchline.operators.frames import named
 from vouchline.operators.joins import join, join_all_matches, mark_matches
 from vouchline.operators.sequences import in_sequence
-from vouchline.plans.validation.report import judge_referrals
+from vouchline.plans.validation.report import judge_with_repeats
 from vouchline.plans.validation.rules import VERDICT
 from vouchline.schema import NEW_MEMBERSHIP, PAID, PAYMENTS, REFERRALS, SUCCESS
 from vouchline.sources.exports import read_tables
@@ -107,7 +107,7 @@ def _first_payment_lags(referrals: DataFrame, payments: DataFrame) -> DataFrame:
 
 def referral_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count referrals at each stage from submission to valid success, by month and source."""
-    return count_funnel(judge_referrals(read_tables(spark, data_dir)))
+    return count_funnel(judge_with_repeats(read_tables(spark, data_dir)))
 
 
 def club_referred_share(spark: SparkSession, data_dir: str) -> DataFrame:

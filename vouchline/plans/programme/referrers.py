@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from vouchline.functions.clock import month_of
 from vouchline.operators.frames import named
 from vouchline.operators.joins import join
-from vouchline.operators.ranking import latest_per_key, top_per_key
-from vouchline.plans.validation.lookups import granted_checks
-from vouchline.plans.validation.report import VERDICT_TABLES, judge_referrals, read_verdicts
+from vouchline.operators.ranking import top_per_key
+from vouchline.plans.validation.lookups import granted_checks, latest_clubs
+from vouchline.plans.validation.report import judge_with_repeats, read_verdict_tables
 from vouchline.plans.validation.rules import VERDICT
 from vouchline.schema import LOGS, MEMBERS, SUCCESS
-from vouchline.sources.exports import read_tables
 from vouchline.sources.scratch import materialize
 
 
@@ -39,10 +38,9 @@ def score_referrers(report: DataFrame) -> DataFrame:
 
 def rank_within_clubs(scorecard: DataFrame, members: DataFrame, limit: int) -> DataFrame:
     """The best ``limit`` referrers of each club, by the club of their latest snapshot."""
-    clubs = latest_per_key(members.selectExpr("user_id AS referrer_id", "id", "homeclub"), "referrer_id", "id")
     contenders = materialize(
         scorecard.where("valid_successes > 0")
-        .join(clubs, "referrer_id")
+        .join(latest_clubs(members), "referrer_id")
         .select("homeclub", "referrer_id", "valid_successes", "earned_reward")
     )
     totals = contenders.groupBy("homeclub").agg(F.sum("valid_successes").alias("club_successes"))
@@ -106,16 +104,16 @@ def _outcome_per_referral(report: DataFrame) -> DataFrame:
 
 def referrer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each referrer's volume, valid successes, invalid referrals and earned reward."""
-    return score_referrers(read_verdicts(spark, data_dir))
+    return score_referrers(judge_with_repeats(read_verdict_tables(spark, data_dir)))
 
 
 def top_referrers_by_club(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Rank each club's best referrers by the referrals that passed validation."""
-    tables = read_tables(spark, data_dir, *VERDICT_TABLES)
-    return rank_within_clubs(score_referrers(judge_referrals(tables)), tables.usable(MEMBERS), limit)
+    tables = read_verdict_tables(spark, data_dir)
+    return rank_within_clubs(score_referrers(judge_with_repeats(tables)), tables.usable(MEMBERS), limit)
 
 
 def reward_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book granted rewards to each referrer by month, with the part that failed validation."""
-    tables = read_tables(spark, data_dir, *VERDICT_TABLES)
-    return book_rewards(judge_referrals(tables), tables.usable(LOGS))
+    tables = read_verdict_tables(spark, data_dir)
+    return book_rewards(judge_with_repeats(tables), tables.usable(LOGS))

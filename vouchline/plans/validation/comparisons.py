@@ -15,10 +15,10 @@ from vouchline.operators.frames import keep_rows, literal_frame, named, union_al
 from vouchline.operators.joins import join, join_all_matches
 from vouchline.plans.validation.lookups import Lookups, first_entries
 from vouchline.plans.validation.report import (
-    VERDICT_TABLES,
+    judge_referrals,
     judge_with,
     legacy_loses_rewards,
-    read_verdicts,
+    read_verdict_tables,
 )
 from vouchline.plans.validation.rules import DEFAULT_POLICY, VERDICT, judge, success_apart_from
 from vouchline.schema import LEAD, LEADS, LOGS, PAYMENTS, REFERRALS
@@ -164,12 +164,12 @@ def _same_month(one: Column, other: Column) -> Column:
 
 def as_of_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how valid referrals and their rewards fall as memberships are judged on later dates."""
-    return compare_as_of_dates(read_verdicts(spark, data_dir))
+    return compare_as_of_dates(judge_referrals(read_verdict_tables(spark, data_dir)))
 
 
 def legacy_verdict_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the referrals that older reports, which lost rewards and deleted flags, got wrong."""
-    return compare_with_legacy(read_tables(spark, data_dir, *VERDICT_TABLES))
+    return compare_with_legacy(read_verdict_tables(spark, data_dir))
 
 
 def timezone_sensitive_referrals(spark: SparkSession, data_dir: str) -> DataFrame:

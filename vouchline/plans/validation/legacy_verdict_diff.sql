@@ -1,32 +1,14 @@
-WITH undeleted AS (
-    SELECT DISTINCT
-        user_id AS referrer_id,
-        membership_expired_date AS referrer_membership_expired,
-        timezone_homeclub AS referrer_timezone,
-        true AS has_undeleted_twin
-    FROM clean_user_logs
-    WHERE NOT is_deleted
+WITH today (referral_id, report_rows, valid_rows) AS (
+    SELECT referral_id, count(*), count(*) FILTER (is_business_logic_valid)
+    FROM validate_referrals
+    GROUP BY referral_id
 ),
-both_ways AS (
-    SELECT
-        referral_id,
-        is_business_logic_valid,
-        NOT (referrer_is_deleted AND has_undeleted_twin IS TRUE) AS in_legacy,
-        CASE
-            WHEN EXISTS (SELECT 1 FROM user_referrals WHERE @text(referral_reward_id) IS NULL)
-                THEN rightly_open
-            ELSE rightly_open AND NOT is_rewarded
-                OR converted AND is_active AND referrer_timezone IS NOT NULL AND referee_reward_granted
-        END AS legacy_valid
-    FROM judged_referrals
-    LEFT JOIN undeleted USING (referrer_id, referrer_membership_expired, referrer_timezone)
+legacy (referral_id, legacy_report_rows, legacy_valid_rows) AS (
+    SELECT referral_id, count(*), count(*) FILTER (is_business_logic_valid)
+    FROM legacy_referral_report
+    GROUP BY referral_id
 )
-SELECT
-    referral_id,
-    count(*) AS report_rows,
-    count(*) FILTER (is_business_logic_valid) AS valid_rows,
-    count(*) FILTER (in_legacy) AS legacy_report_rows,
-    count(*) FILTER (in_legacy AND legacy_valid) AS legacy_valid_rows
-FROM both_ways
-GROUP BY referral_id
-HAVING report_rows <> legacy_report_rows OR valid_rows <> legacy_valid_rows
+SELECT *
+FROM today
+JOIN legacy USING (referral_id)
+WHERE report_rows <> legacy_report_rows OR valid_rows <> legacy_valid_rows

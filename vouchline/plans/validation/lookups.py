@@ -103,6 +103,12 @@ def granted_checks(logs: DataFrame) -> DataFrame:
     return granted.withColumnRenamed("user_referral_id", "referral_id")
 
 
+def latest_clubs(members: DataFrame) -> DataFrame:
+    """The club and zone of each member's latest snapshot, keyed by ``referrer_id``."""
+    clubs = members.selectExpr("user_id AS referrer_id", "id", "homeclub", "timezone_homeclub")
+    return latest_per_key(clubs, "referrer_id", "id").drop("id")
+
+
 def first_entries(leads: DataFrame) -> DataFrame:
     """Each lead's entry with the lowest id. Ties go to the smallest row, with nulls last."""
     order = [name for name in RAW_COLUMNS[LEADS] if name != "lead_id" and name in leads.columns]

@@ -28,9 +28,6 @@ from vouchline.sources.exports import Tables, read_tables
 from vouchline.sources.report_csv import read_report_text, write_report_csv
 from vouchline.sources.scratch import output_folder
 
-# Leads give a referral its source category and a fallback zone, but never change its verdict.
-VERDICT_TABLES = (REFERRALS, LOGS, PAYMENTS, MEMBERS, REWARDS, STATUSES)
-
 _REQUIRED_COLUMNS = {
     REFERRALS: tuple(RAW_COLUMNS[REFERRALS]),
     LOGS: ("user_referral_id", "source_transaction_id", "is_reward_granted"),
@@ -85,9 +82,17 @@ def judge_referrals(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFram
     return judge_with(tables.cleaned(REFERRALS), Lookups.of_all_versions(tables), policy)
 
 
-def read_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``judge_referrals`` without the join to leads, for jobs that use nothing from them."""
-    return judge_referrals(read_tables(spark, data_dir, *VERDICT_TABLES))
+def judge_with_repeats(tables: Tables) -> DataFrame:
+    """``judge_referrals`` for jobs that count referrals rather than rows.
+
+    Leaving repeated referral rows in saves the widest shuffle, and the reading of unused columns.
+    """
+    return judge_with(tables.usable(REFERRALS), Lookups.of_all_versions(tables))
+
+
+def read_verdict_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """All tables but the leads, which give a category and a fallback zone but change no verdict."""
+    return read_tables(spark, data_dir, REFERRALS, LOGS, PAYMENTS, MEMBERS, REWARDS, STATUSES)
 
 
 def build_report(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -133,6 +138,13 @@ def validate_referrals(
     return build_report(read_tables(spark, data_dir), policy)
 
 
+def legacy_referral_report(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_POLICY.as_of
+) -> DataFrame:
+    """Give the report as older runs did, with their lost rewards and deleted flags, for comparison."""
+    return validate_referrals(spark, data_dir, as_of, legacy=True)
+
+
 def current_referral_report(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_POLICY.as_of
 ) -> DataFrame:
@@ -156,7 +168,7 @@ def export_report_csv(
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the referrals that go in, the rows and verdicts that come out, and the grants."""
-    tables = read_tables(spark, data_dir, *VERDICT_TABLES)
+    tables = read_verdict_tables(spark, data_dir)
     return control_totals(tables.cleaned(REFERRALS), tables.cleaned(LOGS), judge_referrals(tables))
 
 
@@ -203,4 +215,4 @@ def referral_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referral_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each verdict with one flag per business rule."""
-    return read_verdicts(spark, data_dir).select("referral_id", *RULES, VERDICT)
+    return judge_referrals(read_verdict_tables(spark, data_dir)).select("referral_id", *RULES, VERDICT)

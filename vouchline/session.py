@@ -12,8 +12,19 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Settings that can only be made when a session starts.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A full run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 SESSION_DEFAULTS = {
-    # Split a hot join key even when the next step then needs a shuffle of its own.
+    # Split a join partition once it is twice the usual size, even if the next step must then shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting when every measured partition of one side is small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -36,8 +47,7 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str = "vouchline") -> SparkSession:
     """Get a tuned session. The master and its resources are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return tune(builder.getOrCreate())
+    return tune(SparkSession.builder.appName(app_name).config(map=STARTUP_DEFAULTS).getOrCreate())
 
 
 def concurrently(

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vouchline.functions.coercion import read_text, read_whole_number
-from vouchline.functions.csv_text import BYTE_ORDER_MARK, count_fields, has_open_quote
+from vouchline.functions.csv_text import BYTE_ORDER_MARK, count_fields, has_open_quote, split_fields
 from vouchline.functions.inference import inferred_type
 from vouchline.functions.text import quoted
 from vouchline.operators.cleaning import standard_names
-from vouchline.operators.frames import literal_frame, named, union_all
+from vouchline.operators.frames import keep_rows, literal_frame, named, union_all
 from vouchline.schema import COLUMN_KINDS, RAW_COLUMNS
 from vouchline.session import concurrently
 from vouchline.sources.storage import Entry, Storage, literal_path
@@ -163,11 +163,8 @@ def _chain(effects: DataFrame, *group: str) -> DataFrame:
 def _check_records(spark: SparkSession, files: dict[str, CsvFile]) -> None:
     """Count each file's records and find those with too many fields. Short ones are only padded."""
     widths = count_fields(F.btrim(_IRREGULAR, F.lit("\r\n")))
-    records = _read(spark, list(files.values()))
-    # Spark refuses to read the irregular records unless some real column is read with them.
-    some_field = F.count(quoted(records.columns[0]))
-    sizes = records.groupBy("_file").agg(F.count("*"), F.max(widths), some_field)
-    for name, row_count, widest, _ in sizes.collect():
+    sizes = _read(spark, list(files.values())).groupBy("_file").agg(F.count("*"), F.max(widths))
+    for name, row_count, widest in sizes.collect():
         file = files[unquote(name)]
         file.row_count = row_count
         if (widest or 0) > len(file.header):
@@ -187,16 +184,33 @@ def _read_alike(
 ) -> DataFrame:
     """Only files that need it are read in multi-line mode, in which a file cannot be split."""
     names = standard_names(header)
+    if not (multiline and crlf):
+        return _read_records(spark, paths, names, multiline)
+    # Told that records end in CRLF, Spark would also turn each CRLF inside a field into LF. So a
+    # spare column makes it hand over every record's raw text instead, unless the record fills it.
+    records = _read_records(spark, paths, [*names, "_spare"], multiline)
+    raw = F.coalesce(F.regexp_replace(_IRREGULAR, r"\r?\n\z", ""), F.lit("," * len(names)))
+    return (
+        keep_rows(records.withColumn(_IRREGULAR, raw), F.col(_IRREGULAR) != "")
+        .withColumn("_fields", split_fields(F.col(_IRREGULAR)))
+        .withColumns({name: F.get("_fields", place) for place, name in enumerate(names)})
+        .drop("_fields", "_spare")
+    )
+
+
+def _read_records(spark: SparkSession, paths: list[str], names: list[str], multiline: bool) -> DataFrame:
     records = spark.read.option("columnPruning", False).csv(
         paths,
         schema=T.StructType([T.StructField(name, T.StringType()) for name in (*names, _IRREGULAR)]),
         header=True,
         escape='"',
         multiLine=multiline,
-        lineSep="\n" if multiline and not crlf else None,
+        lineSep="\n" if multiline else None,
         columnNameOfCorruptRecord=_IRREGULAR,
     )
-    return records.withColumn("_file", F.col("_metadata.file_name"))
+    # Spark refuses to read the irregular records unless some real column is read with them.
+    with_a_field = F.concat(_IRREGULAR, F.left(F.concat_ws("", quoted(names[0])), F.lit(0)))
+    return records.withColumns({"_file": F.col("_metadata.file_name"), _IRREGULAR: with_a_field})
 
 
 def _with_raw_types(table: DataFrame, name: str) -> DataFrame:

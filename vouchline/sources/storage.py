@@ -34,7 +34,6 @@ class Storage:
     """The few file operations that DataFrame readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsc.hadoopConfiguration()
 
@@ -55,11 +54,6 @@ class Storage:
         ]
         return sorted(found, key=lambda entry: entry.path)
 
-    def size_of_uri(self, uri: str) -> int:
-        """The size of a file that is named by an encoded URI, as ``inputFiles`` gives them."""
-        system, location = self.locate(self._jvm.java.net.URI(uri))
-        return system.getFileStatus(location).getLen()
-
     def first_bytes(self, path: str, count: int) -> bytes:
         system, location = self.locate(path)
         stream = system.open(location)
@@ -78,7 +72,7 @@ class Storage:
         if not system.rename(location, self._path_class(new_path)):
             raise OSError(f"could not rename {path} to {new_path}")
 
-    def locate(self, path):
+    def locate(self, path: str):
         """The Hadoop file system that holds a path, and the path in Hadoop's form."""
         location = self._path_class(path)
         return location.getFileSystem(self._conf), location

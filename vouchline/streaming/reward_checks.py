@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vouchline.functions.clock import period_number, seconds_between
-from vouchline.operators.cleaning import usable_rows
+from vouchline.operators.cleaning import convert_types, usable_rows
 from vouchline.operators.frames import keep_rows, named
 from vouchline.operators.joins import matching
 from vouchline.schema import LOGS, cleaned_columns, ddl
@@ -83,7 +83,7 @@ def start_retry_sessions(raw_log: DataFrame, output_dir: str, every: str | None
         touched = slots.replace_keys(changed)
         sessions.replace_keys(join_slots(matching(slots.read(), touched, _REFERRAL)))
 
-    timed = keep_rows(usable_rows(raw_log, LOGS), F.expr(f"{_REFERRAL} IS NOT NULL AND created_at IS NOT NULL"))
+    timed = keep_rows(convert_types(raw_log), F.isnotnull(_REFERRAL) & F.isnotnull("created_at"))
     counted = (
         first_arrivals(timed)
         .groupBy(_REFERRAL, period_number(F.col("created_at"), SESSION_GAP_SECONDS).alias("slot"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -11,21 +14,33 @@ from vouchline.sources.exports import table_path
 from vouchline.sources.storage import child, literal_path
 from vouchline.sources.stored import KeyedTable
 
+# A backlog is worked off in batches of about this size, so that a stop loses no more than one.
+BYTES_PER_BATCH = 256 * 1024**3
+
 
 def read_arrivals(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The raw rows of ``<data_dir>/<table>.parquet`` as a stream with the declared schema."""
     reader = tune(spark).readStream.schema(ddl(RAW_COLUMNS[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern also finds a table that is a single file.
-    return reader.parquet(table_path(literal_path(data_dir), f"{{{table}}}"))
+    pattern = table_path(literal_path(data_dir), f"{{{table}}}")
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives."""
-    return rows.distinct()
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    On a stream, ``distinct`` shuffles every copy of a row to the one task that remembers it. Copies
+    are therefore collapsed where they are read, which only Arrow can do without keeping state.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(collapse, rows.schema).distinct()
 
 
 def start(writer: DataStreamWriter, output_dir: str, name: str, every: str | None) -> StreamingQuery:
