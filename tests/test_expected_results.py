@@ -67,6 +67,8 @@ def test_result(comparisons, tables, name):
         "repeat_referees",
         "lead_status_transitions",
         "conversion_cohorts",
+        "conflicting_keys",
+        "referral_bursts",
     ],
 )
 def test_result_with_hot_keys_split(spark, odd_dir, tiny_tasks, name):

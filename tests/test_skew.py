@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from tests.rows import frame
 from vouchline.operators.joins import join, join_all_matches
 from vouchline.operators.sequences import in_sequence
-from vouchline.operators.skew import crowded_keys, is_small
+from vouchline.operators.skew import crowded_keys, is_small, per_key
 from vouchline.session import tune
 
 
@@ -73,7 +73,7 @@ def test_only_large_inputs_are_probed(spark, sample_dir, settings):
     assert not is_small(logs) and len(crowded_keys(logs, "user_referral_id")) == 1
 
 
-@pytest.mark.parametrize("crowded", [None, [], ["hot", "steady"]], ids=["all", "none", "some"])
+@pytest.mark.parametrize("crowded", [False, True, "as found"])
 def test_sequences_are_the_same_however_keys_are_cut(spark, tiny_tasks, crowded):
     chance = random.Random(11)
     keys = chance.choices(["hot"] * 12 + ["steady"] * 12 + list("abcixyz"), k=600) + ["single"]
@@ -89,5 +89,9 @@ def test_sequences_are_the_same_however_keys_are_cut(spark, tiny_tasks, crowded)
             expected.append((*row, run_no, previous, history[0][2:], row == history[-1]))
             previous = row[2:]
     table = frame(spark, rows, "key string, place int, state string")
-    walked = in_sequence(table, "key", ["place"], state=["state"], crowded=crowded)
+
+    def walk(part, cut: bool):
+        return in_sequence(part, "key", ["place"], state=["state"], crowded=cut)
+
+    walked = per_key(table, "key", walk) if crowded == "as found" else walk(table, crowded)
     assert_same_rows(walked.select(*table.columns, "run_no", "previous", "first", "is_last"), expected)

@@ -46,11 +46,11 @@ def join(
 def join_all_matches(
     left: DataFrame, right: DataFrame, key: str, *, scatter_by: str | None = None
 ) -> DataFrame:
-    """Left-join a side on which a single key may have a vast number of rows.
+    """Left-join a deduplicated side on which a single key may have a vast number of rows.
 
     The right rows of such a key are dealt into shards, and its left rows are copied to each.
     """
-    crowded = crowded_keys(right, key)
+    crowded = crowded_keys(right, key, distinct=True)
     if not crowded:
         return join(left, right, key, scatter_by=scatter_by)
 

@@ -6,23 +6,17 @@ own, and a table of at most two rows per range then carries the results across t
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchline.operators.frames import named
-from vouchline.operators.skew import MAX_CROWDED_KEYS, is_small
 from vouchline.sources.scratch import materialize
 
 
 def in_sequence(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    *,
-    state: Sequence[str] | None = None,
-    crowded: Collection[object] | None = None,
+    rows: DataFrame, key: str, order: Sequence[str], *, crowded: bool, state: Sequence[str] = ()
 ) -> DataFrame:
     """Sort the rows of each non-null ``key`` ascending by ``order`` and add four columns.
 
@@ -32,19 +26,10 @@ def in_sequence(
     * ``first`` is the state of the key's first row.
     * ``is_last`` is true on the key's last row.
 
-    ``crowded`` lists the keys to cut into ranges, as ``crowded_keys`` finds them. Without it all
-    are cut, which suits a table with few keys.
+    ``crowded`` says that a key may be too large for one task, as ``skew.per_key`` finds out.
     """
     state = list(state or order)
-    if crowded is None or len(crowded) >= MAX_CROWDED_KEYS:
-        if is_small(rows):
-            return _walk(rows, [key], order, state)
-        return _walk_in_ranges(rows, key, order, state)
-    if not crowded:
-        return _walk(rows, [key], order, state)
-    is_crowded = F.col(key).isin(*crowded)
-    ordinary = _walk(rows.where(~is_crowded), [key], order, state)
-    return ordinary.unionByName(_walk_in_ranges(rows.where(is_crowded), key, order, state))
+    return _walk_in_ranges(rows, key, order, state) if crowded else _walk(rows, [key], order, state)
 
 
 def _walk(rows: DataFrame, keys: list[str], order: Sequence[str], state: list[str]) -> DataFrame:

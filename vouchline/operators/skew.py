@@ -1,15 +1,18 @@
-"""Find the keys that hold more rows than one task should handle."""
+"""Find the keys that hold more rows than one task should handle, and treat them apart."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The most keys that are split one by one; each of the others then holds under 0.1% of the rows.
-MAX_CROWDED_KEYS = 1000
+from vouchline.functions.text import quoted
+
+# The most keys that are named one by one; each of the others then holds under 0.1% of the rows.
+_MAX_CROWDED_KEYS = 1000
 _PROBED_ROWS_PER_TASK = 200
 
 
@@ -18,7 +21,7 @@ class SkewLimits:
     """When the rows of one key are spread over several tasks. Results never depend on these."""
 
     rows_per_task: int = 250_000
-    small_input_bytes: int = 32 * 1024 * 1024
+    small_input_bytes: int = 16 * 1024 * 1024
 
     @classmethod
     def of(cls, spark: SparkSession) -> SkewLimits:
@@ -35,17 +38,38 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes < SkewLimits.of(rows.sparkSession).small_input_bytes
 
 
-def crowded_keys(rows: DataFrame, key: str) -> dict[object, int]:
+def crowded_keys(rows: DataFrame, key: str, *, distinct: bool = False) -> dict[object, int]:
     """The fullest non-null keys that overflow a task, each with the number of tasks it needs.
 
-    Sizes are estimated from the rows whose hash falls in a narrow band. Unlike a random sample,
-    that test moves below a ``distinct``, so the probe scans its input but hardly shuffles any.
+    Sizes are estimated from a sample, which only steers the plan. Rows that are ``distinct`` are
+    sampled by their hash: that test moves below the shuffle that makes them so, and spares it.
     """
     if is_small(rows):
         return {}
     rows_per_task = SkewLimits.of(rows.sparkSession).rows_per_task
     step = max(rows_per_task // _PROBED_ROWS_PER_TASK, 1)
-    probed = rows.where(F.col(key).isNotNull() & (F.pmod(F.xxhash64(*rows.columns), step) == 0))
-    sizes = probed.groupBy(key).agg((F.count("*") * step).alias("size"))
+    if distinct:
+        probed = rows.where(F.pmod(F.xxhash64(*map(quoted, rows.columns)), step) == 0)
+    else:
+        probed = rows.select(key).sample(1 / step, seed=0)
+    sizes = probed.dropna(subset=[key]).groupBy(key).agg((F.count("*") * step).alias("size"))
     fullest = sizes.where(F.col("size") > rows_per_task).orderBy(F.desc("size"))
-    return {value: math.ceil(size / rows_per_task) for value, size in fullest.take(MAX_CROWDED_KEYS)}
+    return {value: math.ceil(size / rows_per_task) for value, size in fullest.take(_MAX_CROWDED_KEYS)}
+
+
+def per_key(rows: DataFrame, key: str, work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Apply ``work(rows, crowded)``, which treats each key on its own, to the rows that have a key.
+
+    Ordinary keys arrive partitioned by the key, so that all of the work's groupings and windows
+    share one shuffle. Crowded keys arrive as they lie, and each grouping then combines their rows
+    in every task before it shuffles them by all of its columns.
+    """
+    rows = rows.where(F.col(key).isNotNull())
+    crowded = crowded_keys(rows, key)
+    if not crowded:
+        return work(rows.repartition(key), False)
+    if len(crowded) == _MAX_CROWDED_KEYS:
+        return work(rows, True)
+    is_crowded = F.col(key).isin(*crowded)
+    ordinary = work(rows.where(~is_crowded).repartition(key), False)
+    return ordinary.unionByName(work(rows.where(is_crowded), True))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from vouchline.operators.frames import named, union_all
 from vouchline.operators.joins import join, mark_matches
 from vouchline.operators.sequences import in_sequence
-from vouchline.plans.abuse.claims import find_self_referrals
+from vouchline.operators.skew import is_small
+from vouchline.plans.abuse.claims import find_self_referrals, shared_values
 from vouchline.plans.abuse.timing import find_bursts
 from vouchline.plans.validation.lookups import granted_checks
 from vouchline.schema import LOGS, MEMBERS, PAID, PAYMENTS, REFERRALS, REFUNDED
@@ -71,7 +72,8 @@ def rank_by_surprise(counts: DataFrame) -> DataFrame:
         ),
     )
     in_one_list = scored.selectExpr("*", "true AS everyone", "-anomaly_score AS descending")
-    return in_sequence(in_one_list, "everyone", ["descending", "referrer_id"]).selectExpr(
+    ranked = in_sequence(in_one_list, "everyone", ["descending", "referrer_id"], crowded=not is_small(counts))
+    return ranked.selectExpr(
         "referrer_id", "run_no AS anomaly_rank", "anomaly_score", "main_sign", "referrals", *SIGNS
     )
 
@@ -91,8 +93,7 @@ def _with_evidence(referrals: DataFrame, tables: Tables) -> DataFrame:
     grants = granted_checks(tables.cleaned(LOGS)).groupBy("referral_id").agg(*named(grants="count(*)"))
     rows = join(referrals.where("referrer_id IS NOT NULL"), grants, "referral_id")
     for key, flag in (("referee_phone", "phone_is_shared"), ("transaction_id", "payment_is_shared")):
-        users = referrals.groupBy(key).agg(*named(shared="min(referral_id) < max(referral_id)"))
-        rows = mark_matches(rows, users.where("shared"), key, flag, scatter_by="referral_id")
+        rows = mark_matches(rows, shared_values(referrals, key), key, flag, scatter_by="referral_id")
     return join(rows, payments, "transaction_id", scatter_by="referral_id")
 
 

@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.operators.frames import named
-from vouchline.operators.joins import mark_matches
+from vouchline.operators.joins import join, mark_matches
 from vouchline.plans.validation.lookups import granted_checks
 from vouchline.schema import LOGS, MEMBERS, PAID, PAYMENTS, REFERRALS
 from vouchline.sources.exports import Tables, read_tables
 
 
+def shared_values(referrals: DataFrame, column: str) -> DataFrame:
+    """The values of a column that occur in two or more different referrals."""
+    values = referrals.groupBy(column).agg(*named(shared="min(referral_id) < max(referral_id)"))
+    return values.where("shared").select(column)
+
+
 def find_shared_payments(tables: Tables) -> DataFrame:
     """The transaction ids that two or more referrals name, known as payments or not."""
     claims = tables.usable(REFERRALS).where("transaction_id IS NOT NULL")
+    # Most payments have one claim, and are set aside before the costly distinct counts.
+    rivals = join(claims, shared_values(claims, "transaction_id"), "transaction_id", "semi")
     shared = (
-        mark_matches(claims, granted_checks(tables.usable(LOGS)), "referral_id", "granted")
+        mark_matches(rivals, granted_checks(tables.usable(LOGS)), "referral_id", "granted")
         .groupBy("transaction_id")
         .agg(
             *named(
@@ -26,7 +34,6 @@ def find_shared_payments(tables: Tables) -> DataFrame:
                 granted_referrals="count(DISTINCT referral_id) FILTER (WHERE granted)",
             )
         )
-        .where("referrals > 1")
     )
     paid = tables.usable(PAYMENTS).where(F.col("transaction_status") == PAID)
     return mark_matches(shared, paid, "transaction_id", "is_paid")

@@ -9,7 +9,7 @@ from vouchline.functions.clock import period_number, seconds_between
 from vouchline.operators.frames import named
 from vouchline.operators.joins import join
 from vouchline.operators.sequences import in_sequence
-from vouchline.operators.skew import crowded_keys
+from vouchline.operators.skew import per_key
 from vouchline.schema import REFERRALS
 from vouchline.sources.exports import read_usable
 
@@ -19,12 +19,13 @@ BURST_SIZE = 5
 
 def find_repeat_referees(referrals: DataFrame) -> DataFrame:
     """Every referral of a phone after its first, linked to the one before and to the first."""
-    attempts = in_sequence(
-        _distinct_referrals(referrals, "referee_phone"),
-        "referee_phone",
-        ["referral_at", "referral_id"],
-        crowded=crowded_keys(referrals.select("referee_phone", "referral_id"), "referee_phone"),
-    )
+
+    def number_attempts(rows: DataFrame, crowded: bool) -> DataFrame:
+        made = _distinct_referrals(rows, "referee_phone")
+        return in_sequence(made, "referee_phone", ["referral_at", "referral_id"], crowded=crowded)
+
+    rows = referrals.select("referee_phone", "referral_id", "referral_at")
+    attempts = per_key(rows, "referee_phone", number_attempts)
     waited = seconds_between(F.col("previous.referral_at"), F.col("referral_at"))
     return attempts.where("run_no > 1").select(
         "referee_phone",
@@ -39,42 +40,44 @@ def find_repeat_referees(referrals: DataFrame) -> DataFrame:
 
 
 def find_bursts(referrals: DataFrame, size: int = BURST_SIZE) -> DataFrame:
-    """The referrals that end an hour in which their referrer made at least ``size``.
+    """The referrals that end an hour in which their referrer made at least ``size``."""
+
+    def in_bursts(rows: DataFrame, _crowded: bool) -> DataFrame:
+        made = _distinct_referrals(rows, "referrer_id")
+        busy = _count_past_hours(made).where(F.col("referrals_in_hour") >= size)
+        return join(made, busy, ["referrer_id", "referral_at"], "inner")
 
-    The hour up to a referral is the start of its own clock hour and the rest of the one before.
-    Each referral is therefore counted again one hour later, where it leaves the window, and two
-    running sums within each clock hour give the answer. A busy referrer is spread over their hours,
-    and referrals at the same instant are one row.
+    return per_key(referrals.select("referrer_id", "referral_id", "referral_at"), "referrer_id", in_bursts)
+
+
+def _count_past_hours(made: DataFrame) -> DataFrame:
+    """For each instant at which a referrer made referrals, how many they made in the hour up to it.
+
+    That hour is the start of the instant's own clock hour and the rest of the one before. Each
+    referral is therefore counted again one hour later, where it leaves the window, and running sums
+    within each clock hour give the answer. A busy referrer is thus spread over their hours, and the
+    cost does not grow with the size of a burst as that of a sliding frame would.
     """
-    made = _distinct_referrals(referrals, "referrer_id")
     leaves_at = f"referral_at + INTERVAL {BURST_SECONDS} SECONDS"
-    instants = (
-        made.selectExpr(
-            "referrer_id", f"stack(2, referral_at, true, {leaves_at}, false) AS (referral_at, enters)"
-        )
-        .groupBy("referrer_id", "referral_at")
-        .agg(*named(entering="count_if(enters)", leaving="count_if(NOT enters)"))
-        .withColumn("hour", period_number(F.col("referral_at"), BURST_SECONDS))
-    )
+    events = f"stack(2, referral_at, true, {leaves_at}, false) AS (referral_at, enters)"
     so_far = Window.partitionBy("referrer_id", "hour").orderBy("referral_at")
     whole_hour = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     already_left = F.sum("leaving").over(so_far) - F.col("leaving")
     in_window = F.sum("entering").over(so_far) + F.sum("leaving").over(whole_hour) - already_left
-    busy = (
-        instants.withColumn("referrals_in_hour", in_window)
-        .where(f"entering > 0 AND referrals_in_hour >= {size:d}")
+    return (
+        made.selectExpr("referrer_id", events)
+        .groupBy("referrer_id", "referral_at")
+        .agg(*named(entering="count_if(enters)", leaving="count_if(NOT enters)"))
+        .withColumn("hour", period_number(F.col("referral_at"), BURST_SECONDS))
+        .withColumn("referrals_in_hour", in_window)
+        .where("entering > 0")
         .select("referrer_id", "referral_at", "referrals_in_hour")
     )
-    return join(made, busy, ["referrer_id", "referral_at"], "inner")
 
 
 def _distinct_referrals(referrals: DataFrame, key: str) -> DataFrame:
-    """Each referral once for every non-null ``key``, at the earliest time of its versions."""
-    return (
-        referrals.where(F.col(key).isNotNull())
-        .groupBy(key, "referral_id")
-        .agg(F.min("referral_at").alias("referral_at"))
-    )
+    """Each referral once for every ``key``, at the earliest time of its versions."""
+    return referrals.groupBy(key, "referral_id").agg(F.min("referral_at").alias("referral_at"))
 
 
 def repeat_referees(spark: SparkSession, data_dir: str) -> DataFrame:

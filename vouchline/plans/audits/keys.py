@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vouchline.functions.text import quoted
 from vouchline.operators.cleaning import is_usable
 from vouchline.operators.frames import literal_frame, named, union_all, union_tables
+from vouchline.operators.skew import per_key
 from vouchline.schema import LEADS, LOGS, MEMBERS, PAYMENTS, REFERRALS, REWARDS, STATUSES, null_rule
 from vouchline.sources.exports import Tables, read_tables
 
@@ -39,29 +40,22 @@ FOREIGN_KEYS = (
 )
 
 
-def find_conflicts(cleaned: DataFrame, key: str, ignored: Sequence[str] = ()) -> DataFrame:
-    """The keys that have several versions, and the columns in which those differ."""
-    compared = [name for name in cleaned.columns if name != key and name not in ignored]
-    versions = (
-        cleaned.where(F.col(key).isNotNull())
-        .groupBy(key, *map(quoted, compared))
-        .agg(F.count("*").alias("_copies"))
-    )
+def find_conflicts(table: DataFrame, key: str, ignored: Sequence[str] = ()) -> DataFrame:
+    """The keys whose distinct rows make several versions, and the columns in which those differ."""
+    compared = [name for name in table.columns if name != key and name not in ignored]
     # Comparing the least and the greatest value needs no distinct count per column.
     differs = "min({0}) <> max({0}) OR count({0}) BETWEEN 1 AND count(*) - 1"
     differing = (F.when(F.expr(differs.format(quoted(name))), name) for name in compared)
-    return (
-        versions.groupBy(F.col(key).alias("key_value"))
-        .agg(
-            *named(
-                row_count="sum(_copies)",
-                versions="count(*)",
-                differing_columns=F.concat_ws(",", *differing),
-            )
-        )
-        .where("versions > 1")
+    figures = named(
+        row_count="sum(_copies)", versions="count(*)", differing_columns=F.concat_ws(",", *differing)
     )
 
+    def compare_versions(rows: DataFrame, _crowded: bool) -> DataFrame:
+        versions = rows.distinct().groupBy(key, *map(quoted, compared)).agg(F.count("*").alias("_copies"))
+        return versions.groupBy(F.col(key).alias("key_value")).agg(*figures)
+
+    return per_key(table, key, compare_versions).where("versions > 1")
+
 
 def count_orphans(tables: Tables) -> DataFrame:
     """For each foreign key, how many rows have no value, a known one or a dangling one.
@@ -113,7 +107,7 @@ def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the referrals, payments, members and leads whose rows still disagree after cleaning."""
     tables = read_tables(spark, data_dir, *ENTITY_KEYS)
     return union_tables(
-        {name: find_conflicts(tables.cleaned(name), *ENTITY_KEYS[name]) for name in ENTITY_KEYS}
+        {name: find_conflicts(tables.usable(name), *ENTITY_KEYS[name]) for name in ENTITY_KEYS}
     )
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.functions.clock import known_zone, local_time, month_of, seconds_between, week_of
-from vouchline.operators.frames import named
-from vouchline.operators.joins import join, join_all_matches, mark_matches
+from vouchline.operators.frames import named, union_all
+from vouchline.operators.joins import join, mark_matches
 from vouchline.operators.sequences import in_sequence
+from vouchline.operators.skew import is_small
 from vouchline.plans.validation.report import judge_with_repeats
 from vouchline.plans.validation.rules import VERDICT
 from vouchline.schema import NEW_MEMBERSHIP, PAID, PAYMENTS, REFERRALS, SUCCESS
@@ -24,6 +25,7 @@ FUNNEL_STAGES = {
     "valid_successes": VERDICT,
 }
 _GRAINS = ["month_category", "month", "category", "total"]
+_PAID_WITHIN_DAYS = {"paid_1_day": 1, "paid_7_days": 7, "paid_30_days": 30}
 _DAY = 24 * 60 * 60
 
 
@@ -67,41 +69,42 @@ def share_referred(payments: DataFrame, referrals: DataFrame) -> DataFrame:
 
 def follow_cohorts(referrals: DataFrame, payments: DataFrame) -> DataFrame:
     """For each week's referrals, how many were paid how soon, and the exact median wait."""
-    lags = materialize(_first_payment_lags(referrals, payments))
-    cohorts = lags.groupBy("cohort_week").agg(
-        *named(
-            referrals="count(*)",
-            paid="count(lag)",
-            paid_1_day=f"count_if(lag <= {_DAY})",
-            paid_7_days=f"count_if(lag <= {7 * _DAY})",
-            paid_30_days=f"count_if(lag <= {30 * _DAY})",
-        )
+    starts = materialize(
+        referrals.groupBy("referral_id")
+        .agg(F.min("referral_at").alias("started_at"))
+        .withColumn("cohort_week", week_of(F.col("started_at")))
     )
-    # The built-in exact median would gather a whole cohort in the memory of one task.
-    ranked = in_sequence(lags.where("lag IS NOT NULL"), "cohort_week", ["lag", "referral_id"])
-    medians = (
-        join(ranked, cohorts.select("cohort_week", "paid"), "cohort_week", "inner")
-        .where("run_no IN ((paid + 1) DIV 2, paid DIV 2 + 1)")
+    lags = materialize(_first_payment_lags(starts, referrals, payments))
+    paid_within = {name: f"count_if(lag <= {days * _DAY})" for name, days in _PAID_WITHIN_DAYS.items()}
+    return (
+        union_all([starts, lags, _middle_lags(lags)])
         .groupBy("cohort_week")
-        .agg(F.avg("lag").cast("double").alias("median_lag_seconds"))
+        .agg(
+            *named(referrals="count(started_at)", paid="count(lag)", **paid_within),
+            F.avg("middle_lag").cast("double").alias("median_lag_seconds"),
+        )
     )
-    return cohorts.join(medians, "cohort_week", "left")
 
 
-def _first_payment_lags(referrals: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each referral's week, and the seconds from its start to the first payment after that."""
-    named_payments = referrals.groupBy("referral_id", "transaction_id").agg(
-        F.min("referral_at").alias("referral_at")
-    )
-    starts = named_payments.groupBy("referral_id").agg(F.min("referral_at").alias("started_at"))
+def _first_payment_lags(starts: DataFrame, referrals: DataFrame, payments: DataFrame) -> DataFrame:
+    """The seconds from each referral's start to the first payment after that, if there is one."""
     paid = payments.where(F.col("transaction_status") == PAID).select("transaction_id", "transaction_at")
-    claims = join(named_payments, starts, "referral_id")
-    first_paid = F.expr("min(if(transaction_at > started_at, transaction_at, NULL))")
+    claims = referrals.select("referral_id", "transaction_id")
+    return (
+        join(join(claims, paid.distinct(), "transaction_id", "inner"), starts, "referral_id", "inner")
+        .where("transaction_at > started_at")
+        .groupBy("cohort_week", "referral_id")
+        .agg(F.min(seconds_between(F.col("started_at"), F.col("transaction_at"))).alias("lag"))
+    )
+
+
+def _middle_lags(lags: DataFrame) -> DataFrame:
+    """The one or two middle lags of each cohort. ``median`` would gather a cohort in one task."""
+    ranked = in_sequence(lags, "cohort_week", ["lag", "referral_id"], crowded=not is_small(lags))
     return (
-        join_all_matches(claims, paid.distinct(), "transaction_id", scatter_by="referral_id")
-        .groupBy("referral_id", "started_at")
-        .agg(seconds_between(F.col("started_at"), first_paid).alias("lag"))
-        .select("referral_id", week_of(F.col("started_at")).alias("cohort_week"), "lag")
+        join(ranked, lags.groupBy("cohort_week").count(), "cohort_week", "inner")
+        .where("run_no IN ((count + 1) DIV 2, count DIV 2 + 1)")
+        .selectExpr("cohort_week", "lag AS middle_lag")
     )
 
 

@@ -7,51 +7,51 @@ from pyspark.sql import functions as F
 
 from vouchline.operators.frames import named
 from vouchline.operators.sequences import in_sequence
-from vouchline.operators.skew import crowded_keys
+from vouchline.operators.skew import per_key
 from vouchline.schema import LEADS, MEMBERS
 from vouchline.sources.exports import read_usable
 
 MEMBER_STATE = ("homeclub", "timezone_homeclub", "membership_expired_date", "is_deleted")
 
 
-def collapse_snapshots(cleaned_members: DataFrame) -> DataFrame:
-    """One row for each unbroken run of a member's snapshots with the same ``MEMBER_STATE``."""
-    snapshots = cleaned_members.select("user_id", "id", *MEMBER_STATE)
-    runs = in_sequence(
-        snapshots,
-        "user_id",
-        ["id", *MEMBER_STATE],
-        state=MEMBER_STATE,
-        crowded=crowded_keys(snapshots.select("user_id", "id"), "user_id"),
-    )
-    return runs.groupBy("user_id", F.col("run_no").alias("version_no"), *MEMBER_STATE).agg(
-        *named(first_id="min(id)", last_id="max(id)", snapshots="count(*)", is_current="bool_or(is_last)")
-    )
+def collapse_snapshots(members: DataFrame) -> DataFrame:
+    """One row for each unbroken run of a member's distinct snapshots with one ``MEMBER_STATE``."""
+
+    def versions(rows: DataFrame, crowded: bool) -> DataFrame:
+        snapshots = rows.distinct().select("user_id", "id", *MEMBER_STATE)
+        runs = in_sequence(snapshots, "user_id", ["id", *MEMBER_STATE], state=MEMBER_STATE, crowded=crowded)
+        return runs.groupBy("user_id", F.col("run_no").alias("version_no"), *MEMBER_STATE).agg(
+            *named(first_id="min(id)", last_id="max(id)", snapshots="count(*)", is_current="bool_or(is_last)")
+        )
+
+    return per_key(members, "user_id", versions)
 
 
 def count_status_moves(leads: DataFrame) -> DataFrame:
     """How often leads move from each status to each other; a first entry comes from null."""
-    entries = leads.select("lead_id", "id", "current_status").dropna().distinct()
-    steps = in_sequence(
-        entries,
-        "lead_id",
-        ["id", "current_status"],
-        state=["current_status"],
-        crowded=crowded_keys(entries, "lead_id"),
-    )
+
+    def moves_of_each_lead(rows: DataFrame, crowded: bool) -> DataFrame:
+        order = ["id", "current_status"]
+        return (
+            in_sequence(rows.distinct(), "lead_id", order, state=["current_status"], crowded=crowded)
+            .where("NOT previous.current_status <=> current_status")
+            .groupBy("lead_id", *named(from_status="previous.current_status", to_status="current_status"))
+            .count()
+        )
+
     # This window runs over counts, with one row for each status that follows.
     all_moves = F.sum("moves").over(Window.partitionBy("from_status"))
     return (
-        steps.where("NOT previous.current_status <=> current_status")
-        .groupBy(*named(from_status="previous.current_status", to_status="current_status"))
-        .agg(*named(moves="count(*)", leads="count(DISTINCT lead_id)"))
+        per_key(leads.select("lead_id", "id", "current_status").dropna(), "lead_id", moves_of_each_lead)
+        .groupBy("from_status", "to_status")
+        .agg(*named(moves="sum(count)", leads="count(*)"))
         .withColumn("move_share", F.col("moves") / all_moves)
     )
 
 
 def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse member snapshots into a change history with one current version per member."""
-    return collapse_snapshots(read_usable(spark, data_dir, MEMBERS).distinct())
+    return collapse_snapshots(read_usable(spark, data_dir, MEMBERS))
 
 
 def lead_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
