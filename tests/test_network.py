@@ -38,10 +38,13 @@ def made_up_links() -> set[tuple[str, str]]:
     tangle = [(f"p{chance.randrange(60)}", f"p{chance.randrange(60)}") for _ in range(75)]
     long_chain = [*chain("chain", 300), ("shortcut", "chain0200")]
     long_circle = [*chain("circle", 100), ("circle0100", "circle0000"), ("circle0007", "tail")]
+    entered_circle = [*chain("entered", 70), ("entered0070", "entered0000"), ("tail", "entered0033")]
     figure_eight = [("a", "b"), ("b", "a"), ("b", "c"), ("c", "b"), ("c", "bridge"), ("bridge", "d")]
     tied_roots = [("root2", "mid2"), ("root1", "mid3"), ("mid2", "met"), ("mid3", "met")]
     star = [("hub", f"spoke{number}") for number in range(200)]
-    links = [*tangle, *long_chain, *long_circle, *figure_eight, ("d", "e"), ("e", "d"), *tied_roots, *star]
+    circles = [*long_circle, *entered_circle, *figure_eight, ("d", "e"), ("e", "d")]
+    beneath_circle = [("circle0050", "beneath0000"), *chain("beneath", 40)]
+    links = [*tangle, *long_chain, *circles, *beneath_circle, *tied_roots, *star]
     return {(start, end) for start, end in links if start != end}
 
 

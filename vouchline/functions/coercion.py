@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vouchline.functions.clock import EPOCH
-from vouchline.functions.text import WHITE_SPACE
+from vouchline.functions.text import WHITE_SPACE, text_array
 from vouchline.schema import Kind
 
 # The spellings that spreadsheets and data tools use for "no value".
@@ -42,7 +42,7 @@ _OFFSET_LENGTH = len("+00:00")
 
 def read_text(text: Column) -> Column:
     """The text as it is, or null if it is one of the ``MISSING_MARKERS``."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~F.array_contains(text_array(MISSING_MARKERS), text), text)
 
 
 def read_time(text: Column) -> Column:
@@ -92,7 +92,7 @@ def coerce(value: Column, data_type: T.DataType, kind: Kind) -> Column:
     if isinstance(data_type, T.StringType):
         return TEXT_READERS[kind](value)
     if kind is Kind.TEXT:
-        return without_nan(value, data_type)
+        return F.nanvl(value, F.lit(None)) if isinstance(data_type, (T.FloatType, T.DoubleType)) else value
     if kind is Kind.TIME and isinstance(data_type, (T.DateType, T.TimestampNTZType)):
         return value.cast("timestamp_ntz")
     if kind is Kind.TIME and isinstance(data_type, T.TimestampType):
@@ -108,12 +108,5 @@ def coerce(value: Column, data_type: T.DataType, kind: Kind) -> Column:
     return TEXT_READERS[kind](value.cast("string"))
 
 
-def without_nan(value: Column, data_type: T.DataType) -> Column:
-    """Turn a floating-point NaN into null; Spark would count it as the largest number."""
-    if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        return F.when(~F.isnan(value), value)
-    return value
-
-
 def _spells(text: Column, word: str) -> Column:
     return text.rlike(rf"(?i)\A{WHITE_SPACE}*+{word}{WHITE_SPACE}*+\z")

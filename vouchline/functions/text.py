@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +21,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of strings, built in one call to the JVM rather than one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def standard_name(name: str) -> str:
     """A header as a column name: no padding, lower case and an underscore for each space."""
     return name.strip().lower().replace(" ", "_")

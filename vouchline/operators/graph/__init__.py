@@ -1,5 +1,5 @@
 """Graph algorithms as loops of joins, over frames of ``src`` and ``dst``.
 
-Every loop runs until nothing changes, stores each pass in the shared checkpoint folder, and takes
-shortcuts so that a long chain needs about as many passes as the logarithm of its length.
+Every loop runs until nothing changes and stores each pass in the shared checkpoint folder. Shortcuts
+let a plain chain or circle finish in about as many passes as the logarithm of its length.
 """

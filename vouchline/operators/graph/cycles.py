@@ -2,51 +2,107 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.operators.frames import named, union_all
+from vouchline.operators.graph.anchors import Anchored, jump, tie_to_anchors
 from vouchline.operators.graph.components import ranked
-from vouchline.operators.joins import join, matching
-from vouchline.sources.scratch import ScratchTable
+from vouchline.operators.joins import join, mark_matches
+from vouchline.sources.scratch import ScratchTable, materialize
 
 # Trimming goes on while a pass leaves no more than this share of the edges.
-_WORTH_TRIMMING = 0.7
+_WORTH_TRIMMING = 0.9
 
 
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` that lies on a cycle with its ``component``, named after one of its nodes.
 
-    Some nodes on no cycle are returned too, each alone in its component.
+    ``edges`` must be distinct and without loops. A cycle is either a closed circle or passes through
+    junctions, so only the small graph of routes between junctions needs a general search.
+    """
+    anchored = tie_to_anchors(materialize(_without_dead_ends(edges)))
+    circles = _closed_circles(anchored.jumps[-1].where("kind IS NULL"))
+    return circles.unionByName(_cycles_through_junctions(anchored))
+
+
+def _closed_circles(hanging: DataFrame) -> DataFrame:
+    """Keep doubling the pointers, dropping nodes that none rests on, until only the circles remain.
+
+    A circle is named after its lowest node, which all have seen once no jump shows a lower one.
+    """
+    step = None
+    while step is None or step.count:
+        marked = mark_matches(hanging, hanging.selectExpr("anchor AS node"), "node", "pointed_at")
+        step = ScratchTable(
+            jump(marked.withColumn("lowest_before", F.col("lowest")), hanging),
+            counted=F.expr("NOT pointed_at OR lowest < lowest_before"),
+            replaces=step,
+        )
+        hanging = step.rows.where("pointed_at").drop("pointed_at")
+    return hanging.selectExpr("node", "lowest AS component")
+
+
+def _cycles_through_junctions(anchored: Anchored) -> DataFrame:
+    """The nodes on every route that ends in the component of junctions in which it starts."""
+    routes = anchored.routes.where("kind = 'junction'")
+    components = _search(routes.selectExpr("anchor AS src", "junction AS dst").where("src <> dst"))
+    for end in ("anchor", "junction"):
+        routes = join(routes, components.selectExpr(f"node AS {end}", f"component AS of_{end}"), end)
+    members = routes.where("anchor = junction OR of_anchor = of_junction").selectExpr(
+        "src AS node", "coalesce(of_anchor, anchor) AS component"
+    )
+    # Every distance is a sum of the stored jumps, so taking or leaving each visits a whole route.
+    for ancestors in anchored.jumps:
+        members = (
+            join(members, ancestors.select("node", "anchor"), "node")
+            .selectExpr("explode(array_compact(array(node, anchor))) AS node", "component")
+            .distinct()
+        )
+    return members
+
+
+def _search(edges: DataFrame) -> DataFrame:
+    """The components of any graph. A node that is alone in its own may be left out.
 
     Every node learns the lowest-ranked node upstream and downstream of it. Where those are the same
     node, it names the component. An edge whose ends disagree about either lies on no cycle, so the
     rest of the graph falls into pieces, which are ranked anew.
     """
     found = [edges.selectExpr("src AS node", "src AS component").limit(0)]
-    remaining = _trim(edges)
+    remaining = _trim(ScratchTable(_without_dead_ends(edges)))
     while remaining.count:
         labels = _lowest_both_ways(remaining.rows, seed=len(found))
         found.append(labels.where("upstream = downstream").selectExpr("node", "upstream AS component"))
         undecided = labels.where("upstream <> downstream")
-        inside = join(remaining.rows, undecided.withColumnRenamed("node", "src"), "src", "inner")
-        inside = join(
-            inside, undecided.withColumnRenamed("node", "dst"), ["dst", "upstream", "downstream"], "semi"
-        )
-        remaining = ScratchTable(inside.select("src", "dst"), replaces=remaining)
-        if remaining.count:
-            remaining = _trim(remaining.rows, replaces=remaining)
+        starts, ends = (undecided.withColumnRenamed("node", end) for end in ("src", "dst"))
+        labelled = join(remaining.rows, starts, "src", "inner")
+        agreeing = join(labelled, ends, ["dst", "upstream", "downstream"], "semi")
+        remaining = _trim(ScratchTable(agreeing.select("src", "dst"), replaces=remaining))
     return union_all(found)
 
 
-def _trim(edges: DataFrame, replaces: ScratchTable | None = None) -> ScratchTable:
-    """Shed the edges that nothing leads to or that lead nowhere, for as long as that is quick."""
-    while True:
-        entered = matching(edges, edges.selectExpr("dst AS src"), "src")
-        step = ScratchTable(matching(entered, edges.selectExpr("src AS dst"), "dst"), replaces=replaces)
-        if not step.count or (replaces and step.count > _WORTH_TRIMMING * replaces.count):
-            return step
-        edges, replaces = step.rows, step
+def _trim(edges: ScratchTable) -> ScratchTable:
+    """Shed dead ends for as long as that shrinks the graph quickly."""
+    count_before = math.inf
+    while 0 < edges.count <= _WORTH_TRIMMING * count_before:
+        count_before, edges = edges.count, ScratchTable(_without_dead_ends(edges.rows), replaces=edges)
+    return edges
+
+
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    """The edges between nodes that can both be entered and be left."""
+    passable = (
+        edges.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
+        .groupBy("node")
+        .agg(F.expr("bool_or(leaves) AND NOT bool_and(leaves) AS both_ways"))
+        .where("both_ways")
+    )
+    for end in ("dst", "src"):
+        edges = join(edges, passable.selectExpr(f"node AS {end}"), end, "semi")
+    return edges
 
 
 def _lowest_both_ways(edges: DataFrame, seed: int) -> DataFrame:

@@ -6,64 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.operators.frames import named, union_all
+from vouchline.operators.graph.anchors import tie_to_anchors
 from vouchline.operators.joins import join
-from vouchline.sources.scratch import ScratchTable, materialize
+from vouchline.sources.scratch import ScratchTable
 
 
 def nearest_roots(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its nearest ``root`` and the ``depth`` beneath it; null if none leads there.
 
-    ``edges`` must be distinct and without loops. A root is a node that no edge enters, and of
-    equally near ones the smallest wins. A node with one parent has no choice of route, so it is
-    first tied to its anchor: the closest root or junction above it. Only junctions, the nodes with
-    several parents, are then searched.
+    ``edges`` must be distinct and without loops. Of equally near roots the smallest wins.
     """
-    nodes = ScratchTable(
-        edges.selectExpr("stack(2, dst, src, src, NULL) AS (node, parent)")
-        .groupBy("node")
-        .agg(*named(parents="count(parent)", parent="min(parent)"))
-        .selectExpr(
-            "node",
-            "if(parents = 1, parent, node) AS anchor",
-            "if(parents = 1, 1L, 0L) AS distance",
-            "CASE WHEN parents = 0 THEN 'root' WHEN parents > 1 THEN 'junction' END AS kind",
-        ),
-        counted=F.isnull("kind"),
-    )
-    anchored = _jump_to_anchors(nodes)
-    junctions = nodes.rows.where("kind = 'junction'").selectExpr("node AS dst")
-    routes = join(
-        join(edges, junctions, "dst", "semi"),
-        anchored.where("kind IS NOT NULL").withColumnRenamed("node", "src"),
-        "src",
-        "inner",
-    ).selectExpr("anchor", "kind", "dst AS junction", "distance + 1 AS length")
-    return join(anchored, _search_junctions(materialize(routes)), "anchor").selectExpr(
+    anchored = tie_to_anchors(edges)
+    return join(anchored.nodes, _search_junctions(anchored.routes), "anchor").selectExpr(
         "node",
         "if(kind = 'root', anchor, best.root) AS root",
         "distance + if(kind = 'root', 0, best.depth) AS depth",
     )
 
 
-def _jump_to_anchors(nodes: ScratchTable) -> DataFrame:
-    """Double every open pointer until it rests on an anchor, whose ``kind`` it then takes.
-
-    A pass that settles nobody leaves only nodes that hang from a closed circle.
-    """
-    settled: list[DataFrame] = []
-    current, open_before = nodes, None
-    while current.count not in (0, open_before):
-        targets = union_all([*settled, current.rows]).selectExpr(
-            "node AS anchor", "struct(anchor, distance, kind) AS onward"
-        )
-        jumped = join(current.rows.where("kind IS NULL"), targets, "anchor", "inner").selectExpr(
-            "node", "onward.anchor", "distance + onward.distance AS distance", "onward.kind"
-        )
-        settled.append(current.rows.where("kind IS NOT NULL"))
-        open_before, current = current.count, ScratchTable(jumped, counted=F.isnull("kind"))
-    return union_all([*settled, current.rows])
-
-
 def _search_junctions(routes: DataFrame) -> DataFrame:
     """The ``best`` depth and root of each reachable junction, passing on only what improved."""
     onward = routes.where("kind = 'junction'")

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vouchline.functions.coercion import without_nan
 from vouchline.functions.numbers import percentage
-from vouchline.functions.text import NO_VALUE, quoted, value_text
+from vouchline.functions.text import NO_VALUE, quoted, text_array, value_text
 from vouchline.operators.frames import named, union_all
 from vouchline.operators.ranking import top_per_key
 
@@ -30,19 +29,19 @@ class Cells:
 
     def frequencies(self, **groups: Column) -> DataFrame:
         """How often each value, null included, occurs in each column and named group of rows."""
-        cells = F.array(*(self._cell(*column) for column in enumerate(self._table.schema)))
+        cells = ", ".join(self._cell(*column) for column in enumerate(self._table.schema))
         return (
-            self._table.select(*named(**groups), F.inline(cells))
+            self._table.select(*named(**groups), F.expr(f"inline(array({cells}))"))
             .groupBy(*groups, "column_no", *self.slots)
             .agg(F.count("*").alias("frequency"))
             .withColumn("filled", F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in self.slots)))
         )
 
     def column_name(self) -> Column:
-        return F.lit(self._table.columns)[F.col("column_no")].alias("column_name")
+        return text_array(self._table.columns)[F.col("column_no")].alias("column_name")
 
     def data_type(self) -> Column:
-        return F.lit([name for _, name in self._table.dtypes])[F.col("column_no")].alias("data_type")
+        return text_array(name for _, name in self._table.dtypes)[F.col("column_no")].alias("data_type")
 
     def text(self) -> Column:
         """The value in a row's slots, as text."""
@@ -60,13 +59,15 @@ class Cells:
     def _values(self) -> list[tuple[Column, T.DataType]]:
         return [(F.col(slot), data_type) for slot, data_type in zip(self.slots, self._types)]
 
-    def _cell(self, column_no: int, field: T.StructField) -> Column:
-        value = without_nan(F.col(quoted(field.name)), field.dataType)
-        slots = {
-            slot: value if data_type == field.dataType else "NULL"
+    def _cell(self, column_no: int, field: T.StructField) -> str:
+        value = quoted(field.name)
+        if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+            value = f"nanvl({value}, NULL)"
+        slots = (
+            f"{value if data_type == field.dataType else 'NULL'} AS {slot}"
             for slot, data_type in zip(self.slots, self._types)
-        }
-        return F.struct(*named(column_no=str(column_no), **slots))
+        )
+        return f"struct({column_no} AS column_no, {', '.join(slots)})"
 
 
 def profile_table(
@@ -133,7 +134,7 @@ def preview(table: DataFrame, limit: int) -> DataFrame:
         F.collect_list(F.struct(*named(row_no="_row_no", texts=F.array(*texts)))).alias("shown")
     )
     counted = table.agg(F.greatest(F.count("*") - limit, F.lit(0)).alias("more_rows"))
-    cells = F.map_from_arrays(F.lit(table.columns), "texts")
+    cells = F.map_from_arrays(text_array(table.columns), "texts")
     return (
         union_all([shown, counted])
         .agg(*named(shown="max(shown)", more_rows="max(more_rows)"))

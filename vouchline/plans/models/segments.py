@@ -18,7 +18,7 @@ SEGMENTS = 5
 
 _TRAITS = ("ln(referrals)", "success_share", "lead_share")
 # k-means can settle on a poor grouping, so it is started several times and the best is kept.
-_STARTS = 4
+_STARTS = 3
 _POINTS_PER_TASK = 100_000
 
 

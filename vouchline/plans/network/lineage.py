@@ -36,9 +36,7 @@ def find_rings(referrals: DataFrame) -> DataFrame:
     """The people in every largest set of two or more who can all reach one another."""
     members = materialize(strongly_connected_components(referral_links(referrals)))
     rings = members.groupBy("component").agg(*named(ring_id="min(node)", ring_size="count(*)"))
-    return join(members, rings.where("ring_size > 1"), "component", "inner").selectExpr(
-        "node AS person_id", "ring_id", "ring_size"
-    )
+    return join(members, rings, "component").selectExpr("node AS person_id", "ring_id", "ring_size")
 
 
 def score_influence(referrals: DataFrame, generations: int = GENERATIONS) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vouchline.operators.joins import matching
 from vouchline.operators.ranking import first_per_key, latest_per_key
+from vouchline.operators.skew import is_small
 from vouchline.schema import LEADS, LOGS, MEMBERS, PAYMENTS, RAW_COLUMNS, REFERRALS, REWARDS, STATUSES
 from vouchline.sources.exports import Tables, read_usable
 
@@ -85,15 +86,17 @@ class Lookups:
 
 
 def narrowed_to(referrals: DataFrame, tables: Tables) -> Tables:
-    """The tables with only the given referrals, and only the logs, payments and members they use.
+    """The tables with only the given referrals.
 
-    When the referrals are few, the large tables are then filtered as they are read and not shuffled.
+    If those are few, the logs, payments and members that they do not use are dropped as they are
+    read, rather than shuffled.
     """
     narrowed = {REFERRALS: referrals}
     for name in (LOGS, PAYMENTS, MEMBERS):
         key, referral_column = LOOKUP_KEYS[name]
         in_use = referrals.selectExpr(f"{referral_column} AS {key}")
-        narrowed[name] = matching(tables.raw(name), in_use, key)
+        if is_small(in_use):
+            narrowed[name] = matching(tables.raw(name), in_use, key)
     return tables.replacing(narrowed)
 
 

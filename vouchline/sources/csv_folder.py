@@ -148,16 +148,26 @@ def _check_lines(spark: SparkSession, files: dict[str, CsvFile]) -> None:
 
 
 def _chain(effects: DataFrame, *group: str) -> DataFrame:
-    steps = "sort_array(collect_list((place, from_outside, from_inside)))"
-    follow = "(inside, step) -> if(inside, step.from_inside, step.from_outside)"
-    return effects.groupBy(*group).agg(
+    """The joint effect of each group's rows, taken in order of ``place``.
+
+    Only the last row that ends alike however it starts matters, and the later ones that turn inside
+    into outside and back.
+    """
+    summed = effects.groupBy(*group).agg(
         *named(
-            from_outside=f"aggregate({steps}, false, {follow})",
-            from_inside=f"aggregate({steps}, true, {follow})",
+            reset="max(if(from_outside = from_inside, (place, from_outside), NULL))",
+            turns="collect_list(if(from_outside AND NOT from_inside, place, NULL))",
             multiline="bool_or(multiline)",
             garbled="bool_or(garbled)",
         )
     )
+    turned = F.expr("size(filter(turns, turn -> turn > coalesce(reset.place, -1))) % 2 = 1")
+    return summed.withColumns(
+        {
+            "from_outside": F.expr("coalesce(reset.from_outside, false)") != turned,
+            "from_inside": F.expr("coalesce(reset.from_outside, true)") != turned,
+        }
+    )
 
 
 def _check_records(spark: SparkSession, files: dict[str, CsvFile]) -> None:
