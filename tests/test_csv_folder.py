@@ -8,6 +8,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import frame
@@ -88,6 +89,7 @@ def test_parts_bind_by_header_name(spark, tmp_path):
             "user_referral_statuses.csv/1.csv": "id,description\n-1,007\n",
             "user_referral_statuses.csv/2.csv": '\ufeff" Description ",ID\r\n\r\nb,2.0\r\n',
             "user_referral_statuses.csv/3.csv": 'id,description\n3,"cut',
+            "user_referral_statuses.csv/4 long.csv": "id,description\n4,a,b\n",
             "user_referral_statuses.csv/_SUCCESS": "",
         },
     )
@@ -103,19 +105,30 @@ def test_types_of_undeclared_tables_are_inferred(spark, tmp_path):
     assert_same_rows(targets, [(3, 1.0, True, None, "1.5"), (None, 25.0, False, None, "-2")])
 
 
+def test_blank_headers_are_named_by_position(spark, tmp_path):
+    notes = load(spark, tmp_path, {"notes.csv": ",note, \n0,a,\n"}).tables["notes"]
+    assert notes.columns == ["unnamed_0", "note", "unnamed_2"]
+
+
 def test_colliding_headers_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="collide: id"):
         load(spark, tmp_path, {"notes.csv": "id, ID\n1,2\n"})
 
 
-def test_quotes_are_followed_across_the_splits_of_a_large_file(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": 1000})
-    whole = "a,b\n" + ('1,"' + '""x"",\n' * 200 + '"\n2,3"\n') * 5
-    loaded = load(spark, tmp_path, {"whole.csv": whole, "cut.csv": whole.removesuffix('"\n2,3"\n')})
+def test_a_large_file_with_quoted_line_breaks_is_split_between_tasks(spark, tmp_path, settings, monkeypatch):
+    settings(
+        {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    )
+    monkeypatch.setattr("vouchline.sources.csv_folder.LARGEST_UNSPLIT_FILE_BYTES", 1000)
+    note = '"x",\n' * 100 + "no quotes\n" * 250
+    whole = "\n" * 1500 + "a,b\n" + ('1,"' + note.replace('"', '""') + '"\n' + '2,3"\n' * 400) * 3
+    loaded = load(spark, tmp_path, {"whole.csv": whole, "cut.csv": whole + '4,"\nno end'})
     assert_same_rows(
         loaded.files.select("table_name", "row_count", "failure"),
-        [("whole", 10, None), ("cut", None, "unclosed quote")],
+        [("whole", 1203, None), ("cut", None, "unclosed quote")],
     )
+    assert_same_rows(loaded.tables["whole"], [(1, note)] * 3 + [(2, '3"')] * 1200)
+    assert loaded.tables["whole"].select(F.spark_partition_id()).distinct().count() > 1
 
 
 @pytest.mark.parametrize("pieces", [ONE_LINE, ONE_LINE + LINE_BREAKS], ids=["one line", "multiline"])

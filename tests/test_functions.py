@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.rows import frame
 from vouchline.functions import coercion
 from vouchline.functions.clock import known_zone, local_time, period_number, seconds_between
+from vouchline.functions.formatting import time_text
 from vouchline.functions.numbers import percentage
-from vouchline.functions.text import standard_name, standard_name_of, time_text, title_case
+from vouchline.functions.text import standard_name, standard_name_of, title_case
 
 
 def assert_maps(spark, function, cases: dict, data_type: str = "string") -> None:

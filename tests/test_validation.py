@@ -11,8 +11,11 @@ from tests.compare import assert_same_rows
 from tests.odd_tables import odd_tables
 from tests.rows import check, lead, member, payment, programme, referral, tables_of
 from vouchline.plans.validation.comparisons import compare_with_legacy
+from vouchline.plans.validation.lookups import narrowed_to
 from vouchline.plans.validation.report import build_report, judge_referrals
 from vouchline.plans.validation.rules import RULES, SUCCESS_CONDITIONS, VERDICT, Policy
+from vouchline.sources.exports import read_tables
+from vouchline.sources.scratch import materialize
 
 PENDING = {"user_referral_status_id": 1, "referral_reward_id": None}
 
@@ -163,6 +166,16 @@ def test_policy_sets_the_date_and_the_lead_key(spark):
     assert build_report(tables_of(spark, **rows), policy).first()[-2:] == ("Offline", False)
 
 
+def test_narrowing_large_tables_to_a_few_referrals_changes_no_verdict(spark, sample_dir, settings):
+    settings({"spark.vouchline.skew.smallInputBytes": 30_000})
+    tables = read_tables(spark, sample_dir)
+    few = materialize(tables.raw("user_referrals").where("referral_at LIKE '2025-03-1%'"))
+    narrowed = narrowed_to(few, tables)
+    for name in ("user_referral_logs", "paid_transactions", "user_logs", "lead_log"):
+        assert 0 < narrowed.raw(name).count() < tables.raw(name).count() / 4
+    assert_same_rows(build_report(narrowed), build_report(tables.replacing({"user_referrals": few})))
+
+
 @pytest.mark.parametrize("all_have_reward_ids", [False, True])
 def test_legacy_comparison_equals_two_whole_reports(spark, all_have_reward_ids):
     rows = odd_tables()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.text import quoted
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # IANA names that Java leaves out of its zone list, with a spelling of each that it accepts.
 _UNLISTED_ZONES = {
@@ -37,6 +37,11 @@ def known_zone(column_name: str) -> Column:
     return F.expr(f"CASE WHEN {zone} IN ({listed}) THEN {zone} {unlisted} END")
 
 
+def utc_clock(instant: Column) -> Column:
+    """A ``timestamp`` as its UTC wall clock; a cast would give that of the session's zone."""
+    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def local_time(moment: Column, zone: Column) -> Column:
     """A UTC time on the wall clock of a ``known_zone``; null if either is null."""
     return F.convert_timezone(F.lit("UTC"), zone, moment)
@@ -59,7 +64,7 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def period_number(moment: Column, seconds: int) -> Column:
     """Which of the consecutive periods of the given length a time falls in."""
-    return F.floor(seconds_between(F.expr(EPOCH), moment) / seconds).cast("bigint")
+    return F.floor(seconds_between(F.expr(_EPOCH), moment) / seconds).cast("bigint")
 
 
 @cache

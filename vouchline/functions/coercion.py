@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vouchline.functions.clock import EPOCH
 from vouchline.functions.text import WHITE_SPACE, text_array
 from vouchline.schema import Kind
 
@@ -96,9 +95,7 @@ def coerce(value: Column, data_type: T.DataType, kind: Kind) -> Column:
     if kind is Kind.TIME and isinstance(data_type, (T.DateType, T.TimestampNTZType)):
         return value.cast("timestamp_ntz")
     if kind is Kind.TIME and isinstance(data_type, T.TimestampType):
-        # A cast would give the session's wall clock rather than that of UTC.
-        elapsed = F.unix_micros(value) * F.expr("INTERVAL '0.000001' SECOND")
-        return F.expr(EPOCH) + elapsed
+        return utc_clock(value)
     if kind is Kind.FLAG and isinstance(data_type, T.BooleanType):
         return F.coalesce(value, F.lit(False))
     if kind is Kind.WHOLE_NUMBER and isinstance(data_type, T.IntegralType):

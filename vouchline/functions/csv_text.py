@@ -12,13 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "\ufeff"
-
+_BYTE_ORDER_MARK = "\ufeff"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")){_PLAIN_TEXT}'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_SKIPPED = rf"(?:\A{BYTE_ORDER_MARK})?+(?:\r?\n)*+"
+_SKIPPED = rf"(?:\A{_BYTE_ORDER_MARK})?+(?:\r?\n)*+"
 _NEXT_RECORD = rf"\G{_SKIPPED}(?!\z)({_RECORD}(?=\r?\n|\z)|(?s:.++))"
 
 
@@ -27,9 +26,9 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_NEXT_RECORD), 1)
 
 
-def has_open_quote(record: Column) -> Column:
-    """Whether the text of a record ends inside a quoted field."""
-    return ~record.rlike(rf"\A{_RECORD}\z")
+def ends_inside_quote(text: Column) -> Column:
+    """Whether the text of one or more records ends inside a quoted field."""
+    return ~text.rlike(rf"\A(?:{_FIELD}(?:,|\r?\n))*+{_FIELD}\z")
 
 
 def count_fields(record: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Column names, title case and the text form of typed values."""
+"""Column names, white space and title case."""
 
 from __future__ import annotations
 
@@ -7,13 +7,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
-NO_VALUE = "\N{EM DASH}"
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
-_TIME_TEXT_LENGTH = len("yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
 def quoted(name: str) -> str:
@@ -48,20 +45,3 @@ def title_case(text: Column) -> Column:
     """
     words = F.regexp_extract_all(text, F.lit(f"(?s)(?=.)[{_CASED}]*+[^{_CASED}]*+"), 0)
     return F.array_join(F.transform(words, F.initcap), "")
-
-
-def time_text(moment: Column) -> Column:
-    """A wall-clock time as ``yyyy-MM-dd HH:mm:ss.SSSSSS``.
-
-    ``date_format`` would pass through the session's zone and shift the hour that it skips.
-    """
-    text = moment.cast("string")
-    with_point = F.substring_index(F.concat(text, F.lit(".")), ".", 2)
-    return F.rpad(with_point, _TIME_TEXT_LENGTH, "0")
-
-
-def value_text(value: Column, data_type: T.DataType) -> Column:
-    """Any value as the text that profiles and previews show."""
-    if isinstance(data_type, T.TimestampNTZType):
-        return time_text(value)
-    return value.cast("string")

@@ -42,12 +42,12 @@ def tie_to_anchors(edges: DataFrame) -> Anchored:
     junctions = step.rows.where("kind = 'junction'").selectExpr("node AS dst")
     jumps, nodes, open_before = [step.rows], step.rows, None
     while step.count not in (0, open_before):
-        jumped = jump(step.rows.where("kind IS NULL"), nodes)
+        jumped = jump(step.rows.where("kind IS NULL"), nodes.where("is_parent"))
         open_before, step = step.count, ScratchTable(jumped, counted=F.isnull("kind"))
         nodes = union_all([nodes.where("kind IS NOT NULL"), step.rows])
         jumps.append(step.rows)
 
-    starts = nodes.where("kind IS NOT NULL").withColumnRenamed("node", "src")
+    starts = nodes.where("is_parent AND kind IS NOT NULL").withColumnRenamed("node", "src")
     routes = join(join(edges, junctions, "dst", "semi"), starts, "src", "inner").selectExpr(
         "src", "anchor", "kind", "dst AS junction", "distance + 1 AS length"
     )
@@ -71,9 +71,16 @@ def _point_at_parents(edges: DataFrame) -> DataFrame:
     return (
         edges.selectExpr("stack(2, dst, src, src, NULL) AS (node, parent)")
         .groupBy("node")
-        .agg(*named(parents="count(parent)", anchor="if(count(parent) = 1, min(parent), node)"))
+        .agg(
+            *named(
+                parents="count(parent)",
+                is_parent="count(parent) < count(*)",
+                anchor="if(count(parent) = 1, min(parent), node)",
+            )
+        )
         .selectExpr(
             "node",
+            "is_parent",
             "anchor",
             "if(parents = 1, 1L, 0L) AS distance",
             "anchor AS lowest",

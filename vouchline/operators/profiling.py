@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vouchline.functions.formatting import NO_VALUE, value_text
 from vouchline.functions.numbers import percentage
-from vouchline.functions.text import NO_VALUE, quoted, text_array, value_text
+from vouchline.functions.text import quoted, text_array
 from vouchline.operators.frames import named, union_all
 from vouchline.operators.ranking import top_per_key
 

@@ -9,7 +9,7 @@ from vouchline.functions.logic import count_true
 from vouchline.functions.text import quoted, title_case
 from vouchline.operators.cleaning import clean_table, is_usable
 from vouchline.operators.frames import literal_frame, named
-from vouchline.schema import LOGS, MEMBERS, PAYMENTS, REFERRALS, null_rule
+from vouchline.schema import LOGS, MEMBERS, PAYMENTS, REFERRALS, TABLE_NAMES, null_rule
 from vouchline.session import concurrently
 from vouchline.sources.exports import Tables, read_table, read_tables, table_path
 from vouchline.sources.scratch import output_folder
@@ -25,14 +25,16 @@ _AUDIT_SCHEMA = """
 def store_cleaned(tables: Tables, output_dir: str) -> DataFrame:
     """Write every table cleaned to ``<output_dir>/cleaned`` and return what each one lost.
 
-    Earlier copies are replaced. The folder can then serve as the ``data_dir`` of other jobs.
+    Earlier copies are replaced, by an empty table where a declared one is absent now. The folder
+    can then serve as the ``data_dir`` of other jobs.
     """
+    names = dict.fromkeys([*TABLE_NAMES, *tables.names])
     folder = child(output_dir, CLEANED_FOLDER)
 
     def store(name: str) -> dict[str, object]:
         return _write_and_audit(tables.typed(name), name, table_path(folder, name))
 
-    return literal_frame(tables.spark, concurrently(tables.spark, store, tables.names), _AUDIT_SCHEMA)
+    return literal_frame(tables.spark, concurrently(tables.spark, store, names), _AUDIT_SCHEMA)
 
 
 def _write_and_audit(typed: DataFrame, name: str, path: str) -> dict[str, object]:

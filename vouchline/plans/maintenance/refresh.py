@@ -33,21 +33,21 @@ def refresh_report(
 ) -> None:
     """Replace the stored rows that ``arrivals`` change. ``tables`` is all input, arrivals included.
 
-    The whole tables are scanned, but only the rows of touched referrals are shuffled and judged,
-    and only those that come out differently are written. A repeat therefore writes no rows.
+    The whole tables are scanned, but only the touched referrals are judged, and only those that
+    come out differently are written. A repeat therefore writes no rows.
     """
     if policy.legacy:
         raise ValueError("one arrival can change every legacy verdict; store the report anew instead")
-    touched = _touched_referrals(tables, arrivals, policy.lead_key)
-    referrals = materialize(matching(tables.usable(REFERRALS), touched, "referral_id"))
+    touched = materialize(_touched_referrals(tables, arrivals, policy.lead_key))
+    referrals = materialize(join(tables.raw(REFERRALS), touched, "referral_id", "semi"))
     revised = judge_referrals(narrowed_to(referrals, tables), policy)
     revised = materialize(revised.select(*REPORT_COLUMNS))
-    changes = _changed_referrals(matching(table.read(), referrals, "referral_id"), revised)
+    changes = _changed_referrals(join(table.read(), touched, "referral_id", "semi"), revised)
     table.replace_keys(join(revised, changes, "referral_id", "inner"))
 
 
 def _touched_referrals(tables: Tables, arrivals: Tables, lead_key: str) -> DataFrame:
-    """The ids of the referrals that any arriving row could affect."""
+    """The distinct ids of the referrals that any arriving row could affect."""
     referrals = tables.typed(REFERRALS)
     touched = [arrivals.typed(REFERRALS)]
     for name in arrivals.names:
@@ -61,7 +61,7 @@ def _touched_referrals(tables: Tables, arrivals: Tables, lead_key: str) -> DataF
             key, referral_column = LOOKUP_KEYS[name]
             arrived = arrivals.typed(name).selectExpr(f"{key} AS {referral_column}")
             touched.append(matching(referrals, arrived, referral_column))
-    return union_all(rows.select("referral_id") for rows in touched)
+    return union_all(rows.select("referral_id") for rows in touched).dropna().distinct()
 
 
 def _changed_referrals(stored: DataFrame, revised: DataFrame) -> DataFrame:

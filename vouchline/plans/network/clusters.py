@@ -44,5 +44,5 @@ def _ties(referrals: DataFrame) -> DataFrame:
 
 
 def linked_referral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the referrals that shared phones or payments tie together, for an abuse review."""
+    """Group the referrals that shared phones or payments tie together, as possible abuse."""
     return find_clusters(read_usable(spark, data_dir, REFERRALS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.operators.frames import named, union_all
+from vouchline.operators.frames import named
 from vouchline.operators.graph.cycles import strongly_connected_components
 from vouchline.operators.graph.roots import nearest_roots
 from vouchline.operators.joins import join
@@ -16,7 +16,7 @@ from vouchline.sources.scratch import materialize
 # Influence counts this many generations, each worth this much of the one before.
 GENERATIONS = 20
 DECAY = 0.5
-_GENERATIONS_PER_CHECKPOINT = 5
+_GENERATIONS_PER_CHECKPOINT = 7
 
 
 def referral_links(referrals: DataFrame) -> DataFrame:
@@ -39,36 +39,37 @@ def find_rings(referrals: DataFrame) -> DataFrame:
     return join(members, rings, "component").selectExpr("node AS person_id", "ring_id", "ring_size")
 
 
-def score_influence(referrals: DataFrame, generations: int = GENERATIONS) -> DataFrame:
+def score_influence(referrals: DataFrame) -> DataFrame:
     """Score each referrer by the people they brought in, directly and through later generations.
 
     A referee is worth 1 plus ``DECAY`` times their own score, shared equally by their referrers.
-    The first part never changes, so only the links to people who referred someone are iterated.
+    Few people have a third generation, so the first two are summed once and only those few iterated.
     """
     links = referral_links(referrals)
     shares = links.groupBy("dst").agg(F.expr("1 / count(*) AS share"))
-    direct = materialize(
-        join(links, shares, "dst", "inner")
-        .groupBy("src")
-        .agg(*named(direct_referees="count(*)", influence="sum(share)"))
-    )
-    active_shares = join(shares, direct.selectExpr("src AS dst"), "dst", "semi")
-    onward = materialize(join(links, active_shares, "dst", "inner"))
-
-    scores = direct
-    for generation in range(1, generations):
-        referees = scores.selectExpr("src AS dst", "influence")
-        inherited = join(onward, referees, "dst", "inner").select(
-            "src", (F.expr("share * influence") * DECAY).alias("influence")
-        )
-        scores = (
-            union_all([direct, inherited])
-            .groupBy("src")
-            .agg(*named(direct_referees="max(direct_referees)", influence="sum(influence)"))
-        )
+    links = materialize(join(links, shares, "dst", "inner"))
+    direct = links.groupBy("src").agg(*named(direct_referees="count(*)", score="sum(share)"))
+    second = materialize(_total(_passed_up(direct, links)))
+    deep_links = materialize(join(links, second.selectExpr("src AS dst"), "dst", "semi"))
+
+    inherited = second
+    for generation in range(3, GENERATIONS + 1):
+        inherited = _total(second.unionByName(_passed_up(inherited, deep_links)))
         if generation % _GENERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return scores.withColumnRenamed("src", "referrer_id")
+            inherited = materialize(inherited)
+    return join(direct, inherited.withColumnRenamed("score", "inherited"), "src").selectExpr(
+        "src AS referrer_id", "direct_referees", "score + coalesce(inherited, 0) AS influence"
+    )
+
+
+def _passed_up(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """What each link hands from the referee's score to the referrer."""
+    scored = join(links, scores.selectExpr("src AS dst", "score"), "dst", "inner")
+    return scored.select("src", (F.expr("share * score") * DECAY).alias("score"))
+
+
+def _total(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("src").agg(F.sum("score").alias("score"))
 
 
 def referral_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:

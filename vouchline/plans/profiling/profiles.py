@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.functions.text import NO_VALUE
+from vouchline.functions.formatting import NO_VALUE
 from vouchline.operators.frames import literal_frame, named, union_tables
 from vouchline.operators.profiling import most_frequent_values, preview, profile_table
 from vouchline.session import concurrently

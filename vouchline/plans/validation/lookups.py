@@ -12,6 +12,7 @@ from vouchline.operators.ranking import first_per_key, latest_per_key
 from vouchline.operators.skew import is_small
 from vouchline.schema import LEADS, LOGS, MEMBERS, PAYMENTS, RAW_COLUMNS, REFERRALS, REWARDS, STATUSES
 from vouchline.sources.exports import Tables, read_usable
+from vouchline.sources.scratch import materialize
 
 # For each lookup table, its key and the referral column that points at it.
 LOOKUP_KEYS = {
@@ -86,18 +87,23 @@ class Lookups:
 
 
 def narrowed_to(referrals: DataFrame, tables: Tables) -> Tables:
-    """The tables with only the given referrals.
+    """The tables with only the given referrals and, if those are few, only the rows that they use.
 
-    If those are few, the logs, payments and members that they do not use are dropped as they are
-    read, rather than shuffled.
+    Each large table is then read once and filtered as it is read, rather than shuffled.
     """
-    narrowed = {REFERRALS: referrals}
+
+    def narrowed(name: str, key: str, used: DataFrame) -> DataFrame:
+        whole = tables.raw(name)
+        if is_small(whole) or not is_small(used):
+            return whole
+        return materialize(matching(whole, used.toDF(key), key))
+
+    kept = {REFERRALS: referrals}
     for name in (LOGS, PAYMENTS, MEMBERS):
         key, referral_column = LOOKUP_KEYS[name]
-        in_use = referrals.selectExpr(f"{referral_column} AS {key}")
-        if is_small(in_use):
-            narrowed[name] = matching(tables.raw(name), in_use, key)
-    return tables.replacing(narrowed)
+        kept[name] = narrowed(name, key, referrals.select(referral_column))
+    lead_ids = referrals.select("referee_id").union(kept[LOGS].select("source_transaction_id"))
+    return tables.replacing({**kept, LEADS: narrowed(LEADS, "lead_id", lead_ids)})
 
 
 def granted_checks(logs: DataFrame) -> DataFrame:

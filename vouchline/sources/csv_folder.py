@@ -1,8 +1,8 @@
 """Load a folder of CSV exports as named tables, skipping the files that cannot be read.
 
 Each top-level ``<table>.csv`` is a table, as one file or as a folder of parts. Spark's CSV reader
-does the parsing, but it binds fields by position and takes a cut-off file without complaint. So the
-files are inspected first, and those with the same layout are then read together.
+binds fields by position and takes a cut-off file without complaint. So the files are inspected
+first, and those with the same header are then read together.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import csv
 import io
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -21,25 +21,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vouchline.functions.coercion import read_text, read_whole_number
-from vouchline.functions.csv_text import BYTE_ORDER_MARK, count_fields, has_open_quote, split_fields
+from vouchline.functions.csv_text import count_fields, ends_inside_quote, split_fields
 from vouchline.functions.inference import inferred_type
 from vouchline.functions.text import quoted
 from vouchline.operators.cleaning import standard_names
-from vouchline.operators.frames import keep_rows, literal_frame, named, union_all
+from vouchline.operators.frames import literal_frame, named, union_all
 from vouchline.schema import COLUMN_KINDS, RAW_COLUMNS
 from vouchline.session import concurrently
+from vouchline.sources.csv_lines import find_cut_off_files, read_records
 from vouchline.sources.storage import Entry, Storage, literal_path
 
 log = logging.getLogger(__name__)
 
-_SUFFIX = ".csv"
+# A file with line breaks in its fields is left to one task only up to this size.
+LARGEST_UNSPLIT_FILE_BYTES = 256 * 1024 * 1024
+
 _HEADER_READ_SIZES = (4 * 1024, 1024 * 1024)
-_IRREGULAR = "_irregular_record"
+_FILE_LIST_SCHEMA = "table_name string, file_path string, row_count bigint, column_count int, failure string"
+
+
+@dataclass(frozen=True)
+class CsvFolder:
+    """The tables that were loaded, and one row of ``files`` for every file that was found."""
+
+    tables: dict[str, DataFrame]
+    files: DataFrame
 
 
 @dataclass
-class CsvFile:
-    """What inspection has found out about one file."""
+class _File:
+    """What inspection has found out about one file so far."""
 
     entry: Entry
     header: tuple[str, ...] = ()
@@ -48,13 +59,10 @@ class CsvFile:
     row_count: int = 0
     failure: str | None = None
 
-
-@dataclass(frozen=True)
-class CsvFolder:
-    """The tables that were loaded, and one row of ``files`` for every file that was found."""
-
-    tables: dict[str, DataFrame]
-    files: DataFrame
+    @property
+    def suits_csv_reader(self) -> bool:
+        """In multi-line mode the reader cannot split a file, and in a CRLF file alters quoted CRLFs."""
+        return not (self.multiline and (self.crlf or self.entry.size > LARGEST_UNSPLIT_FILE_BYTES))
 
 
 def load_csv_folder(spark: SparkSession, folder: str) -> CsvFolder:
@@ -68,18 +76,25 @@ def load_csv_folder(spark: SparkSession, folder: str) -> CsvFolder:
         raise FileNotFoundError(f"the input folder {folder} does not exist")
     if not storage.is_folder(folder):
         raise NotADirectoryError(f"the input {folder} is not a folder")
-    entries = storage.matches(folder, f"[^._]*{_SUFFIX}")
-    names = [entry.name.removesuffix(_SUFFIX) for entry in entries]
+    entries = {entry.name.removesuffix(".csv"): entry for entry in storage.matches(folder, "[^._]*.csv")}
+
+    def load(name: str) -> tuple[DataFrame | None, list[_File]]:
+        entry = entries[name]
+        parts = storage.matches(entry.path, "[^._]*") if entry.is_folder else [entry]
+        files = concurrently(spark, lambda part: _read_header(storage, part), parts)
+        _check_lines(spark, _readable(files))
+        table = _read_all(spark, _readable(files).values())
+        return None if table is None else _with_raw_types(table, name), files
+
     tables, listing = {}, []
-    for name, files in zip(names, concurrently(spark, lambda entry: _inspect(spark, entry), entries)):
-        if readable := _readable(files):
-            tables[name] = _with_raw_types(_read(spark, readable).drop(_IRREGULAR, "_file"), name)
+    for name, (table, files) in zip(entries, concurrently(spark, load, entries)):
         listing += [_report(name, file) for file in files]
-    schema = "table_name string, file_path string, row_count bigint, column_count int, failure string"
-    return CsvFolder(tables, literal_frame(spark, listing, schema))
+        if table is not None:
+            tables[name] = table
+    return CsvFolder(tables, literal_frame(spark, listing, _FILE_LIST_SCHEMA))
 
 
-def _report(table: str, file: CsvFile) -> dict[str, object]:
+def _report(table: str, file: _File) -> dict[str, object]:
     origin = {"table_name": table, "file_path": file.entry.path}
     if file.failure:
         log.warning("skipped %s: %s", file.entry.path, file.failure)
@@ -87,140 +102,100 @@ def _report(table: str, file: CsvFile) -> dict[str, object]:
     return {**origin, "row_count": file.row_count, "column_count": len(file.header)}
 
 
-def _readable(files: Sequence[CsvFile]) -> list[CsvFile]:
-    return [file for file in files if file.failure is None]
+def _readable(files: Iterable[_File]) -> dict[str, _File]:
+    """The files of one table that have not failed yet, by name."""
+    return {file.entry.name: file for file in files if file.failure is None}
 
 
-def _inspect(spark: SparkSession, table: Entry) -> list[CsvFile]:
-    storage = Storage(spark)
-    parts = storage.matches(table.path, "[^._]*") if table.is_folder else [table]
-    files = concurrently(spark, lambda part: _read_header(storage, part), parts)
-    for check in (_check_lines, _check_records):
-        if readable := _readable(files):
-            check(spark, {file.entry.name: file for file in readable})
-    return files
+def _paths(files: Iterable[_File]) -> list[str]:
+    return [literal_path(file.entry.path) for file in files]
 
 
-def _read_header(storage: Storage, entry: Entry) -> CsvFile:
+def _read_header(storage: Storage, entry: Entry) -> _File:
     """Read just enough of a file to hold its first record."""
     for size in _HEADER_READ_SIZES:
         try:
-            start = storage.first_bytes(entry.path, size)
-            text = io.StringIO(start.decode("utf-8-sig", errors="replace"), newline="")
+            start = storage.first_bytes(entry.path, size).decode("utf-8-sig", errors="replace")
+            text = io.StringIO(start, newline="")
             header = next(filter(None, csv.reader(text)), None)
         except (Py4JJavaError, csv.Error) as error:
-            return CsvFile(entry, failure=f"unreadable: {getattr(error, 'java_exception', error)}")
-        consumed = text.getvalue()[: text.tell()]
-        if header and (len(start) < size or text.read(1)):
-            return CsvFile(entry, tuple(header), crlf=consumed.endswith("\r\n"))
-    return CsvFile(entry, failure="no header")
-
-
-def _check_lines(spark: SparkSession, files: dict[str, CsvFile]) -> None:
-    """Find the files that are not UTF-8, have line breaks in a field, or end inside a quote.
-
-    A line's effect is whether it ends inside a quote when it starts outside one, and when it starts
-    inside one. Effects are chained within each split of a file and then across the splits, so even
-    a single huge file is checked in parallel.
-    """
-    line = F.ltrim("value", F.lit(BYTE_ORDER_MARK))
-    effects = (
-        spark.read.text([literal_path(file.entry.path) for file in files.values()])
-        .where("contains(value, '\"') OR NOT is_valid_utf8(value)")
-        .select(
-            *named(
-                file="_metadata.file_name",
-                split="_metadata.file_block_start",
-                place=F.monotonically_increasing_id(),
-                from_outside=has_open_quote(line),
-                from_inside=has_open_quote(F.concat(F.lit('"'), line)),
-                garbled="NOT is_valid_utf8(value)",
-            )
-        )
-        .withColumn("multiline", F.col("from_outside"))
+            return _File(entry, failure=f"unreadable: {getattr(error, 'java_exception', error)}")
+        if header and (entry.size <= size or text.tell() < len(start)):
+            return _File(entry, tuple(header), crlf=start[: text.tell()].endswith("\r\n"))
+    return _File(entry, failure="no header")
+
+
+def _check_lines(spark: SparkSession, files: dict[str, _File]) -> None:
+    """Find the files that are not UTF-8, have line breaks in a field, or end inside a quote."""
+    if not files:
+        return
+    line = F.col("value")
+    oddities = spark.read.text(_paths(files.values())).select(
+        "_metadata.file_name",
+        *named(garbled="NOT is_valid_utf8(value)", multiline=line.contains('"') & ends_inside_quote(line)),
     )
-    splits = _chain(effects, "file", "split").withColumnRenamed("split", "place")
-    for found in _chain(splits, "file").where("multiline OR garbled").collect():
-        file = files[unquote(found.file)]
-        file.multiline = found.multiline
-        if found.garbled or found.from_outside:
-            file.failure = "not UTF-8" if found.garbled else "unclosed quote"
+    for name, garbled, multiline in oddities.where("garbled OR multiline").distinct().collect():
+        files[unquote(name)].multiline |= multiline
+        if garbled:
+            files[unquote(name)].failure = "not UTF-8"
+    if suspects := _paths(file for file in _readable(files.values()).values() if file.multiline):
+        for (name,) in find_cut_off_files(spark, suspects).collect():
+            files[unquote(name)].failure = "unclosed quote"
 
 
-def _chain(effects: DataFrame, *group: str) -> DataFrame:
-    """The joint effect of each group's rows, taken in order of ``place``.
-
-    Only the last row that ends alike however it starts matters, and the later ones that turn inside
-    into outside and back.
-    """
-    summed = effects.groupBy(*group).agg(
-        *named(
-            reset="max(if(from_outside = from_inside, (place, from_outside), NULL))",
-            turns="collect_list(if(from_outside AND NOT from_inside, place, NULL))",
-            multiline="bool_or(multiline)",
-            garbled="bool_or(garbled)",
-        )
-    )
-    turned = F.expr("size(filter(turns, turn -> turn > coalesce(reset.place, -1))) % 2 = 1")
-    return summed.withColumns(
-        {
-            "from_outside": F.expr("coalesce(reset.from_outside, false)") != turned,
-            "from_inside": F.expr("coalesce(reset.from_outside, true)") != turned,
-        }
-    )
-
-
-def _check_records(spark: SparkSession, files: dict[str, CsvFile]) -> None:
-    """Count each file's records and find those with too many fields. Short ones are only padded."""
-    widths = count_fields(F.btrim(_IRREGULAR, F.lit("\r\n")))
-    sizes = _read(spark, list(files.values())).groupBy("_file").agg(F.count("*"), F.max(widths))
-    for name, row_count, widest in sizes.collect():
-        file = files[unquote(name)]
-        file.row_count = row_count
-        if (widest or 0) > len(file.header):
-            file.failure = "a record has more fields than the header"
-
-
-def _read(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """The files' records as text, with their ``_file`` and the raw text of irregular ones."""
+def _read_all(spark: SparkSession, files: Iterable[_File]) -> DataFrame | None:
+    """The records of one table as text, or None if none of its files can be read."""
     layouts = defaultdict(list)
     for file in files:
-        layouts[file.header, file.multiline, file.crlf].append(literal_path(file.entry.path))
-    return union_all(_read_alike(spark, paths, *layout) for layout, paths in layouts.items())
-
-
-def _read_alike(
-    spark: SparkSession, paths: list[str], header: Sequence[str], multiline: bool, crlf: bool
-) -> DataFrame:
-    """Only files that need it are read in multi-line mode, in which a file cannot be split."""
-    names = standard_names(header)
-    if not (multiline and crlf):
-        return _read_records(spark, paths, names, multiline)
-    # Told that records end in CRLF, Spark would also turn each CRLF inside a field into LF. So a
-    # spare column makes it hand over every record's raw text instead, unless the record fills it.
-    records = _read_records(spark, paths, [*names, "_spare"], multiline)
-    raw = F.coalesce(F.regexp_replace(_IRREGULAR, r"\r?\n\z", ""), F.lit("," * len(names)))
-    return (
-        keep_rows(records.withColumn(_IRREGULAR, raw), F.col(_IRREGULAR) != "")
-        .withColumn("_fields", split_fields(F.col(_IRREGULAR)))
-        .withColumns({name: F.get("_fields", place) for place, name in enumerate(names)})
-        .drop("_fields", "_spare")
-    )
-
-
-def _read_records(spark: SparkSession, paths: list[str], names: list[str], multiline: bool) -> DataFrame:
+        layouts[file.header, file.suits_csv_reader, file.multiline].append(file)
+    parts = []
+    for (header, suits_csv_reader, multiline), alike in layouts.items():
+        names = standard_names([name.strip() or f"unnamed_{place}" for place, name in enumerate(header)])
+        if suits_csv_reader:
+            records = _read_as_csv(spark, _paths(alike), names, multiline)
+        else:
+            records = _read_as_lines(spark, _paths(alike), names)
+        records = _without_overlong_files(records, _readable(alike))
+        if _readable(alike):
+            parts.append(records)
+    return union_all(parts) if parts else None
+
+
+def _read_as_csv(spark: SparkSession, paths: list[str], names: Sequence[str], multiline: bool) -> DataFrame:
+    """Records with their ``_file`` and, where it is not that of the header, their ``_width``."""
     records = spark.read.option("columnPruning", False).csv(
         paths,
-        schema=T.StructType([T.StructField(name, T.StringType()) for name in (*names, _IRREGULAR)]),
+        schema=T.StructType([T.StructField(name, T.StringType()) for name in (*names, "_irregular")]),
         header=True,
         escape='"',
         multiLine=multiline,
         lineSep="\n" if multiline else None,
-        columnNameOfCorruptRecord=_IRREGULAR,
+        columnNameOfCorruptRecord="_irregular",
     )
-    # Spark refuses to read the irregular records unless some real column is read with them.
-    with_a_field = F.concat(_IRREGULAR, F.left(F.concat_ws("", quoted(names[0])), F.lit(0)))
-    return records.withColumns({"_file": F.col("_metadata.file_name"), _IRREGULAR: with_a_field})
+    width = count_fields(F.btrim("_irregular", F.lit("\r\n")))
+    return records.select(*map(quoted, names), *named(_file="_metadata.file_name", _width=width))
+
+
+def _read_as_lines(spark: SparkSession, paths: list[str], names: Sequence[str]) -> DataFrame:
+    """Records with their ``_file`` and ``_width``."""
+    records = read_records(spark, paths).withColumn("fields", split_fields(F.col("record")))
+    fields = (F.get("fields", place).alias(name) for place, name in enumerate(names))
+    return records.select(*fields, *named(_file="file", _width="size(fields)"))
+
+
+def _without_overlong_files(records: DataFrame, files: dict[str, _File]) -> DataFrame:
+    """Count each file's records and drop the files that have one with too many fields."""
+    # Spark refuses to read irregular records unless some real column is read with them.
+    some_field = F.count(quoted(records.columns[0]))
+    sizes = records.groupBy("_file").agg(F.count("*"), F.max("_width"), some_field)
+    overlong = []
+    for name, row_count, widest, _ in sizes.collect():
+        file = files[unquote(name)]
+        file.row_count = row_count
+        if (widest or 0) > len(file.header):
+            file.failure = "a record has more fields than the header"
+            overlong.append(name)
+    return records.where(~F.col("_file").isin(overlong)).drop("_file", "_width")
 
 
 def _with_raw_types(table: DataFrame, name: str) -> DataFrame:
@@ -229,7 +204,7 @@ def _with_raw_types(table: DataFrame, name: str) -> DataFrame:
 
     if name in RAW_COLUMNS:
         numbers = [column for column in table.columns if RAW_COLUMNS[name].get(column) == "bigint"]
-        return table.withColumns({n: read_whole_number(text(n), signed=True) for n in numbers})
+        return table.withColumns({column: read_whole_number(text(column), signed=True) for column in numbers})
     # Cleaning converts the columns whose names it knows, and needs their text to do so.
     unknown = [column for column in table.columns if column not in COLUMN_KINDS]
     types = table.agg(*(inferred_type(text(column)) for column in unknown)).first() if unknown else ()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.functions.coercion import read_time
-from vouchline.functions.text import time_text
+from vouchline.functions.formatting import time_text
 from vouchline.schema import REPORT_COLUMNS
 from vouchline.sources.storage import Storage, child
 

@@ -14,6 +14,7 @@ class Entry:
 
     path: str
     is_folder: bool
+    size: int
 
     @property
     def name(self) -> str:
@@ -49,7 +50,7 @@ class Storage:
         """What a glob pattern finds beneath a folder, by path; nothing if there is no folder."""
         system, location = self.locate(child(literal_path(folder), pattern))
         found = [
-            Entry(status.getPath().toString(), status.isDirectory())
+            Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
             for status in system.globStatus(location) or ()
         ]
         return sorted(found, key=lambda entry: entry.path)

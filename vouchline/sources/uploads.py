@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.functions.csv_text import count_fields, has_open_quote, split_fields, split_records
+from vouchline.functions.csv_text import count_fields, ends_inside_quote, split_fields, split_records
 from vouchline.functions.text import standard_name_of
 from vouchline.operators.frames import keep_rows, named
 from vouchline.schema import UPLOADS
@@ -47,7 +47,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     widest = F.array_max(F.transform(lines, count_fields))
     failure = (
         F.when(F.size(lines) == 0, "no header")
-        .when(has_open_quote(F.try_element_at(lines, F.lit(-1))), "unclosed quote")
+        .when(ends_inside_quote(F.try_element_at(lines, F.lit(-1))), "unclosed quote")
         .when(widest > F.size("raw_names"), "a record has more fields than the header")
     )
     return (
