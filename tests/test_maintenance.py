@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, bag, run_sql
 from tests.odd_tables import odd_tables
 from tests.rows import frame, programme, referral, tables_of, write_tables
+from vouchline import jobs
 from vouchline.expected import expected_sql
 from vouchline.plans.maintenance.backfill import MonthlyReport, backfill
 from vouchline.plans.maintenance.refresh import refresh_report, report_table, store_report
@@ -112,6 +113,13 @@ def test_a_refresh_equals_a_full_report_and_can_be_repeated(spark, odd_dir, tmp_
     assert first_files < files_in(tmp_path / "output")
 
 
+def test_a_backfill_stores_placeholder_dates_like_any_other(spark, tmp_path):
+    days = ["0001-01-01", "1582-10-10", "9999-12-31"]
+    data_dir = write_tables(tmp_path, user_referrals=[referral(referral_at=day) for day in days])
+    counts = jobs.backfill_report_by_month(spark, data_dir)
+    assert_same_rows(counts, [(date.fromisoformat(day).replace(day=1), 1, 0, 1) for day in days])
+
+
 def test_a_backfill_resumes_and_rebuilds_single_months(spark, tmp_path, monkeypatch):
     january, february, march = months = [date(2025, month, 1) for month in (1, 2, 3)]
     referrals = [referral(str(month), referral_at=str(month)) for month in months]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.rows import frame
 from vouchline.operators.joins import join, join_all_matches
-from vouchline.operators.sequences import in_sequence
+from vouchline.operators.sequences import in_sequence, next_event
 from vouchline.operators.skew import crowded_keys, is_small, per_key
 from vouchline.session import tune
 
@@ -95,3 +95,15 @@ def test_sequences_are_the_same_however_keys_are_cut(spark, tiny_tasks, crowded)
 
     walked = per_key(table, "key", walk) if crowded == "as found" else walk(table, crowded)
     assert_same_rows(walked.select(*table.columns, "run_no", "previous", "first", "is_last"), expected)
+
+
+def test_next_event_equals_a_search_through_all_pairs(spark, tiny_tasks):
+    chance = random.Random(13)
+    keys = ["hot"] * 60 + [f"cold{number}" for number in range(60)]
+    points, events = ([(chance.choice(keys), chance.randrange(40)) for _ in range(150)] for _ in range(2))
+    expected = [
+        (key, start, min((time for other, time in events if other == key and time > start), default=None))
+        for key, start in points
+    ]
+    tables = frame(spark, points, "key string, start int"), frame(spark, events, "key string, time int")
+    assert_same_rows(next_event(*tables, "key", "start", "time"), expected)

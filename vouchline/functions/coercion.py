@@ -51,7 +51,7 @@ def read_time(text: Column) -> Column:
     """
     clock = F.left(text, F.length(text) - _OFFSET_LENGTH).try_cast("timestamp_ntz")
     offset = F.right(text, F.lit(_OFFSET_LENGTH)).try_cast("interval hour to minute")
-    utc_clock = F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz")
+    utc_clock = F.substring_index(text, "Z", 1).try_cast("timestamp_ntz")
     return F.when(text.rlike(_UTC_TIME), utc_clock).when(text.rlike(_OFFSET_TIME), clock - offset)
 
 

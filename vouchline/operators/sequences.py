@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchline.operators.frames import named
+from vouchline.operators.frames import named, union_all
+from vouchline.operators.joins import join
+from vouchline.operators.skew import per_key
 from vouchline.sources.scratch import materialize
 
 
@@ -32,6 +34,29 @@ def in_sequence(
     return _walk_in_ranges(rows, key, order, state) if crowded else _walk(rows, [key], order, state)
 
 
+def next_event(points: DataFrame, events: DataFrame, key: str, after: str, event_time: str) -> DataFrame:
+    """Add to each point the earliest ``event_time`` of its key that is strictly later than ``after``.
+
+    Points and events are sorted together rather than paired, so a key with many of both stays cheap.
+    Points with a null key are left out.
+    """
+    moment, is_point = F.coalesce(after, event_time), F.isnull(event_time)
+    timeline = union_all([points, events.select(key, event_time)])
+
+    def look_ahead(rows: DataFrame, crowded: bool) -> DataFrame:
+        rows = rows.withColumns({"_moment": moment, "_is_point": is_point})
+        if crowded:
+            runs = _walk_in_ranges(rows, key, ["_moment", "_is_point"], [event_time])
+            following = runs.where("NOT _is_point").selectExpr(key, "run_no - 1 AS run_no", event_time)
+            rows = join(runs.drop(event_time), following.distinct(), [key, "run_no"])
+        else:
+            from_the_end = Window.partitionBy(key).orderBy(F.desc("_moment"), F.desc("_is_point"))
+            rows = rows.withColumn(event_time, F.min(event_time).over(from_the_end))
+        return rows.where("_is_point").select(*points.columns, event_time)
+
+    return per_key(timeline, key, look_ahead)
+
+
 def _walk(rows: DataFrame, keys: list[str], order: Sequence[str], state: list[str]) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vouchline.operators.frames import named, union_all
 from vouchline.operators.joins import join
 from vouchline.plans.validation.lookups import granted_checks
-from vouchline.plans.validation.report import judge_with_repeats, read_verdict_tables
+from vouchline.plans.validation.report import judge_outcomes, read_verdict_tables
 from vouchline.plans.validation.rules import success_apart_from
 from vouchline.schema import LOGS, PAID, REFUNDED
 
@@ -70,10 +70,10 @@ def find_refunded_grants(judged: DataFrame, logs: DataFrame) -> DataFrame:
 def refunded_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rewards granted for payments that were refunded, which may have to be taken back."""
     tables = read_verdict_tables(spark, data_dir)
-    return find_refunded_grants(judge_with_repeats(tables), tables.usable(LOGS))
+    return find_refunded_grants(judge_outcomes(tables), tables.usable(LOGS))
 
 
 def grant_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rewards granted to unknown or undeserving referrals, granted twice, or never granted."""
     tables = read_verdict_tables(spark, data_dir)
-    return reconcile_grants(judge_with_repeats(tables), tables.cleaned(LOGS))
+    return reconcile_grants(judge_outcomes(tables), tables.cleaned(LOGS))

@@ -10,12 +10,7 @@ from vouchline.operators.frames import named, union_all
 from vouchline.operators.joins import join
 from vouchline.operators.ranking import top_per_key
 from vouchline.plans.validation.lookups import Lookups
-from vouchline.plans.validation.report import (
-    judge_referrals,
-    judge_with,
-    judge_with_repeats,
-    read_verdict_tables,
-)
+from vouchline.plans.validation.report import judge_outcomes, judge_referrals, judge_with, read_verdict_tables
 from vouchline.plans.validation.rules import REJECTING_RULES, SUCCESS_CONDITIONS, VERDICT
 from vouchline.schema import REFERRALS, SUCCESS
 from vouchline.sources.exports import Tables, read_tables
@@ -115,4 +110,4 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
     """Draw a repeatable sample from each status and verdict, for checking the report by eye."""
-    return draw_sample(judge_with_repeats(read_verdict_tables(spark, data_dir)), size)
+    return draw_sample(judge_outcomes(read_verdict_tables(spark, data_dir)), size)

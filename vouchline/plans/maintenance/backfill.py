@@ -79,17 +79,21 @@ def backfill(
     lookups = Lookups.of_all_versions(tables)
     for start in range(0, len(pending), months_per_pass):
         months = pending[start : start + months_per_pass]
-        chosen = keep_rows(referrals, month.isin(*months)).distinct()
+        chosen = keep_rows(referrals, month.cast("string").isin(*map(date.isoformat, months))).distinct()
         target.write(judge_with(chosen, lookups, policy), months)
     return pending
 
 
 def backfill_report_by_month(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rebuild: Collection[date] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rebuild: Collection[date] = (),
+    months_per_pass: int = MONTHS_PER_PASS,
 ) -> DataFrame:
     """Store the report by month, resuming where a stopped run left off, and count each month."""
     target = MonthlyReport(spark, output_folder(spark, output_dir, "backfill"))
-    backfill(target, read_tables(spark, data_dir), rebuild=rebuild)
+    backfill(target, read_tables(spark, data_dir), rebuild=rebuild, months_per_pass=months_per_pass)
     counts = named(
         report_rows="count(*)",
         valid_rows=f"count_if({VERDICT})",

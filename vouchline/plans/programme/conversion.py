@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from vouchline.functions.clock import known_zone, local_time, month_of, seconds_between, week_of
 from vouchline.operators.frames import named, union_all
 from vouchline.operators.joins import join, mark_matches
-from vouchline.operators.sequences import in_sequence
+from vouchline.operators.sequences import in_sequence, next_event
 from vouchline.operators.skew import is_small
-from vouchline.plans.validation.report import judge_with_repeats
+from vouchline.plans.validation.report import judge_outcomes
 from vouchline.plans.validation.rules import VERDICT
 from vouchline.schema import NEW_MEMBERSHIP, PAID, PAYMENTS, REFERRALS, SUCCESS
 from vouchline.sources.exports import read_tables
@@ -88,11 +88,11 @@ def follow_cohorts(referrals: DataFrame, payments: DataFrame) -> DataFrame:
 
 def _first_payment_lags(starts: DataFrame, referrals: DataFrame, payments: DataFrame) -> DataFrame:
     """The seconds from each referral's start to the first payment after that, if there is one."""
-    paid = payments.where(F.col("transaction_status") == PAID).select("transaction_id", "transaction_at")
-    claims = referrals.select("referral_id", "transaction_id")
+    paid = payments.where(F.col("transaction_status") == PAID)
+    claims = join(referrals.select("referral_id", "transaction_id").dropna(), starts, "referral_id")
     return (
-        join(join(claims, paid.distinct(), "transaction_id", "inner"), starts, "referral_id", "inner")
-        .where("transaction_at > started_at")
+        next_event(materialize(claims), paid, "transaction_id", "started_at", "transaction_at")
+        .where("transaction_at IS NOT NULL")
         .groupBy("cohort_week", "referral_id")
         .agg(F.min(seconds_between(F.col("started_at"), F.col("transaction_at"))).alias("lag"))
     )
@@ -110,7 +110,7 @@ def _middle_lags(lags: DataFrame) -> DataFrame:
 
 def referral_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count referrals at each stage from submission to valid success, by month and source."""
-    return count_funnel(judge_with_repeats(read_tables(spark, data_dir)))
+    return count_funnel(judge_outcomes(read_tables(spark, data_dir)))
 
 
 def club_referred_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from vouchline.operators.frames import named
 from vouchline.operators.joins import join
 from vouchline.operators.ranking import top_per_key
 from vouchline.plans.validation.lookups import granted_checks, latest_clubs
-from vouchline.plans.validation.report import judge_with_repeats, read_verdict_tables
+from vouchline.plans.validation.report import judge_outcomes, read_verdict_tables
 from vouchline.plans.validation.rules import VERDICT
 from vouchline.schema import LOGS, MEMBERS, SUCCESS
 from vouchline.sources.scratch import materialize
@@ -104,16 +104,16 @@ def _outcome_per_referral(report: DataFrame) -> DataFrame:
 
 def referrer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each referrer's volume, valid successes, invalid referrals and earned reward."""
-    return score_referrers(judge_with_repeats(read_verdict_tables(spark, data_dir)))
+    return score_referrers(judge_outcomes(read_verdict_tables(spark, data_dir)))
 
 
 def top_referrers_by_club(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Rank each club's best referrers by the referrals that passed validation."""
     tables = read_verdict_tables(spark, data_dir)
-    return rank_within_clubs(score_referrers(judge_with_repeats(tables)), tables.usable(MEMBERS), limit)
+    return rank_within_clubs(score_referrers(judge_outcomes(tables)), tables.usable(MEMBERS), limit)
 
 
 def reward_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book granted rewards to each referrer by month, with the part that failed validation."""
     tables = read_verdict_tables(spark, data_dir)
-    return book_rewards(judge_with_repeats(tables), tables.usable(LOGS))
+    return book_rewards(judge_outcomes(tables), tables.usable(LOGS))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,12 +83,24 @@ def judge_referrals(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFram
     return judge_with(tables.cleaned(REFERRALS), Lookups.of_all_versions(tables), policy)
 
 
-def judge_with_repeats(tables: Tables) -> DataFrame:
-    """``judge_referrals`` for jobs that count referrals rather than rows.
+def judge_outcomes(tables: Tables) -> DataFrame:
+    """``judge_referrals`` for jobs that ask which outcomes a referral has, but not in how many rows.
 
-    Leaving repeated referral rows in saves the widest shuffle, and the reading of unused columns.
+    Repeated referral rows stay in, which saves the widest shuffle. Matches that cannot give another
+    outcome are merged: a referrer's expiry only tells whether it is before the as-of date, their
+    zone is left out, and log sources are joined only if there are leads for them to find.
     """
-    return judge_with(tables.usable(REFERRALS), Lookups.of_all_versions(tables))
+    lookups = Lookups.of_all_versions(tables)
+    as_of = f"TIMESTAMP_NTZ '{DEFAULT_POLICY.as_of}'"
+    standings = lookups.referrers.selectExpr(
+        "referrer_id",
+        "referrer_is_deleted",
+        f"if(referrer_membership_expired >= {as_of}, {as_of}, NULL) AS referrer_membership_expired",
+        "string(NULL) AS referrer_timezone",
+    )
+    sources = lookups.log_sources if LEADS in tables.names else lookups.log_sources.limit(0)
+    merged = replace(lookups, referrers=standings.distinct(), log_sources=sources)
+    return judge_with(tables.usable(REFERRALS), merged)
 
 
 def read_verdict_tables(spark: SparkSession, data_dir: str) -> Tables:

@@ -27,7 +27,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting when every measured partition of one side is small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # Streams never drop late rows, so their state only grows and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,13 +39,20 @@ MAX_CONCURRENT_ACTIONS = 16
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply ``SESSION_DEFAULTS``, leaving alone every setting that the session already has."""
-    for name, value in SESSION_DEFAULTS.items():
+    """Apply ``SESSION_DEFAULTS`` and size the shuffles, leaving alone what the session has set."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(4 * cores, 200)
+    for name, value in {**SESSION_DEFAULTS, "spark.sql.shuffle.partitions": partitions}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(app_name: str = "vouchline") -> SparkSession:
     """Get a tuned session. The master and its resources are left to ``spark-submit``."""
     return tune(SparkSession.builder.appName(app_name).config(map=STARTUP_DEFAULTS).getOrCreate())

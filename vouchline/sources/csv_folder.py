@@ -34,7 +34,7 @@ from vouchline.sources.storage import Entry, Storage, literal_path
 log = logging.getLogger(__name__)
 
 # A file with line breaks in its fields is left to one task only up to this size.
-LARGEST_UNSPLIT_FILE_BYTES = 256 * 1024 * 1024
+LARGEST_UNSPLIT_FILE_BYTES = 512 * 1024 * 1024
 
 _HEADER_READ_SIZES = (4 * 1024, 1024 * 1024)
 _FILE_LIST_SCHEMA = "table_name string, file_path string, row_count bigint, column_count int, failure string"
