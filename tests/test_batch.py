@@ -84,5 +84,7 @@ def test_command_line_lists_and_runs_single_jobs(spark, tmp_path, capsys):
 
 
 def test_command_line_explains_bad_input(spark, tmp_path):
-    with pytest.raises(SystemExit, match="does not exist"):
-        main(["run", str(tmp_path / "nowhere"), str(tmp_path / "output")])
+    nowhere = str(tmp_path / "nowhere")
+    for command in (["run", nowhere], ["job", "clean_referrals"], ["job", "stream_lead_status"]):
+        with pytest.raises(SystemExit, match="does not exist"):
+            main([*command, nowhere])

@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.rows import frame, payment, referral, tables_of, write_tables
 from vouchline import jobs
-from vouchline.operators.cleaning import clean_table, clean_tables
+from vouchline.operators.cleaning import clean_table, clean_tables, respell_times
 from vouchline.plans.cleaning.losses import quarantine
 from vouchline.schema import TABLE_NAMES, cleaned_columns
 from vouchline.sources.exports import read_table
@@ -39,6 +39,14 @@ def test_rows_that_differ_only_in_spelling_collapse(spark):
     assert tables.cleaned("user_referrals").count() == 2
 
 
+def test_other_time_formats_are_read_on_request(spark):
+    texts = ["09/03/2025 02:30", "17/03/2025", "2025-03-17", "31/02/2025", "17/03/2025 or so"]
+    table = frame(spark, [(text, text) for text in texts], "note string, created_at string")
+    cleaned = clean_table(respell_times(table, ["dd/MM/yyyy", "dd/MM/yyyy HH:mm"]), "notes")
+    times = [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 17), datetime(2025, 3, 17), None, None]
+    assert_same_rows(cleaned, zip(texts, times))
+
+
 def test_columns_that_arrive_typed_keep_their_meaning(spark):
     table = spark.sql(
         """SELECT 2e7 AS id, 2.5D AS referral_reward_id, TIMESTAMP '2025-11-02 08:30:00Z' AS created_at,

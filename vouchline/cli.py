@@ -31,8 +31,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"error: {error}") from error
 
 
-def _run(input_dir: str, output_dir: str, single_file: bool, **policy) -> None:
-    summary = run_batch(build_session(), input_dir, output_dir, Policy(**policy), single_file=single_file)
+def _run(input_dir: str, output_dir: str, single_file: bool, time_formats: list[str], **choices) -> None:
+    spark, policy = build_session(), Policy(**choices)
+    summary = run_batch(
+        spark, input_dir, output_dir, policy, single_file=single_file, time_formats=time_formats
+    )
     shown = {
         "Files": summary.files,
         "Cleaning": summary.cleaning,
@@ -81,6 +84,14 @@ def _parser() -> argparse.ArgumentParser:
         default=DEFAULT_POLICY.lead_key,
         help="column that names a lead referral's lead (default: %(default)s)",
     )
+    run.add_argument(
+        "--time-format",
+        action="append",
+        default=[],
+        dest="time_formats",
+        metavar="PATTERN",
+        help="a Spark datetime pattern to accept besides ISO 8601; may be repeated",
+    )
     run.add_argument("--legacy", action="store_true", help="reproduce the faults of older reports")
     run.add_argument("--single-file", action="store_true", help="write the report as one report.csv")
 

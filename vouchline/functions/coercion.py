@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vouchline.functions.text import WHITE_SPACE, text_array
+from vouchline.functions.clock import utc_clock
+from vouchline.functions.text import WHITE_SPACE
 from vouchline.schema import Kind
 
 # The spellings that spreadsheets and data tools use for "no value".
@@ -41,7 +44,7 @@ _OFFSET_LENGTH = len("+00:00")
 
 def read_text(text: Column) -> Column:
     """The text as it is, or null if it is one of the ``MISSING_MARKERS``."""
-    return F.when(~F.array_contains(text_array(MISSING_MARKERS), text), text)
+    return F.when(~text.isin(*_marker_literals()), text)
 
 
 def read_time(text: Column) -> Column:
@@ -51,8 +54,8 @@ def read_time(text: Column) -> Column:
     """
     clock = F.left(text, F.length(text) - _OFFSET_LENGTH).try_cast("timestamp_ntz")
     offset = F.right(text, F.lit(_OFFSET_LENGTH)).try_cast("interval hour to minute")
-    utc_clock = F.substring_index(text, "Z", 1).try_cast("timestamp_ntz")
-    return F.when(text.rlike(_UTC_TIME), utc_clock).when(text.rlike(_OFFSET_TIME), clock - offset)
+    in_utc = F.substring_index(text, "Z", 1).try_cast("timestamp_ntz")
+    return F.when(text.rlike(_UTC_TIME), in_utc).when(text.rlike(_OFFSET_TIME), clock - offset)
 
 
 def read_strict_flag(text: Column) -> Column:
@@ -105,5 +108,10 @@ def coerce(value: Column, data_type: T.DataType, kind: Kind) -> Column:
     return TEXT_READERS[kind](value.cast("string"))
 
 
+@cache
+def _marker_literals() -> list[Column]:
+    return [F.lit(marker) for marker in MISSING_MARKERS]
+
+
 def _spells(text: Column, word: str) -> Column:
     return text.rlike(rf"(?i)\A{WHITE_SPACE}*+{word}{WHITE_SPACE}*+\z")

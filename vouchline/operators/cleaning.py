@@ -31,6 +31,18 @@ def normalize_names(table: DataFrame) -> DataFrame:
     return table if names == table.columns else table.toDF(*names)
 
 
+def respell_times(table: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Rewrite as ISO 8601 the raw UTC times that are in one of Spark's datetime patterns."""
+
+    def respelled(name: str) -> Column:
+        parsed = (F.to_timestamp_ntz(name, F.lit(pattern)).cast("string") for pattern in formats)
+        fits = (F.try_to_timestamp(name, F.lit(pattern)).isNotNull() for pattern in formats)
+        return F.coalesce(*map(F.when, fits, parsed), name)
+
+    times = [name for name, held in table.dtypes if held == "string" and COLUMN_KINDS.get(name) is Kind.TIME]
+    return table.withColumns({name: respelled(name) for name in times}) if formats else table
+
+
 def convert_types(table: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """Read all columns, or ``only`` some, as the kind that their name stands for."""
     return table.select(

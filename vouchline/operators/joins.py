@@ -44,13 +44,19 @@ def join(
 
 
 def join_all_matches(
-    left: DataFrame, right: DataFrame, key: str, *, scatter_by: str | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    *,
+    scatter_by: str | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join a deduplicated side on which a single key may have a vast number of rows.
 
     The right rows of such a key are dealt into shards, and its left rows are copied to each.
+    ``sized_like`` is a frame with as many rows per key as ``right`` that is cheaper to sample.
     """
-    crowded = crowded_keys(right, key, distinct=True)
+    crowded = crowded_keys(right if sized_like is None else sized_like, key, distinct=True)
     if not crowded:
         return join(left, right, key, scatter_by=scatter_by)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vouchline.operators.cleaning import respell_times
 from vouchline.operators.frames import literal_frame
 from vouchline.plans.cleaning.tables import CLEANED_FOLDER, store_cleaned
 from vouchline.plans.profiling.profiles import profile_tables
@@ -38,15 +40,18 @@ def run_batch(
     policy: Policy = DEFAULT_POLICY,
     *,
     single_file: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> RunSummary:
     """Load, clean, profile and validate the CSV exports in ``input_dir``.
 
     Writes ``cleaned``, ``report`` and ``summary`` beneath ``output_dir`` in place of those of an
     earlier run, so a stopped run can simply be started again. Bad input fails before any is touched.
     Profiles and report are made from the stored cleaned tables, side by side.
+
+    Times may be written in any of the ``time_formats``, such as ``dd/MM/yyyy``, besides ISO 8601.
     """
     loaded = load_csv_folder(spark, input_dir)
-    raw = Tables(spark, loaded.tables)
+    raw = Tables(spark, {name: respell_times(table, time_formats) for name, table in loaded.tables.items()})
     require_inputs(raw)
     cleaning = store_cleaned(raw, output_dir)
     cleaned_dir = child(output_dir, CLEANED_FOLDER)

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.functions.formatting import NO_VALUE
+from vouchline.functions.text import quoted
 from vouchline.operators.frames import literal_frame, named, union_tables
 from vouchline.operators.profiling import most_frequent_values, preview, profile_table
+from vouchline.operators.skew import is_small
 from vouchline.session import concurrently
 from vouchline.sources.exports import read_table, read_tables
 
@@ -77,7 +79,11 @@ def profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_any_table(spark: SparkSession, data_dir: str, table: str = "lineitem") -> DataFrame:
     """Profile a Parquet table as it is, without cleaning it."""
-    profile = profile_table(read_table(spark, data_dir, table)).drop("table_name")
+    rows = read_table(spark, data_dir, table)
+    if is_small(rows):
+        # A small file is read by one task, which would then count all of its cells alone.
+        rows = rows.repartition(spark.sparkContext.defaultParallelism, *map(quoted, rows.columns))
+    profile = profile_table(rows).drop("table_name")
     is_number = F.expr("top_number IS NOT NULL AND data_type <> 'boolean'")
     return profile.withColumns(
         {

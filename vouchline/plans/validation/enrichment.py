@@ -17,7 +17,7 @@ _SOURCE_CATEGORY = f"""
     CASE referral_source
         WHEN '{SIGN_UP}' THEN 'Online'
         WHEN '{DRAFT_TRANSACTION}' THEN 'Offline'
-        ELSE lead_category
+        WHEN '{LEAD}' THEN lead.source_category
     END"""
 _ZONE_ORIGIN = """
     CASE
@@ -34,18 +34,18 @@ def enrich(referrals: DataFrame, lookups: Lookups, lead_key: str) -> DataFrame:
     What is unknown counts against the referral: no reward, no grant, and a referrer who is both
     deleted and long expired. ``lead_key`` is the column that names a lead referral's lead.
     """
+    rows, sources = referrals.select(*RAW_COLUMNS[REFERRALS]), lookups.log_sources
     leads = lookups.leads.selectExpr(
-        "lead_id",
-        "true AS lead_matched",
-        "timezone_location AS lead_timezone",
-        "source_category AS lead_category",
+        f"lead_id AS {lead_key}", "struct(timezone_location, source_category) AS lead"
     )
-    rows = referrals.select(*RAW_COLUMNS[REFERRALS])
+    # Where the logs name the lead, their narrow rows are shuffled to it rather than the referrals.
+    if lead_key in sources.columns:
+        sources = join(sources, leads, lead_key, scatter_by="referral_id")
+    else:
+        rows = join(rows, leads, lead_key, scatter_by="referral_at")
     # The two joins on the referral's id share one shuffle.
     rows = mark_matches(rows, lookups.grants, "referral_id", "referee_reward_granted")
-    rows = join_all_matches(rows, lookups.log_sources, "referral_id")
-    rows = rows.withColumn("lead_id", F.when(F.col("referral_source") == LEAD, F.col(lead_key)))
-    rows = join(rows, leads, "lead_id", scatter_by="referral_at")
+    rows = join_all_matches(rows, sources, "referral_id", sized_like=lookups.log_sources)
     rows = join_all_matches(rows, lookups.referrers, "referrer_id", scatter_by="referral_at")
     rows = join_all_matches(rows, lookups.payments, "transaction_id", scatter_by="referral_at")
     rows = join(rows, lookups.statuses, "user_referral_status_id")
@@ -57,7 +57,8 @@ def enrich(referrals: DataFrame, lookups: Lookups, lead_key: str) -> DataFrame:
             "referrer_membership_expired": F.expr(
                 f"coalesce(referrer_membership_expired, TIMESTAMP_NTZ '{UNKNOWN_EXPIRY}')"
             ),
-            "lead_matched": F.expr("coalesce(lead_matched, false)"),
+            "lead_matched": F.expr(f"referral_source = '{LEAD}' AND lead IS NOT NULL"),
+            "lead_timezone": F.expr(f"if(referral_source = '{LEAD}', lead.timezone_location, NULL)"),
             "referral_source_category": F.expr(_SOURCE_CATEGORY),
         }
     )

@@ -73,9 +73,17 @@ def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
+def existing_table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``table_path``, raising ``FileNotFoundError`` if nothing is there."""
+    path = table_path(data_dir, name)
+    if not Storage(spark).exists(path):
+        raise FileNotFoundError(f"{path} does not exist")
+    return path
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table, as it is."""
-    return tune(spark).read.parquet(table_path(data_dir, name))
+    return tune(spark).read.parquet(existing_table_path(spark, data_dir, name))
 
 
 def read_usable(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vouchline.schema import RAW_COLUMNS, ddl
 from vouchline.session import tune
-from vouchline.sources.exports import table_path
+from vouchline.sources.exports import existing_table_path
 from vouchline.sources.storage import child, literal_path
 from vouchline.sources.stored import KeyedTable
 
@@ -24,7 +24,8 @@ def read_arrivals(
     """The raw rows of ``<data_dir>/<table>.parquet`` as a stream with the declared schema."""
     reader = tune(spark).readStream.schema(ddl(RAW_COLUMNS[table]))
     # A plain path would have to be a folder; a pattern also finds a table that is a single file.
-    pattern = table_path(literal_path(data_dir), f"{{{table}}}")
+    folder, _, name = existing_table_path(spark, data_dir, table).rpartition("/")
+    pattern = child(literal_path(folder), f"{{{name}}}")
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
