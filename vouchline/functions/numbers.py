@@ -1,4 +1,4 @@
-"""Shares and percentages."""
+"""Totals and percentages."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def total_of(amount: str, where: str = "true") -> Column:
+    """Aggregate: the sum of a whole ``amount`` over the rows that meet a condition; 0 of none."""
+    return F.expr(f"coalesce(sum({amount}) FILTER (WHERE {where}), 0)")
+
+
 def percentage(part: Column, total: Column) -> Column:
     """``part`` as a percentage of ``total``, rounded half to even at four decimals; 0 of nothing.
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from vouchline.operators.frames import named, union_all
 from vouchline.operators.joins import join
 from vouchline.plans.validation.lookups import granted_checks
-from vouchline.plans.validation.report import judge_outcomes, read_verdict_tables
+from vouchline.plans.validation.outcomes import judge_outcomes
+from vouchline.plans.validation.report import read_verdict_tables
 from vouchline.plans.validation.rules import success_apart_from
 from vouchline.schema import LOGS, PAID, REFUNDED
 

@@ -2,32 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchline.functions.logic import count_true
-from vouchline.operators.frames import named, union_all
+from vouchline.functions.numbers import total_of
+from vouchline.operators.frames import named
 from vouchline.operators.joins import join
 from vouchline.operators.ranking import top_per_key
 from vouchline.plans.validation.lookups import Lookups
-from vouchline.plans.validation.report import judge_outcomes, judge_referrals, judge_with, read_verdict_tables
+from vouchline.plans.validation.outcomes import count_outcomes, judge_merged, judge_outcomes, merge_alike
+from vouchline.plans.validation.report import read_verdict_tables
 from vouchline.plans.validation.rules import REJECTING_RULES, SUCCESS_CONDITIONS, VERDICT
 from vouchline.schema import REFERRALS, SUCCESS
 from vouchline.sources.exports import Tables, read_tables
 
+_MATCH_COUNTS = ("status_matches", "reward_matches", "transaction_matches", "referrer_matches", "log_sources")
+
 
-def count_failed_conditions(judged: DataFrame) -> DataFrame:
+def count_failed_conditions(outcomes: DataFrame) -> DataFrame:
     """How often each condition fails among the successful rows, and how often it alone does."""
-    successful = judged.where(F.col("referral_status") == SUCCESS).withColumn(
+    successful = outcomes.where(F.col("referral_status") == SUCCESS).withColumn(
         "failures", count_true(~F.col(name) for name in SUCCESS_CONDITIONS)
     )
     counts = (
         F.struct(
             *named(
                 condition_name=F.lit(name),
-                checked_rows="count(*)",
-                failing_rows=f"count_if(NOT {name})",
-                sole_failure_rows=f"count_if(NOT {name} AND failures = 1)",
+                checked_rows=total_of("copies"),
+                failing_rows=total_of("copies", where=f"NOT {name}"),
+                sole_failure_rows=total_of("copies", where=f"NOT {name} AND failures = 1"),
             )
         )
         for name in SUCCESS_CONDITIONS
@@ -35,51 +41,63 @@ def count_failed_conditions(judged: DataFrame) -> DataFrame:
     return successful.agg(F.array(*counts).alias("conditions")).select(F.inline("conditions"))
 
 
-def count_invalid_reasons(judged: DataFrame) -> DataFrame:
+def count_invalid_reasons(outcomes: DataFrame) -> DataFrame:
     """Invalid rows by local month, source category and each rule that rejects them."""
     broken = F.array_compact(F.array(*(F.when(F.col(name), name) for name in REJECTING_RULES)))
     reasons = f"CASE WHEN {VERDICT} THEN NULL WHEN size(broken) > 0 THEN broken ELSE array('no_rule') END"
     group = ["referral_month", "referral_source_category", "reason"]
     return (
-        judged.withColumn("broken", broken)
+        outcomes.withColumn("broken", broken)
         .withColumn("reason", F.explode(F.expr(reasons)))
         .groupBy(*group, "referral_id")
-        .agg(*named(row_count="count(*)", reward="max(reward_value)"))
+        .agg(*named(row_count="sum(copies)", reward="max(reward_value)"))
         .groupBy(*group)
         .agg(*named(invalid_rows="sum(row_count)", referrals="count(*)", reward_total="sum(reward)"))
     )
 
 
 def explain_fan_out(tables: Tables) -> DataFrame:
-    """For each referral with several report rows, the most matches it finds in each lookup."""
-    referrals, lookups = tables.cleaned(REFERRALS), Lookups.of_all_versions(tables)
-    fan_outs = {
-        "status_matches": (lookups.statuses, "user_referral_status_id"),
-        "reward_matches": (lookups.rewards, "referral_reward_id"),
-        "transaction_matches": (lookups.payments, "transaction_id"),
-        "referrer_matches": (lookups.referrers, "referrer_id"),
-        "log_sources": (lookups.log_sources, "referral_id"),
-    }
-    counted = referrals
-    for figure, (lookup, key) in fan_outs.items():
-        sizes = lookup.groupBy(key).agg(F.count("*").alias(figure))
-        counted = join(counted, sizes, key, scatter_by="referral_at")
-    report = judge_with(referrals, lookups).select("referral_id", VERDICT)
+    """For each referral with several report rows, the most matches it finds in each lookup.
+
+    A referral row has as many report rows as the product of its matches, so dividing by that
+    product counts the referral rows without a second pass over them.
+    """
+    rows_each = " * ".join(f"greatest({figure}, 1)" for figure in _MATCH_COUNTS)
     return (
-        union_all([counted.select("referral_id", *fan_outs), report])
+        _with_match_counts(tables)
+        .groupBy("referral_id", *_MATCH_COUNTS)
+        .agg(*named(copies="sum(copies)", valid=total_of("copies", where=VERDICT)))
         .groupBy("referral_id")
         .agg(
             *named(
-                report_rows=f"count({VERDICT})",
-                referral_rows=f"count_if({VERDICT} IS NULL)",
-                **{figure: f"coalesce(max({figure}), 0)" for figure in fan_outs},
-                mixed_verdicts=f"min({VERDICT}) <> max({VERDICT})",
+                report_rows="sum(copies)",
+                referral_rows=f"sum(copies DIV ({rows_each}))",
+                **{figure: f"coalesce(max({figure}), 0)" for figure in _MATCH_COUNTS},
+                mixed_verdicts="sum(valid) BETWEEN 1 AND sum(copies) - 1",
             )
         )
         .where("report_rows > 1")
     )
 
 
+def _with_match_counts(tables: Tables) -> DataFrame:
+    """The counted outcomes with the ``_MATCH_COUNTS`` of their referral row, null for no match."""
+    merged = merge_alike(Lookups.of_all_versions(tables))
+    # Merging leaves this window at most four rows for each referrer.
+    all_snapshots = F.sum("snapshots").over(Window.partitionBy("referrer_id"))
+    referrers = merged.referrers.withColumn("referrer_matches", all_snapshots)
+    outcomes = judge_merged(tables.cleaned(REFERRALS), replace(merged, referrers=referrers))
+    unmerged = {
+        "status_matches": (merged.statuses, "user_referral_status_id"),
+        "reward_matches": (merged.rewards, "referral_reward_id"),
+        "transaction_matches": (merged.payments, "transaction_id"),
+    }
+    for figure, (lookup, key) in unmerged.items():
+        sizes = lookup.groupBy(key).agg(F.count("*").alias(figure))
+        outcomes = join(outcomes, sizes, key, scatter_by="referral_at")
+    return outcomes
+
+
 def draw_sample(report: DataFrame, size: int) -> DataFrame:
     """Up to ``size`` referrals of each status and verdict: those whose ids hash lowest."""
     stratum = ["referral_status", VERDICT]
@@ -95,12 +113,12 @@ def draw_sample(report: DataFrame, size: int) -> DataFrame:
 
 def success_condition_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which conditions stop the referrals that are marked successful from being valid."""
-    return count_failed_conditions(judge_referrals(read_verdict_tables(spark, data_dir)))
+    return count_failed_conditions(count_outcomes(read_verdict_tables(spark, data_dir)))
 
 
 def invalid_reasons_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count invalid referrals by local month, source category and rule, with the reward at stake."""
-    return count_invalid_reasons(judge_referrals(read_tables(spark, data_dir)))
+    return count_invalid_reasons(count_outcomes(read_tables(spark, data_dir), zones=True))
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from vouchline.operators.frames import literal_frame
 from vouchline.plans.cleaning.tables import CLEANED_FOLDER, store_cleaned
 from vouchline.plans.profiling.profiles import profile_tables
 from vouchline.plans.validation.report import control_totals, judge_referrals, require_inputs
-from vouchline.plans.validation.rules import DEFAULT_POLICY, Policy
+from vouchline.plans.validation.rules import DEFAULT_POLICY, VERDICT, Policy
 from vouchline.schema import LOGS, REFERRALS
 from vouchline.session import concurrently
 from vouchline.sources.csv_folder import load_csv_folder
@@ -65,7 +65,7 @@ def run_batch(
         # Legacy verdicts depend on raw rows that cleaning drops.
         report = judge_referrals(raw if policy.legacy else cleaned, policy)
         write_report_csv(report, output_dir, single_file=single_file)
-        written = read_report_csv(spark, output_dir)
+        written = read_report_csv(spark, output_dir).selectExpr(VERDICT, "1 AS copies")
         totals = control_totals(cleaned.cleaned(REFERRALS), cleaned.cleaned(LOGS), written)
         return literal_frame(spark, [totals.first().asDict()], totals.schema)
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.clock import month_of
 from vouchline.operators.frames import empty_frame, keep_rows, named
+from vouchline.plans.validation.enrichment import judge_with
 from vouchline.plans.validation.lookups import Lookups
-from vouchline.plans.validation.report import judge_with, under_policy
+from vouchline.plans.validation.report import under_policy
 from vouchline.plans.validation.rules import DEFAULT_POLICY, VERDICT, Policy
 from vouchline.schema import REFERRALS, REPORT_COLUMNS, ddl
 from vouchline.session import concurrently

@@ -10,7 +10,7 @@ from vouchline.operators.frames import named, union_all
 from vouchline.operators.joins import join, mark_matches
 from vouchline.operators.sequences import in_sequence, next_event
 from vouchline.operators.skew import is_small
-from vouchline.plans.validation.report import judge_outcomes
+from vouchline.plans.validation.outcomes import judge_outcomes
 from vouchline.plans.validation.rules import VERDICT
 from vouchline.schema import NEW_MEMBERSHIP, PAID, PAYMENTS, REFERRALS, SUCCESS
 from vouchline.sources.exports import read_tables

@@ -10,7 +10,8 @@ from vouchline.operators.frames import named
 from vouchline.operators.joins import join
 from vouchline.operators.ranking import top_per_key
 from vouchline.plans.validation.lookups import granted_checks, latest_clubs
-from vouchline.plans.validation.report import judge_outcomes, read_verdict_tables
+from vouchline.plans.validation.outcomes import judge_outcomes
+from vouchline.plans.validation.report import read_verdict_tables
 from vouchline.plans.validation.rules import VERDICT
 from vouchline.schema import LOGS, MEMBERS, SUCCESS
 from vouchline.sources.scratch import materialize

@@ -11,15 +11,12 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.clock import known_zone, local_time, month_of
 from vouchline.functions.logic import holds
+from vouchline.functions.numbers import total_of
 from vouchline.operators.frames import keep_rows, literal_frame, named, union_all
 from vouchline.operators.joins import join, join_all_matches
 from vouchline.plans.validation.lookups import Lookups, first_entries
-from vouchline.plans.validation.report import (
-    judge_referrals,
-    judge_with,
-    legacy_loses_rewards,
-    read_verdict_tables,
-)
+from vouchline.plans.validation.outcomes import count_outcomes, judge_merged, merge_alike
+from vouchline.plans.validation.report import legacy_loses_rewards, read_verdict_tables
 from vouchline.plans.validation.rules import DEFAULT_POLICY, VERDICT, judge, success_apart_from
 from vouchline.schema import LEAD, LEADS, LOGS, PAYMENTS, REFERRALS
 from vouchline.sources.exports import Tables, read_tables
@@ -31,12 +28,13 @@ AS_OF_DATES = (
 )
 
 
-def compare_as_of_dates(judged: DataFrame, dates: Sequence[date] = AS_OF_DATES) -> DataFrame:
+def compare_as_of_dates(tables: Tables, dates: Sequence[date] = AS_OF_DATES) -> DataFrame:
     """Valid rows, valid successes and their rewards on each date, from a single validation.
 
     Only a success depends on the date, through its referrer's expiry. All other valid rows are
     counted together first, as one row without a referral that passes on every date.
     """
+    judged = count_outcomes(tables, dates)
     flagged = judged.withColumn("dated", F.expr(success_apart_from("membership_active")))
     candidates = (
         keep_rows(flagged, F.expr(f"dated OR {VERDICT}"))
@@ -46,7 +44,7 @@ def compare_as_of_dates(judged: DataFrame, dates: Sequence[date] = AS_OF_DATES)
                 expiry="if(dated, date(referrer_membership_expired), NULL)",
             )
         )
-        .agg(*named(row_count="count(*)", reward="max(reward_value)"))
+        .agg(*named(row_count="sum(copies)", reward="max(reward_value)"))
     )
     passing = (
         candidates.withColumn("as_of", F.explode(F.lit(sorted(set(dates)))))
@@ -86,8 +84,8 @@ def compare_with_legacy(tables: Tables, as_of: date = DEFAULT_POLICY.as_of) -> D
         .withColumn("referrer_is_deleted", F.expr("explode(array_distinct(array(least, most)))"))
         .selectExpr(*state, "referrer_is_deleted", "referrer_is_deleted = least AS in_legacy")
     )
-    policy = replace(DEFAULT_POLICY, as_of=as_of)
-    current = judge_with(tables.cleaned(REFERRALS), replace(lookups, referrers=referrers), policy)
+    merged = merge_alike(replace(lookups, referrers=referrers), [as_of])
+    current = judge_merged(tables.cleaned(REFERRALS), merged, as_of)
     as_seen_then = current.withColumns(
         {
             "valid_now": F.col(VERDICT),
@@ -101,10 +99,10 @@ def compare_with_legacy(tables: Tables, as_of: date = DEFAULT_POLICY.as_of) -> D
         .groupBy("referral_id")
         .agg(
             *named(
-                report_rows="count(*)",
-                valid_rows="count_if(valid_now)",
-                legacy_report_rows="count_if(in_legacy)",
-                legacy_valid_rows=f"count_if(in_legacy AND {VERDICT})",
+                report_rows=total_of("copies"),
+                valid_rows=total_of("copies", where="valid_now"),
+                legacy_report_rows=total_of("copies", where="in_legacy"),
+                legacy_valid_rows=total_of("copies", where=f"in_legacy AND {VERDICT}"),
             )
         )
         .where("report_rows <> legacy_report_rows OR valid_rows <> legacy_valid_rows")
@@ -162,9 +160,9 @@ def _same_month(one: Column, other: Column) -> Column:
     return holds(month_of(one) == month_of(other))
 
 
-def as_of_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_of_sensitivity(spark: SparkSession, data_dir: str, dates: Sequence[date] = AS_OF_DATES) -> DataFrame:
     """Show how valid referrals and their rewards fall as memberships are judged on later dates."""
-    return compare_as_of_dates(judge_referrals(read_verdict_tables(spark, data_dir)))
+    return compare_as_of_dates(read_verdict_tables(spark, data_dir), dates)
 
 
 def legacy_verdict_diff(spark: SparkSession, data_dir: str) -> DataFrame:

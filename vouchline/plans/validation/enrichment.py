@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vouchline.functions.clock import known_zone, local_time, month_of
 from vouchline.operators.joins import join, join_all_matches, mark_matches
 from vouchline.plans.validation.lookups import Lookups
+from vouchline.plans.validation.rules import DEFAULT_POLICY, Policy, judge
 from vouchline.schema import DRAFT_TRANSACTION, LEAD, RAW_COLUMNS, REFERRALS, SIGN_UP
 
 # The expiry assumed for a referrer who is not a known member.
@@ -34,20 +35,26 @@ def enrich(referrals: DataFrame, lookups: Lookups, lead_key: str) -> DataFrame:
     What is unknown counts against the referral: no reward, no grant, and a referrer who is both
     deleted and long expired. ``lead_key`` is the column that names a lead referral's lead.
     """
+
+    def attach(rows: DataFrame, lookup: DataFrame, key: str, sized_like: DataFrame | None = None):
+        if key in lookups.keys_with_few_matches:
+            return join(rows, lookup, key, scatter_by="referral_at")
+        return join_all_matches(rows, lookup, key, scatter_by="referral_at", sized_like=sized_like)
+
     rows, sources = referrals.select(*RAW_COLUMNS[REFERRALS]), lookups.log_sources
-    leads = lookups.leads.selectExpr(
-        f"lead_id AS {lead_key}", "struct(timezone_location, source_category) AS lead"
-    )
     # Where the logs name the lead, their narrow rows are shuffled to it rather than the referrals.
-    if lead_key in sources.columns:
-        sources = join(sources, leads, lead_key, scatter_by="referral_id")
-    else:
-        rows = join(rows, leads, lead_key, scatter_by="referral_at")
+    if lead_key in rows.columns:
+        rows = lookups.with_lead(rows, lead_key)
+    elif "lead" not in sources.columns:
+        sources = lookups.with_lead(sources, lead_key)
     # The two joins on the referral's id share one shuffle.
-    rows = mark_matches(rows, lookups.grants, "referral_id", "referee_reward_granted")
-    rows = join_all_matches(rows, sources, "referral_id", sized_like=lookups.log_sources)
-    rows = join_all_matches(rows, lookups.referrers, "referrer_id", scatter_by="referral_at")
-    rows = join_all_matches(rows, lookups.payments, "transaction_id", scatter_by="referral_at")
+    rows = mark_matches(
+        rows, lookups.grants, "referral_id", "referee_reward_granted", scatter_by="referral_at"
+    )
+    rows = attach(rows, sources, "referral_id", sized_like=lookups.log_sources)
+    rows = attach(rows, lookups.payments, "transaction_id")
+    # Snapshots multiply rows the most, so they are joined after the last shuffle that they would swell.
+    rows = attach(rows, lookups.referrers, "referrer_id")
     rows = join(rows, lookups.statuses, "user_referral_status_id")
     rows = join(rows, lookups.rewards, "referral_reward_id", scatter_by="referral_at")
     return rows.withColumns(
@@ -96,3 +103,9 @@ def localize(enriched: DataFrame, default_zone: str) -> DataFrame:
         )
         .drop("_zone")
     )
+
+
+def judge_with(referrals: DataFrame, lookups: Lookups, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Enrich, localize and judge cleaned referral rows."""
+    enriched = enrich(referrals, lookups, policy.lead_key)
+    return judge(localize(enriched, policy.default_zone), policy.as_of)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.operators.joins import matching
+from vouchline.operators.joins import join, matching
 from vouchline.operators.ranking import first_per_key, latest_per_key
 from vouchline.operators.skew import is_small
 from vouchline.schema import LEADS, LOGS, MEMBERS, PAYMENTS, RAW_COLUMNS, REFERRALS, REWARDS, STATUSES
@@ -54,6 +54,9 @@ class Lookups:
     grants: DataFrame
     leads: DataFrame
 
+    keys_with_few_matches: frozenset[str] = frozenset()
+    """The referral columns that are sure to find only a few rows, so that nobody has to check."""
+
     @classmethod
     def of_all_versions(cls, tables: Tables) -> Lookups:
         """Every differing version of each record, so that no disagreement is hidden."""
@@ -83,7 +86,15 @@ class Lookups:
             log_sources=latest_per_key(sources.dropna(), "referral_id", "source_transaction_id"),
             grants=granted_checks(tables.usable(LOGS)),
             leads=first_entries(tables.usable(LEADS)),
+            keys_with_few_matches=frozenset({"referral_id", "referrer_id", "transaction_id"}),
+        )
+
+    def with_lead(self, rows: DataFrame, lead_key: str) -> DataFrame:
+        """Add the zone and category of the lead that a column names, as the struct ``lead``."""
+        leads = self.leads.selectExpr(
+            f"lead_id AS {lead_key}", "struct(timezone_location, source_category) AS lead"
         )
+        return join(rows, leads, lead_key, scatter_by="referral_id")
 
 
 def narrowed_to(referrals: DataFrame, tables: Tables) -> Tables:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.functions.coercion import read_text
+from vouchline.functions.numbers import total_of
 from vouchline.operators.frames import named, union_all
 from vouchline.operators.ranking import latest_per_key
-from vouchline.plans.validation.enrichment import enrich, localize
+from vouchline.plans.validation.enrichment import enrich, judge_with
 from vouchline.plans.validation.lookups import Lookups
-from vouchline.plans.validation.rules import DEFAULT_POLICY, RULES, VERDICT, Policy, judge
+from vouchline.plans.validation.outcomes import count_outcomes
+from vouchline.plans.validation.rules import DEFAULT_POLICY, RULES, VERDICT, Policy
 from vouchline.schema import (
     LEADS,
     LOGS,
@@ -71,38 +72,12 @@ def under_policy(tables: Tables, policy: Policy) -> Tables:
     return tables.replacing(changed)
 
 
-def judge_with(referrals: DataFrame, lookups: Lookups, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Enrich, localize and judge cleaned referral rows."""
-    enriched = enrich(referrals, lookups, policy.lead_key)
-    return judge(localize(enriched, policy.default_zone), policy.as_of)
-
-
 def judge_referrals(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The rows of the report with every column behind them: matches, local times, facts, rules."""
     tables = under_policy(tables, policy)
     return judge_with(tables.cleaned(REFERRALS), Lookups.of_all_versions(tables), policy)
 
 
-def judge_outcomes(tables: Tables) -> DataFrame:
-    """``judge_referrals`` for jobs that ask which outcomes a referral has, but not in how many rows.
-
-    Repeated referral rows stay in, which saves the widest shuffle. Matches that cannot give another
-    outcome are merged: a referrer's expiry only tells whether it is before the as-of date, their
-    zone is left out, and log sources are joined only if there are leads for them to find.
-    """
-    lookups = Lookups.of_all_versions(tables)
-    as_of = f"TIMESTAMP_NTZ '{DEFAULT_POLICY.as_of}'"
-    standings = lookups.referrers.selectExpr(
-        "referrer_id",
-        "referrer_is_deleted",
-        f"if(referrer_membership_expired >= {as_of}, {as_of}, NULL) AS referrer_membership_expired",
-        "string(NULL) AS referrer_timezone",
-    )
-    sources = lookups.log_sources if LEADS in tables.names else lookups.log_sources.limit(0)
-    merged = replace(lookups, referrers=standings.distinct(), log_sources=sources)
-    return judge_with(tables.usable(REFERRALS), merged)
-
-
 def read_verdict_tables(spark: SparkSession, data_dir: str) -> Tables:
     """All tables but the leads, which give a category and a fallback zone but change no verdict."""
     return read_tables(spark, data_dir, REFERRALS, LOGS, PAYMENTS, MEMBERS, REWARDS, STATUSES)
@@ -121,15 +96,15 @@ def build_current_report(tables: Tables, policy: Policy = DEFAULT_POLICY) -> Dat
     return judge_with(referrals, Lookups.of_latest_versions(tables), policy).select(*REPORT_COLUMNS)
 
 
-def control_totals(referrals: DataFrame, logs: DataFrame, report: DataFrame) -> DataFrame:
-    """One row of counts over the cleaned referrals, the cleaned log and the report."""
+def control_totals(referrals: DataFrame, logs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of counts over the cleaned referrals, the cleaned log and verdicts with their ``copies``."""
     parts = [
         referrals.agg(*named(input_rows="count(*)", referrals="count(DISTINCT referral_id)")),
-        report.agg(
+        verdicts.agg(
             *named(
-                report_rows="count(*)",
-                valid_rows=f"count_if({VERDICT})",
-                invalid_rows=f"count_if(NOT {VERDICT})",
+                report_rows=total_of("copies"),
+                valid_rows=total_of("copies", where=VERDICT),
+                invalid_rows=total_of("copies", where=f"NOT {VERDICT}"),
             )
         ),
         logs.agg(
@@ -182,7 +157,7 @@ def export_report_csv(
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the referrals that go in, the rows and verdicts that come out, and the grants."""
     tables = read_verdict_tables(spark, data_dir)
-    return control_totals(tables.cleaned(REFERRALS), tables.cleaned(LOGS), judge_referrals(tables))
+    return control_totals(tables.cleaned(REFERRALS), tables.cleaned(LOGS), count_outcomes(tables))
 
 
 def enrich_referrals(spark: SparkSession, data_dir: str) -> DataFrame:

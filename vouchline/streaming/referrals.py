@@ -10,8 +10,8 @@ from vouchline.functions.clock import period_number, seconds_between
 from vouchline.operators.cleaning import usable_rows
 from vouchline.operators.frames import union_all
 from vouchline.operators.joins import join
+from vouchline.plans.validation.enrichment import judge_with
 from vouchline.plans.validation.lookups import Lookups, narrowed_to
-from vouchline.plans.validation.report import judge_with
 from vouchline.plans.validation.rules import DEFAULT_POLICY, Policy
 from vouchline.schema import PAID, PAYMENTS, REFERRALS, REPORT_COLUMNS, cleaned_columns, ddl
 from vouchline.sources.exports import Tables, read_tables
@@ -98,16 +98,23 @@ def start_payment_matching(
 
 
 def _match(with_referrals: DataFrame, with_payments: DataFrame) -> DataFrame:
-    """Pair the referrals among some events with the payments among others."""
+    """Pair the referrals among some events with the payments among others.
+
+    A referral meets only the payments of its own period and the next, so a transaction id that is
+    common on both sides is never compared all with all.
+    """
     referrals = with_referrals.where("referral_id IS NOT NULL").selectExpr(
-        "referral_id", "transaction_id", "happened_at AS referral_at"
+        "referral_id",
+        "transaction_id",
+        "happened_at AS referral_at",
+        "explode(array(period, period + 1)) AS period",
     )
     payments = with_payments.where("referral_id IS NULL").selectExpr(
-        "transaction_id", "happened_at AS transaction_at"
+        "transaction_id", "happened_at AS transaction_at", "period"
     )
     lag = seconds_between(F.col("referral_at"), F.col("transaction_at"))
     return (
-        join(referrals, payments, "transaction_id", "inner")
+        join(referrals, payments, ["transaction_id", "period"], "inner")
         .where((lag > 0) & (lag <= MATCH_WINDOW_SECONDS))
         .withColumn("lag_seconds", lag.cast("double"))
     )
