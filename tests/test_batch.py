@@ -9,10 +9,11 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
-from tests.rows import member, programme, referral, tables_of, write_csv_tables, write_tables
+from tests.rows import check, member, programme, referral, tables_of, write_csv_tables, write_tables
 from vouchline.cli import main
 from vouchline.expected import expected_sql
 from vouchline.plans.batch import run_batch
+from vouchline.plans.maintenance.refresh import report_table
 from vouchline.plans.validation.report import build_report
 from vouchline.schema import REPORT_COLUMNS
 from vouchline.sources.report_csv import read_report_csv, write_report_csv
@@ -83,6 +84,17 @@ def test_command_line_lists_and_runs_single_jobs(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "bursts")).count() == 2
 
 
+def test_command_line_stores_and_refreshes_the_report(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **programme(user_referral_logs=[]))
+    command, stored = ["refresh", data_dir, str(tmp_path)], report_table(spark, str(tmp_path))
+    main(command)
+    assert_same_rows(stored.read().select("is_business_logic_valid", "change_kind"), [(False, "unchanged")])
+
+    write_tables(tmp_path / "data", user_referral_logs=[check()])
+    main([*command, "--arrivals", write_tables(tmp_path / "arrivals", user_referral_logs=[check()])])
+    assert_same_rows(stored.read().select("is_business_logic_valid", "change_kind"), [(True, "changed")])
+
+
 def test_command_line_explains_bad_input(spark, tmp_path):
     nowhere = str(tmp_path / "nowhere")
     for command in (["run", nowhere], ["job", "clean_referrals"], ["job", "stream_lead_status"]):

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import datetime
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
+from tests.odd_tables import odd_tables
 from tests.plain_csv import parse, read_value
-from tests.rows import referral, write_tables
+from tests.rows import programme, referral, write_csv_tables, write_tables
 from vouchline import jobs
 from vouchline.expected import expected_sql
 from vouchline.plans.uploads.deliveries import read_cleaned_table, read_loaded_table
-from vouchline.schema import COMPLETE_ROW_TABLES, CRITICAL_REFERRAL_COLUMNS, RAW_COLUMNS
+from vouchline.schema import COLUMN_KINDS, COMPLETE_ROW_TABLES, CRITICAL_REFERRAL_COLUMNS, RAW_COLUMNS, Kind
 
 COLUMNS = list(RAW_COLUMNS["user_referrals"])
 HEADER = ",".join(COLUMNS)
@@ -193,12 +195,13 @@ def test_referrals_are_ingested_once(spark, uploads_dir, files, tmp_path):
     assert outcomes["c/user_referrals.csv"] == ("names collide", None, None)
 
 
-def test_each_file_is_cleaned_alone(spark, uploads_dir, files, tmp_path):
-    def usable(file: File, row: tuple) -> bool:
-        if file.table == "user_referrals":
-            return all((name, None) not in zip(file.names, row) for name in CRITICAL_REFERRAL_COLUMNS)
-        return None not in row if file.table in COMPLETE_ROW_TABLES else set(row[:2]) != {None}
+def usable(file: File, row: tuple) -> bool:
+    if file.table == "user_referrals":
+        return all((name, None) not in zip(file.names, row) for name in CRITICAL_REFERRAL_COLUMNS)
+    return None not in row if file.table in COMPLETE_ROW_TABLES else set(row[:2]) != {None}
+
 
+def test_each_file_is_cleaned_alone(spark, uploads_dir, files, tmp_path):
     expected = []
     for file in (file for file in files if file.bindable):
         records, distinct = len(file.typed), set(file.typed)
@@ -212,6 +215,61 @@ def test_each_file_is_cleaned_alone(spark, uploads_dir, files, tmp_path):
     )
 
 
+def test_each_delivered_column_is_profiled(spark, uploads_dir, files):
+    def text(value: object) -> str:
+        if isinstance(value, datetime) and value.microsecond:
+            return str(value).rstrip("0")
+        return str(value).lower() if isinstance(value, bool) else str(value)
+
+    def profile(cells: tuple) -> tuple:
+        counts = Counter(text(value) for value in cells if value is not None)
+        nulls, distinct = (
+            (count, float(round(Fraction(100 * count, len(cells)), 4)))
+            for count in (cells.count(None), len(counts))
+        )
+        has_top = 0 < len(counts) < len(cells)
+        top = min(counts.items(), key=lambda item: (-item[1], item[0])) if has_top else (None, None)
+        numbers = [float(value) for value in cells if isinstance(value, int)]
+        return len(cells), *nulls, *distinct, *top, min(numbers, default=None), max(numbers, default=None)
+
+    expected = [
+        (file.delivery, file.table, name, COLUMN_KINDS.get(name, Kind.TEXT).value, *profile(cells))
+        for file in files
+        if file.bindable
+        for name, cells in zip(file.names, zip(*(row for row in set(file.typed) if usable(file, row))))
+    ]
+    assert_same_rows(jobs.profile_each_delivery(spark, uploads_dir), expected)
+
+
+def test_deliveries_that_share_their_ids_are_validated_apart(spark, tmp_path):
+    def as_delivered(tables: dict) -> dict:
+        """A delivered file has no negative ids."""
+        return {
+            name: [row for row in rows if not str(row.get("id")).startswith("-")]
+            for name, rows in tables.items()
+        }
+
+    deliveries = {
+        "north": as_delivered(odd_tables(seed=1)),
+        "null": as_delivered(odd_tables(seed=2)),
+        "broken lookups": programme(user_referrals=[referral("a/b")], paid_transactions=[], user_logs=[]),
+    }
+    contents, expected = {}, []
+    for delivery, tables in deliveries.items():
+        write_csv_tables(tmp_path / delivery, **tables)
+        for path in (f"{delivery}/{name}.csv" for name in tables):
+            contents[path] = (tmp_path / path).read_bytes().decode()
+        _, report = run_sql(write_tables(tmp_path / delivery, **tables), expected_sql("validate_referrals"))
+        expected += [(delivery, *row) for row in report]
+    contents["broken lookups/paid_transactions.csv"] += 't1,PAID,2025-03-11,NORTH,UTC,NEW\n"cut off'
+    contents["broken lookups/user_logs.csv"] = "user_id,is_deleted\nu1,false"
+    contents["lacks a column/user_referrals.csv"] = f"{HEADER}\n{RECORD}".replace("referee_name", "name")
+
+    uploads = [{"file_path": path, "content": content} for path, content in contents.items()]
+    data_dir = write_tables(tmp_path, csv_uploads=uploads)
+    assert_same_rows(jobs.validate_each_delivery(spark, data_dir), expected)
+
+
 def test_upsert_keeps_the_greatest_row_of_each_referral(spark, sample_dir):
     def winners(rows: list[tuple]) -> dict[str, tuple]:
         def precedence(row: tuple) -> list:

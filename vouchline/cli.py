@@ -1,4 +1,4 @@
-"""The command line: ``run`` for the whole batch, ``job`` for any single job and ``list``."""
+"""The command line: ``run`` the whole batch, ``refresh`` a stored report, run one ``job`` or ``list``."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from vouchline import jobs
 from vouchline.plans.batch import run_batch
+from vouchline.plans.maintenance.refresh import update_stored_report
 from vouchline.plans.profiling.profiles import summarize_profiles
 from vouchline.plans.validation.rules import DEFAULT_POLICY, Policy
 from vouchline.session import build_session
@@ -47,6 +48,11 @@ def _run(input_dir: str, output_dir: str, single_file: bool, time_formats: list[
         table.show(_SUMMARY_ROWS_SHOWN, truncate=_CHARACTERS_SHOWN)
 
 
+def _refresh(data_dir: str, output_dir: str, arrivals: str | None, **choices) -> None:
+    report = update_stored_report(build_session(), data_dir, output_dir, arrivals, Policy(**choices))
+    report.groupBy("change_kind").count().show()
+
+
 def _job(job: Callable[..., DataFrame], data_dir: str, save: str | None, **options) -> None:
     result = job(build_session(), data_dir, **options)
     if save:
@@ -72,18 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
     run.add_argument("input_dir", help="folder with one <table>.csv for each table")
     run.add_argument("output_dir", help="folder for the report, the cleaned tables and the summary")
-    run.add_argument(
-        "--as-of",
-        type=date.fromisoformat,
-        default=DEFAULT_POLICY.as_of,
-        help="day on which memberships must be active (default: %(default)s)",
-    )
-    run.add_argument(
-        "--lead-key",
-        choices=["source_transaction_id", "referee_id"],
-        default=DEFAULT_POLICY.lead_key,
-        help="column that names a lead referral's lead (default: %(default)s)",
-    )
+    _add_policy_options(run)
     run.add_argument(
         "--time-format",
         action="append",
@@ -95,6 +90,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--legacy", action="store_true", help="reproduce the faults of older reports")
     run.add_argument("--single-file", action="store_true", help="write the report as one report.csv")
 
+    refresh = commands.add_parser("refresh", help="store the report, or revise it for new arrivals")
+    refresh.set_defaults(command=_refresh)
+    refresh.add_argument("data_dir", help="folder with all Parquet exports, the arrivals included")
+    refresh.add_argument("output_dir", help="folder that keeps the report")
+    refresh.add_argument("--arrivals", help="folder with only the new rows; without it, all is validated")
+    _add_policy_options(refresh)
+
     job = commands.add_parser("job", help="run one job on a folder of Parquet exports")
     names = job.add_subparsers(required=True, metavar="NAME")
     for name in jobs.__all__:
@@ -105,6 +107,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_policy_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--as-of",
+        type=date.fromisoformat,
+        default=DEFAULT_POLICY.as_of,
+        help="day on which memberships must be active (default: %(default)s)",
+    )
+    parser.add_argument(
+        "--lead-key",
+        choices=["source_transaction_id", "referee_id"],
+        default=DEFAULT_POLICY.lead_key,
+        help="column that names a lead referral's lead (default: %(default)s)",
+    )
+
+
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     """Offer each optional parameter of a job as an option, read like its default value."""
     parser.set_defaults(command=_job, job=job)

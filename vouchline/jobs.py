@@ -60,6 +60,7 @@ from vouchline.plans.uploads.headers import (
     normalize_csv_headers,
 )
 from vouchline.plans.uploads.referrals import ingest_uploaded_referrals
+from vouchline.plans.uploads.reports import profile_each_delivery, validate_each_delivery
 from vouchline.plans.validation.comparisons import (
     as_of_sensitivity,
     lead_key_comparison,
@@ -128,6 +129,7 @@ __all__ = [
     "predict_referral_success",
     "profile_all_tables",
     "profile_any_table",
+    "profile_each_delivery",
     "profile_summary",
     "referral_bursts",
     "referral_chain_depth",
@@ -160,6 +162,7 @@ __all__ = [
     "top_referrers_by_club",
     "top_values",
     "upsert_referrals",
+    "validate_each_delivery",
     "validate_referrals",
     "validation_summary",
 ]

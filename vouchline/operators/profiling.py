@@ -6,6 +6,8 @@ That table of frequencies holds all that a profile needs, and a hot value is a s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,12 +52,15 @@ class Cells:
 
     def number(self) -> Column:
         """The value in a row's slots as a double, if it is a number or a flag."""
-        numbers = [
-            value.cast("double")
-            for value, data_type in self._values()
-            if isinstance(data_type, (T.NumericType, T.BooleanType))
-        ]
-        return F.coalesce(*numbers, F.lit(None).cast("double"))
+        return self._cast((T.NumericType, T.BooleanType), "double")
+
+    def digits(self) -> Column:
+        """The value in a row's slots as text, if it is a number."""
+        return self._cast((T.NumericType,), "string")
+
+    def _cast(self, kinds: tuple[type[T.DataType], ...], target: str) -> Column:
+        chosen = [value.cast(target) for value, data_type in self._values() if isinstance(data_type, kinds)]
+        return F.coalesce(*chosen, F.lit(None).cast(target))
 
     def _values(self) -> list[tuple[Column, T.DataType]]:
         return [(F.col(slot), data_type) for slot, data_type in zip(self.slots, self._types)]
@@ -76,40 +81,52 @@ def profile_table(
 ) -> DataFrame:
     """One row per column: nulls, distinct values, the most frequent value and the numeric range.
 
-    NaN counts as null. The top value is given as text and, where it is one, as a number; it is left
-    out if the column is empty or every row differs. Ties go to the smallest value, or with
-    ``ties_as_text`` to the smallest text. An empty table has an empty profile.
+    NaN counts as null. Ties for the top value go to the smallest value, or with ``ties_as_text`` to
+    the smallest text. An empty table has an empty profile.
     """
     cells = Cells(table)
-    tie_break = named(text=cells.text()) if ties_as_text else []
-    candidate = F.struct(*named(rarity="-frequency"), *tie_break, *cells.slots)
-    columns = (
-        cells.frequencies()
-        .groupBy("column_no")
-        .agg(
-            *named(
-                row_count="sum(frequency)",
-                null_count="sum(if(filled, 0, frequency))",
-                distinct_count="count_if(filled)",
-                top=F.min(F.when(F.col("filled"), candidate)),
-                min_value=F.min(cells.number()),
-                max_value=F.max(cells.number()),
-            )
+    frequencies, values = cells.frequencies(), cells.slots
+    if ties_as_text:
+        # Only numbers sort differently as text, so millions of times need not be formatted.
+        frequencies, values = frequencies.withColumn("digits", cells.digits()), ["digits", *values]
+    columns = summarize_frequencies(
+        frequencies, ["column_no"], values, text=cells.text(), number=cells.number()
+    )
+    described = [F.lit(table_name).alias("table_name"), cells.column_name(), cells.data_type()]
+    return columns.select(*described, "*").drop("column_no")
+
+
+def summarize_frequencies(
+    frequencies: DataFrame, keys: Sequence[str], values: Sequence[str], *, text: Column, number: Column
+) -> DataFrame:
+    """The profile of each column that ``keys`` name, from the ``frequency`` of its ``values``.
+
+    ``text`` and ``number`` show a value in those forms. The top value is given in both; it is left
+    out if the column is empty or every row differs.
+    """
+    filled = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in values))
+    candidate = F.struct(*named(rarity="-frequency"), *values)
+    columns = frequencies.groupBy(*keys).agg(
+        *named(
+            row_count="sum(frequency)",
+            null_count=F.sum(F.when(filled, 0).otherwise(F.col("frequency"))),
+            distinct_count=F.count_if(filled),
+            top=F.min(F.when(filled, candidate)),
+            min_value=F.min(number),
+            max_value=F.max(number),
         )
-        .withColumn("top", F.expr("if(distinct_count < row_count, top, NULL)"))
     )
-    return columns.select("*", "top.*").select(
-        F.lit(table_name).alias("table_name"),
-        cells.column_name(),
-        cells.data_type(),
+    with_top = columns.withColumn("top", F.expr("if(distinct_count < row_count, top, NULL)"))
+    return with_top.select("*", "top.*").select(
+        *keys,
         *named(
             row_count="row_count",
             null_count="null_count",
             null_pct=percentage(F.col("null_count"), F.col("row_count")),
             distinct_count="distinct_count",
             distinct_pct=percentage(F.col("distinct_count"), F.col("row_count")),
-            top_value=cells.text(),
-            top_number=cells.number(),
+            top_value=text,
+            top_number=number,
             top_value_freq="-rarity",
             min_value="min_value",
             max_value="max_value",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from vouchline.operators.joins import join
 from vouchline.plans.validation.lookups import granted_checks
 from vouchline.plans.validation.outcomes import judge_outcomes
 from vouchline.plans.validation.report import read_verdict_tables
-from vouchline.plans.validation.rules import success_apart_from
+from vouchline.plans.validation.rules import AS_OF, success_apart_from
 from vouchline.schema import LOGS, PAID, REFUNDED
 
 _FINDING = """
@@ -68,13 +70,13 @@ def find_refunded_grants(judged: DataFrame, logs: DataFrame) -> DataFrame:
     return join(refunded, grants, "referral_id")
 
 
-def refunded_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+def refunded_grants(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """List the rewards granted for payments that were refunded, which may have to be taken back."""
     tables = read_verdict_tables(spark, data_dir)
-    return find_refunded_grants(judge_outcomes(tables), tables.usable(LOGS))
+    return find_refunded_grants(judge_outcomes(tables, as_of), tables.usable(LOGS))
 
 
-def grant_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def grant_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Find rewards granted to unknown or undeserving referrals, granted twice, or never granted."""
     tables = read_verdict_tables(spark, data_dir)
-    return reconcile_grants(judge_outcomes(tables), tables.cleaned(LOGS))
+    return reconcile_grants(judge_outcomes(tables, as_of), tables.cleaned(LOGS))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from vouchline.operators.ranking import top_per_key
 from vouchline.plans.validation.lookups import Lookups
 from vouchline.plans.validation.outcomes import count_outcomes, judge_merged, judge_outcomes, merge_alike
 from vouchline.plans.validation.report import read_verdict_tables
-from vouchline.plans.validation.rules import REJECTING_RULES, SUCCESS_CONDITIONS, VERDICT
+from vouchline.plans.validation.rules import AS_OF, REJECTING_RULES, SUCCESS_CONDITIONS, VERDICT
 from vouchline.schema import REFERRALS, SUCCESS
 from vouchline.sources.exports import Tables, read_tables
 
@@ -56,7 +57,7 @@ def count_invalid_reasons(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def explain_fan_out(tables: Tables) -> DataFrame:
+def explain_fan_out(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """For each referral with several report rows, the most matches it finds in each lookup.
 
     A referral row has as many report rows as the product of its matches, so dividing by that
@@ -64,7 +65,7 @@ def explain_fan_out(tables: Tables) -> DataFrame:
     """
     rows_each = " * ".join(f"greatest({figure}, 1)" for figure in _MATCH_COUNTS)
     return (
-        _with_match_counts(tables)
+        _with_match_counts(tables, as_of)
         .groupBy("referral_id", *_MATCH_COUNTS)
         .agg(*named(copies="sum(copies)", valid=total_of("copies", where=VERDICT)))
         .groupBy("referral_id")
@@ -80,13 +81,13 @@ def explain_fan_out(tables: Tables) -> DataFrame:
     )
 
 
-def _with_match_counts(tables: Tables) -> DataFrame:
+def _with_match_counts(tables: Tables, as_of: date) -> DataFrame:
     """The counted outcomes with the ``_MATCH_COUNTS`` of their referral row, null for no match."""
-    merged = merge_alike(Lookups.of_all_versions(tables))
+    merged = merge_alike(Lookups.of_all_versions(tables), [as_of])
     # Merging leaves this window at most four rows for each referrer.
     all_snapshots = F.sum("snapshots").over(Window.partitionBy("referrer_id"))
     referrers = merged.referrers.withColumn("referrer_matches", all_snapshots)
-    outcomes = judge_merged(tables.cleaned(REFERRALS), replace(merged, referrers=referrers))
+    outcomes = judge_merged(tables.cleaned(REFERRALS), replace(merged, referrers=referrers), as_of)
     unmerged = {
         "status_matches": (merged.statuses, "user_referral_status_id"),
         "reward_matches": (merged.rewards, "referral_reward_id"),
@@ -111,21 +112,21 @@ def draw_sample(report: DataFrame, size: int) -> DataFrame:
     )
 
 
-def success_condition_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def success_condition_failures(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Show which conditions stop the referrals that are marked successful from being valid."""
-    return count_failed_conditions(count_outcomes(read_verdict_tables(spark, data_dir)))
+    return count_failed_conditions(count_outcomes(read_verdict_tables(spark, data_dir), as_of))
 
 
-def invalid_reasons_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_reasons_by_month(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Count invalid referrals by local month, source category and rule, with the reward at stake."""
-    return count_invalid_reasons(count_outcomes(read_tables(spark, data_dir), zones=True))
+    return count_invalid_reasons(count_outcomes(read_tables(spark, data_dir), as_of, zones=True))
 
 
-def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_fanout_audit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Explain why the report has more rows than referrals, and where the extra rows disagree."""
-    return explain_fan_out(read_verdict_tables(spark, data_dir))
+    return explain_fan_out(read_verdict_tables(spark, data_dir), as_of)
 
 
-def audit_sample(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
+def audit_sample(spark: SparkSession, data_dir: str, size: int = 50, as_of: date = AS_OF) -> DataFrame:
     """Draw a repeatable sample from each status and verdict, for checking the report by eye."""
-    return draw_sample(judge_outcomes(read_verdict_tables(spark, data_dir)), size)
+    return draw_sample(judge_outcomes(read_verdict_tables(spark, data_dir), as_of), size)

@@ -13,7 +13,7 @@ from vouchline.operators.frames import empty_frame, keep_rows, named
 from vouchline.plans.validation.enrichment import judge_with
 from vouchline.plans.validation.lookups import Lookups
 from vouchline.plans.validation.report import under_policy
-from vouchline.plans.validation.rules import DEFAULT_POLICY, VERDICT, Policy
+from vouchline.plans.validation.rules import AS_OF, DEFAULT_POLICY, VERDICT, Policy
 from vouchline.schema import REFERRALS, REPORT_COLUMNS, ddl
 from vouchline.session import concurrently
 from vouchline.sources.exports import Tables, read_tables
@@ -91,10 +91,12 @@ def backfill_report_by_month(
     output_dir: str | None = None,
     rebuild: Collection[date] = (),
     months_per_pass: int = MONTHS_PER_PASS,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Store the report by month, resuming where a stopped run left off, and count each month."""
     target = MonthlyReport(spark, output_folder(spark, output_dir, "backfill"))
-    backfill(target, read_tables(spark, data_dir), rebuild=rebuild, months_per_pass=months_per_pass)
+    tables = read_tables(spark, data_dir)
+    backfill(target, tables, Policy(as_of=as_of), rebuild=rebuild, months_per_pass=months_per_pass)
     counts = named(
         report_rows="count(*)",
         valid_rows=f"count_if({VERDICT})",

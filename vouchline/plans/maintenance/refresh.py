@@ -11,7 +11,7 @@ from vouchline.plans.validation.lookups import LOOKUP_KEYS, narrowed_to
 from vouchline.plans.validation.report import judge_referrals
 from vouchline.plans.validation.rules import DEFAULT_POLICY, Policy
 from vouchline.schema import LEADS, LOGS, REFERRALS, REPORT_COLUMNS, ddl
-from vouchline.sources.exports import Tables
+from vouchline.sources.exports import Tables, read_tables
 from vouchline.sources.scratch import materialize
 from vouchline.sources.storage import child
 from vouchline.sources.stored import KeyedTable
@@ -46,6 +46,25 @@ def refresh_report(
     table.replace_keys(join(revised, changes, "referral_id", "inner"))
 
 
+def update_stored_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    arrivals_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Refresh the report in ``output_dir`` for the rows in ``arrivals_dir``, and return it.
+
+    Without arrivals or a report to start from, all of ``data_dir`` is validated and stored.
+    """
+    table, tables = report_table(spark, output_dir), read_tables(spark, data_dir)
+    if arrivals_dir and table.exists():
+        refresh_report(table, tables, read_tables(spark, arrivals_dir), policy)
+    else:
+        store_report(table, tables, policy)
+    return table.read()
+
+
 def _touched_referrals(tables: Tables, arrivals: Tables, lead_key: str) -> DataFrame:
     """The distinct ids of the referrals that any arriving row could affect."""
     referrals = tables.typed(REFERRALS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from vouchline.operators.joins import join, mark_matches
 from vouchline.operators.sequences import in_sequence, next_event
 from vouchline.operators.skew import is_small
 from vouchline.plans.validation.outcomes import judge_outcomes
-from vouchline.plans.validation.rules import VERDICT
+from vouchline.plans.validation.rules import AS_OF, VERDICT
 from vouchline.schema import NEW_MEMBERSHIP, PAID, PAYMENTS, REFERRALS, SUCCESS
 from vouchline.sources.exports import read_tables
 from vouchline.sources.scratch import materialize
@@ -108,9 +110,9 @@ def _middle_lags(lags: DataFrame) -> DataFrame:
     )
 
 
-def referral_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def referral_funnel(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Count referrals at each stage from submission to valid success, by month and source."""
-    return count_funnel(judge_outcomes(read_tables(spark, data_dir)))
+    return count_funnel(judge_outcomes(read_tables(spark, data_dir), as_of))
 
 
 def club_referred_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from vouchline.operators.ranking import top_per_key
 from vouchline.plans.validation.lookups import granted_checks, latest_clubs
 from vouchline.plans.validation.outcomes import judge_outcomes
 from vouchline.plans.validation.report import read_verdict_tables
-from vouchline.plans.validation.rules import VERDICT
+from vouchline.plans.validation.rules import AS_OF, VERDICT
 from vouchline.schema import LOGS, MEMBERS, SUCCESS
 from vouchline.sources.scratch import materialize
 
@@ -103,18 +105,20 @@ def _outcome_per_referral(report: DataFrame) -> DataFrame:
     )
 
 
-def referrer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def referrer_scorecard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Summarise each referrer's volume, valid successes, invalid referrals and earned reward."""
-    return score_referrers(judge_outcomes(read_verdict_tables(spark, data_dir)))
+    return score_referrers(judge_outcomes(read_verdict_tables(spark, data_dir), as_of))
 
 
-def top_referrers_by_club(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_referrers_by_club(
+    spark: SparkSession, data_dir: str, limit: int = 10, as_of: date = AS_OF
+) -> DataFrame:
     """Rank each club's best referrers by the referrals that passed validation."""
     tables = read_verdict_tables(spark, data_dir)
-    return rank_within_clubs(score_referrers(judge_outcomes(tables)), tables.usable(MEMBERS), limit)
+    return rank_within_clubs(score_referrers(judge_outcomes(tables, as_of)), tables.usable(MEMBERS), limit)
 
 
-def reward_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def reward_ledger(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Book granted rewards to each referrer by month, with the part that failed validation."""
     tables = read_verdict_tables(spark, data_dir)
-    return book_rewards(judge_outcomes(tables), tables.usable(LOGS))
+    return book_rewards(judge_outcomes(tables, as_of), tables.usable(LOGS))

@@ -15,9 +15,9 @@ from vouchline.functions.numbers import total_of
 from vouchline.operators.frames import keep_rows, literal_frame, named, union_all
 from vouchline.operators.joins import join, join_all_matches
 from vouchline.plans.validation.lookups import Lookups, first_entries
-from vouchline.plans.validation.outcomes import count_outcomes, judge_merged, merge_alike
+from vouchline.plans.validation.outcomes import judge_merged, merge_alike
 from vouchline.plans.validation.report import legacy_loses_rewards, read_verdict_tables
-from vouchline.plans.validation.rules import DEFAULT_POLICY, VERDICT, judge, success_apart_from
+from vouchline.plans.validation.rules import AS_OF, VERDICT, judge, success_apart_from
 from vouchline.schema import LEAD, LEADS, LOGS, PAYMENTS, REFERRALS
 from vouchline.sources.exports import Tables, read_tables
 
@@ -34,7 +34,8 @@ def compare_as_of_dates(tables: Tables, dates: Sequence[date] = AS_OF_DATES) ->
     Only a success depends on the date, through its referrer's expiry. All other valid rows are
     counted together first, as one row without a referral that passes on every date.
     """
-    judged = count_outcomes(tables, dates)
+    merged = merge_alike(Lookups.of_all_versions(tables), dates)
+    judged = judge_merged(tables.cleaned(REFERRALS), merged, min(dates))
     flagged = judged.withColumn("dated", F.expr(success_apart_from("membership_active")))
     candidates = (
         keep_rows(flagged, F.expr(f"dated OR {VERDICT}"))
@@ -70,7 +71,7 @@ def compare_as_of_dates(tables: Tables, dates: Sequence[date] = AS_OF_DATES) ->
     )
 
 
-def compare_with_legacy(tables: Tables, as_of: date = DEFAULT_POLICY.as_of) -> DataFrame:
+def compare_with_legacy(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """The referrals whose number of rows, or of valid rows, differs under ``Policy.legacy``.
 
     Both reports come from one set of joins. Legacy reports see a referrer's deleted and undeleted

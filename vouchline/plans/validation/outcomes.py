@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 
 from vouchline.plans.validation.enrichment import judge_with
 from vouchline.plans.validation.lookups import Lookups
-from vouchline.plans.validation.rules import DEFAULT_POLICY
+from vouchline.plans.validation.rules import AS_OF, Policy
 from vouchline.schema import LEADS, REFERRALS
 from vouchline.sources.exports import Tables
 
 
-def merge_alike(
-    lookups: Lookups, dates: Collection[date] = (DEFAULT_POLICY.as_of,), *, zones: bool = False
-) -> Lookups:
+def merge_alike(lookups: Lookups, dates: Collection[date], *, zones: bool = False) -> Lookups:
     """Merge the matches that are judged alike, counting them in ``snapshots`` and ``log_sources``.
 
     A referrer's expiry becomes the last of the as-of ``dates`` that it reaches. The zones of
@@ -46,30 +44,28 @@ def merge_alike(
     )
 
 
-def judge_merged(referrals: DataFrame, merged: Lookups, as_of: date = DEFAULT_POLICY.as_of) -> DataFrame:
+def judge_merged(referrals: DataFrame, merged: Lookups, as_of: date) -> DataFrame:
     """Judge cleaned referrals on merged lookups. Each row stands for ``copies`` rows of the report."""
-    judged = judge_with(referrals, merged, replace(DEFAULT_POLICY, as_of=as_of))
+    judged = judge_with(referrals, merged, Policy(as_of=as_of))
     return judged.withColumn("copies", F.expr("coalesce(snapshots, 1) * coalesce(log_sources, 1)"))
 
 
-def count_outcomes(
-    tables: Tables, dates: Collection[date] = (DEFAULT_POLICY.as_of,), *, zones: bool = False
-) -> DataFrame:
+def count_outcomes(tables: Tables, as_of: date = AS_OF, *, zones: bool = False) -> DataFrame:
     """Every outcome of every referral row, with the number of report rows that have it in ``copies``."""
-    merged = merge_alike(Lookups.of_all_versions(tables), {*dates, DEFAULT_POLICY.as_of}, zones=zones)
-    return judge_merged(tables.cleaned(REFERRALS), merged)
+    merged = merge_alike(Lookups.of_all_versions(tables), [as_of], zones=zones)
+    return judge_merged(tables.cleaned(REFERRALS), merged, as_of)
 
 
-def judge_outcomes(tables: Tables) -> DataFrame:
+def judge_outcomes(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """Every outcome of every referral, for jobs that do not ask how many report rows have it.
 
     Repeated referral rows stay in, which saves the widest shuffle, and log sources are joined only
     if there are leads for them to find.
     """
-    merged = merge_alike(Lookups.of_all_versions(tables))
+    merged = merge_alike(Lookups.of_all_versions(tables), [as_of])
     if LEADS not in tables.names:
         merged = replace(merged, log_sources=merged.log_sources.limit(0))
-    return judge_with(tables.usable(REFERRALS), merged)
+    return judge_with(tables.usable(REFERRALS), merged, Policy(as_of=as_of))
 
 
 def _counted(rows: DataFrame, name: str) -> DataFrame:

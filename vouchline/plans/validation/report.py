@@ -14,7 +14,7 @@ from vouchline.operators.ranking import latest_per_key
 from vouchline.plans.validation.enrichment import enrich, judge_with
 from vouchline.plans.validation.lookups import Lookups
 from vouchline.plans.validation.outcomes import count_outcomes
-from vouchline.plans.validation.rules import DEFAULT_POLICY, RULES, VERDICT, Policy
+from vouchline.plans.validation.rules import AS_OF, DEFAULT_POLICY, RULES, VERDICT, Policy
 from vouchline.schema import (
     LEADS,
     LOGS,
@@ -30,7 +30,8 @@ from vouchline.sources.exports import Tables, read_tables
 from vouchline.sources.report_csv import read_report_text, write_report_csv
 from vouchline.sources.scratch import output_folder
 
-_REQUIRED_COLUMNS = {
+# The columns of each table that validation cannot do without.
+REQUIRED_COLUMNS = {
     REFERRALS: tuple(RAW_COLUMNS[REFERRALS]),
     LOGS: ("user_referral_id", "source_transaction_id", "is_reward_granted"),
     PAYMENTS: tuple(name for name in RAW_COLUMNS[PAYMENTS] if name != "transaction_location"),
@@ -45,7 +46,7 @@ def require_inputs(tables: Tables) -> None:
     """Raise ``ValueError`` unless there are referrals and no table lacks a column in use."""
     if REFERRALS not in tables.names:
         raise ValueError(f"validation needs the table {REFERRALS}")
-    for table, required in _REQUIRED_COLUMNS.items():
+    for table, required in REQUIRED_COLUMNS.items():
         present = tables.raw(table).columns
         lacking = [name for name in required if name not in present]
         if lacking:
@@ -119,23 +120,19 @@ def control_totals(referrals: DataFrame, logs: DataFrame, verdicts: DataFrame) -
 
 
 def validate_referrals(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_POLICY.as_of, *, legacy: bool = False
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, *, legacy: bool = False
 ) -> DataFrame:
     """Check every referral against the reward, payment and membership rules in local time."""
     policy = Policy(as_of=as_of, legacy=legacy)
     return build_report(read_tables(spark, data_dir), policy)
 
 
-def legacy_referral_report(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_POLICY.as_of
-) -> DataFrame:
+def legacy_referral_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Give the report as older runs did, with their lost rewards and deleted flags, for comparison."""
     return validate_referrals(spark, data_dir, as_of, legacy=True)
 
 
-def current_referral_report(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_POLICY.as_of
-) -> DataFrame:
+def current_referral_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Give the report with exactly one row per referral, from the latest version of each record."""
     return build_current_report(read_tables(spark, data_dir), Policy(as_of=as_of))
 
@@ -144,7 +141,7 @@ def export_report_csv(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: date = DEFAULT_POLICY.as_of,
+    as_of: date = AS_OF,
     *,
     single_file: bool = False,
 ) -> DataFrame:
@@ -154,10 +151,10 @@ def export_report_csv(
     return read_report_text(spark, folder)
 
 
-def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Count the referrals that go in, the rows and verdicts that come out, and the grants."""
     tables = read_verdict_tables(spark, data_dir)
-    return control_totals(tables.cleaned(REFERRALS), tables.cleaned(LOGS), count_outcomes(tables))
+    return control_totals(tables.cleaned(REFERRALS), tables.cleaned(LOGS), count_outcomes(tables, as_of))
 
 
 def enrich_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +198,7 @@ def referral_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def referral_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def referral_rule_flags(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Explain each verdict with one flag per business rule."""
-    return judge_referrals(read_verdict_tables(spark, data_dir)).select("referral_id", *RULES, VERDICT)
+    judged = judge_referrals(read_verdict_tables(spark, data_dir), Policy(as_of=as_of))
+    return judged.select("referral_id", *RULES, VERDICT)

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from vouchline.schema import FAILED, NEW_MEMBERSHIP, PAID, PENDING, SUCCESS
 
 VERDICT = "is_business_logic_valid"
+# The day on which memberships are judged unless a run names another. It is fixed, so reruns agree.
+AS_OF = date(2025, 12, 9)
 
 
 @dataclass(frozen=True)
 class Policy:
     """The choices behind a validation run."""
 
-    as_of: date = date(2025, 12, 9)
+    as_of: date = AS_OF
     """A membership is active unless it expired before the start of this day."""
 
     default_zone: str = "Asia/Jakarta"

@@ -37,6 +37,8 @@ log = logging.getLogger(__name__)
 LARGEST_UNSPLIT_FILE_BYTES = 512 * 1024 * 1024
 
 _HEADER_READ_SIZES = (4 * 1024, 1024 * 1024)
+# The CSV reader skips the lines that hold only spaces and control characters.
+_NOT_BLANK = r"[^\x00-\x20]"
 _FILE_LIST_SCHEMA = "table_name string, file_path string, row_count bigint, column_count int, failure string"
 
 
@@ -64,6 +66,11 @@ class _File:
         """In multi-line mode the reader cannot split a file, and in a CRLF file alters quoted CRLFs."""
         return not (self.multiline and (self.crlf or self.entry.size > LARGEST_UNSPLIT_FILE_BYTES))
 
+    def note_records(self, count: int, widest: int) -> None:
+        self.row_count = count
+        if widest > len(self.header):
+            self.failure = "a record has more fields than the header"
+
 
 def load_csv_folder(spark: SparkSession, folder: str) -> CsvFolder:
     """Load every top-level CSV of a folder under its stem, with standard column names.
@@ -126,18 +133,27 @@ def _read_header(storage: Storage, entry: Entry) -> _File:
 
 
 def _check_lines(spark: SparkSession, files: dict[str, _File]) -> None:
-    """Find the files that are not UTF-8, have line breaks in a field, or end inside a quote."""
+    """Find the files that are not UTF-8, have line breaks in a field, or end inside a quote.
+
+    In all other files a line is a record, so this one pass also counts and measures those.
+    """
     if not files:
         return
     line = F.col("value")
-    oddities = spark.read.text(_paths(files.values())).select(
-        "_metadata.file_name",
-        *named(garbled="NOT is_valid_utf8(value)", multiline=line.contains('"') & ends_inside_quote(line)),
+    figures = named(
+        is_utf8="bool_and(is_valid_utf8(value))",
+        multiline=F.bool_or(line.contains('"') & ends_inside_quote(line)),
+        filled_lines=F.count_if(line.rlike(_NOT_BLANK)),
+        widest=F.max(count_fields(line)),
     )
-    for name, garbled, multiline in oddities.where("garbled OR multiline").distinct().collect():
-        files[unquote(name)].multiline |= multiline
-        if garbled:
-            files[unquote(name)].failure = "not UTF-8"
+    lines = spark.read.text(_paths(files.values()))
+    for found in lines.groupBy("_metadata.file_name").agg(*figures).collect():
+        file = files[unquote(found.file_name)]
+        file.multiline = found.multiline
+        if not found.is_utf8:
+            file.failure = "not UTF-8"
+        elif not found.multiline:
+            file.note_records(found.filled_lines - 1, found.widest)
     if suspects := _paths(file for file in _readable(files.values()).values() if file.multiline):
         for (name,) in find_cut_off_files(spark, suspects).collect():
             files[unquote(name)].failure = "unclosed quote"
@@ -155,15 +171,16 @@ def _read_all(spark: SparkSession, files: Iterable[_File]) -> DataFrame | None:
             records = _read_as_csv(spark, _paths(alike), names, multiline)
         else:
             records = _read_as_lines(spark, _paths(alike), names)
-        records = _without_overlong_files(records, _readable(alike))
+        if multiline:
+            records = _without_overlong_files(records, _readable(alike))
         if _readable(alike):
-            parts.append(records)
+            parts.append(records.drop("_file", "_width"))
     return union_all(parts) if parts else None
 
 
 def _read_as_csv(spark: SparkSession, paths: list[str], names: Sequence[str], multiline: bool) -> DataFrame:
     """Records with their ``_file`` and, where it is not that of the header, their ``_width``."""
-    records = spark.read.option("columnPruning", False).csv(
+    records = spark.read.option("columnPruning", not multiline).csv(
         paths,
         schema=T.StructType([T.StructField(name, T.StringType()) for name in (*names, "_irregular")]),
         header=True,
@@ -191,11 +208,10 @@ def _without_overlong_files(records: DataFrame, files: dict[str, _File]) -> Data
     overlong = []
     for name, row_count, widest, _ in sizes.collect():
         file = files[unquote(name)]
-        file.row_count = row_count
-        if (widest or 0) > len(file.header):
-            file.failure = "a record has more fields than the header"
+        file.note_records(row_count, widest or 0)
+        if file.failure:
             overlong.append(name)
-    return records.where(~F.col("_file").isin(overlong)).drop("_file", "_width")
+    return records.where(~F.col("_file").isin(overlong))
 
 
 def _with_raw_types(table: DataFrame, name: str) -> DataFrame:

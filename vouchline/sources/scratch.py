@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +41,17 @@ class ScratchTable:
     """
 
     def __init__(
-        self, frame: DataFrame, counted: Column | None = None, replaces: ScratchTable | None = None
+        self,
+        frame: DataFrame,
+        counted: Column | None = None,
+        replaces: ScratchTable | None = None,
+        partition_by: Sequence[str] = (),
     ):
         self._spark = frame.sparkSession
         self._path = new_folder(self._spark, "scratch")
         seen = Observation()
         tally = F.count("*") if counted is None else F.count_if(counted)
-        writer = frame.observe(seen, tally.alias("count")).write
+        writer = frame.observe(seen, tally.alias("count")).write.partitionBy(*partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(self._path)
         self.rows: DataFrame = self._spark.read.schema(frame.schema).parquet(self._path)
         self.count: int = seen.get["count"]
@@ -58,9 +63,9 @@ class ScratchTable:
         system.delete(location, True)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, for plans that read it more than once."""
-    return ScratchTable(frame).rows
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a frame once, for plans that read it, or partitions of it, more than once."""
+    return ScratchTable(frame, partition_by=partition_by).rows
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from vouchline.operators.frames import union_all
 from vouchline.operators.joins import join
 from vouchline.plans.validation.enrichment import judge_with
 from vouchline.plans.validation.lookups import Lookups, narrowed_to
-from vouchline.plans.validation.rules import DEFAULT_POLICY, Policy
+from vouchline.plans.validation.rules import AS_OF, DEFAULT_POLICY, Policy
 from vouchline.schema import PAID, PAYMENTS, REFERRALS, REPORT_COLUMNS, cleaned_columns, ddl
 from vouchline.sources.exports import Tables, read_tables
 from vouchline.sources.scratch import output_folder
@@ -121,12 +123,12 @@ def _match(with_referrals: DataFrame, with_payments: DataFrame) -> DataFrame:
 
 
 def stream_validate_referrals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Validate referrals as they arrive, against the stored payments, members, logs and lookups."""
     folder = output_folder(spark, output_dir, "streamed-report")
     arriving = read_arrivals(spark, data_dir, REFERRALS)
-    start_validation(arriving, read_tables(spark, data_dir), folder).awaitTermination()
+    start_validation(arriving, read_tables(spark, data_dir), folder, Policy(as_of=as_of)).awaitTermination()
     return verdicts_table(spark, folder).read()
 
 
