@@ -82,3 +82,10 @@ def test_referees_that_become_identical_in_title_case_all_stay(spark, tmp_path):
     rows = [referral(referee_name=name, referee_phone="9fa3c") for name in ("d'oru", "D'ORU", "n/a")]
     titled = jobs.title_case_referees(spark, write_tables(tmp_path, user_referrals=rows))
     assert_same_rows(titled, [("r1", name, "9Fa3C") for name in ("D'Oru", "D'Oru", None)])
+
+
+def test_cleaning_refuses_to_replace_its_own_input(spark, tmp_path):
+    write_tables(tmp_path / "cleaned", user_referrals=[referral()])
+    with pytest.raises(ValueError, match="their own input"):
+        jobs.clean_all_tables(spark, f"{tmp_path.as_uri()}/cleaned/", str(tmp_path))
+    assert jobs.clean_referrals(spark, str(tmp_path / "cleaned")).count() == 1

@@ -147,3 +147,11 @@ def test_a_backfill_resumes_and_rebuilds_single_months(spark, tmp_path, monkeypa
     assert_same_rows(
         target.read().select("referral_id", "referral_month"), [(str(month), month) for month in months]
     )
+
+
+def test_rebuilding_a_month_that_lost_its_referrals_leaves_no_stale_rows(spark, tmp_path):
+    january, february = referral("kept", referral_at="2025-01-05"), referral(referral_at="2025-02-05")
+    target = MonthlyReport(spark, str(tmp_path))
+    backfill(target, tables_of(spark, user_referrals=[january, february]))
+    assert backfill(target, tables_of(spark, user_referrals=[january]), rebuild=[date(2025, 2, 1)]) == []
+    assert_same_rows(target.read().select("referral_id"), [("kept",)])

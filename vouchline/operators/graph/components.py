@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchline.operators.frames import union_all
 from vouchline.operators.joins import join
-from vouchline.sources.scratch import ScratchTable
+from vouchline.sources.scratch import ScratchTable, materialize
 
 
 def ranked(node: str, seed: int) -> Column:
@@ -39,6 +39,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def with_component_totals(members: DataFrame, totals: DataFrame) -> DataFrame:
+    """Replace each member's ``component`` with that component's row of ``totals``.
+
+    The totals are stored so that Spark knows their size from the start. If it chose a broadcast only
+    after shuffling the members, one giant component would by then have left them a single task.
+    """
+    return join(members, materialize(totals), "component").drop("component")
+
+
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Where each node goes, stacked on the edges that remain between the merged nodes."""
     choices = (

@@ -13,7 +13,7 @@ from vouchline.schema import LOGS, MEMBERS, PAYMENTS, REFERRALS, TABLE_NAMES, nu
 from vouchline.session import concurrently
 from vouchline.sources.exports import Tables, read_table, read_tables, table_path
 from vouchline.sources.scratch import output_folder
-from vouchline.sources.storage import child
+from vouchline.sources.storage import Storage, child
 
 CLEANED_FOLDER = "cleaned"
 
@@ -62,7 +62,10 @@ def _write_and_audit(typed: DataFrame, name: str, path: str) -> dict[str, object
 
 def clean_all_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the seven exports, store them for later jobs and audit what each one lost."""
-    return store_cleaned(read_tables(spark, data_dir), output_folder(spark, output_dir, "cleaning"))
+    folder = output_folder(spark, output_dir, "cleaning")
+    if Storage(spark).is_same(str(data_dir), child(folder, CLEANED_FOLDER)):
+        raise ValueError(f"the cleaned tables would replace their own input, {data_dir}")
+    return store_cleaned(read_tables(spark, data_dir), folder)
 
 
 def clean_referrals(spark: SparkSession, data_dir: str) -> DataFrame:

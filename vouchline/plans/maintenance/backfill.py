@@ -60,6 +60,10 @@ class MonthlyReport:
         markers = [child(self._folder(month), _MARKER) for month in months]
         concurrently(self._spark, self._storage.touch, markers)
 
+    def write_empty(self, month: date) -> None:
+        """Replace a month that no longer has referrals, leaving it open for a later backfill."""
+        empty_frame(self._spark, ddl(REPORT_COLUMNS)).write.parquet(self._folder(month), mode="overwrite")
+
     def _folder(self, month: date) -> str:
         return child(self._path, f"{MONTH}={month.isoformat()}")
 
@@ -72,11 +76,14 @@ def backfill(
     rebuild: Collection[date] = (),
     months_per_pass: int = MONTHS_PER_PASS,
 ) -> list[date]:
-    """Write the months that are not complete yet, and those to ``rebuild``; return all of them."""
+    """Write the months that are not complete yet, and those to ``rebuild``; return those with rows."""
     tables = under_policy(tables, policy)
     referrals, month = tables.usable(REFERRALS), month_of(F.col("referral_at"))
-    done = target.complete_months() - {day.replace(day=1) for day in rebuild}
-    pending = sorted({row[0] for row in referrals.select(month).distinct().collect()} - done)
+    occurring = {row[0] for row in referrals.select(month).distinct().collect()}
+    complete, outdated = target.complete_months(), {day.replace(day=1) for day in rebuild}
+    for emptied in (complete & outdated) - occurring:
+        target.write_empty(emptied)
+    pending = sorted(occurring - (complete - outdated))
     lookups = Lookups.of_all_versions(tables)
     for start in range(0, len(pending), months_per_pass):
         months = pending[start : start + months_per_pass]

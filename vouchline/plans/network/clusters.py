@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchline.operators.frames import named
-from vouchline.operators.graph.components import connected_components
+from vouchline.operators.graph.components import connected_components, with_component_totals
 from vouchline.operators.joins import join
 from vouchline.schema import REFERRALS
 from vouchline.sources.exports import read_usable
@@ -26,7 +26,7 @@ def find_clusters(referrals: DataFrame) -> DataFrame:
             cluster_referrers="count(DISTINCT referrer_id)",
         )
     )
-    return join(members.drop("referrer_id").distinct(), clusters, "component").drop("component")
+    return with_component_totals(members.drop("referrer_id").distinct(), clusters)
 
 
 def _ties(referrals: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.operators.frames import named
+from vouchline.operators.graph.components import with_component_totals
 from vouchline.operators.graph.cycles import strongly_connected_components
 from vouchline.operators.graph.roots import nearest_roots
 from vouchline.operators.joins import join
@@ -36,7 +37,7 @@ def find_rings(referrals: DataFrame) -> DataFrame:
     """The people in every largest set of two or more who can all reach one another."""
     members = materialize(strongly_connected_components(referral_links(referrals)))
     rings = members.groupBy("component").agg(*named(ring_id="min(node)", ring_size="count(*)"))
-    return join(members, rings, "component").selectExpr("node AS person_id", "ring_id", "ring_size")
+    return with_component_totals(members, rings).withColumnRenamed("node", "person_id")
 
 
 def score_influence(referrals: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting when every measured partition of one side is small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    # Most groupings have nearly one group per row, so a small first-level map would only be missed.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Streams never drop late rows, so their state only grows and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

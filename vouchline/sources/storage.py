@@ -46,6 +46,11 @@ class Storage:
         system, location = self.locate(path)
         return system.getFileStatus(location).isDirectory()
 
+    def is_same(self, path: str, other: str) -> bool:
+        """Whether two paths are spellings of one place, such as a relative path and a URI."""
+        one, another = (system.makeQualified(place) for system, place in map(self.locate, (path, other)))
+        return one.equals(another)
+
     def matches(self, folder: str, pattern: str) -> list[Entry]:
         """What a glob pattern finds beneath a folder, by path; nothing if there is no folder."""
         system, location = self.locate(child(literal_path(folder), pattern))
