@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vouchline.functions.formatting import NO_VALUE, value_text
 from vouchline.functions.numbers import percentage
 from vouchline.functions.text import quoted, text_array
-from vouchline.operators.frames import named, union_all
+from vouchline.operators.frames import named
 from vouchline.operators.ranking import top_per_key
 
 
@@ -147,16 +147,12 @@ def preview(table: DataFrame, limit: int) -> DataFrame:
     """The cells of the first ``limit`` rows in column order, as text, and how many rows follow."""
     order = [F.asc_nulls_last(quoted(name)) for name in table.columns]
     texts = [value_text(F.col(quoted(field.name)), field.dataType) for field in table.schema]
-    head = table.orderBy(*order).limit(limit).withColumn("_table", F.spark_partition_id())
-    shown = top_per_key(head, ["_table"], order, limit, "_row_no").agg(
-        F.collect_list(F.struct(*named(row_no="_row_no", texts=F.array(*texts)))).alias("shown")
-    )
-    counted = table.agg(F.greatest(F.count("*") - limit, F.lit(0)).alias("more_rows"))
-    cells = F.map_from_arrays(text_array(table.columns), "texts")
+    cells = F.map_from_arrays(text_array(table.columns), F.array(*texts))
+    more_rows = table.agg(F.greatest(F.count("*") - limit, F.lit(0))).scalar()
+    # Each task passes on only its own first rows, so the window sees no more than the limit.
+    head = table.orderBy(*order).limit(limit)
     return (
-        union_all([shown, counted])
-        .agg(*named(shown="max(shown)", more_rows="max(more_rows)"))
-        .select(F.inline("shown"), "more_rows")
-        .select("row_no", F.explode(cells).alias("column_name", "cell_text"), "more_rows")
+        head.select(*named(row_no=F.row_number().over(Window.orderBy(*order)), cells=cells))
+        .select("row_no", F.explode("cells").alias("column_name", "cell_text"), more_rows.alias("more_rows"))
         .fillna(NO_VALUE, ["cell_text"])
     )
