@@ -1,10 +1,19 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from vouchline.session import SESSION_DEFAULTS, concurrently, tune
+from vouchline.session import (
+    INITIAL_PARTITIONS,
+    MAX_SHUFFLE_PARTITIONS,
+    SESSION_DEFAULTS,
+    concurrently,
+    fit_shuffles,
+    tune,
+)
+from vouchline.sources.exports import read_table, read_tables
 from vouchline.sources.scratch import new_folder
 
 
@@ -32,3 +41,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         new_folder(SimpleNamespace(sparkContext=context, conf={}), "report")
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert new_folder(configured, "report").startswith("hdfs:///shared/vouchline-report-")
+
+
+def test_shuffles_widen_with_the_input_and_never_narrow(spark, sample_dir, settings, monkeypatch):
+    settings({INITIAL_PARTITIONS: 8})
+    monkeypatch.setattr("vouchline.session.INPUT_BYTES_PER_PARTITION", 1000)
+    read_tables(spark, sample_dir)
+    read_table(spark, sample_dir, "lead_log")
+    largest = Path(sample_dir, "user_referrals.parquet").stat().st_size
+    assert int(spark.conf.get(INITIAL_PARTITIONS)) == largest // 1000
+    fit_shuffles(spark, 10**15)
+    assert int(spark.conf.get(INITIAL_PARTITIONS)) == MAX_SHUFFLE_PARTITIONS

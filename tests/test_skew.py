@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import frame
+from vouchline.operators.graph.components import with_component_totals
 from vouchline.operators.joins import join, join_all_matches
 from vouchline.operators.sequences import in_sequence, next_event
 from vouchline.operators.skew import crowded_keys, is_small, per_key
@@ -65,6 +66,13 @@ def test_a_hot_right_key_is_split_and_matches_stay_whole(spark, shuffled_joins,
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_giant_component_stays_spread_when_it_gets_its_totals(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    members = spark.range(40_000, numPartitions=8).selectExpr("id AS node", "id DIV 39990 AS component")
+    totals = members.groupBy("component").agg(F.count("*").alias("note"))
+    assert largest_task_share(with_component_totals(members, totals)) < 0.2
+
+
 def test_only_large_inputs_are_probed(spark, sample_dir, settings):
     logs = spark.read.parquet(f"{sample_dir}/user_referral_logs.parquet")
     settings({"spark.vouchline.skew.rowsPerTask": 400})

@@ -32,10 +32,14 @@ class SkewLimits:
         )
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects of a frame, going by its files. Nothing is read."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether a frame, going by the size of its files, is so small that no key in it can hurt."""
-    estimated_bytes = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return estimated_bytes < SkewLimits.of(rows.sparkSession).small_input_bytes
+    """Whether a frame is so small that no key in it can hurt."""
+    return estimated_bytes(rows) < SkewLimits.of(rows.sparkSession).small_input_bytes
 
 
 def crowded_keys(rows: DataFrame, key: str, *, distinct: bool = False) -> dict[object, int]:

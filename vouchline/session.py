@@ -39,6 +39,12 @@ SESSION_DEFAULTS = {
 }
 MAX_CONCURRENT_ACTIONS = 16
 
+# A shuffle starts with one partition for this much of the largest table, up to a limit beyond which
+# fetching its many small blocks would cost more than spilling does.
+INPUT_BYTES_PER_PARTITION = 128 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 50_000
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply ``SESSION_DEFAULTS`` and size the shuffles, leaving alone what the session has set."""
@@ -50,6 +56,14 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def fit_shuffles(spark: SparkSession, table_bytes: int) -> None:
+    """Widen the session's shuffles if a table needs it. Spark merges partitions that turn out small."""
+    needed = min(table_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    current = spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    if needed > int(current):
+        spark.conf.set(INITIAL_PARTITIONS, needed)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

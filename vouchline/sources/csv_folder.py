@@ -27,7 +27,7 @@ from vouchline.functions.text import quoted
 from vouchline.operators.cleaning import standard_names
 from vouchline.operators.frames import literal_frame, named, union_all
 from vouchline.schema import COLUMN_KINDS, RAW_COLUMNS
-from vouchline.session import concurrently
+from vouchline.session import concurrently, fit_shuffles, tune
 from vouchline.sources.csv_lines import find_cut_off_files, read_records
 from vouchline.sources.storage import Entry, Storage, literal_path
 
@@ -83,18 +83,21 @@ def load_csv_folder(spark: SparkSession, folder: str) -> CsvFolder:
         raise FileNotFoundError(f"the input folder {folder} does not exist")
     if not storage.is_folder(folder):
         raise NotADirectoryError(f"the input {folder} is not a folder")
-    entries = {entry.name.removesuffix(".csv"): entry for entry in storage.matches(folder, "[^._]*.csv")}
+    parts = {
+        entry.name.removesuffix(".csv"): storage.matches(entry.path, "[^._]*") if entry.is_folder else [entry]
+        for entry in storage.matches(folder, "[^._]*.csv")
+    }
+    for entries in parts.values():
+        fit_shuffles(tune(spark), sum(entry.size for entry in entries))
 
     def load(name: str) -> tuple[DataFrame | None, list[_File]]:
-        entry = entries[name]
-        parts = storage.matches(entry.path, "[^._]*") if entry.is_folder else [entry]
-        files = concurrently(spark, lambda part: _read_header(storage, part), parts)
+        files = concurrently(spark, lambda entry: _read_header(storage, entry), parts[name])
         _check_lines(spark, _readable(files))
         table = _read_all(spark, _readable(files).values())
         return None if table is None else _with_raw_types(table, name), files
 
     tables, listing = {}, []
-    for name, (table, files) in zip(entries, concurrently(spark, load, entries)):
+    for name, (table, files) in zip(parts, concurrently(spark, load, parts)):
         listing += [_report(name, file) for file in files]
         if table is not None:
             tables[name] = table

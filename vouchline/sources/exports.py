@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vouchline.operators.cleaning import convert_types, normalize_names, usable_rows
 from vouchline.operators.frames import empty_frame
+from vouchline.operators.skew import estimated_bytes
 from vouchline.schema import RAW_COLUMNS, TABLE_NAMES, ddl
-from vouchline.session import concurrently, tune
+from vouchline.session import concurrently, fit_shuffles, tune
 from vouchline.sources.storage import Storage, child
 
 log = logging.getLogger(__name__)
@@ -83,7 +84,9 @@ def existing_table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table, as it is."""
-    return tune(spark).read.parquet(existing_table_path(spark, data_dir, name))
+    table = tune(spark).read.parquet(existing_table_path(spark, data_dir, name))
+    fit_shuffles(spark, estimated_bytes(table))
+    return table
 
 
 def read_usable(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,4 +104,5 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> Tables:
     for name in sorted(paths.keys() - present):
         log.warning("%s has no table %s; it counts as empty", data_dir, name)
     frames = concurrently(spark, lambda name: spark.read.parquet(paths[name]), present)
+    fit_shuffles(tune(spark), max(map(estimated_bytes, frames)))
     return Tables(spark, dict(zip(present, frames)))
