@@ -77,6 +77,7 @@ def tiny_tasks(settings):
         {
             "spark.vouchline.skew.rowsPerTask": 4,
             "spark.vouchline.skew.smallInputBytes": 0,
+            "spark.vouchline.skew.pairedRows": 1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )

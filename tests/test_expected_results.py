@@ -69,6 +69,8 @@ def test_result(comparisons, tables, name):
         "conversion_cohorts",
         "conflicting_keys",
         "referral_bursts",
+        "join_fanout_audit",
+        "refunded_grants",
     ],
 )
 def test_result_with_hot_keys_split(spark, odd_dir, tiny_tasks, name):

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.rows import check, member, programme, referral, tables_of, write_tables
+from tests.odd_tables import odd_tables
+from tests.rows import check, member, payment, programme, referral, write_tables
 from vouchline import jobs
 from vouchline.plans.validation.outcomes import count_outcomes
 from vouchline.plans.validation.report import judge_referrals
@@ -17,25 +18,46 @@ from vouchline.sources.exports import read_tables
 OUTCOME = ["referral_id", "referral_month", "referral_source_category", *SUCCESS_CONDITIONS, *RULES, VERDICT]
 
 
-@pytest.mark.parametrize("as_of", [AS_OF, date(2026, 3, 9)])
-def test_copies_add_up_to_the_rows_of_the_report(spark, odd_dir, as_of):
-    tables = read_tables(spark, odd_dir)
+def assert_copies_add_up(tables, as_of: date = AS_OF) -> None:
     assert_same_rows(
         count_outcomes(tables, as_of, zones=True).groupBy(*OUTCOME).sum("copies"),
         judge_referrals(tables, Policy(as_of=as_of)).groupBy(*OUTCOME).count(),
     )
 
 
-def test_eight_billion_report_rows_are_counted_on_a_few_thousand(spark):
+@pytest.mark.parametrize("as_of", [AS_OF, date(2026, 3, 9)])
+def test_copies_add_up_to_the_rows_of_the_report(spark, odd_dir, as_of):
+    assert_copies_add_up(read_tables(spark, odd_dir), as_of)
+
+
+def test_payments_of_a_placeholder_id_count_as_if_they_were_paired(spark, tmp_path, settings):
+    settings({"spark.vouchline.skew.pairedRows": 20})
+    # Denver's clocks going back, a month end in Jakarta and the start of Unix time.
+    edges = [datetime(2025, 11, 2, 8), datetime(2025, 5, 31, 17), datetime(1970, 1, 1)]
+    steps = [-3600, -1800, -1, -0.000001, 0, 0.000001, 0.5, 1, 1800, 3600]
+    times = [str(edge + timedelta(seconds=step)) for edge in edges for step in steps]
+    zones = ["America/Denver", "Asia/Jakarta", "Asia/Kolkata", "EST", "GMT+7"]
+    rows = odd_tables()
+    for row in [*rows["user_referrals"][::3], *rows["paid_transactions"][::3]]:
+        row["transaction_id"] = "t1"
+    rows["user_referrals"] += [referral(time, referral_at=time) for time in times]
+    rows["paid_transactions"] += [
+        payment(transaction_at=time, timezone_transaction=zone) for time in times for zone in zones
+    ]
+    assert_copies_add_up(read_tables(spark, write_tables(tmp_path, **rows)))
+
+
+def test_sixteen_trillion_report_rows_are_counted_on_a_few_thousand(spark, tmp_path):
     many = range(2000)
-    first_expiry = AS_OF - timedelta(days=500)
+    first_expiry, first_payment = AS_OF - timedelta(days=500), datetime(2025, 3, 11)
     rows = programme(
         user_referrals=[referral(referee_id=f"guest{number}") for number in many],
         user_referral_logs=[check(source_transaction_id=f"source{number}") for number in many],
         user_logs=[member(membership_expired_date=str(first_expiry + timedelta(days=day))) for day in many],
+        paid_transactions=[payment(transaction_at=str(first_payment + timedelta(minutes=n))) for n in many],
     )
-    outcomes = count_outcomes(tables_of(spark, **rows)).select(VERDICT, "copies")
-    assert_same_rows(outcomes, [(False, 500 * 2000), (True, 1500 * 2000)] * 2000)
+    outcomes = count_outcomes(read_tables(spark, write_tables(tmp_path, **rows))).select(VERDICT, "copies")
+    assert_same_rows(outcomes, [(False, 500 * 2000 * 2000), (True, 1500 * 2000 * 2000)] * 2000)
 
 
 def test_summaries_follow_the_as_of_date(spark, tmp_path):

@@ -13,7 +13,8 @@ from vouchline.functions.text import quoted
 
 # The most keys that are named one by one; each of the others then holds under 0.1% of the rows.
 _MAX_CROWDED_KEYS = 1000
-_PROBED_ROWS_PER_TASK = 200
+# A sample is sized to hold about this many rows of a key that is just frequent enough to be found.
+_SAMPLED_ROWS_PER_KEY = 50
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,8 @@ class SkewLimits:
 
     rows_per_task: int = 250_000
     small_input_bytes: int = 16 * 1024 * 1024
+    paired_rows: int = 1000
+    """Beyond this many matches, a job that can count them instead of pairing them does so."""
 
     @classmethod
     def of(cls, spark: SparkSession) -> SkewLimits:
@@ -29,6 +32,7 @@ class SkewLimits:
         return cls(
             int(spark.conf.get("spark.vouchline.skew.rowsPerTask", str(cls.rows_per_task))),
             int(spark.conf.get("spark.vouchline.skew.smallInputBytes", str(cls.small_input_bytes))),
+            int(spark.conf.get("spark.vouchline.skew.pairedRows", str(cls.paired_rows))),
         )
 
 
@@ -42,23 +46,28 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < SkewLimits.of(rows.sparkSession).small_input_bytes
 
 
-def crowded_keys(rows: DataFrame, key: str, *, distinct: bool = False) -> dict[object, int]:
-    """The fullest non-null keys that overflow a task, each with the number of tasks it needs.
+def frequent_keys(rows: DataFrame, key: str, more_than: int, *, distinct: bool = False) -> dict[object, int]:
+    """The fullest non-null keys with ``more_than`` so many rows, each with its number of rows.
 
     Sizes are estimated from a sample, which only steers the plan. Rows that are ``distinct`` are
     sampled by their hash: that test moves below the shuffle that makes them so, and spares it.
     """
-    if is_small(rows):
-        return {}
-    rows_per_task = SkewLimits.of(rows.sparkSession).rows_per_task
-    step = max(rows_per_task // _PROBED_ROWS_PER_TASK, 1)
+    step = max(more_than // _SAMPLED_ROWS_PER_KEY, 1)
     if distinct:
         probed = rows.where(F.pmod(F.xxhash64(*map(quoted, rows.columns)), step) == 0)
     else:
         probed = rows.select(key).sample(1 / step, seed=0)
     sizes = probed.dropna(subset=[key]).groupBy(key).agg((F.count("*") * step).alias("size"))
-    fullest = sizes.where(F.col("size") > rows_per_task).orderBy(F.desc("size"))
-    return {value: math.ceil(size / rows_per_task) for value, size in fullest.take(_MAX_CROWDED_KEYS)}
+    return dict(sizes.where(F.col("size") > more_than).orderBy(F.desc("size")).take(_MAX_CROWDED_KEYS))
+
+
+def crowded_keys(rows: DataFrame, key: str, *, distinct: bool = False) -> dict[object, int]:
+    """The ``frequent_keys`` that overflow a task, each with the number of tasks it needs."""
+    if is_small(rows):
+        return {}
+    rows_per_task = SkewLimits.of(rows.sparkSession).rows_per_task
+    sizes = frequent_keys(rows, key, rows_per_task, distinct=distinct)
+    return {value: math.ceil(size / rows_per_task) for value, size in sizes.items()}
 
 
 def per_key(rows: DataFrame, key: str, work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:

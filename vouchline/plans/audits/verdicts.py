@@ -17,7 +17,7 @@ from vouchline.plans.validation.lookups import Lookups
 from vouchline.plans.validation.outcomes import count_outcomes, judge_merged, judge_outcomes, merge_alike
 from vouchline.plans.validation.report import read_verdict_tables
 from vouchline.plans.validation.rules import AS_OF, REJECTING_RULES, SUCCESS_CONDITIONS, VERDICT
-from vouchline.schema import REFERRALS, SUCCESS
+from vouchline.schema import SUCCESS
 from vouchline.sources.exports import Tables, read_tables
 
 _MATCH_COUNTS = ("status_matches", "reward_matches", "transaction_matches", "referrer_matches", "log_sources")
@@ -87,7 +87,7 @@ def _with_match_counts(tables: Tables, as_of: date) -> DataFrame:
     # Merging leaves this window at most four rows for each referrer.
     all_snapshots = F.sum("snapshots").over(Window.partitionBy("referrer_id"))
     referrers = merged.referrers.withColumn("referrer_matches", all_snapshots)
-    outcomes = judge_merged(tables.cleaned(REFERRALS), replace(merged, referrers=referrers), as_of)
+    outcomes = judge_merged(tables, replace(merged, referrers=referrers), as_of)
     unmerged = {
         "status_matches": (merged.statuses, "user_referral_status_id"),
         "reward_matches": (merged.rewards, "referral_reward_id"),

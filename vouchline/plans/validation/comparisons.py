@@ -35,7 +35,7 @@ def compare_as_of_dates(tables: Tables, dates: Sequence[date] = AS_OF_DATES) ->
     counted together first, as one row without a referral that passes on every date.
     """
     merged = merge_alike(Lookups.of_all_versions(tables), dates)
-    judged = judge_merged(tables.cleaned(REFERRALS), merged, min(dates))
+    judged = judge_merged(tables, merged, min(dates))
     flagged = judged.withColumn("dated", F.expr(success_apart_from("membership_active")))
     candidates = (
         keep_rows(flagged, F.expr(f"dated OR {VERDICT}"))
@@ -86,7 +86,7 @@ def compare_with_legacy(tables: Tables, as_of: date = AS_OF) -> DataFrame:
         .selectExpr(*state, "referrer_is_deleted", "referrer_is_deleted = least AS in_legacy")
     )
     merged = merge_alike(replace(lookups, referrers=referrers), [as_of])
-    current = judge_merged(tables.cleaned(REFERRALS), merged, as_of)
+    current = judge_merged(tables, merged, as_of)
     as_seen_then = current.withColumns(
         {
             "valid_now": F.col(VERDICT),

@@ -37,9 +37,11 @@ def enrich(referrals: DataFrame, lookups: Lookups, lead_key: str) -> DataFrame:
     """
 
     def attach(rows: DataFrame, lookup: DataFrame, key: str, sized_like: DataFrame | None = None):
-        if key in lookups.keys_with_few_matches:
-            return join(rows, lookup, key, scatter_by="referral_at")
-        return join_all_matches(rows, lookup, key, scatter_by="referral_at", sized_like=sized_like)
+        if key not in lookups.keys_with_few_matches:
+            return join_all_matches(rows, lookup, key, scatter_by="referral_at", sized_like=sized_like)
+        # Matches that were merged around a referral's time hold for that time only.
+        keys = [key, "referral_at"] if "referral_at" in lookup.columns else [key]
+        return join(rows, lookup, keys, scatter_by="referral_at")
 
     rows, sources = referrals.select(*RAW_COLUMNS[REFERRALS]), lookups.log_sources
     # Where the logs name the lead, their narrow rows are shuffled to it rather than the referrals.

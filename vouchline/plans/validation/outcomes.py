@@ -1,7 +1,7 @@
 """Judged rows for the jobs that sum the report up rather than list it.
 
-The report repeats a referral for every source in its log and every snapshot of its referrer, so a
-referral stuck in retries or a member with thousands of snapshots multiplies it. Few of those matches
+The report repeats a referral for every source in its log, snapshot of its referrer and payment of its
+transaction id, so a retry storm, a busy member or a placeholder id multiplies it. Few of those matches
 can change an outcome. Here the others are merged and counted before they are joined.
 """
 
@@ -14,10 +14,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vouchline.operators.joins import join
+from vouchline.operators.skew import SkewLimits, frequent_keys
 from vouchline.plans.validation.enrichment import judge_with
 from vouchline.plans.validation.lookups import Lookups
 from vouchline.plans.validation.rules import AS_OF, Policy
-from vouchline.schema import LEADS, REFERRALS
+from vouchline.plans.validation.shared_payments import merge_around
+from vouchline.schema import LEADS, PAYMENTS, REFERRALS
 from vouchline.sources.exports import Tables
 
 
@@ -44,16 +47,17 @@ def merge_alike(lookups: Lookups, dates: Collection[date], *, zones: bool = Fals
     )
 
 
-def judge_merged(referrals: DataFrame, merged: Lookups, as_of: date) -> DataFrame:
-    """Judge cleaned referrals on merged lookups. Each row stands for ``copies`` rows of the report."""
-    judged = judge_with(referrals, merged, Policy(as_of=as_of))
-    return judged.withColumn("copies", F.expr("coalesce(snapshots, 1) * coalesce(log_sources, 1)"))
+def judge_merged(tables: Tables, merged: Lookups, as_of: date) -> DataFrame:
+    """Judge the cleaned referrals on merged lookups. Each row stands for ``copies`` report rows."""
+    judged = judge_with(tables.cleaned(REFERRALS), _merge_payments(tables, merged), Policy(as_of=as_of))
+    copies = "coalesce(snapshots, 1) * coalesce(log_sources, 1) * coalesce(payments, 1)"
+    return judged.withColumn("copies", F.expr(copies))
 
 
 def count_outcomes(tables: Tables, as_of: date = AS_OF, *, zones: bool = False) -> DataFrame:
     """Every outcome of every referral row, with the number of report rows that have it in ``copies``."""
     merged = merge_alike(Lookups.of_all_versions(tables), [as_of], zones=zones)
-    return judge_merged(tables.cleaned(REFERRALS), merged, as_of)
+    return judge_merged(tables, merged, as_of)
 
 
 def judge_outcomes(tables: Tables, as_of: date = AS_OF) -> DataFrame:
@@ -65,7 +69,18 @@ def judge_outcomes(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     merged = merge_alike(Lookups.of_all_versions(tables), [as_of])
     if LEADS not in tables.names:
         merged = replace(merged, log_sources=merged.log_sources.limit(0))
-    return judge_with(tables.usable(REFERRALS), merged, Policy(as_of=as_of))
+    return judge_with(tables.usable(REFERRALS), _merge_payments(tables, merged), Policy(as_of=as_of))
+
+
+def _merge_payments(tables: Tables, lookups: Lookups) -> Lookups:
+    """Give each payment the number of ``payments`` that it stands for, merging those of shared ids."""
+    key, limit = "transaction_id", SkewLimits.of(tables.spark).paired_rows
+    payments = lookups.payments.withColumn("payments", F.lit(1))
+    if shared_ids := frequent_keys(tables.typed(PAYMENTS), key, limit):
+        is_shared, claims = F.col(key).isin(*shared_ids), tables.usable(REFERRALS).select(key, "referral_at")
+        paired = join(claims.where(~is_shared).distinct(), payments, key, "inner")
+        payments = paired.unionByName(merge_around(claims.where(is_shared), payments.where(is_shared)))
+    return replace(lookups, payments=payments, keys_with_few_matches=lookups.keys_with_few_matches | {key})
 
 
 def _counted(rows: DataFrame, name: str) -> DataFrame:
