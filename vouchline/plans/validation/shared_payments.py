@@ -15,6 +15,7 @@ from vouchline.functions.clock import known_zone, local_time, month_of, period_n
 from vouchline.operators.frames import named, union_all
 from vouchline.operators.joins import join
 from vouchline.schema import NEW_MEMBERSHIP, PAID, REFUNDED
+from vouchline.session import shuffle_width
 from vouchline.sources.scratch import materialize
 
 _LABELS = ("transaction_id", "transaction_status", "transaction_type")
@@ -45,6 +46,8 @@ def _timeline(referrals: DataFrame, payments: DataFrame) -> DataFrame:
         }
     )
     times = referrals.select("transaction_id", "referral_at").distinct()
+    # Spark would merge the partitions of these narrow rows, not knowing that each kind repeats them.
+    times = times.repartition(shuffle_width(times.sparkSession), *times.columns)
     claims = join(times, payments.select(*_KIND).distinct(), "transaction_id", "inner")
     moment, instant = F.coalesce("transaction_at", "referral_at"), F.col("instant")
     periods = named(

@@ -56,11 +56,15 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fit_shuffles(spark: SparkSession, table_bytes: int) -> None:
     """Widen the session's shuffles if a table needs it. Spark merges partitions that turn out small."""
     needed = min(table_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
-    current = spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
-    if needed > int(current):
+    if needed > shuffle_width(spark):
         spark.conf.set(INITIAL_PARTITIONS, needed)
 
 
