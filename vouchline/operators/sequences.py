@@ -57,6 +57,38 @@ def next_event(points: DataFrame, events: DataFrame, key: str, after: str, event
     return per_key(timeline, key, look_ahead)
 
 
+def latest_version(points: DataFrame, versions: DataFrame, key: str, *, at: str, since: str) -> DataFrame:
+    """As-of join: add to each point the ``version`` of its key that is the latest at its time.
+
+    ``version`` is a row of ``versions`` as a struct, and null if none starts at or before the point.
+    Versions must be unique by key and start. Points with a null key or time match nothing.
+
+    Both sides are sorted together and cut into even ranges, whatever their keys. Each range is filled
+    on its own, and then takes over the last version of the ranges before it.
+    """
+    dated = versions.dropna(subset=[key, since])
+    timeline = union_all(
+        [
+            dated.select(key, *named(_moment=F.col(since), _is_point="false", version=F.struct("*"))),
+            points.select(key, *named(_moment=F.col(at), _is_point="true", _point=F.struct("*"))),
+        ]
+    )
+    order = [key, "_moment", "_is_point"]
+    ranged = timeline.repartitionByRange(*order, F.hash("_point")).withColumn("_range", F.spark_partition_id())
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Range bounds are sampled, so the result is stored before it is read twice.
+    filled = materialize(ranged.withColumn("version", F.last("version", True).over(so_far)))
+
+    last_version = F.max_by("version", F.when(~F.col("_is_point"), F.struct(*order)))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # There is one carried row for each shuffle partition, whatever the size of the data.
+    carried = filled.groupBy("_range").agg(last_version.alias("_last"))
+    carried = carried.select("_range", F.last("_last", True).over(before).alias("_carried"))
+    nearest = F.coalesce("version", "_carried")
+    found = filled.where("_is_point").join(F.broadcast(carried), "_range")
+    return found.select("_point.*", F.when(nearest[key] == F.col(key), nearest).alias("version"))
+
+
 def _walk(rows: DataFrame, keys: list[str], order: Sequence[str], state: list[str]) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
