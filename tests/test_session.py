@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from vouchline.session import (
+    FITTED_PARTITIONS,
     INITIAL_PARTITIONS,
     MAX_SHUFFLE_PARTITIONS,
     SESSION_DEFAULTS,
@@ -14,7 +15,7 @@ from vouchline.session import (
     tune,
 )
 from vouchline.sources.exports import read_table, read_tables
-from vouchline.sources.scratch import new_folder
+from vouchline.sources.scratch import materialize, new_folder, scratch_scope
 
 
 def test_tuning_leaves_the_users_settings_alone(spark):
@@ -44,7 +45,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_shuffles_widen_with_the_input_and_never_narrow(spark, sample_dir, settings, monkeypatch):
-    settings({INITIAL_PARTITIONS: 8})
+    settings({INITIAL_PARTITIONS: 8, FITTED_PARTITIONS: 8})
     monkeypatch.setattr("vouchline.session.INPUT_BYTES_PER_PARTITION", 1000)
     read_tables(spark, sample_dir)
     read_table(spark, sample_dir, "lead_log")
@@ -52,3 +53,22 @@ def test_shuffles_widen_with_the_input_and_never_narrow(spark, sample_dir, setti
     assert int(spark.conf.get(INITIAL_PARTITIONS)) == largest // 1000
     fit_shuffles(spark, 10**15)
     assert int(spark.conf.get(INITIAL_PARTITIONS)) == MAX_SHUFFLE_PARTITIONS
+
+
+def test_a_shuffle_width_that_the_user_chose_stays(spark, settings):
+    settings({INITIAL_PARTITIONS: 8})
+    fit_shuffles(spark, 10**15)
+    assert spark.conf.get(INITIAL_PARTITIONS) == "8"
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def is_there(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    earlier = materialize(spark.range(1))
+    with scratch_scope():
+        with scratch_scope() as scope:
+            (passing,) = concurrently(spark, materialize, [earlier])
+            kept = scope.keep(passing).rows
+        assert is_there(kept) and not is_there(passing)
+    assert is_there(earlier) and not is_there(kept)

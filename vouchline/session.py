@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,6 +45,8 @@ MAX_CONCURRENT_ACTIONS = 16
 INPUT_BYTES_PER_PARTITION = 128 * 1024 * 1024
 MAX_SHUFFLE_PARTITIONS = 50_000
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# The value that this package last gave to that setting. Any other is the user's.
+FITTED_PARTITIONS = "spark.vouchline.fittedPartitions"
 
 
 def tune(spark: SparkSession) -> SparkSession:
@@ -62,9 +65,11 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def fit_shuffles(spark: SparkSession, table_bytes: int) -> None:
-    """Widen the session's shuffles if a table needs it. Spark merges partitions that turn out small."""
+    """Widen the shuffles if a table needs it, unless the user has chosen their initial width."""
     needed = min(table_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
-    if needed > shuffle_width(spark):
+    is_users_choice = spark.conf.get(INITIAL_PARTITIONS, None) not in (None, spark.conf.get(FITTED_PARTITIONS, None))
+    if needed > shuffle_width(spark) and not is_users_choice:
+        spark.conf.set(FITTED_PARTITIONS, needed)
         spark.conf.set(INITIAL_PARTITIONS, needed)
 
 
@@ -83,8 +88,10 @@ def concurrently(
 ) -> list[Result]:
     """Run ``action`` on all items at once, so that small tables do not leave the cluster idle.
 
-    Results keep the order of the items. The threads inherit the caller's job group and tags.
+    Results keep the order of the items. The threads inherit the caller's job group, tags and context.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        ]
         return [task.result() for task in running]

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Writing a table there cuts its lineage in a way that survives the loss of any executor, and tells
-the optimizer its true size.
+the optimizer its true size. Tables that are written within a ``scratch_scope`` are removed at its end.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,34 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> st
     return folder
 
 
+class ScratchScope:
+    """The scratch folders that a piece of work has made for itself."""
+
+    def __init__(self, outer: ScratchScope | None):
+        self.outer = outer
+        self.folders: list[tuple[SparkSession, str]] = []
+
+    def keep(self, frame: DataFrame, replaces: ScratchTable | None = None) -> ScratchTable:
+        """Store a result so that it outlives this scope."""
+        with _current(self.outer):
+            return ScratchTable(frame, replaces=replaces)
+
+
+_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Remove the scratch tables made in a block when it ends. Nothing may read them afterwards."""
+    scope = ScratchScope(_scope.get())
+    try:
+        with _current(scope):
+            yield scope
+    finally:
+        for spark, folder in scope.folders:
+            _remove_scratch_folder(spark, folder)
+
+
 class ScratchTable:
     """A frame written to a new folder and read back.
 
@@ -48,7 +78,7 @@ class ScratchTable:
         partition_by: Sequence[str] = (),
     ):
         self._spark = frame.sparkSession
-        self._path = new_folder(self._spark, "scratch")
+        self._path = _new_scratch_folder(self._spark)
         seen = Observation()
         tally = F.count("*") if counted is None else F.count_if(counted)
         writer = frame.observe(seen, tally.alias("count")).write.partitionBy(*partition_by)
@@ -56,11 +86,7 @@ class ScratchTable:
         self.rows: DataFrame = self._spark.read.schema(frame.schema).parquet(self._path)
         self.count: int = seen.get["count"]
         if replaces is not None:
-            replaces._remove_own_folder()
-
-    def _remove_own_folder(self) -> None:
-        system, location = Storage(self._spark).locate(self._path)
-        system.delete(location, True)
+            _remove_scratch_folder(replaces._spark, replaces._path)
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -68,6 +94,35 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return ScratchTable(frame, partition_by=partition_by).rows
 
 
+def plainly_named_copy(spark: SparkSession, path: str) -> str:
+    """A scratch copy of a file that Spark's readers pass over because its name starts with ``_`` or ``.``."""
+    copy = child(_new_scratch_folder(spark), "copy")
+    Storage(spark).copy(path, copy)
+    return copy
+
+
+@contextmanager
+def _current(scope: ScratchScope | None) -> Iterator[None]:
+    token = _scope.set(scope)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
+def _new_scratch_folder(spark: SparkSession) -> str:
+    folder = new_folder(spark, "scratch")
+    if scope := _scope.get():
+        scope.folders.append((spark, folder))
+    return folder
+
+
+def _remove_scratch_folder(spark: SparkSession, folder: str) -> None:
+    """Only ever called with a name that ``_new_scratch_folder`` made up in this process."""
+    system, location = Storage(spark).locate(folder)
+    system.delete(location, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
