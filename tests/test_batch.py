@@ -12,6 +12,7 @@ from tests.odd_tables import odd_tables
 from tests.rows import check, member, programme, referral, tables_of, write_csv_tables, write_tables
 from vouchline.cli import main
 from vouchline.expected import expected_sql
+from vouchline.operators.profiling import profile_table
 from vouchline.plans.batch import run_batch
 from vouchline.plans.maintenance.refresh import report_table
 from vouchline.plans.validation.report import build_report
@@ -49,6 +50,43 @@ def test_bad_input_fails_before_any_output_is_written(spark, tmp_path):
     assert not (tmp_path / "output").exists()
 
 
+def test_the_manifest_accounts_for_strays_and_failed_profiles(spark, tmp_path, monkeypatch):
+    def profile_or_fail(table, name, **options):
+        """A failure made up for the test."""
+        return table.select("no such column") if name == "fragile" else profile_table(table, name, **options)
+
+    monkeypatch.setattr("vouchline.plans.profiling.profiles.profile_table", profile_or_fail)
+    input_dir = write_csv_tables(tmp_path / "input", user_referrals=[referral()] * 2)
+    strays = {"_x [1]": "_copies\n1\n1\n2", "notes": "id,note,Note\n1", "template": "a,b\n", "blank": ""}
+    for name, content in (strays | {"fragile": "a\n1"}).items():
+        Path(input_dir, f"{name}.csv").write_text(content)
+    manifest = run_batch(spark, input_dir, str(tmp_path / "output")).manifest
+    assert_same_rows(
+        manifest.drop("reason"),
+        [
+            ("user_referrals", "profiled", 11, 2, 1, 11),
+            ("_x [1]", "profiled", 1, 3, 2, 1),
+            ("notes", "bad_header", 3, 1, None, 0),
+            ("template", "empty", 2, 0, 0, 0),
+            ("blank", "unreadable", None, None, None, 0),
+            ("fragile", "profile_failed", 1, 1, 1, 0),
+        ],
+    )
+    written = records_in(tmp_path / "output/summary/manifest")
+    assert len(written) == 6 and all(bool(row["reason"]) != (row["outcome"] == "profiled") for row in written)
+    assert len(records_in(tmp_path / "output/report")) == 1
+
+
+def test_times_in_the_years_0_and_10000_survive_the_report(spark, tmp_path):
+    rows = programme(
+        user_referrals=[referral(referral_at="0001-01-01T00:00:00+07:00")],
+        user_logs=[member(membership_expired_date="9999-12-31T23:59:59.123456-07:00")],
+    )
+    assert write_report_csv(build_report(tables_of(spark, **rows)), str(tmp_path)) == {True: 0, False: 1}
+    times = read_report_csv(spark, str(tmp_path)).selectExpr("string(referral_at)", "string(referrer_membership_expired)")
+    assert_same_rows(times, [("0000-12-31 17:00:00", "+10000-01-01 06:59:59.123456")])
+
+
 def test_a_single_file_report_replaces_the_previous_report_only(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     write_report_csv(build_report(tables_of(spark, **programme())), str(tmp_path))

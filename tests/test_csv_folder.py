@@ -11,9 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.plain_csv import parse
 from tests.rows import frame
-from vouchline.sources.csv_folder import load_csv_folder
+from vouchline.functions.coercion import read_text
+from vouchline.operators.frames import union_tables
+from vouchline.sources.csv_folder import SkippedTable, load_csv_folder
 from vouchline.sources.report_csv import write_csv
+from vouchline.sources.uploads import explode_records, field_named, parse_uploads
 
 
 def load(spark, folder: Path, files: dict[str, str | bytes]):
@@ -110,16 +114,49 @@ def test_blank_headers_are_named_by_position(spark, tmp_path):
     assert notes.columns == ["unnamed_0", "note", "unnamed_2"]
 
 
-def test_colliding_headers_are_refused(spark, tmp_path):
+def test_colliding_headers_stop_the_load_only_in_a_declared_table(spark, tmp_path):
+    loaded = load(spark, tmp_path, {"notes.csv": "id, ID\n1,2\n"})
+    assert loaded.skipped == {"notes": SkippedTable("column names collide: id", 2, 1)}
     with pytest.raises(ValueError, match="collide: id"):
-        load(spark, tmp_path, {"notes.csv": "id, ID\n1,2\n"})
-
-
-def test_a_large_file_with_quoted_line_breaks_is_split_between_tasks(spark, tmp_path, settings, monkeypatch):
+        load(spark, tmp_path, {"lead_log.csv": "id, ID\n1,2\n"})
+
+
+@pytest.mark.parametrize("split_bytes", [100_000, 128 << 20])
+def test_files_are_read_like_delivered_ones(spark, tmp_path, settings, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    body = '"Ber"hasil,NEW\r\nbare\rreturn,x\n \n\r\n"",\\\n'
+    contents = {
+        "one_line.csv": f"a,b\n{body * 4000}",
+        "line_breaks.csv": "\ufeffa,b\r\n" + f'{body}"two\r\nlines",y\n' * 4000,
+        "last_return.csv": "a,b\r\nx,y\r",
+        "late_header.csv": "\r\n" * 600_000 + f"a,b\n{body}",
+        "_x.csv": f"a,b\n{body}",
+    }
+    tables = load(spark, tmp_path, contents).tables
+    uploads = frame(spark, [(f"d/{name}", text) for name, text in contents.items()], "file_path string, content string")
+    delivered = explode_records(parse_uploads(uploads)).select("table_name", *map(read_text, map(field_named, "ab")))
+    assert len(tables) == len(contents)
+    assert_same_rows(union_tables(tables), delivered)
+
+
+def test_thousands_of_noisy_parts_are_read_as_the_grammar_says(spark, tmp_path):
+    chance, pieces = random.Random(8), [*ONE_LINE, *LINE_BREAKS]
+    parts = {
+        f"noise.csv/{number}.csv": chance.choice(["a,b,c\n", "\ufeffa,b,c\r\n"])
+        + "".join(chance.choices(pieces, k=chance.randrange(14)))
+        for number in range(2000)
+    }
+    loaded = load(spark, tmp_path, parts | {"noise.csv/blank lines.csv": "\n\r\n"})
+    readable = [records for records in map(parse, parts.values()) if records]
+    expected = [[field or None for field in record] for records in readable for record in records[1:]]
+    assert_same_rows(loaded.tables["noise"], expected)
+    assert tuple(loaded.files.agg(F.count("*"), F.count("row_count")).first()) == (2001, len(readable))
+
+
+def test_a_large_file_with_quoted_line_breaks_is_split_between_tasks(spark, tmp_path, settings):
     settings(
         {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.adaptive.coalescePartitions.enabled": False}
     )
-    monkeypatch.setattr("vouchline.sources.csv_folder.LARGEST_UNSPLIT_FILE_BYTES", 1000)
     note = '"x",\n' * 100 + "no quotes\n" * 250
     whole = "\n" * 1500 + "a,b\n" + ('1,"' + note.replace('"', '""') + '"\n' + '2,3"\n' * 400) * 3
     loaded = load(spark, tmp_path, {"whole.csv": whole, "cut.csv": whole + '4,"\nno end'})

@@ -38,7 +38,8 @@ def _run(input_dir: str, output_dir: str, single_file: bool, time_formats: list[
         spark, input_dir, output_dir, policy, single_file=single_file, time_formats=time_formats
     )
     shown = {
-        "Files": summary.files,
+        "Tables": summary.manifest,
+        "Skipped files": summary.files.where("failure IS NOT NULL"),
         "Cleaning": summary.cleaning,
         "Profiles": summarize_profiles(summary.profiles),
         "Validation": summary.totals,

@@ -10,17 +10,15 @@ from vouchline.functions.clock import utc_clock
 
 NO_VALUE = "\N{EM DASH}"
 
-_TIME_TEXT_LENGTH = len("yyyy-MM-dd HH:mm:ss.SSSSSS")
-
 
 def time_text(moment: Column) -> Column:
-    """A wall-clock time as ``yyyy-MM-dd HH:mm:ss.SSSSSS``.
+    """A wall-clock time as ``yyyy-MM-dd HH:mm:ss.SSSSSS``. A year beyond 9999 has a plus sign.
 
     ``date_format`` would pass through the session's zone and shift the hour that it skips.
     """
     text = moment.cast("string")
     with_point = F.substring_index(F.concat(text, F.lit(".")), ".", 2)
-    return F.rpad(with_point, _TIME_TEXT_LENGTH, "0")
+    return F.rpad(with_point, F.instr(with_point, ".") + len("SSSSSS"), "0")
 
 
 def value_text(value: Column, data_type: T.DataType) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,23 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 from vouchline.operators.cleaning import respell_times
 from vouchline.operators.frames import literal_frame
 from vouchline.plans.cleaning.tables import CLEANED_FOLDER, store_cleaned
-from vouchline.plans.profiling.profiles import profile_tables
+from vouchline.plans.profiling.profiles import try_profiles
 from vouchline.plans.validation.report import control_totals, judge_referrals, require_inputs
 from vouchline.plans.validation.rules import DEFAULT_POLICY, VERDICT, Policy
 from vouchline.schema import LOGS, REFERRALS
 from vouchline.session import concurrently
-from vouchline.sources.csv_folder import load_csv_folder
+from vouchline.sources.csv_folder import NAMES_COLLIDE, CsvFolder, load_csv_folder
 from vouchline.sources.exports import CleanedTables, Tables, read_table
-from vouchline.sources.report_csv import read_report_csv, write_csv, write_report_csv
+from vouchline.sources.report_csv import write_csv, write_report_csv
+from vouchline.sources.scratch import scratch_scope
 from vouchline.sources.storage import child
 
 SUMMARY_FOLDER = "summary"
 
+_MANIFEST_SCHEMA = """
+    table_name string, outcome string, column_count int, rows_in bigint, rows_out bigint,
+    profiled_columns int, reason string"""
+
 
 @dataclass(frozen=True)
 class RunSummary:
     """The small tables that tell how a run went. Each is also written as CSV under its name."""
 
+    manifest: DataFrame
+    """What became of every table in the folder, strays included, and why."""
+
     files: DataFrame
     cleaning: DataFrame
     profiles: DataFrame
@@ -50,29 +58,56 @@ def run_batch(
 
     Times may be written in any of the ``time_formats``, such as ``dd/MM/yyyy``, besides ISO 8601.
     """
-    loaded = load_csv_folder(spark, input_dir)
-    raw = Tables(spark, {name: respell_times(table, time_formats) for name, table in loaded.tables.items()})
-    require_inputs(raw)
-    cleaning = store_cleaned(raw, output_dir)
-    cleaned_dir = child(output_dir, CLEANED_FOLDER)
-    stored = concurrently(spark, lambda name: read_table(spark, cleaned_dir, name), raw.names)
-    cleaned = CleanedTables(spark, dict(zip(raw.names, stored)))
-
-    def profile() -> DataFrame:
-        return profile_tables(spark, cleaned.all_cleaned())
-
-    def validate() -> DataFrame:
-        # Legacy verdicts depend on raw rows that cleaning drops.
-        report = judge_referrals(raw if policy.legacy else cleaned, policy)
-        write_report_csv(report, output_dir, single_file=single_file)
-        written = read_report_csv(spark, output_dir).selectExpr(VERDICT, "1 AS copies")
-        totals = control_totals(cleaned.cleaned(REFERRALS), cleaned.cleaned(LOGS), written)
-        return literal_frame(spark, [totals.first().asDict()], totals.schema)
+    with scratch_scope() as scope:
+        loaded = load_csv_folder(spark, input_dir)
+        raw = Tables(spark, {name: respell_times(table, time_formats) for name, table in loaded.tables.items()})
+        require_inputs(raw)
+        cleaning = store_cleaned(raw, output_dir)
+        cleaned_dir = child(output_dir, CLEANED_FOLDER)
+        stored = concurrently(spark, lambda name: read_table(spark, cleaned_dir, name), raw.names)
+        cleaned = CleanedTables(spark, dict(zip(raw.names, stored)))
+
+        def validate() -> DataFrame:
+            # Legacy verdicts depend on raw rows that cleaning drops.
+            report = judge_referrals(raw if policy.legacy else cleaned, policy)
+            return _totals(cleaned, write_report_csv(report, output_dir, single_file=single_file))
+
+        steps = [validate, lambda: try_profiles(spark, cleaned.all_cleaned()), lambda: scope.keep(loaded.files)]
+        totals, (profiles, failures), files = concurrently(spark, lambda step: step(), steps)
 
     def publish(name: str) -> None:
         write_csv(getattr(summary, name), child(output_dir, SUMMARY_FOLDER, name), mode="overwrite")
 
-    profiles, totals = concurrently(spark, lambda step: step(), [profile, validate])
-    summary = RunSummary(loaded.files, cleaning, profiles, totals)
+    manifest = literal_frame(spark, list(_manifest(loaded, cleaning, failures)), _MANIFEST_SCHEMA)
+    summary = RunSummary(manifest, files.rows, cleaning, profiles, totals)
     concurrently(spark, publish, [field.name for field in fields(summary)])
     return summary
+
+
+def _totals(cleaned: Tables, verdict_counts: Mapping[bool, int]) -> DataFrame:
+    counts = [{VERDICT: verdict, "copies": count} for verdict, count in verdict_counts.items()]
+    verdicts = literal_frame(cleaned.spark, counts, f"{VERDICT} boolean, copies bigint")
+    totals = control_totals(cleaned.cleaned(REFERRALS), cleaned.cleaned(LOGS), verdicts)
+    return literal_frame(cleaned.spark, [totals.first().asDict()], totals.schema)
+
+
+def _manifest(loaded: CsvFolder, cleaning: DataFrame, failures: Mapping[str, str]) -> Iterator[dict[str, object]]:
+    """Each table as ``unreadable``, ``bad_header``, ``empty``, ``profile_failed`` or ``profiled``."""
+    for audit in cleaning.where(cleaning.table_name.isin(*loaded.tables)).collect():
+        if not audit.rows_out:
+            outcome, reason = "empty", "no row is left after cleaning"
+        elif audit.table_name in failures:
+            outcome, reason = "profile_failed", failures[audit.table_name]
+        else:
+            outcome, reason = "profiled", None
+        profiled = audit.column_count if reason is None else 0
+        yield {**audit.asDict(), "outcome": outcome, "profiled_columns": profiled, "reason": reason}
+    for name, table in loaded.skipped.items():
+        yield {
+            "table_name": name,
+            "outcome": "bad_header" if table.reason.startswith(NAMES_COLLIDE) else "unreadable",
+            "column_count": table.column_count,
+            "rows_in": table.row_count,
+            "profiled_columns": 0,
+            "reason": table.reason,
+        }

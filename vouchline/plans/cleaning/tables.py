@@ -17,6 +17,8 @@ from vouchline.sources.storage import Storage, child
 
 CLEANED_FOLDER = "cleaned"
 
+# No standard column name holds a space, so this one cannot clash.
+_COPIES = "row copies"
 _AUDIT_SCHEMA = """
     table_name string, column_count int, rows_in bigint, duplicate_rows bigint,
     dropped_rows bigint, rows_out bigint, null_cells bigint"""
@@ -47,15 +49,15 @@ def _write_and_audit(typed: DataFrame, name: str, path: str) -> dict[str, object
     usable = is_usable(null_rule(name, typed.columns))
     nulls = count_true(F.isnull(column) for column in columns)
     counts = named(
-        rows_in="sum(_copies)",
-        duplicate_rows="sum(_copies - 1)",
+        rows_in=F.sum(_COPIES),
+        duplicate_rows=F.sum(F.col(_COPIES) - 1),
         dropped_rows=F.count_if(~usable),
         rows_out=F.count_if(usable),
         null_cells=F.sum(F.when(usable, nulls)),
     )
     audit = Observation()
-    distinct = typed.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    distinct.observe(audit, *counts).where(usable).drop("_copies").write.parquet(path, mode="overwrite")
+    distinct = typed.groupBy(*columns).agg(F.count("*").alias(_COPIES))
+    distinct.observe(audit, *counts).where(usable).drop(_COPIES).write.parquet(path, mode="overwrite")
     figures = {figure: value or 0 for figure, value in audit.get.items()}
     return {"table_name": name, "column_count": len(columns), **figures}
 

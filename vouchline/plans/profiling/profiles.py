@@ -32,18 +32,25 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     Each table is a Spark job of its own, so one that fails is logged and left out while the others
     go on. Cleaned times are all UTC, and their type is shown as plain ``timestamp``.
     """
+    return try_profiles(spark, tables)[0]
+
+
+def try_profiles(spark: SparkSession, tables: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, str]]:
+    """``profile_tables``, and the reason for each table that it had to leave out."""
+    failures = {}
 
     def profile(name: str) -> list[dict[str, object]]:
         try:
             columns = profile_table(tables[name], name, ties_as_text=True).collect()
         except (PySparkException, Py4JJavaError) as error:
             log.error("could not profile %s: %s", name, error)
+            failures[name] = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
             return []
         return [column.asDict() for column in columns]
 
     columns = [column for table in concurrently(spark, profile, tables) for column in table]
     profiles = literal_frame(spark, columns, _PROFILE_SCHEMA)
-    return profiles.replace("timestamp_ntz", "timestamp", subset=["data_type"])
+    return profiles.replace("timestamp_ntz", "timestamp", subset=["data_type"]), failures
 
 
 def summarize_profiles(profiles: DataFrame) -> DataFrame:

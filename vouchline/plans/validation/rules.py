@@ -12,9 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchline.schema import FAILED, NEW_MEMBERSHIP, PAID, PENDING, SUCCESS
+from vouchline.schema import FAILED, NEW_MEMBERSHIP, PAID, PENDING, SUCCESS, VERDICT
 
-VERDICT = "is_business_logic_valid"
 # The day on which memberships are judged unless a run names another. It is fixed, so reruns agree.
 AS_OF = date(2025, 12, 9)
 

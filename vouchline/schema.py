@@ -78,6 +78,7 @@ RAW_COLUMNS: dict[str, dict[str, str]] = {
 }
 TABLE_NAMES = tuple(RAW_COLUMNS)
 
+VERDICT = "is_business_logic_valid"
 # The columns of the validation report, in order.
 REPORT_COLUMNS = {
     "referral_id": "string",
@@ -93,7 +94,7 @@ REPORT_COLUMNS = {
     "referrer_membership_expired": "timestamp_ntz",
     "referrer_is_deleted": "boolean",
     "referral_source_category": "string",
-    "is_business_logic_valid": "boolean",
+    VERDICT: "boolean",
 }
 
 # Labels that the programme's systems write: referral statuses (in Indonesian), referral sources,

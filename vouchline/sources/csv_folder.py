@@ -1,220 +1,168 @@
 """Load a folder of CSV exports as named tables, skipping the files that cannot be read.
 
-Each top-level ``<table>.csv`` is a table, as one file or as a folder of parts. Spark's CSV reader
-binds fields by position and takes a cut-off file without complaint. So the files are inspected
-first, and those with the same header are then read together.
+Each top-level ``<table>.csv`` is a table, as one file or as a folder of parts. Files of any size are
+read by the grammar of ``functions/csv_text.py``, like delivered ones. Spark's own CSV reader is not
+used: it binds fields by position, takes a cut-off file without complaint and has other quoting rules.
+
+The records are parsed once and stored. What is known about each file stays in a table, and only the
+distinct headers are collected.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import logging
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vouchline.functions.coercion import read_text, read_whole_number
-from vouchline.functions.csv_text import count_fields, ends_inside_quote, split_fields
+from vouchline.functions.csv_text import ends_inside_quote, split_fields
 from vouchline.functions.inference import inferred_type
-from vouchline.functions.text import quoted
-from vouchline.operators.cleaning import standard_names
-from vouchline.operators.frames import literal_frame, named, union_all
+from vouchline.functions.text import quoted, standard_name_of, text_array
+from vouchline.operators.frames import empty_frame, literal_frame, named, union_all
+from vouchline.operators.joins import join
 from vouchline.schema import COLUMN_KINDS, RAW_COLUMNS
-from vouchline.session import concurrently, fit_shuffles, tune
-from vouchline.sources.csv_lines import find_cut_off_files, read_records
-from vouchline.sources.storage import Entry, Storage, literal_path
+from vouchline.session import concurrently, tune
+from vouchline.sources.csv_lines import read_records
+from vouchline.sources.scratch import materialize, plainly_named_copy, scratch_scope
+from vouchline.sources.storage import Entry, Storage
 
 log = logging.getLogger(__name__)
 
-# A file with line breaks in its fields is left to one task only up to this size.
-LARGEST_UNSPLIT_FILE_BYTES = 512 * 1024 * 1024
-
-_HEADER_READ_SIZES = (4 * 1024, 1024 * 1024)
-# The CSV reader skips the lines that hold only spaces and control characters.
-_NOT_BLANK = r"[^\x00-\x20]"
+NO_HEADER, NAMES_COLLIDE = "no header", "column names collide"
 _FILE_LIST_SCHEMA = "table_name string, file_path string, row_count bigint, column_count int, failure string"
 
 
 @dataclass(frozen=True)
-class CsvFolder:
-    """The tables that were loaded, and one row of ``files`` for every file that was found."""
-
-    tables: dict[str, DataFrame]
-    files: DataFrame
+class SkippedTable:
+    """Why none of a table's files was loaded. Its size is known if only its header is at fault."""
 
+    reason: str
+    column_count: int | None = None
+    row_count: int | None = None
 
-@dataclass
-class _File:
-    """What inspection has found out about one file so far."""
 
-    entry: Entry
-    header: tuple[str, ...] = ()
-    crlf: bool = False
-    multiline: bool = False
-    row_count: int = 0
-    failure: str | None = None
-
-    @property
-    def suits_csv_reader(self) -> bool:
-        """In multi-line mode the reader cannot split a file, and in a CRLF file alters quoted CRLFs."""
-        return not (self.multiline and (self.crlf or self.entry.size > LARGEST_UNSPLIT_FILE_BYTES))
+@dataclass(frozen=True)
+class CsvFolder:
+    """The tables that were loaded, those that were not, and one row of ``files`` for every file."""
 
-    def note_records(self, count: int, widest: int) -> None:
-        self.row_count = count
-        if widest > len(self.header):
-            self.failure = "a record has more fields than the header"
+    tables: dict[str, DataFrame]
+    skipped: dict[str, SkippedTable]
+    files: DataFrame
 
 
 def load_csv_folder(spark: SparkSession, folder: str) -> CsvFolder:
     """Load every top-level CSV of a folder under its stem, with standard column names.
 
-    Declared tables get the types of their raw export; for the others types are inferred. Raises if
-    the path is not a folder or if a file's column names collide.
+    Declared tables get the types of their raw export; for the others types are inferred. Inside a folder
+    of parts, empty files and names that start with ``_`` or ``.`` are markers, not parts. Raises if the
+    path is not a folder, or if column names collide in a declared table.
     """
-    storage = Storage(spark)
+    storage = Storage(tune(spark))
     if not storage.exists(folder):
         raise FileNotFoundError(f"the input folder {folder} does not exist")
     if not storage.is_folder(folder):
         raise NotADirectoryError(f"the input {folder} is not a folder")
-    parts = {
-        entry.name.removesuffix(".csv"): storage.matches(entry.path, "[^._]*") if entry.is_folder else [entry]
-        for entry in storage.matches(folder, "[^._]*.csv")
-    }
-    for entries in parts.values():
-        fit_shuffles(tune(spark), sum(entry.size for entry in entries))
-
-    def load(name: str) -> tuple[DataFrame | None, list[_File]]:
-        files = concurrently(spark, lambda entry: _read_header(storage, entry), parts[name])
-        _check_lines(spark, _readable(files))
-        table = _read_all(spark, _readable(files).values())
-        return None if table is None else _with_raw_types(table, name), files
-
-    tables, listing = {}, []
-    for name, (table, files) in zip(parts, concurrently(spark, load, parts)):
-        listing += [_report(name, file) for file in files]
-        if table is not None:
-            tables[name] = table
-    return CsvFolder(tables, literal_frame(spark, listing, _FILE_LIST_SCHEMA))
-
-
-def _report(table: str, file: _File) -> dict[str, object]:
-    origin = {"table_name": table, "file_path": file.entry.path}
-    if file.failure:
-        log.warning("skipped %s: %s", file.entry.path, file.failure)
-        return {**origin, "failure": file.failure}
-    return {**origin, "row_count": file.row_count, "column_count": len(file.header)}
+    entries = {entry.name.removesuffix(".csv"): entry for entry in storage.matches(folder, "*.csv")}
 
+    def load(name: str) -> tuple[DataFrame | SkippedTable, DataFrame]:
+        try:
+            return _load_table(spark, name, entries[name])
+        except (PySparkException, Py4JJavaError):
+            if entries[name].is_folder or storage.can_open(entries[name].path):
+                raise
+            return _skipped_whole(spark, name, entries[name], "cannot be opened")
+
+    loaded = dict(zip(entries, concurrently(spark, load, entries)))
+    return CsvFolder(
+        tables={name: table for name, (table, _) in loaded.items() if isinstance(table, DataFrame)},
+        skipped={name: table for name, (table, _) in loaded.items() if isinstance(table, SkippedTable)},
+        files=union_all([empty_frame(spark, _FILE_LIST_SCHEMA), *(files for _, files in loaded.values())]),
+    )
 
-def _readable(files: Iterable[_File]) -> dict[str, _File]:
-    """The files of one table that have not failed yet, by name."""
-    return {file.entry.name: file for file in files if file.failure is None}
 
+def _load_table(spark: SparkSession, name: str, entry: Entry) -> tuple[DataFrame | SkippedTable, DataFrame]:
+    is_hidden_from_spark = entry.name.startswith(("_", ".")) and not entry.is_folder
+    with scratch_scope() as scope:
+        path = plainly_named_copy(spark, entry.path) if is_hidden_from_spark else entry.path
+        records = scope.keep(_parse(read_records(spark, path))).rows
+        files = scope.keep(_inspect(records)).rows
+    figures = named(first_file="min(file)", files="count(*)", row_count="sum(row_count)")
+    layouts = sorted(files.groupBy("names", "failure").agg(*figures).collect(), key=lambda row: row.first_file)
+    if not layouts:
+        return _skipped_whole(spark, name, entry, NO_HEADER)
+
+    skipped = None
+    for layout in (layout for layout in layouts if layout.failure):
+        collides = layout.failure.startswith(NAMES_COLLIDE)
+        if collides and name in RAW_COLUMNS:
+            raise ValueError(f"{name}: {layout.failure}")
+        example = layout.first_file if entry.is_folder else entry.path
+        log.warning("skipped %s: %s (%d such files in %s)", example, layout.failure, layout.files, name)
+        sizes = (len(layout.names), layout.row_count) if collides else ()
+        skipped = skipped or SkippedTable(layout.failure, *sizes)
+
+    columns = list(dict.fromkeys(column for layout in layouts if not layout.failure for column in layout.names))
+    listing = files.select(
+        *named(
+            table_name=F.lit(name),
+            file_path="url_decode(replace(file, '+', '%2B'))" if entry.is_folder else F.lit(entry.path),
+            row_count="if(failure IS NULL, row_count, NULL)",
+            column_count="if(failure IS NULL, size(names), NULL)",
+        ),
+        "failure",
+    )
+    return _with_raw_types(_bind(records, files, columns), name) if columns else skipped, listing
 
-def _paths(files: Iterable[_File]) -> list[str]:
-    return [literal_path(file.entry.path) for file in files]
 
+def _skipped_whole(spark: SparkSession, name: str, entry: Entry, reason: str) -> tuple[SkippedTable, DataFrame]:
+    log.warning("skipped %s: %s", entry.path, reason)
+    listed = {"table_name": name, "file_path": entry.path, "failure": reason}
+    return SkippedTable(reason), literal_frame(spark, [listed], _FILE_LIST_SCHEMA)
 
-def _read_header(storage: Storage, entry: Entry) -> _File:
-    """Read just enough of a file to hold its first record."""
-    for size in _HEADER_READ_SIZES:
-        try:
-            start = storage.first_bytes(entry.path, size).decode("utf-8-sig", errors="replace")
-            text = io.StringIO(start, newline="")
-            header = next(filter(None, csv.reader(text)), None)
-        except (Py4JJavaError, csv.Error) as error:
-            return _File(entry, failure=f"unreadable: {getattr(error, 'java_exception', error)}")
-        if header and (entry.size <= size or text.tell() < len(start)):
-            return _File(entry, tuple(header), crlf=start[: text.tell()].endswith("\r\n"))
-    return _File(entry, failure="no header")
 
+def _parse(records: DataFrame) -> DataFrame:
+    record = F.col("record")
+    parsed = {"fields": split_fields(record), "is_cut_off": record.contains('"') & ends_inside_quote(record)}
+    return records.withColumns(parsed).withColumn("width", F.array_size("fields")).drop("record")
 
-def _check_lines(spark: SparkSession, files: dict[str, _File]) -> None:
-    """Find the files that are not UTF-8, have line breaks in a field, or end inside a quote.
 
-    In all other files a line is a record, so this one pass also counts and measures those.
-    """
-    if not files:
-        return
-    line = F.col("value")
-    figures = named(
-        is_utf8="bool_and(is_valid_utf8(value))",
-        multiline=F.bool_or(line.contains('"') & ends_inside_quote(line)),
-        filled_lines=F.count_if(line.rlike(_NOT_BLANK)),
-        widest=F.max(count_fields(line)),
+def _inspect(records: DataFrame) -> DataFrame:
+    """For each file: where its ``header`` is, its column ``names``, its ``row_count`` and any ``failure``."""
+    figures = named(is_utf8="bool_and(is_utf8)", is_cut_off="bool_or(is_cut_off)", width="max(width)")
+    measured = materialize(
+        records.groupBy("file", "split")
+        .agg(*figures, *named(records="count(width)", place="min(if(width IS NULL, NULL, place))"))
+        .groupBy("file")
+        .agg(*figures, *named(row_count="sum(records) - 1", header="min(if(records > 0, (split, place), NULL))"))
     )
-    lines = spark.read.text(_paths(files.values()))
-    for found in lines.groupBy("_metadata.file_name").agg(*figures).collect():
-        file = files[unquote(found.file_name)]
-        file.multiline = found.multiline
-        if not found.is_utf8:
-            file.failure = "not UTF-8"
-        elif not found.multiline:
-            file.note_records(found.filled_lines - 1, found.widest)
-    if suspects := _paths(file for file in _readable(files.values()).values() if file.multiline):
-        for (name,) in find_cut_off_files(spark, suspects).collect():
-            files[unquote(name)].failure = "unclosed quote"
-
-
-def _read_all(spark: SparkSession, files: Iterable[_File]) -> DataFrame | None:
-    """The records of one table as text, or None if none of its files can be read."""
-    layouts = defaultdict(list)
-    for file in files:
-        layouts[file.header, file.suits_csv_reader, file.multiline].append(file)
-    parts = []
-    for (header, suits_csv_reader, multiline), alike in layouts.items():
-        names = standard_names([name.strip() or f"unnamed_{place}" for place, name in enumerate(header)])
-        if suits_csv_reader:
-            records = _read_as_csv(spark, _paths(alike), names, multiline)
-        else:
-            records = _read_as_lines(spark, _paths(alike), names)
-        if multiline:
-            records = _without_overlong_files(records, _readable(alike))
-        if _readable(alike):
-            parts.append(records.drop("_file", "_width"))
-    return union_all(parts) if parts else None
-
-
-def _read_as_csv(spark: SparkSession, paths: list[str], names: Sequence[str], multiline: bool) -> DataFrame:
-    """Records with their ``_file`` and, where it is not that of the header, their ``_width``."""
-    records = spark.read.option("columnPruning", not multiline).csv(
-        paths,
-        schema=T.StructType([T.StructField(name, T.StringType()) for name in (*names, "_irregular")]),
-        header=True,
-        escape='"',
-        multiLine=multiline,
-        lineSep="\n" if multiline else None,
-        columnNameOfCorruptRecord="_irregular",
+    headers = records.join(measured.select("file", "header.*"), ["file", "split", "place"], "semi")
+
+    def column_name(header: Column, place: Column) -> Column:
+        return F.coalesce(F.nullif(standard_name_of(header), F.lit("")), F.format_string("unnamed_%d", place))
+
+    repeated = F.filter("names", lambda name, place: F.array_position("names", name) <= place)
+    colliding = F.array_join(F.sort_array(F.array_distinct(repeated)), ", ")
+    failure = (
+        F.when(~F.col("is_utf8"), "not UTF-8")
+        .when(F.isnull("names"), NO_HEADER)
+        .when(F.col("is_cut_off"), "unclosed quote")
+        .when(F.col("width") > F.size("names"), "a record has more fields than the header")
+        .when(F.size(repeated) > 0, F.concat(F.lit(f"{NAMES_COLLIDE}: "), colliding))
     )
-    width = count_fields(F.btrim("_irregular", F.lit("\r\n")))
-    return records.select(*map(quoted, names), *named(_file="_metadata.file_name", _width=width))
-
-
-def _read_as_lines(spark: SparkSession, paths: list[str], names: Sequence[str]) -> DataFrame:
-    """Records with their ``_file`` and ``_width``."""
-    records = read_records(spark, paths).withColumn("fields", split_fields(F.col("record")))
-    fields = (F.get("fields", place).alias(name) for place, name in enumerate(names))
-    return records.select(*fields, *named(_file="file", _width="size(fields)"))
-
-
-def _without_overlong_files(records: DataFrame, files: dict[str, _File]) -> DataFrame:
-    """Count each file's records and drop the files that have one with too many fields."""
-    # Spark refuses to read irregular records unless some real column is read with them.
-    some_field = F.count(quoted(records.columns[0]))
-    sizes = records.groupBy("_file").agg(F.count("*"), F.max("_width"), some_field)
-    overlong = []
-    for name, row_count, widest, _ in sizes.collect():
-        file = files[unquote(name)]
-        file.note_records(row_count, widest or 0)
-        if file.failure:
-            overlong.append(name)
-    return records.where(~F.col("_file").isin(overlong))
+    names = headers.select("file", F.transform("fields", column_name).alias("names"))
+    return measured.join(names, "file", "left").select("file", "header", "names", "row_count", failure.alias("failure"))
+
+
+def _bind(records: DataFrame, files: DataFrame, columns: list[str]) -> DataFrame:
+    """The records of the readable files as text, each field under the name that its own header gives it."""
+    places = F.transform(text_array(columns), lambda name: F.array_position("names", name).cast("int") - 1)
+    readable = files.where("failure IS NULL").select("file", "header", places.alias("places"))
+    rows = join(records.where("width IS NOT NULL"), readable, "file", "inner").where("(split, place) <> header")
+    return rows.select(*(F.get("fields", F.col("places")[no]).alias(name) for no, name in enumerate(columns)))
 
 
 def _with_raw_types(table: DataFrame, name: str) -> DataFrame:

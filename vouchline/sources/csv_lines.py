@@ -1,75 +1,91 @@
-"""Work in parallel on CSV files that have line breaks inside their fields.
+"""Split CSV files of any size into records, in parallel.
 
-Spark gives such a file to a single task, because a task that starts in the middle cannot tell
-whether it is inside a quoted field. Here lines are gathered into blocks, and each block is tried
-from both starting points. Chaining those two answers through a file settles where every block starts.
+Usually a line is a record. Where fields hold line breaks, a task that starts in the middle of a file
+cannot tell whether it is inside a quoted field. Lines are then gathered into blocks, and each block is
+tried from both starting points. Chaining those two answers through a file settles where every block starts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vouchline.functions.csv_text import ends_inside_quote, split_records
 from vouchline.operators.frames import named
+from vouchline.operators.skew import estimated_bytes
+from vouchline.session import fit_shuffles
 from vouchline.sources.scratch import materialize
+from vouchline.sources.storage import literal_path
 
 _LINES_PER_BLOCK = 512
 _BLOCK = ["file", "split", "block"]
+_PLAIN_FILE_SIZE = r"if(_metadata.file_name RLIKE '[.](bz2|deflate|gz|lz4|snappy|zst)$', NULL, _metadata.file_size)"
+_BYTE_ORDER_MARK_BYTES = 3
 
 
-def find_cut_off_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The name of each ``file`` that ends inside a quoted field."""
-    blocks = _blocks(_lines(spark, paths).where(F.col("line").contains('"')))
-    last_blocks = _settled(blocks).groupBy("file").agg(*named(last="max((split, block, ends_inside))"))
-    return last_blocks.where("last.ends_inside").select("file")
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of every ``record`` of a file or a folder of files, headers included.
 
+    ``split`` and ``place`` give the order within a ``file``. Empty lines are null records, so that
+    a file of nothing else still has a row. ``is_utf8`` is false on some row of a file that is not.
+    """
+    texts = spark.read.text(literal_path(path), lineSep="\n", recursiveFileLookup=True)
+    fit_shuffles(spark, estimated_bytes(texts))
+    lines = texts.selectExpr(
+        "_metadata.file_path AS file",
+        f"{_PLAIN_FILE_SIZE} AS file_size",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+        "concat(value, '\\n') AS line",
+    )
+    return _records_of_lines(lines) if _each_line_is_a_record(lines) else _records_of_blocks(lines)
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The text of every ``record`` after the header, with the name of its ``file``.
 
-    Most blocks hold whole records and are split as they are. Only those that share a record with a
-    neighbour are glued together first.
-    """
-    blocks = materialize(_blocks(_lines(spark, paths)))
+def _each_line_is_a_record(lines: DataFrame) -> bool:
+    """False if a field holds a line break, or if a file may end in a CR that belongs to its last field."""
+    line = F.col("line")
+    may_end_in_cr = F.bool_or(line.endswith("\r\n")) & _lacks_last_line_end(F.sum(F.octet_length(line)))
+    irregular = F.bool_or(line.contains('"') & ends_inside_quote(line)) | may_end_in_cr
+    files = lines.groupBy("file", "file_size").agg(irregular.alias("irregular"))
+    return not files.agg(F.bool_or("irregular")).first()[0]
+
+
+def _lacks_last_line_end(line_bytes: Column) -> Column:
+    """Every line was given an LF, and a byte-order mark was dropped. The file's size tells the rest."""
+    return (line_bytes - F.col("file_size")).isin(1, 1 - _BYTE_ORDER_MARK_BYTES)
+
+
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    record = r"nullif(substring_index(substring_index(line, '\r\n', 1), '\n', 1), '')"
+    return lines.select("file", "split", "place", *named(record=record, is_utf8="is_valid_utf8(line)"))
+
+
+def _records_of_blocks(lines: DataFrame) -> DataFrame:
+    """Most blocks are split as they are. Those that share a record are glued together first."""
+    blocks = materialize(_blocks(lines))
     earlier = _in_file_order().rowsBetween(Window.unboundedPreceding, -1)
+    is_last = F.lead("block").over(_in_file_order()).isNull()
     places = _settled(blocks).select(
         *_BLOCK,
         *named(
             is_glued=F.col("ends_inside") | F.last("ends_inside").over(earlier),
-            has_header=F.count_if("is_filled").over(earlier) == 0,
+            is_unended=is_last & _lacks_last_line_end(F.sum("text_bytes").over(_in_file_order())),
             chunk=F.count_if(~F.col("ends_inside")).over(earlier),
         ),
     )
-    placed = blocks.join(places.where("is_glued OR has_header"), _BLOCK, "left")
+    placed = blocks.join(places.where("is_glued OR is_unended"), _BLOCK, "left")
     glued = (
         placed.where("chunk IS NOT NULL")
+        .withColumn("text", F.expr("if(is_unended, left(text, length(text) - 1), text)"))
         .groupBy("file", "chunk")
-        .agg(
-            *named(
-                text="array_join(sort_array(collect_list((split, block, text))).text, '')",
-                has_header="bool_or(has_header)",
-            )
-        )
+        .agg(*named(parts="sort_array(collect_list((split, block, text)))", is_utf8="bool_and(is_utf8)"))
+        .select("file", "is_utf8", *named(split="parts[0].split", block="parts[0].block", text="array_join(parts.text, '')"))
     )
     chunks = placed.where("chunk IS NULL").select(*glued.columns).unionByName(glued)
     # The empty line in front keeps the start of a chunk from being taken for a byte-order mark.
     records = split_records(F.concat(F.lit("\n"), "text"))
-    return (
-        chunks.select("file", "has_header", F.posexplode(records).alias("position", "record"))
-        .where("position > 0 OR has_header IS NOT TRUE")
-        .select("file", "record")
-    )
-
-
-def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.text(list(paths), lineSep="\n").selectExpr(
-        "_metadata.file_name AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
-        "concat(value, '\\n') AS line",
+    return chunks.select("*", F.posexplode_outer(records).alias("position", "record")).selectExpr(
+        "file", "split", f"block * {_LINES_PER_BLOCK} + position AS place", "record", "is_utf8"
     )
 
 
@@ -78,17 +94,18 @@ def _blocks(lines: DataFrame) -> DataFrame:
     with_quotes = F.array_join(F.filter("lines", lambda line: line.contains('"')), "")
     return (
         lines.withColumn("block", F.expr(f"place DIV {_LINES_PER_BLOCK}"))
-        .groupBy(*_BLOCK)
+        .groupBy(*_BLOCK, "file_size")
         .agg(*named(lines="sort_array(collect_list((place, line))).line"))
         .select(
             *_BLOCK,
+            "file_size",
             *named(
                 text=F.array_join("lines", ""),
-                is_filled=F.exists("lines", lambda line: ~line.isin("\n", "\r\n")),
                 from_outside=ends_inside_quote(with_quotes),
                 from_inside=ends_inside_quote(F.concat(F.lit('"'), with_quotes)),
             ),
         )
+        .withColumns({"text_bytes": F.octet_length("text"), "is_utf8": F.is_valid_utf8("text")})
     )
 
 

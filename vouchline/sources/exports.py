@@ -12,7 +12,7 @@ from vouchline.operators.frames import empty_frame
 from vouchline.operators.skew import estimated_bytes
 from vouchline.schema import RAW_COLUMNS, TABLE_NAMES, ddl
 from vouchline.session import concurrently, fit_shuffles, tune
-from vouchline.sources.storage import Storage, child
+from vouchline.sources.storage import Storage, child, literal_path
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ def existing_table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table, as it is."""
-    table = tune(spark).read.parquet(existing_table_path(spark, data_dir, name))
+    table = tune(spark).read.parquet(literal_path(existing_table_path(spark, data_dir, name)))
     fit_shuffles(spark, estimated_bytes(table))
     return table
 
@@ -103,6 +103,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> Tables:
         raise FileNotFoundError(f"{data_dir} holds none of the tables {', '.join(paths)}")
     for name in sorted(paths.keys() - present):
         log.warning("%s has no table %s; it counts as empty", data_dir, name)
-    frames = concurrently(spark, lambda name: spark.read.parquet(paths[name]), present)
+    frames = concurrently(spark, lambda name: spark.read.parquet(literal_path(paths[name])), present)
     fit_shuffles(tune(spark), max(map(estimated_bytes, frames)))
     return Tables(spark, dict(zip(present, frames)))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.functions.coercion import read_time
 from vouchline.functions.formatting import time_text
-from vouchline.schema import REPORT_COLUMNS
+from vouchline.schema import REPORT_COLUMNS, VERDICT
 from vouchline.sources.storage import Storage, child
 
 REPORT_FOLDER = "report"
 SINGLE_FILE_NAME = "report.csv"
+_UTC_OFFSET = "+00:00"
 
 
 def write_csv(table: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -27,20 +27,22 @@ def write_csv(table: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
-def write_report_csv(report: DataFrame, output_dir: str, *, single_file: bool = False) -> str:
-    """Write the report to ``<output_dir>/report`` in place of the previous one; return that path.
+def write_report_csv(report: DataFrame, output_dir: str, *, single_file: bool = False) -> dict[bool, int]:
+    """Write the report to ``<output_dir>/report`` in place of the previous one, and count each verdict.
 
     With ``single_file`` the folder holds one ``report.csv``. Validation is still parallel then,
     but one task does all the writing, so ask for it only when the report is small.
     """
     folder = child(output_dir, REPORT_FOLDER)
     text = report.select(*(_as_text(name).alias(name) for name in REPORT_COLUMNS))
-    write_csv(text.repartition(1) if single_file else text, folder, mode="overwrite")
+    written = Observation()
+    counts = (F.count_if(F.col(VERDICT) == str(verdict)).alias(str(verdict)) for verdict in (True, False))
+    write_csv((text.repartition(1) if single_file else text).observe(written, *counts), folder, mode="overwrite")
     if single_file:
         storage = Storage(report.sparkSession)
         (part,) = storage.matches(folder, "part-*")
         storage.rename(part.path, child(folder, SINGLE_FILE_NAME))
-    return folder
+    return {verdict: written.get[str(verdict)] for verdict in (True, False)}
 
 
 def read_report_text(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -70,12 +72,12 @@ def _as_text(name: str) -> Column:
         return value.cast("string")
     text = time_text(value)
     if name == "referral_at":
-        text = F.concat(text, F.lit("+00:00"))
+        text = F.concat(text, F.lit(_UTC_OFFSET))
     else:
         text = F.replace(text, F.lit(" 00:00:00.000000"))
     return F.replace(text, F.lit(".000000"))
 
 
 def _from_text(name: str) -> Column:
-    data_type = REPORT_COLUMNS[name]
-    return read_time(F.col(name)) if data_type == "timestamp_ntz" else F.col(name).cast(data_type)
+    text = F.replace(name, F.lit(_UTC_OFFSET)) if name == "referral_at" else F.col(name)
+    return text.cast(REPORT_COLUMNS[name])

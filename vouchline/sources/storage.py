@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +37,7 @@ class Storage:
 
     def __init__(self, spark: SparkSession):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
         self._conf = spark._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
@@ -60,13 +62,18 @@ class Storage:
         ]
         return sorted(found, key=lambda entry: entry.path)
 
-    def first_bytes(self, path: str, count: int) -> bytes:
+    def can_open(self, path: str) -> bool:
         system, location = self.locate(path)
-        stream = system.open(location)
         try:
-            return bytes(stream.readNBytes(count))
-        finally:
-            stream.close()
+            system.open(location).close()
+        except Py4JJavaError:
+            return False
+        return True
+
+    def copy(self, path: str, new_path: str) -> None:
+        """Copy a file to an unused path, leaving the original in place."""
+        delete_source = overwrite = False
+        self._file_util.copy(*self.locate(path), *self.locate(new_path), delete_source, overwrite, self._conf)
 
     def touch(self, path: str) -> None:
         """Create an empty marker file."""
