@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -78,6 +80,7 @@ def tiny_tasks(settings):
             "spark.vouchline.skew.rowsPerTask": 4,
             "spark.vouchline.skew.smallInputBytes": 0,
             "spark.vouchline.skew.pairedRows": 1,
+            "spark.vouchline.skew.fanOut": 2,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )

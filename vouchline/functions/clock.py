@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from vouchline.functions.text import quoted
 
+UNKNOWN_ZONE = "unknown"
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # IANA names that Java leaves out of its zone list, with a spelling of each that it accepts.
@@ -37,6 +39,11 @@ def known_zone(column_name: str) -> Column:
     return F.expr(f"CASE WHEN {zone} IN ({listed}) THEN {zone} {unlisted} END")
 
 
+def zone_or_unknown(column_name: str) -> Column:
+    """The name in a column if it is a ``known_zone``. All others act alike, and become ``UNKNOWN_ZONE``."""
+    return F.nvl2(known_zone(column_name), F.col(quoted(column_name)), F.lit(UNKNOWN_ZONE))
+
+
 def utc_clock(instant: Column) -> Column:
     """A ``timestamp`` as its UTC wall clock; a cast would give that of the session's zone."""
     return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")

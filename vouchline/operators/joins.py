@@ -1,22 +1,31 @@
 """Equi-joins that stay parallel with hot keys and with many null keys.
 
 Nothing here forces a broadcast: Spark broadcasts a side whose size it has checked, and shuffles
-otherwise. Every join also matches on a salt, which is 0 for ordinary rows and does three things:
+otherwise. Every join also matches on a salt, which is 0 for ordinary rows and does two things:
 
 * Rows with a null key match nothing, yet would all meet in one task. Their salt scatters them.
 * Adaptive execution splits a hot key only when both sides come straight from a shuffle. A side
   that was just grouped by the key would skip its shuffle; with the salt it cannot.
-* Adaptive execution never splits the right side of a left join. ``join_all_matches`` does.
+
+Adaptive execution goes by the bytes that a task reads, and never splits the right side of a left join.
+``join_all_matches`` goes by the rows that a task makes, and splits both sides.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchline.operators.skew import crowded_keys
+from vouchline.operators.frames import named
+from vouchline.operators.skew import SkewLimits, frequent_keys
+from vouchline.session import MAX_SHUFFLE_PARTITIONS, shuffle_width
+from vouchline.sources.scratch import ScratchTable, materialize
+
+# Cells are dealt to tasks by a hash, which comes out even only if each task gets several.
+_CELLS_PER_TASK = 16
 
 
 def join(
@@ -43,32 +52,67 @@ def join(
     return joined.drop(*right_names.values())
 
 
+def fanning_keys(right: DataFrame, keys: Sequence[str]) -> ScratchTable:
+    """The keys for which a deduplicated side has more matches than a plain join should make of one row."""
+    return ScratchTable(frequent_keys(right, keys, SkewLimits.of(right.sparkSession).fan_out, distinct=True))
+
+
 def join_all_matches(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    keys: str | Sequence[str],
+    how: str = "left",
     *,
     scatter_by: str | None = None,
-    sized_like: DataFrame | None = None,
+    fanning: ScratchTable | None = None,
 ) -> DataFrame:
-    """Left-join a deduplicated side on which a single key may have a vast number of rows.
+    """A ``left`` or ``inner`` join in which any number of keys may be hot on either side or on both.
 
-    The right rows of such a key are dealt into shards, and its left rows are copied to each.
-    ``sized_like`` is a frame with as many rows per key as ``right`` that is cheaper to sample.
+    The pairs of a key that would overflow a task are laid out as a grid. Each left row is dealt to one
+    of its rows and each right row to one of its columns, so every pair meets in exactly one cell.
+    ``fanning`` takes the right side's ``fanning_keys`` if they are known already.
     """
-    crowded = crowded_keys(right if sized_like is None else sized_like, key, distinct=True)
-    if not crowded:
-        return join(left, right, key, scatter_by=scatter_by)
-
-    shards_by_key = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
-    shards = F.when(F.col(key).isin(*crowded), shards_by_key[F.col(key)]).otherwise(1)
-    copied = left.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    dealt = right.withColumns(
-        {"_shard": F.pmod(F.hash(*right.columns), shards), "_matched": F.lit(True)}
-    )
-    joined = join(copied, dealt, [key, "_shard"], scatter_by=scatter_by)
-    # A crowded key is known to have matches, so a copy that met an empty shard is no result.
-    return joined.where(F.col("_matched").isNotNull() | (shards == 1)).drop("_shard", "_matched")
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    fanning = fanning or fanning_keys(right, keys)
+    if fanning.count:
+        left = materialize(left)
+        grids = ScratchTable(_plan_grids(left, fanning.rows, keys))
+        if grids.count:
+            return _join_in_grids(left, right, keys, how, grids.rows)
+    return join(left, right, keys, how, scatter_by=scatter_by)
+
+
+def _plan_grids(left: DataFrame, fanning: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``_height`` and ``_width`` of each overflowing key's grid, shaped so as to copy the fewest rows."""
+    rows_per_cell = math.ceil(SkewLimits.of(left.sparkSession).rows_per_task / _CELLS_PER_TASK)
+    sizes = left.dropna(subset=keys).groupBy(*keys).agg(*named(left_rows="double(count(*))"))
+    ours, theirs = F.col("left_rows"), F.coalesce("key_rows", F.lit(1))
+    cells = F.least(F.ceil(ours * theirs / rows_per_cell), F.lit(_CELLS_PER_TASK * MAX_SHUFFLE_PARTITIONS))
+    width = F.least(F.ceil(F.sqrt(cells * theirs / ours)), cells, theirs)
+    overflowing = sizes.join(fanning, keys, "left").where(cells > 1)
+    return overflowing.select(*keys, *named(_height=F.ceil(cells / width), _width=width))
+
+
+def _join_in_grids(left: DataFrame, right: DataFrame, keys: list[str], how: str, grids: DataFrame) -> DataFrame:
+    cells = grids.agg(F.expr("sum(_height * _width)")).first()[0]
+    tasks = max(min(cells // _CELLS_PER_TASK, MAX_SHUFFLE_PARTITIONS), shuffle_width(left.sparkSession))
+    has_null_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+
+    def dealt(side: DataFrame, own: tuple[str, str], across: tuple[str, str]) -> DataFrame:
+        lot = F.hash(*side.columns)
+        place = F.when(has_null_key, lot).otherwise(F.pmod(lot, F.coalesce(own[1], F.lit(1))))
+        placed = join(side.withColumn("_lot", lot), grids, keys, scatter_by="_lot").withColumn(own[0], place)
+        copied = placed.withColumn(across[0], F.expr(f"explode(sequence(0L, coalesce({across[1]}, 1) - 1))"))
+        # A stated number of partitions is not merged again for holding few bytes.
+        return copied.repartition(tasks, *keys, "_row", "_column")
+
+    ours = dealt(left, own=("_row", "_height"), across=("_column", "_width"))
+    theirs = dealt(right, own=("_column", "_width"), across=("_row", "_height"))
+    marked = theirs.drop("_height", "_width").withColumn("_matched", F.lit(True))
+    joined = ours.join(marked, [*keys, "_row", "_column"], how)
+    # A key with several columns is known to have matches, so a copy that met an empty cell is no result.
+    whole = joined.where("_matched IS NOT NULL OR coalesce(_width, 1) = 1")
+    return whole.select(*left.columns, *(name for name in right.columns if name not in keys))
 
 
 def mark_matches(

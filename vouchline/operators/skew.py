@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from vouchline.functions.text import quoted
 # The most keys that are named one by one; each of the others then holds under 0.1% of the rows.
 _MAX_CROWDED_KEYS = 1000
 # A sample is sized to hold about this many rows of a key that is just frequent enough to be found.
-_SAMPLED_ROWS_PER_KEY = 50
+_SAMPLED_ROWS_PER_KEY = 16
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,9 @@ class SkewLimits:
     paired_rows: int = 1000
     """Beyond this many matches, a job that can count them instead of pairing them does so."""
 
+    fan_out: int = 64
+    """Beyond this many matches for one row, a join is split by the rows that it makes, not those it reads."""
+
     @classmethod
     def of(cls, spark: SparkSession) -> SkewLimits:
         """The limits of a session, which may set its own under ``spark.vouchline.skew``."""
@@ -33,6 +36,7 @@ class SkewLimits:
             int(spark.conf.get("spark.vouchline.skew.rowsPerTask", str(cls.rows_per_task))),
             int(spark.conf.get("spark.vouchline.skew.smallInputBytes", str(cls.small_input_bytes))),
             int(spark.conf.get("spark.vouchline.skew.pairedRows", str(cls.paired_rows))),
+            int(spark.conf.get("spark.vouchline.skew.fanOut", str(cls.fan_out))),
         )
 
 
@@ -46,28 +50,28 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < SkewLimits.of(rows.sparkSession).small_input_bytes
 
 
-def frequent_keys(rows: DataFrame, key: str, more_than: int, *, distinct: bool = False) -> dict[object, int]:
-    """The fullest non-null keys with ``more_than`` so many rows, each with its number of rows.
+def frequent_keys(rows: DataFrame, keys: Sequence[str], more_than: int, *, distinct: bool = False) -> DataFrame:
+    """All non-null keys with ``more_than`` so many rows, each with its number of ``key_rows``.
 
     Sizes are estimated from a sample, which only steers the plan. Rows that are ``distinct`` are
-    sampled by their hash: that test moves below the shuffle that makes them so, and spares it.
+    sampled by their hash: that test moves below the shuffle that makes them so, and spares most of it.
     """
     step = max(more_than // _SAMPLED_ROWS_PER_KEY, 1)
     if distinct:
         probed = rows.where(F.pmod(F.xxhash64(*map(quoted, rows.columns)), step) == 0)
     else:
-        probed = rows.select(key).sample(1 / step, seed=0)
-    sizes = probed.dropna(subset=[key]).groupBy(key).agg((F.count("*") * step).alias("size"))
-    return dict(sizes.where(F.col("size") > more_than).orderBy(F.desc("size")).take(_MAX_CROWDED_KEYS))
+        probed = rows.select(*keys).sample(1 / step, seed=0)
+    sizes = probed.dropna(subset=list(keys)).groupBy(*keys).agg((F.count("*") * step).alias("key_rows"))
+    return sizes.where(F.col("key_rows") > more_than)
 
 
-def crowded_keys(rows: DataFrame, key: str, *, distinct: bool = False) -> dict[object, int]:
-    """The ``frequent_keys`` that overflow a task, each with the number of tasks it needs."""
+def crowded_keys(rows: DataFrame, key: str) -> dict[object, int]:
+    """The fullest ``frequent_keys`` that overflow a task, each with the number of tasks it needs."""
     if is_small(rows):
         return {}
     rows_per_task = SkewLimits.of(rows.sparkSession).rows_per_task
-    sizes = frequent_keys(rows, key, rows_per_task, distinct=distinct)
-    return {value: math.ceil(size / rows_per_task) for value, size in sizes.items()}
+    sizes = frequent_keys(rows, [key], rows_per_task).orderBy(F.desc("key_rows")).take(_MAX_CROWDED_KEYS)
+    return {value: math.ceil(size / rows_per_task) for value, size in sizes}
 
 
 def per_key(rows: DataFrame, key: str, work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:

@@ -27,6 +27,11 @@ _ZONE_ORIGIN = """
         WHEN referrer_timezone IS NOT NULL THEN 'referrer'
         ELSE 'default'
     END"""
+# When a row takes its zone from the lookup on a key.
+_NEEDS_ZONE = {
+    "referral_id": f"timezone_transaction IS NULL AND referral_source = '{LEAD}'",
+    "referrer_id": f"timezone_transaction IS NULL AND (referral_source <> '{LEAD}' OR lead IS NULL)",
+}
 
 
 def enrich(referrals: DataFrame, lookups: Lookups, lead_key: str) -> DataFrame:
@@ -35,30 +40,28 @@ def enrich(referrals: DataFrame, lookups: Lookups, lead_key: str) -> DataFrame:
     What is unknown counts against the referral: no reward, no grant, and a referrer who is both
     deleted and long expired. ``lead_key`` is the column that names a lead referral's lead.
     """
-
-    def attach(rows: DataFrame, lookup: DataFrame, key: str, sized_like: DataFrame | None = None):
-        if key not in lookups.keys_with_few_matches:
-            return join_all_matches(rows, lookup, key, scatter_by="referral_at", sized_like=sized_like)
-        # Matches that were merged around a referral's time hold for that time only.
-        keys = [key, "referral_at"] if "referral_at" in lookup.columns else [key]
-        return join(rows, lookup, keys, scatter_by="referral_at")
-
     rows, sources = referrals.select(*RAW_COLUMNS[REFERRALS]), lookups.log_sources
     # Where the logs name the lead, their narrow rows are shuffled to it rather than the referrals.
     if lead_key in rows.columns:
         rows = lookups.with_lead(rows, lead_key)
     elif "lead" not in sources.columns:
         sources = lookups.with_lead(sources, lead_key)
-    # The two joins on the referral's id share one shuffle.
+    rows = join(rows, lookups.statuses, "user_referral_status_id")
+    rows = join(rows, lookups.rewards, "referral_reward_id", scatter_by="referral_at")
     rows = mark_matches(
         rows, lookups.grants, "referral_id", "referee_reward_granted", scatter_by="referral_at"
     )
-    rows = attach(rows, sources, "referral_id", sized_like=lookups.log_sources)
-    rows = attach(rows, lookups.payments, "transaction_id")
-    # Snapshots multiply rows the most, so they are joined after the last shuffle that they would swell.
-    rows = attach(rows, lookups.referrers, "referrer_id")
-    rows = join(rows, lookups.statuses, "user_referral_status_id")
-    rows = join(rows, lookups.rewards, "referral_reward_id", scatter_by="referral_at")
+    # The two joins on the referral's id share one shuffle. Joins that multiply rows go last.
+    matches, fanning = lookups.by_key | {"referral_id": sources}, lookups.fanning()
+    for key in sorted(matches, key=lambda key: (key in fanning, "needs_zone" in matches[key].columns)):
+        if key in fanning:
+            rows = join_all_matches(rows, matches[key], key, scatter_by="referral_at", fanning=fanning[key])
+            continue
+        # Merged matches may hold only for one referral time, or only for rows with or without a zone.
+        conditions = [name for name in ("referral_at", "needs_zone") if name in matches[key].columns]
+        if "needs_zone" in conditions:
+            rows = rows.withColumn("needs_zone", F.expr(_NEEDS_ZONE[key]))
+        rows = join(rows, matches[key], [key, *conditions], scatter_by="referral_at")
     return rows.withColumns(
         {
             "reward_value": F.expr("coalesce(reward_value, 0)"),

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.operators.joins import join, matching
+from vouchline.operators.joins import fanning_keys, join, matching
 from vouchline.operators.ranking import first_per_key, latest_per_key
 from vouchline.operators.skew import is_small
 from vouchline.schema import LEADS, LOGS, MEMBERS, PAYMENTS, RAW_COLUMNS, REFERRALS, REWARDS, STATUSES
+from vouchline.session import concurrently
 from vouchline.sources.exports import Tables, read_usable
-from vouchline.sources.scratch import materialize
+from vouchline.sources.scratch import ScratchTable, materialize
 
 # For each lookup table, its key and the referral column that points at it.
 LOOKUP_KEYS = {
@@ -89,6 +91,17 @@ class Lookups:
             keys_with_few_matches=frozenset({"referral_id", "referrer_id", "transaction_id"}),
         )
 
+    @property
+    def by_key(self) -> dict[str, DataFrame]:
+        """The lookups in which a key can have any number of rows, under the referral column for each."""
+        return {"referral_id": self.log_sources, "transaction_id": self.payments, "referrer_id": self.referrers}
+
+    def fanning(self) -> dict[str, ScratchTable]:
+        """Of those, the ones in which some keys have very many rows, with these keys."""
+        unsure = [key for key in self.by_key if key not in self.keys_with_few_matches]
+        found = concurrently(self.grants.sparkSession, lambda key: fanning_keys(self.by_key[key], [key]), unsure)
+        return {key: keys for key, keys in zip(unsure, found) if keys.count}
+
     def with_lead(self, rows: DataFrame, lead_key: str) -> DataFrame:
         """Add the zone and category of the lead that a column names, as the struct ``lead``."""
         leads = self.leads.selectExpr(
@@ -97,6 +110,41 @@ class Lookups:
         return join(rows, leads, lead_key, scatter_by="referral_id")
 
 
+def stored_in_parts(lookups: Lookups, referrals: DataFrame, part: str, lead_key: str) -> Callable[[Column], Lookups]:
+    """Reduce the lookups once, and store with each ``part`` of the referrals the rows that it uses.
+
+    The function returned takes a condition that chooses one part, and gives lookups that read only it.
+    """
+
+    def store(lookup_and_keys: tuple[DataFrame, str, str]) -> DataFrame:
+        lookup, key, referral_column = lookup_and_keys
+        used = referrals.select(F.col(referral_column).alias(key), part).distinct()
+        return materialize(join(lookup, used, key, "inner").hint("rebalance", part), partition_by=[part])
+
+    lead_is_logged = lead_key in lookups.log_sources.columns
+    sources = lookups.with_lead(lookups.log_sources, lead_key) if lead_is_logged else lookups.log_sources
+    keyed = {
+        "statuses": (lookups.statuses, "user_referral_status_id"),
+        "rewards": (lookups.rewards, "referral_reward_id"),
+        "payments": (lookups.payments, "transaction_id"),
+        "referrers": (lookups.referrers, "referrer_id"),
+        "log_sources": (sources, "referral_id"),
+        "grants": (lookups.grants.select("referral_id").distinct(), "referral_id"),
+    }
+    wanted = {name: (lookup, key, key) for name, (lookup, key) in keyed.items()}
+    if not lead_is_logged:
+        wanted["leads"] = (lookups.leads, "lead_id", lead_key)
+    stored = dict(zip(wanted, concurrently(referrals.sparkSession, store, wanted.values())))
+    whole = replace(lookups, **stored)
+    few = frozenset(key for key, lookup in whole.by_key.items() if not fanning_keys(lookup, [key, part]).count)
+
+    def choose(condition: Column) -> Lookups:
+        chosen = {name: lookup.where(condition).drop(part) for name, lookup in stored.items()}
+        return replace(lookups, **chosen, keys_with_few_matches=few)
+
+    return choose
+
+
 def narrowed_to(referrals: DataFrame, tables: Tables) -> Tables:
     """The tables with only the given referrals and, if those are few, only the rows that they use.
 

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vouchline.functions.clock import zone_or_unknown
 from vouchline.operators.joins import join
 from vouchline.operators.skew import SkewLimits, frequent_keys
 from vouchline.plans.validation.enrichment import judge_with
@@ -22,27 +23,27 @@ from vouchline.plans.validation.rules import AS_OF, Policy
 from vouchline.plans.validation.shared_payments import merge_around
 from vouchline.schema import LEADS, PAYMENTS, REFERRALS
 from vouchline.sources.exports import Tables
+from vouchline.sources.scratch import ScratchTable
 
 
 def merge_alike(lookups: Lookups, dates: Collection[date], *, zones: bool = False) -> Lookups:
     """Merge the matches that are judged alike, counting them in ``snapshots`` and ``log_sources``.
 
     A referrer's expiry becomes the last of the as-of ``dates`` that it reaches. The zones of
-    referrers and leads change no verdict, only local months, and are kept if ``zones`` asks for them.
+    referrers and leads change no verdict, only local months. If ``zones`` asks for them, they are kept
+    for the rows that get no zone from elsewhere, and all unknown ones count as the same.
     """
     expiry = F.col("referrer_membership_expired")
     midnights = [F.lit(day).cast("timestamp_ntz") for day in sorted(dates, reverse=True)]
     last_reached = F.coalesce(*(F.when(expiry >= midnight, midnight) for midnight in midnights))
     referrers = lookups.referrers.withColumn("referrer_membership_expired", last_reached)
     sources = lookups.with_lead(lookups.log_sources, "source_transaction_id").select("referral_id", "lead")
-    if not zones:
-        no_zone = F.lit(None).cast("string")
-        referrers = referrers.withColumn("referrer_timezone", no_zone)
-        sources = sources.withColumn("lead", F.col("lead").withField("timezone_location", no_zone))
+    sources = sources.withColumn("zone", F.col("lead.timezone_location"))
+    sources = _counted(sources, "log_sources", "zone", zones)
     return replace(
         lookups,
-        referrers=_counted(referrers, "snapshots"),
-        log_sources=_counted(sources, "log_sources"),
+        referrers=_counted(referrers, "snapshots", "referrer_timezone", zones),
+        log_sources=sources.withColumn("lead", F.col("lead").withField("timezone_location", F.col("zone"))).drop("zone"),
         keys_with_few_matches=frozenset({"referrer_id", "referral_id"}),
     )
 
@@ -76,12 +77,19 @@ def _merge_payments(tables: Tables, lookups: Lookups) -> Lookups:
     """Give each payment the number of ``payments`` that it stands for, merging those of shared ids."""
     key, limit = "transaction_id", SkewLimits.of(tables.spark).paired_rows
     payments = lookups.payments.withColumn("payments", F.lit(1))
-    if shared_ids := frequent_keys(tables.typed(PAYMENTS), key, limit):
-        is_shared, claims = F.col(key).isin(*shared_ids), tables.usable(REFERRALS).select(key, "referral_at")
-        paired = join(claims.where(~is_shared).distinct(), payments, key, "inner")
-        payments = paired.unionByName(merge_around(claims.where(is_shared), payments.where(is_shared)))
+    shared = ScratchTable(frequent_keys(tables.typed(PAYMENTS), [key], limit).select(key))
+    if shared.count:
+        claims = tables.usable(REFERRALS).select(key, "referral_at")
+        paired = join(join(claims, shared.rows, key, "anti").distinct(), payments, key, "inner")
+        merged = merge_around(*(join(side, shared.rows, key, "semi") for side in (claims, payments)))
+        payments = paired.unionByName(merged)
     return replace(lookups, payments=payments, keys_with_few_matches=lookups.keys_with_few_matches | {key})
 
 
-def _counted(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+def _counted(rows: DataFrame, name: str, zone: str, keep_zones: bool) -> DataFrame:
+    """Count equal rows without their zone and, if zones are kept, once more with it for ``needs_zone``."""
+    kept = F.lit(None).cast("string")
+    if keep_zones:
+        rows = rows.withColumn("needs_zone", F.explode(F.lit([False, True])))
+        kept = F.when(F.col("needs_zone"), zone_or_unknown(zone))
+    return rows.withColumn(zone, kept).groupBy(*rows.columns).agg(F.count("*").alias(name))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchline.functions.clock import known_zone, local_time, month_of, period_number
+from vouchline.functions.clock import known_zone, local_time, month_of, period_number, zone_or_unknown
 from vouchline.operators.frames import named, union_all
 from vouchline.operators.joins import join
 from vouchline.schema import NEW_MEMBERSHIP, PAID, REFUNDED
@@ -37,12 +37,12 @@ def merge_around(referrals: DataFrame, payments: DataFrame) -> DataFrame:
 def _timeline(referrals: DataFrame, payments: DataFrame) -> DataFrame:
     """The payments of each kind and the times of their referrals, with the local periods of both."""
     # All labels and zones that no job looks for act alike, and would only make for more kinds.
-    status, type_, zone = map(F.col, _KIND[1:])
+    status, type_ = map(F.col, _LABELS[1:])
     payments = payments.withColumns(
         {
             "transaction_status": F.when(status.isin(PAID, REFUNDED), status),
             "transaction_type": F.when(type_ == NEW_MEMBERSHIP, type_),
-            "timezone_transaction": F.nvl2(known_zone("timezone_transaction"), zone, F.lit("unknown")),
+            "timezone_transaction": zone_or_unknown("timezone_transaction"),
         }
     )
     times = referrals.select("transaction_id", "referral_at").distinct()
