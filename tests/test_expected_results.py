@@ -28,6 +28,19 @@ CASES = [
     ("empty", "success_condition_failures"),
     ("empty", "validation_summary"),
 ]
+SENSITIVE_TO_HOT_KEYS = {
+    "pairs": ["validate_referrals", "lead_key_comparison", "timezone_sensitive_referrals"],
+    "sequences": [
+        *("member_history", "repeat_referees", "lead_status_transitions", "conversion_cohorts"),
+        *("conflicting_keys", "referral_bursts"),
+    ],
+    "merged outcomes": [
+        *("as_of_sensitivity", "audit_sample", "grant_reconciliation", "invalid_reasons_by_month"),
+        *("join_fanout_audit", "legacy_verdict_diff", "referral_funnel", "referrer_scorecard"),
+        *("refunded_grants", "reward_ledger", "success_condition_failures", "top_referrers_by_club"),
+        "validation_summary",
+    ],
+}
 
 
 def assert_as_expected(spark, name: str, data_dir: str) -> None:
@@ -59,19 +72,8 @@ def test_result(comparisons, tables, name):
     comparisons[tables, name].result()
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "validate_referrals",
-        "member_history",
-        "repeat_referees",
-        "lead_status_transitions",
-        "conversion_cohorts",
-        "conflicting_keys",
-        "referral_bursts",
-        "join_fanout_audit",
-        "refunded_grants",
-    ],
-)
-def test_result_with_hot_keys_split(spark, odd_dir, tiny_tasks, name):
-    assert_as_expected(spark, name, odd_dir)
+@pytest.mark.parametrize("names", SENSITIVE_TO_HOT_KEYS.values(), ids=SENSITIVE_TO_HOT_KEYS)
+def test_results_with_hot_keys_split(spark, odd_dir, tiny_tasks, names):
+    with ThreadPoolExecutor(6) as pool:
+        outcomes = {name: pool.submit(assert_as_expected, spark, name, odd_dir) for name in names}
+    assert not {name: outcome.exception() for name, outcome in outcomes.items() if outcome.exception()}

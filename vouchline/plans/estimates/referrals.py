@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchline.functions.clock import seconds_between
-from vouchline.operators.frames import named
-from vouchline.operators.joins import join
+from vouchline.operators.frames import named, union_all
+from vouchline.operators.joins import fanning_keys, join, join_all_matches, matching
+from vouchline.operators.sequences import in_sequence
 from vouchline.plans.estimates.exports import DISTINCT_SKETCH_BITS
 from vouchline.schema import PAID, PAYMENTS, REFERRALS
 from vouchline.sources.exports import read_tables, read_usable
+from vouchline.sources.scratch import ScratchTable, materialize
 
 LAG_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 RECENT_DAYS = 30
 
+_KEY = "transaction_id"
+_IDENTITY = ["referral_source", "referral_id", "referral_at"]
+# Thinning out payments and merging sketches together move a rank by at most three parts in this many.
+_GRID_POINTS = 1000
+
 
 def estimate_lags(referrals: DataFrame, payments: DataFrame) -> DataFrame:
     """Quantiles of the seconds from referral to payment for each source, early payments included."""
-    identity = ["referral_source", "referral_id", "referral_at"]
-    claims = referrals.select(*identity, "transaction_id")
-    paid = payments.where(F.col("transaction_status") == PAID).select("transaction_id", "transaction_at")
-    lag = seconds_between(F.col("referral_at"), F.col("transaction_at")).cast("double")
-    quantiles = F.percentile_approx(lag, list(LAG_QUANTILES.values()), QUANTILE_ACCURACY)
+    claims = referrals.select(*_IDENTITY, _KEY).where(F.isnotnull(_KEY))
+    paid = payments.where(F.col("transaction_status") == PAID).select(_KEY, "transaction_at").distinct()
+    shared = fanning_keys(paid, [_KEY])
+    if shared.count:
+        return _weighted_quantiles(_lags_with_shared_ids(claims, paid, shared))
+    quantiles = F.percentile_approx(_lag(), list(LAG_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        join(claims, paid.distinct(), "transaction_id", "inner")
-        .select(*identity, "transaction_at")
+        join(claims, paid, _KEY, "inner")
+        .select(*_IDENTITY, "transaction_at")
         .distinct()
         .groupBy("referral_source")
         .agg(
@@ -37,6 +45,53 @@ def estimate_lags(referrals: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def _lags_with_shared_ids(claims: DataFrame, paid: DataFrame, shared: ScratchTable) -> DataFrame:
+    """Pairs that each stand for ``stride`` lags, and whose ``lags`` add up to the exact number.
+
+    Only a referral that names several ids can meet one payment time twice, so only its pairs are all made.
+    """
+    claims = materialize(matching(claims.distinct(), paid, _KEY))
+    ambiguous = materialize(claims.groupBy(*_IDENTITY).count().where("count > 1"))
+    several, one = (join(claims, ambiguous, _IDENTITY, how) for how in ("semi", "anti"))
+    each = {"stride": F.lit(1), "lags": F.lit(1)}
+    paired = join_all_matches(several, paid, _KEY, "inner", fanning=shared).drop(_KEY).distinct()
+    many, few = (join(paid, shared.rows, _KEY, how) for how in ("semi", "anti"))
+    thinned = materialize(_thin_out(many).unionByName(few.withColumns(each)))
+    return union_all([paired.withColumns(each), join_all_matches(one, thinned, _KEY, "inner")])
+
+
+def _thin_out(paid: DataFrame) -> DataFrame:
+    """Of each id's payments in time order, one in every ``stride``: at most ``_GRID_POINTS`` in all."""
+    numbered = in_sequence(paid, _KEY, ["transaction_at"], crowded=True)
+    totals = numbered.where("is_last").selectExpr(
+        _KEY, "run_no AS total", f"shiftleft(1L, int(greatest(ceil(log2(run_no / {_GRID_POINTS})), 0))) AS stride"
+    )
+    kept = join(numbered, totals, _KEY, "inner").where("(run_no - 1) % stride = stride DIV 2")
+    return kept.selectExpr(_KEY, "transaction_at", "stride", "if(run_no <= stride, total, 0) AS lags")
+
+
+def _weighted_quantiles(pairs: DataFrame) -> DataFrame:
+    """Sketch the pairs of each stride on a grid of equal shares, and merge the grids by their weights."""
+    shares = F.expr(f"array({', '.join(f'{(point + 0.5) / _GRID_POINTS}D' for point in range(_GRID_POINTS))})")
+    grids = pairs.groupBy("referral_source", "stride").agg(
+        *named(weight="sum(lags)", points=F.percentile_approx(_lag(), shares, QUANTILE_ACCURACY))
+    )
+    of_source, weight = Window.partitionBy("referral_source"), F.expr("sum(double(weight))")
+    points = grids.select("referral_source", "weight", F.posexplode("points").alias("point", "lag"))
+    return (
+        points.withColumn("share", weight.over(of_source.orderBy("lag")) / weight.over(of_source))
+        .groupBy("referral_source")
+        .agg(
+            F.expr("sum(if(point = 0, weight, 0)) AS lag_count"),
+            *named(**{name: f"min(if(share >= {share}, lag, NULL))" for name, share in LAG_QUANTILES.items()}),
+        )
+    )
+
+
+def _lag() -> Column:
+    return seconds_between(F.col("referral_at"), F.col("transaction_at")).cast("double")
+
+
 def estimate_reach(referrals: DataFrame) -> DataFrame:
     """Distinct referee phones on each day, in the 30 days up to it and in all days up to it.
 

@@ -6,14 +6,13 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.functions.clock import known_zone, local_time, month_of
-from vouchline.functions.logic import holds
 from vouchline.functions.numbers import total_of
 from vouchline.operators.frames import keep_rows, literal_frame, named, union_all
 from vouchline.operators.joins import join, join_all_matches
+from vouchline.plans.validation.clock_pairs import compare_clocks
 from vouchline.plans.validation.lookups import Lookups, first_entries
 from vouchline.plans.validation.outcomes import judge_merged, merge_alike
 from vouchline.plans.validation.report import legacy_loses_rewards, read_verdict_tables
@@ -110,31 +109,6 @@ def compare_with_legacy(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     )
 
 
-def compare_clocks(referrals: DataFrame, payments: DataFrame) -> DataFrame:
-    """The referral and payment pairs whose order or shared month differs between UTC and local."""
-    referred, paid, zone = F.col("referral_at"), F.col("transaction_at"), F.col("zone")
-    pairs = join(
-        referrals.select("referral_id", "transaction_id", "referral_at").distinct(),
-        payments.select("transaction_id", "transaction_at", "timezone_transaction").distinct(),
-        "transaction_id",
-        "inner",
-    )
-    localized = pairs.withColumn("zone", known_zone("timezone_transaction")).withColumns(
-        {"local_referred": local_time(referred, zone), "local_paid": local_time(paid, zone)}
-    )
-    local_referred, local_paid = F.col("local_referred"), F.col("local_paid")
-    checked = localized.select(
-        *pairs.columns,
-        *named(
-            utc_after=paid > referred,
-            local_after=holds(local_paid > local_referred),
-            utc_same_month=_same_month(referred, paid),
-            local_same_month=_same_month(local_referred, local_paid),
-        ),
-    )
-    return keep_rows(checked, F.expr("utc_after <> local_after OR utc_same_month <> local_same_month"))
-
-
 def compare_lead_keys(tables: Tables) -> DataFrame:
     """For each lead referral, the category found through its logged source and its referee id."""
     referrals = tables.usable(REFERRALS).where(F.col("referral_source") == LEAD)
@@ -157,10 +131,6 @@ def compare_lead_keys(tables: Tables) -> DataFrame:
     return rows.withColumn("matched_by", matched_by).drop("by_log", "by_referee")
 
 
-def _same_month(one: Column, other: Column) -> Column:
-    return holds(month_of(one) == month_of(other))
-
-
 def as_of_sensitivity(spark: SparkSession, data_dir: str, dates: Sequence[date] = AS_OF_DATES) -> DataFrame:
     """Show how valid referrals and their rewards fall as memberships are judged on later dates."""
     return compare_as_of_dates(read_verdict_tables(spark, data_dir), dates)
