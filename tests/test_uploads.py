@@ -15,11 +15,14 @@ import pytest
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
 from tests.plain_csv import parse, read_value
-from tests.rows import programme, referral, write_csv_tables, write_tables
+from tests.rows import referral, write_csv_tables, write_tables
 from vouchline import jobs
 from vouchline.expected import expected_sql
+from vouchline.plans.batch import run_batch
 from vouchline.plans.uploads.deliveries import read_cleaned_table, read_loaded_table
 from vouchline.schema import COLUMN_KINDS, COMPLETE_ROW_TABLES, CRITICAL_REFERRAL_COLUMNS, RAW_COLUMNS, Kind
+from vouchline.session import concurrently
+from vouchline.sources.report_csv import read_report_csv
 
 COLUMNS = list(RAW_COLUMNS["user_referrals"])
 HEADER = ",".join(COLUMNS)
@@ -39,6 +42,8 @@ HAND_MADE = {
     "e/user_referrals.CSV": f"{HEADER}\n{RECORD}",
     "f/user_referrals.csv": "\ufeff\n\n",
     "f/sizes.csv": f"n,x,e,b\n+1,{2**63},1e3,TRUE\n-{2**63},1,1.5E-2,false\nNA,,,\n",
+    "half broken/paid_transactions.csv": "transaction_id,transaction_at\nt1,2025-03-01\nt2,soon",
+    "wholly broken/paid_transactions.csv": "transaction_id,transaction_at\nt1,",
     "g/long.csv": 'a,b\n"' + 'x""\n' * 30_000 + '",' + "y\r" * 30_000 + "\n",
 }
 
@@ -217,14 +222,14 @@ def test_each_file_is_cleaned_alone(spark, uploads_dir, files, tmp_path):
 
 def test_each_delivered_column_is_profiled(spark, uploads_dir, files):
     def text(value: object) -> str:
-        if isinstance(value, datetime) and value.microsecond:
-            return str(value).rstrip("0")
+        if isinstance(value, datetime):
+            return value.isoformat(" ", "microseconds")
         return str(value).lower() if isinstance(value, bool) else str(value)
 
     def profile(cells: tuple) -> tuple:
         counts = Counter(text(value) for value in cells if value is not None)
         nulls, distinct = (
-            (count, float(round(Fraction(100 * count, len(cells)), 4)))
+            (count, float(round(Fraction(100 * count, len(cells) or 1), 4)))
             for count in (cells.count(None), len(counts))
         )
         has_top = 0 < len(counts) < len(cells)
@@ -232,42 +237,60 @@ def test_each_delivered_column_is_profiled(spark, uploads_dir, files):
         numbers = [float(value) for value in cells if isinstance(value, int)]
         return len(cells), *nulls, *distinct, *top, min(numbers, default=None), max(numbers, default=None)
 
-    expected = [
-        (file.delivery, file.table, name, COLUMN_KINDS.get(name, Kind.TEXT).value, *profile(cells))
-        for file in files
-        if file.bindable
-        for name, cells in zip(file.names, zip(*(row for row in set(file.typed) if usable(file, row))))
-    ]
-    assert_same_rows(jobs.profile_each_delivery(spark, uploads_dir), expected)
-
-
-def test_deliveries_that_share_their_ids_are_validated_apart(spark, tmp_path):
-    def as_delivered(tables: dict) -> dict:
-        """A delivered file has no negative ids."""
-        return {
-            name: [row for row in rows if not str(row.get("id")).startswith("-")]
-            for name, rows in tables.items()
-        }
-
-    deliveries = {
-        "north": as_delivered(odd_tables(seed=1)),
-        "null": as_delivered(odd_tables(seed=2)),
-        "broken lookups": programme(user_referrals=[referral("a/b")], paid_transactions=[], user_logs=[]),
+    expected = []
+    for file in (file for file in files if file.bindable):
+        rows = set(file.typed)
+        losses = len(file.typed), sum(not usable(file, row) for row in rows)
+        for place, name in enumerate(file.names):
+            kind, cells = COLUMN_KINDS.get(name, Kind.TEXT).value, tuple(row[place] for row in rows)
+            expected.append((file.delivery, file.table, name, kind, *profile(cells), *losses))
+    profiles = jobs.profile_each_delivery(spark, uploads_dir)
+    assert_same_rows(profiles, expected)
+    broken = profiles.where("delivery LIKE '% broken' AND column_name = 'transaction_at'")
+    assert_same_rows(broken.select("null_pct", "rows_in", "dropped_rows"), [(50.0, 2, 1), (100.0, 1, 1)])
+
+
+def test_each_delivery_fares_as_in_a_batch_run_of_its_own(spark, tmp_path):
+    deliveries = {"north": odd_tables(seed=1), "null": odd_tables(seed=2)}
+    spoiled = {
+        "cut off": ("paid_transactions", 'transaction_id\n"t1'),
+        "short lookup": ("user_logs", "user_id,is_deleted\nu1,false"),
+        "colliding lookup": ("lead_log", "id,ID"),
+        "colliding stray": ("notes", "id,ID"),
+        "short referrals": ("user_referrals", f"{HEADER}\n{RECORD}".replace("referee_name", "name")),
+        "no usable referral": ("user_referrals", f"{HEADER}\nnot a time,r1"),
+        "no referrals": ("user_referrals", ""),
     }
-    contents, expected = {}, []
     for delivery, tables in deliveries.items():
         write_csv_tables(tmp_path / delivery, **tables)
-        for path in (f"{delivery}/{name}.csv" for name in tables):
-            contents[path] = (tmp_path / path).read_bytes().decode()
-        _, report = run_sql(write_tables(tmp_path / delivery, **tables), expected_sql("validate_referrals"))
-        expected += [(delivery, *row) for row in report]
-    contents["broken lookups/paid_transactions.csv"] += 't1,PAID,2025-03-11,NORTH,UTC,NEW\n"cut off'
-    contents["broken lookups/user_logs.csv"] = "user_id,is_deleted\nu1,false"
-    contents["lacks a column/user_referrals.csv"] = f"{HEADER}\n{RECORD}".replace("referee_name", "name")
-
-    uploads = [{"file_path": path, "content": content} for path, content in contents.items()]
-    data_dir = write_tables(tmp_path, csv_uploads=uploads)
-    assert_same_rows(jobs.validate_each_delivery(spark, data_dir), expected)
+    for delivery, (table, content) in spoiled.items():
+        write_csv_tables(tmp_path / delivery, user_referrals=[referral("a/b")])
+        (tmp_path / delivery / f"{table}.csv").write_text(content)
+    uploads = [
+        {"file_path": str(path.relative_to(tmp_path)), "content": path.read_bytes().decode()}
+        for path in tmp_path.glob("*/*.csv")
+    ]
+    found = jobs.validate_each_delivery(spark, write_tables(tmp_path, csv_uploads=uploads)).collect()
+
+    def compare(delivery: str) -> None:
+        own, output = [row for row in found if row.delivery == delivery], str(tmp_path / delivery / "output")
+        try:
+            run_batch(spark, str(tmp_path / delivery), output)
+        except ValueError as error:
+            (row,) = own
+            assert str(error).startswith(row.refusal) and set(row[1:-1]) == {None}
+        else:
+            assert_same_rows(own, [(delivery, *row, None) for row in read_report_csv(spark, output).collect()])
+
+    concurrently(spark, compare, [*deliveries, *spoiled])
+    assert sum(row.refusal is not None for row in found) == 5
+
+
+def test_a_loaded_file_with_colliding_names_can_be_read(spark, tmp_path):
+    data_dir = write_tables(tmp_path, csv_uploads=[{"file_path": "a/notes.csv", "content": "id,note,Note\n1,x,y"}])
+    jobs.load_csv_folders(spark, data_dir, str(tmp_path / "output"))
+    notes = read_loaded_table(spark, str(tmp_path / "output"), "a", "notes")
+    assert notes.first().asDict() == {"id": "1", "note": "x", "note (3)": "y"}
 
 
 def test_upsert_keeps_the_greatest_row_of_each_referral(spark, sample_dir):

@@ -7,21 +7,22 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.functions.coercion import TEXT_READERS, read_text
-from vouchline.operators.cleaning import convert_types, standard_names
+from vouchline.functions.coercion import TEXT_READERS, read_text, read_whole_number
+from vouchline.operators.cleaning import convert_types
 from vouchline.operators.frames import named
 from vouchline.schema import (
     COLUMN_KINDS,
     COMPLETE_ROW_TABLES,
     CRITICAL_REFERRAL_COLUMNS,
     LEADING_KEY_COLUMNS,
+    RAW_COLUMNS,
     REFERRALS,
     Kind,
 )
 from vouchline.sources.scratch import output_folder
 from vouchline.sources.storage import child
 from vouchline.sources.stored import write_table
-from vouchline.sources.uploads import bindable_files, explode_records, field_named, read_uploads
+from vouchline.sources.uploads import bindable_files, explode_records, read_uploads
 
 log = logging.getLogger(__name__)
 
@@ -65,15 +66,22 @@ def log_skipped_files(file_list: DataFrame, path: str) -> None:
         log.warning("skipped %s: %s (all skipped files are listed in %s)", file_path, failure, path)
 
 
-def clean_records(files: DataFrame) -> DataFrame:
+def clean_records(files: DataFrame, *, signed_ids: bool = False) -> DataFrame:
     """Each file's distinct records after conversion, with their ``copies`` and whether ``usable``.
 
     Converted values stay text, in one spelling each, because the files share no schema. A file
-    without records keeps one row with null ``fields`` and no copies.
+    without records keeps one row with null ``fields`` and no copies. With ``signed_ids`` the bigint
+    columns of declared tables may have a sign, as they may in a folder of exports.
     """
+
+    def converted(name: Column, text: Column) -> Column:
+        bigints = [f"{table}/{column}" for table, own in RAW_COLUMNS.items() for column in own if own[column] == "bigint"]
+        is_signed = F.concat_ws("/", "table_name", name).isin(*bigints) & F.lit(signed_ids)
+        return F.when(is_signed, read_whole_number(text, signed=True).cast("string")).otherwise(_converted_text(name, text))
+
     records = explode_records(bindable_files(files), keep_empty_files=True)
     return (
-        records.withColumn("fields", F.zip_with("column_names", "fields", _converted_text))
+        records.withColumn("fields", F.zip_with("column_names", "fields", converted))
         .groupBy(*_FILE, "column_names", "fields")
         .agg(F.count("record_no").alias("copies"))
         .withColumn("usable", _passes_null_rule())
@@ -95,7 +103,10 @@ def store_cleaned_records(files: DataFrame, output_dir: str) -> DataFrame:
 
 
 def read_loaded_table(spark: SparkSession, output_dir: str, delivery: str, table: str) -> DataFrame:
-    """One delivered table as ``store_loaded`` kept it: text under standard column names."""
+    """One delivered table as ``store_loaded`` kept it: text under standard column names.
+
+    A name that is there already gets the number of its field, as in ``note (3)``.
+    """
     records = spark.read.parquet(child(output_dir, LOADED_RECORDS))
     return _as_table(records.where("outcome = 'loaded'"), delivery, table)
 
@@ -112,7 +123,10 @@ def _as_table(records: DataFrame, delivery: str, table: str) -> DataFrame:
     header = chosen.select("column_names").first()
     if header is None:
         raise KeyError(f"delivery {delivery} has no readable table {table}")
-    columns = [field_named(name).alias(name) for name in standard_names(header.column_names)]
+    columns = [
+        F.get("fields", place).alias(f"{name} ({place + 1})" if name in header.column_names[:place] else name)
+        for place, name in enumerate(header.column_names)
+    ]
     return chosen.where("fields IS NOT NULL").select(*columns)
 
 

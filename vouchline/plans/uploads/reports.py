@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchline.operators.cleaning import convert_types
-from vouchline.operators.frames import named
+from vouchline.functions.formatting import time_text
+from vouchline.operators.frames import named, union_all
+from vouchline.operators.joins import join, mark_matches
 from vouchline.operators.profiling import summarize_frequencies
 from vouchline.plans.uploads.deliveries import clean_records
 from vouchline.plans.validation.report import REQUIRED_COLUMNS, judge_referrals
@@ -19,13 +20,13 @@ from vouchline.schema import (
     LOGS,
     MEMBERS,
     PAYMENTS,
-    RAW_COLUMNS,
     REFERRALS,
     REPORT_COLUMNS,
     REWARDS,
     STATUSES,
     TABLE_NAMES,
     Kind,
+    cleaned_columns,
 )
 from vouchline.sources.exports import CleanedTables
 from vouchline.sources.scratch import materialize
@@ -50,53 +51,79 @@ _JOIN_KEYS = {
 
 
 def profile_deliveries(files: DataFrame) -> DataFrame:
-    """One row for each column of each cleaned file, with what it is ``read_as`` and its profile."""
+    """One row for each column of each file that can be cleaned, with what it is ``read_as`` and its profile.
+
+    The profile covers all distinct rows, those that cleaning drops included, so that it shows the gaps
+    that make it drop them. ``rows_in`` counts the file's records and ``dropped_rows`` the unusable rows.
+    """
     column = ["delivery", "table_name", "column_name"]
     value, read_as = F.col("value"), F.col("read_as")
+    records = materialize(clean_records(files))
+    losses = records.groupBy(*column[:2]).agg(
+        *named(rows_in="sum(copies)", dropped_rows="count(fields) - count_if(usable)")
+    )
+    cells = F.arrays_zip("column_names", F.coalesce("fields", F.array()))
     frequencies = (
-        clean_records(files)
-        .where("usable")
-        .select(
-            "delivery",
-            "table_name",
-            F.inline(F.arrays_zip("column_names", "fields")).alias("column_name", "value"),
-        )
+        records.select(*column[:2], "copies", F.inline(cells).alias("column_name", "value"))
         .groupBy(*column, "value")
-        .agg(*named(frequency="count(*)"))
+        .agg(*named(frequency="count_if(copies > 0)"))
         .withColumn("read_as", _kind_of(F.col("column_name")))
     )
+    text = F.when(read_as == Kind.TIME.value, time_text(value.try_cast("timestamp_ntz"))).otherwise(value)
     number = F.coalesce(
         F.when(read_as == Kind.FLAG.value, (value == "true").cast("double")),
         F.when(read_as.isin(Kind.WHOLE_NUMBER.value, Kind.AMOUNT.value), value.try_cast("double")),
     )
-    profiles = summarize_frequencies(frequencies, [*column, "read_as"], ["value"], text=value, number=number)
-    return profiles.drop("top_number")
+    profiles = summarize_frequencies(frequencies, [*column, "read_as"], ["value"], text=text, number=number)
+    return join(profiles.drop("top_number"), losses, column[:2], "inner")
 
 
 def validate_deliveries(files: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """The report of each ``delivery``, whose referrals are judged against its own tables only.
 
-    A file counts as absent if it is unreadable, has colliding names or lacks a column in use.
+    As in a batch run, an unreadable file counts as absent. A delivery that such a run would refuse gets
+    no verdicts, but one row that gives the reason as its ``refusal``.
+
     Every key gets its delivery's name as a prefix, so that one set of joins serves all deliveries
     and a large one is spread over as many tasks as its keys are.
     """
-    declared = clean_records(files.where(F.col("table_name").isin(*TABLE_NAMES)))
+    declared = clean_records(files.where(F.col("table_name").isin(*TABLE_NAMES)), signed_ids=True)
     records = materialize(declared.where("usable"), partition_by=["table_name"])
-    tables = CleanedTables(files.sparkSession, {name: _pooled(records, name) for name in TABLE_NAMES})
-    return judge_referrals(tables, Policy(as_of=as_of)).select(
+    refusals = materialize(_refusals(files, records))
+    pooled = {name: _pooled(records, name) for name in TABLE_NAMES}
+    pooled[REFERRALS] = _pooled(join(records, refusals, "delivery", "anti"), REFERRALS)
+    report = judge_referrals(CleanedTables(files.sparkSession, pooled), Policy(as_of=as_of)).select(
         F.substring_index("referral_id", "/", 1).alias("delivery"),
         *(_without_prefix(name) if name in _JOIN_KEYS[REFERRALS] else name for name in REPORT_COLUMNS),
     )
+    return union_all([report, refusals])
+
+
+def _refusals(files: DataFrame, usable_records: DataFrame) -> DataFrame:
+    """Each ``delivery`` that cannot be validated, with the first ``refusal`` that a batch run would raise."""
+    table, loaded = F.col("table_name"), F.expr("outcome = 'loaded'")
+    required = F.coalesce(*(F.when(table == name, F.lit(list(own))) for name, own in REQUIRED_COLUMNS.items()))
+    lacking = F.array_join(F.array_except(required, "column_names"), ", ")
+    table_no = F.when(loaded & required.isNotNull(), F.array_position(F.lit(list(REQUIRED_COLUMNS)), table))
+    faults = files.where("delivery IS NOT NULL").groupBy("delivery").agg(
+        F.coalesce(
+            F.min_by(F.concat(table, F.lit(": column names collide")), F.when(F.col("names_collide"), table_no)),
+            F.when(F.count_if(loaded & (table == REFERRALS)) == 0, f"validation needs the table {REFERRALS}"),
+            F.min_by(F.concat(table, F.lit(" lacks the columns "), lacking), F.when(lacking != "", table_no)),
+        ).alias("fault")
+    )
+    checked = mark_matches(faults, usable_records.where(table == REFERRALS), "delivery", "has_referrals")
+    refusal = F.coalesce("fault", F.when(~F.col("has_referrals"), f"{REFERRALS} has no usable rows"))
+    return checked.select("delivery", refusal.alias("refusal")).where("refusal IS NOT NULL")
 
 
 def _pooled(records: DataFrame, table: str) -> DataFrame:
     """The typed rows of one table from all deliveries, with prefixed keys."""
-    lacking = F.array_except(F.lit(list(REQUIRED_COLUMNS[table])), "column_names")
-    bound = records.where((F.col("table_name") == table) & (F.size(lacking) == 0)).select(
-        "delivery", *(field_named(name).alias(name) for name in RAW_COLUMNS[table])
+    bound = records.where(F.col("table_name") == table).select(
+        "delivery", *(field_named(name).cast(kind).alias(name) for name, kind in cleaned_columns(table).items())
     )
     prefixed = {key: F.expr(f"delivery || '/' || {key}") for key in _JOIN_KEYS[table]}
-    return convert_types(bound, only=RAW_COLUMNS[table]).withColumns(prefixed).drop("delivery")
+    return bound.withColumns(prefixed).drop("delivery")
 
 
 def _without_prefix(key: str) -> Column:
