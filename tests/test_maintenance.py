@@ -14,7 +14,7 @@ from tests.odd_tables import odd_tables
 from tests.rows import frame, programme, referral, tables_of, write_tables
 from vouchline import jobs
 from vouchline.expected import expected_sql
-from vouchline.plans.maintenance.backfill import MonthlyReport, backfill
+from vouchline.plans.maintenance.backfill import MONTH, MonthlyReport, backfill
 from vouchline.plans.maintenance.refresh import refresh_report, report_table, store_report
 from vouchline.plans.maintenance.upsert import latest_referrals_table, merge_referrals, start_table
 from vouchline.sources.exports import read_tables
@@ -114,26 +114,27 @@ def test_a_refresh_equals_a_full_report_and_can_be_repeated(spark, odd_dir, tmp_
 
 
 def test_a_backfill_stores_placeholder_dates_like_any_other(spark, tmp_path):
-    days = ["0001-01-01", "1582-10-10", "9999-12-31"]
-    data_dir = write_tables(tmp_path, user_referrals=[referral(referral_at=day) for day in days])
-    counts = jobs.backfill_report_by_month(spark, data_dir)
-    assert_same_rows(counts, [(date.fromisoformat(day).replace(day=1), 1, 0, 1) for day in days])
+    months = {"0001-01-01": "0001-01-01", "1582-10-10": "1582-10-01", "9999-12-31": "9999-12-01"}
+    months |= {"0001-01-01T00:00:00+07:00": "0000-12-01", "9999-12-31T23:59:59-07:00": "+10000-01-01"}
+    data_dir = write_tables(tmp_path, user_referrals=[referral(referral_at=time) for time in months])
+    counts = jobs.backfill_report_by_month(spark, data_dir).withColumn(MONTH, F.col(MONTH).cast("string"))
+    assert_same_rows(counts, [(month, 1, 0, 1) for month in months.values()])
 
 
 def test_a_backfill_resumes_and_rebuilds_single_months(spark, tmp_path, monkeypatch):
-    january, february, march = months = [date(2025, month, 1) for month in (1, 2, 3)]
-    referrals = [referral(str(month), referral_at=str(month)) for month in months]
+    january, february, march = months = [f"2025-0{month}-01" for month in (1, 2, 3)]
+    referrals = [referral(month, referral_at=month) for month in months]
     tables = tables_of(spark, **programme(user_referrals=referrals))
     target = MonthlyReport(spark, str(tmp_path))
 
     def stop_after_january(report, chosen):
-        if chosen != [january]:
+        if chosen != january:
             raise InterruptedError
         MonthlyReport.write(target, report, chosen)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(target, "write", stop_after_january)
-        backfill(target, tables, months_per_pass=1)
+        backfill(target, tables)
     assert target.complete_months() == {january}
     january_files = files_in(tmp_path)
 
@@ -142,10 +143,10 @@ def test_a_backfill_resumes_and_rebuilds_single_months(spark, tmp_path, monkeypa
     all_files = files_in(tmp_path)
     assert january_files < all_files
 
-    assert backfill(target, tables, rebuild=[february]) == [february]
+    assert backfill(target, tables, rebuild=[date(2025, 2, 14)]) == [february]
     assert {file.parent.name for file in all_files ^ files_in(tmp_path)} == {f"referral_month={february}"}
     assert_same_rows(
-        target.read().select("referral_id", "referral_month"), [(str(month), month) for month in months]
+        target.read().select("referral_id", "referral_month"), [(month, date.fromisoformat(month)) for month in months]
     )
 
 

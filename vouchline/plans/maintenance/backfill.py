@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +11,15 @@ from pyspark.sql import functions as F
 from vouchline.functions.clock import month_of
 from vouchline.operators.frames import empty_frame, keep_rows, named
 from vouchline.plans.validation.enrichment import judge_with
-from vouchline.plans.validation.lookups import Lookups
+from vouchline.plans.validation.lookups import Lookups, stored_in_parts
 from vouchline.plans.validation.report import under_policy
 from vouchline.plans.validation.rules import AS_OF, DEFAULT_POLICY, VERDICT, Policy
 from vouchline.schema import REFERRALS, REPORT_COLUMNS, ddl
-from vouchline.session import concurrently
 from vouchline.sources.exports import Tables, read_tables
-from vouchline.sources.scratch import output_folder
-from vouchline.sources.storage import Storage, child
+from vouchline.sources.scratch import materialize, output_folder, scratch_scope
+from vouchline.sources.storage import Storage, child, literal_path
 
 MONTH = "referral_month"
-# Every pass reads the lookup tables whole. Fewer months per pass cost more, but a stop loses less.
-MONTHS_PER_PASS = 24
-
 _MARKER = "_COMPLETE"
 
 
@@ -32,63 +28,60 @@ class MonthlyReport:
 
     A marker in the folder records that the month is complete. Rewriting a month takes its marker
     away with its rows, so a month is never taken for complete while it is being replaced.
+
+    Months are named by the text of their first day, because placeholder times can fall in the years
+    0 and 10000, which Python's dates cannot hold.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark, self._storage = spark, Storage(spark)
         self._path = child(output_dir, "report_by_month")
 
-    def complete_months(self) -> set[date]:
+    def complete_months(self) -> set[str]:
         markers = self._storage.matches(self._path, f"{MONTH}=*/{_MARKER}")
-        folders = (marker.path.split("/")[-2] for marker in markers)
-        return {date.fromisoformat(folder.removeprefix(f"{MONTH}=")) for folder in folders}
+        return {marker.path.split("/")[-2].removeprefix(f"{MONTH}=") for marker in markers}
 
     def read(self) -> DataFrame:
         """The rows of the complete months."""
-        schema = ddl({**REPORT_COLUMNS, MONTH: "date"})
-        folders = [self._folder(month) for month in sorted(self.complete_months())]
-        if not folders:
-            return empty_frame(self._spark, schema)
-        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
-
-    def write(self, report: DataFrame, months: Sequence[date]) -> None:
-        """Replace the given months with ``report``, which holds rows for each and for no other."""
-        rows = report.select(*REPORT_COLUMNS, month_of(F.col("referral_at")).alias(MONTH))
-        # Rebalancing gives each month few files, yet splits a month that is too large for one.
-        writer = rows.hint("rebalance", MONTH).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path, mode="overwrite", partitionBy=MONTH)
-        markers = [child(self._folder(month), _MARKER) for month in months]
-        concurrently(self._spark, self._storage.touch, markers)
-
-    def write_empty(self, month: date) -> None:
+        folders = [literal_path(self._folder(month)) for month in sorted(self.complete_months())]
+        schema = ddl(REPORT_COLUMNS)
+        rows = self._spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self._spark, schema)
+        return rows.withColumn(MONTH, month_of(F.col("referral_at")))
+
+    def write(self, report: DataFrame, month: str) -> None:
+        """Replace one month with the rows of ``report``, and mark it as complete."""
+        report.select(*REPORT_COLUMNS).write.parquet(self._folder(month), mode="overwrite")
+        self._storage.touch(child(self._folder(month), _MARKER))
+
+    def write_empty(self, month: str) -> None:
         """Replace a month that no longer has referrals, leaving it open for a later backfill."""
         empty_frame(self._spark, ddl(REPORT_COLUMNS)).write.parquet(self._folder(month), mode="overwrite")
 
-    def _folder(self, month: date) -> str:
-        return child(self._path, f"{MONTH}={month.isoformat()}")
+    def _folder(self, month: str) -> str:
+        return child(self._path, f"{MONTH}={month}")
 
 
 def backfill(
-    target: MonthlyReport,
-    tables: Tables,
-    policy: Policy = DEFAULT_POLICY,
-    *,
-    rebuild: Collection[date] = (),
-    months_per_pass: int = MONTHS_PER_PASS,
-) -> list[date]:
-    """Write the months that are not complete yet, and those to ``rebuild``; return those with rows."""
-    tables = under_policy(tables, policy)
-    referrals, month = tables.usable(REFERRALS), month_of(F.col("referral_at"))
-    occurring = {row[0] for row in referrals.select(month).distinct().collect()}
-    complete, outdated = target.complete_months(), {day.replace(day=1) for day in rebuild}
-    for emptied in (complete & outdated) - occurring:
-        target.write_empty(emptied)
-    pending = sorted(occurring - (complete - outdated))
-    lookups = Lookups.of_all_versions(tables)
-    for start in range(0, len(pending), months_per_pass):
-        months = pending[start : start + months_per_pass]
-        chosen = keep_rows(referrals, month.cast("string").isin(*map(date.isoformat, months))).distinct()
-        target.write(judge_with(chosen, lookups, policy), months)
+    target: MonthlyReport, tables: Tables, policy: Policy = DEFAULT_POLICY, *, rebuild: Collection[date] = ()
+) -> list[str]:
+    """Write the months that are not complete yet, and those to ``rebuild``; return those with rows.
+
+    Every input is parsed once and stored by the months that use it. Each month is then judged from its
+    own part and completed before the next, so a stop loses at most the month in progress.
+    """
+    tables, month = under_policy(tables, policy), F.col(MONTH)
+    complete, outdated = target.complete_months(), {day.replace(day=1).isoformat() for day in rebuild}
+    dated = tables.usable(REFERRALS).withColumn(MONTH, month_of(F.col("referral_at")).cast("string"))
+    with scratch_scope():
+        open_rows = keep_rows(dated, ~month.isin(*(complete - outdated))).distinct()
+        referrals = materialize(open_rows.hint("rebalance", MONTH), partition_by=[MONTH])
+        pending = sorted(name for (name,) in referrals.select(month).distinct().collect())
+        for emptied in (complete & outdated).difference(pending):
+            target.write_empty(emptied)
+        if pending:
+            lookups_of = stored_in_parts(Lookups.of_all_versions(tables), referrals, MONTH, policy.lead_key)
+            for name in pending:
+                target.write(judge_with(referrals.where(month == name), lookups_of(month == name), policy), name)
     return pending
 
 
@@ -97,13 +90,12 @@ def backfill_report_by_month(
     data_dir: str,
     output_dir: str | None = None,
     rebuild: Collection[date] = (),
-    months_per_pass: int = MONTHS_PER_PASS,
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Store the report by month, resuming where a stopped run left off, and count each month."""
     target = MonthlyReport(spark, output_folder(spark, output_dir, "backfill"))
     tables = read_tables(spark, data_dir)
-    backfill(target, tables, Policy(as_of=as_of), rebuild=rebuild, months_per_pass=months_per_pass)
+    backfill(target, tables, Policy(as_of=as_of), rebuild=rebuild)
     counts = named(
         report_rows="count(*)",
         valid_rows=f"count_if({VERDICT})",
