@@ -11,6 +11,9 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.rows import referral, write_tables
 from vouchline import jobs
+from vouchline.session import concurrently
+from vouchline.sources import scratch
+from vouchline.sources.scratch import new_folder
 
 
 def chain(prefix: str, length: int) -> list[tuple[str, str]]:
@@ -80,6 +83,24 @@ def test_rings(spark, links_dir):
     assert_same_rows(jobs.circular_referrals(spark, links_dir), expected)
 
 
+def test_a_thousand_people_with_two_referrers_each_take_few_passes(spark, tmp_path, monkeypatch):
+    ladder = [(f"p{place:04}", f"p{place + step:04}") for place in range(1000) for step in (1, 2)]
+    links = [*ladder, ("p0600", "p0100"), ("late root", "side door"), ("side door", "p0900")]
+    rows = [referral(referrer_id=start, referee_id=end) for start, end in links]
+    data_dir, written = write_tables(tmp_path, user_referrals=rows), []
+    monkeypatch.setattr(scratch, "new_folder", lambda *given: written.append(given) or new_folder(*given))
+    depths, rings = concurrently(
+        spark, lambda job: job(spark, data_dir).collect(), [jobs.referral_chain_depth, jobs.circular_referrals]
+    )
+    routes = defaultdict(list)
+    for root in ("p0000", "late root"):
+        for person, depth in distances(root, neighbours(links)).items():
+            routes[person].append((depth, root))
+    assert_same_rows(depths, [(person, *reversed(min(found))) for person, found in routes.items()])
+    assert_same_rows(rings, [(f"p{place:04}", "p0100", 501) for place in range(100, 601)])
+    assert len(written) < 250
+
+
 def test_influence(spark, links_dir):
     score = dict.fromkeys(PEOPLE, 0.0)
     for _ in range(20):

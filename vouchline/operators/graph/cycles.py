@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vouchline.operators.frames import named, union_all
 from vouchline.operators.graph.anchors import Anchored, jump, tie_to_anchors
+from vouchline.operators.graph.bypass import bypass_thin_nodes
 from vouchline.operators.graph.components import ranked
 from vouchline.operators.joins import join, mark_matches
 from vouchline.sources.scratch import ScratchTable, materialize
@@ -67,12 +68,31 @@ def _cycles_through_junctions(anchored: Anchored) -> DataFrame:
 def _search(edges: DataFrame) -> DataFrame:
     """The components of any graph. A node that is alone in its own may be left out.
 
+    A bypassed node belongs to a component if it can be both entered from it and left for it.
+    """
+    trimmed = _trim(ScratchTable(_without_dead_ends(edges.distinct()))).rows
+    core, passes = bypass_thin_nodes(trimmed.withColumn("cost", F.expr("struct(1L AS depth, 0 AS root)")))
+    found = _search_by_labels(core.select("src", "dst"))
+    for removed in passes:
+        labelled = join(removed, found.withColumnRenamed("node", "neighbour"), "neighbour")
+        members = (
+            labelled.groupBy("node", F.coalesce("component", "neighbour").alias("component"))
+            .agg(F.expr("bool_or(enters) AND NOT bool_and(enters) AS both_ways"))
+            .where("both_ways")
+        )
+        found = found.unionByName(materialize(members.drop("both_ways")))
+    return found.selectExpr("explode(array(node, component)) AS node", "component").distinct()
+
+
+def _search_by_labels(edges: DataFrame) -> DataFrame:
+    """``_search`` for a graph without long, narrow parts.
+
     Every node learns the lowest-ranked node upstream and downstream of it. Where those are the same
     node, it names the component. An edge whose ends disagree about either lies on no cycle, so the
     rest of the graph falls into pieces, which are ranked anew.
     """
     found = [edges.selectExpr("src AS node", "src AS component").limit(0)]
-    remaining = _trim(ScratchTable(_without_dead_ends(edges)))
+    remaining = ScratchTable(edges)
     while remaining.count:
         labels = _lowest_both_ways(remaining.rows, seed=len(found))
         found.append(labels.where("upstream = downstream").selectExpr("node", "upstream AS component"))

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchline.operators.frames import named, union_all
 from vouchline.operators.graph.anchors import tie_to_anchors
+from vouchline.operators.graph.bypass import add_costs, bypass_thin_nodes
 from vouchline.operators.joins import join
-from vouchline.sources.scratch import ScratchTable
+from vouchline.sources.scratch import ScratchTable, materialize
+
+# Most searches end within this many passes. Only longer ones are worth shortening the graph for.
+_SHORT_SEARCH = 8
 
 
 def nearest_roots(edges: DataFrame) -> DataFrame:
@@ -25,31 +31,43 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
 
 
 def _search_junctions(routes: DataFrame) -> DataFrame:
-    """The ``best`` depth and root of each reachable junction, passing on only what improved."""
-    onward = routes.where("kind = 'junction'")
-    reached = (
-        routes.where("kind = 'root'")
-        .groupBy("junction")
-        .agg(F.expr("min(struct(length AS depth, anchor AS root)) AS best"))
-        .selectExpr("junction AS anchor", "best", "true AS improved")
+    """The ``best`` depth and root of each reachable junction, which is named as an ``anchor``."""
+    edges = materialize(
+        routes.groupBy(*named(src="if(kind = 'junction', anchor, NULL)", dst="junction"))
+        .agg(*named(cost="min(struct(length AS depth, if(kind = 'root', anchor, NULL) AS root))"))
+        .where("NOT src <=> dst")
     )
-    previous = None
-    while True:
-        offers = join(onward, reached.where("improved"), "anchor", "inner").selectExpr(
-            "junction AS anchor", "struct(best.depth + length AS depth, best.root) AS offer"
-        )
-        step = ScratchTable(
-            union_all([reached, offers])
-            .groupBy("anchor")
-            .agg(
-                *named(
-                    best="least(min(best), min(offer))",
-                    improved="coalesce(min(offer) < min(best), min(best) IS NULL)",
-                )
-            ),
-            counted=F.col("improved"),
-            replaces=previous,
-        )
-        reached, previous = step.rows, step
-        if not step.count:
-            return reached.select("anchor", "best")
+    reached = _spread(edges, _SHORT_SEARCH)
+    if reached is None:
+        core, passes = bypass_thin_nodes(edges)
+        reached = materialize(_spread(core))
+        for removed in passes:
+            entering = removed.where("enters").selectExpr("neighbour AS src", "node AS dst", "cost")
+            settled = _best([_starts(entering), _offers(entering, reached)])
+            reached = reached.unionByName(materialize(settled))
+    return reached.withColumnRenamed("node", "anchor")
+
+
+def _spread(edges: DataFrame, max_passes: float = math.inf) -> DataFrame | None:
+    """Search outwards from the roots, writing only what improved. None if the passes do not suffice."""
+    improved = [ScratchTable(_starts(edges))]
+    while improved[-1].count:
+        if len(improved) > max_passes:
+            return None
+        known = _best([step.rows for step in improved]).withColumnRenamed("best", "known")
+        offers = join(_best([_offers(edges, improved[-1].rows)]), known, "node")
+        improved.append(ScratchTable(offers.where("known IS NULL OR best < known").drop("known")))
+    return _best([step.rows for step in improved])
+
+
+def _starts(edges: DataFrame) -> DataFrame:
+    return edges.where("src IS NULL").selectExpr("dst AS node", "cost AS best")
+
+
+def _offers(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    onward = join(edges, reached.withColumnRenamed("node", "src"), "src", "inner")
+    return onward.select(*named(node="dst", best=add_costs("best", "cost")))
+
+
+def _best(candidates: list[DataFrame]) -> DataFrame:
+    return union_all(candidates).groupBy("node").agg(F.min("best").alias("best"))
