@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.odd_tables import odd_tables
-from tests.rows import check, payment, referral, write_tables
+from tests.rows import check, frame, payment, referral, write_tables
 from vouchline import jobs
 from vouchline.expected import expected_sql
 from vouchline.schema import LEADS, LOGS, PAYMENTS, REFERRALS
 from vouchline.sources.storage import Storage
-from vouchline.streaming.referrals import matches_table, start_payment_matching
+from vouchline.streaming.referrals import match_batch, matches_table, start_payment_matching
 from vouchline.streaming.runner import read_arrivals
 
 # Each job, the tables that it reads as streams and the statement of its result.
@@ -68,6 +68,28 @@ def test_a_late_check_joins_two_sessions(spark, tmp_path):
         arrive("02:40:00", "02:10:00"),
         [("r1", datetime(2025, 3, 9, 2, 10), datetime(2025, 3, 9, 3, 10), 3, 3)],
     )
+    assert spark.read.parquet(str(tmp_path / "output/retry_slots/table_version=2")).count() == 1
+
+
+def test_a_late_row_touches_only_its_own_periods_of_a_long_history(spark, tmp_path):
+    def arrive(batch_id: int, *events: tuple) -> None:
+        schema = "transaction_id string, referral_id string, happened_at timestamp_ntz"
+        match_batch(frame(spark, events, schema), batch_id, str(tmp_path))
+
+    def start_of(period: int) -> datetime:
+        return datetime(1970, 1, 1) + timedelta(days=31 * period)
+
+    for batch_id in range(4):
+        arrive(batch_id, *(("t1", f"r{period}", start_of(period)) for period in range(batch_id, 20, 4)))
+    history = tmp_path / "payment_match_history"
+    files_before = set(history.rglob("*.parquet"))
+    for file in files_before:
+        if file.parent.name not in ("table_part=2", "table_part=3", "table_part=4"):
+            file.write_text("spoiled for the test, so that reading it would fail")
+    arrive(4, ("t1", None, start_of(3) + timedelta(seconds=5)), ("t1", "new", start_of(30)))
+    assert_same_rows(matches_table(spark, str(tmp_path)).read().select("referral_id", "lag_seconds"), [("r3", 5.0)])
+    added = set(history.rglob("*.parquet")) - files_before
+    assert {file.parent.name for file in added} == {"table_part=3", "table_part=30"}
 
 
 def test_a_running_query_outlives_batches_without_usable_rows(spark, tmp_path):

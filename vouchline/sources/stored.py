@@ -7,8 +7,8 @@ table readable, and nothing is ever overwritten. A table takes one writer at a t
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 
 from vouchline.operators.frames import empty_frame
 from vouchline.operators.joins import join
-from vouchline.sources.storage import Storage, child
+from vouchline.sources.storage import Storage, child, literal_path
 
 _VERSION = "table_version"
+_PART = "table_part"
 _MARKER = "_COMPLETE_"
 _ALL_ROWS, _SOME_KEYS = "all-rows", "some-keys"
 
@@ -34,7 +35,11 @@ class _Versions:
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
         self._spark, self._path, self._storage = spark, path, Storage(spark)
-        self._no_rows = empty_frame(spark, schema).withColumn(_VERSION, F.lit(0))
+        self._schema = schema
+
+    @cached_property
+    def _no_rows(self) -> DataFrame:
+        return empty_frame(self._spark, self._schema).withColumn(_VERSION, F.lit(0))
 
     def complete(self) -> dict[int, str]:
         """The label of every complete version, oldest first."""
@@ -42,20 +47,23 @@ class _Versions:
         found = (marker.path.rsplit("/", 2)[1:] for marker in markers)
         return dict(sorted((_number(folder), name.removeprefix(_MARKER)) for folder, name in found))
 
-    def add(self, rows: DataFrame, label: str) -> int:
+    def add(self, rows: DataFrame, label: str, split_by: str | None = None) -> int:
         started = self._storage.matches(self._path, f"{_VERSION}=*")
         version = max((_number(folder.name) for folder in started), default=0) + 1
-        rows.select(*self._no_rows.columns[:-1]).write.parquet(self._folder(version))
-        self._storage.touch(child(self._folder(version), _MARKER + label))
+        rows = rows.select(*self._no_rows.columns[:-1])
+        if split_by:
+            rows = rows.withColumn(_PART, F.col(split_by)).hint("rebalance", _PART)
+        rows.write.parquet(self.folder(version), partitionBy=_PART if split_by else None)
+        self._storage.touch(child(self.folder(version), _MARKER + label))
         return version
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         if not versions:
             return self._no_rows
         reader = self._spark.read.schema(self._no_rows.schema).option("basePath", self._path)
-        return reader.parquet(*map(self._folder, versions))
+        return reader.parquet(*map(self.folder, versions))
 
-    def _folder(self, version: int) -> str:
+    def folder(self, version: int) -> str:
         return child(self._path, f"{_VERSION}={version}")
 
 
@@ -112,22 +120,70 @@ class KeyedTable:
 
 
 class BatchTable:
-    """A table that a stream appends to, and that holds each micro-batch exactly once."""
+    """A table that a stream appends to, and that holds each micro-batch exactly once.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
-        self._versions = _Versions(spark, path, schema)
+    Every ``merge_every`` batches are also stored as one run, as many runs as a longer one, and so on.
+    The runs that make up a history follow from its length, so it is read from a few folders without
+    listing the others. With ``split_by``, an integer column, each value can be read alone.
+    """
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """All complete batches, or those with an id ``before`` the given one."""
-        labels = self._versions.complete()
-        chosen = [version for version, batch_id in labels.items() if int(batch_id) < before]
-        return self._versions.read(chosen).drop(_VERSION)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | str,
+        split_by: str | None = None,
+        merge_every: int = 16,
+    ):
+        self._spark, self._path, self._storage = spark, path, Storage(spark)
+        self._schema, self._split_by, self._merge_every = schema, split_by, merge_every
+
+    def read(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """All complete batches, or those with an id ``before`` the given one; all rows, or some ``parts``."""
+        if before is None:
+            runs = self._storage.matches(self._path, "batches_*")
+            before = max((int(run.name.rpartition("_")[2]) + 1 for run in runs), default=0)
+        length = 1
+        while length < before:
+            length *= self._merge_every
+        folders = list(self._folders(range(length), before))
+        if parts is not None:
+            found = (part for folder in folders for part in self._storage.matches(folder, f"{_PART}=*"))
+            folders = [part.path for part in found if int(part.name.partition("=")[2]) in parts]
+        return self._rows_in(folders)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless an earlier attempt completed it, and return it as stored."""
-        label = str(batch_id)
-        stored = [version for version, known in self._versions.complete().items() if known == label]
-        if stored:
+        end = batch_id + 1
+        batch = range(batch_id, end)
+        if not self._store_once(batch, rows):
             # A stateful stream saves its state only when all rows of the batch are consumed.
             rows.write.format("noop").mode("append").save()
-        return self._versions.read(stored or [self._versions.add(rows, label)]).drop(_VERSION)
+        length = self._merge_every
+        while end % length == 0:
+            run = range(end - length, end)
+            self._store_once(run, self._rows_in(list(self._folders(run, end))))
+            length *= self._merge_every
+        return self._rows_in(list(self._folders(batch, end)))
+
+    def _store_once(self, run: range, rows: DataFrame) -> bool:
+        attempts = self._attempts(run)
+        if is_new := not attempts.complete():
+            attempts.add(rows, _ALL_ROWS, self._split_by)
+        return is_new
+
+    def _folders(self, run: range, before: int) -> Iterator[str]:
+        """The fewest complete folders that hold a run's batches up to a limit."""
+        if run.stop <= before and (complete := self._attempts(run).complete()):
+            yield self._attempts(run).folder(min(complete))
+        elif step := len(run) // self._merge_every:
+            for start in range(run.start, min(run.stop, before), step):
+                yield from self._folders(range(start, start + step), before)
+
+    def _attempts(self, run: range) -> _Versions:
+        return _Versions(self._spark, child(self._path, f"batches_{run[0]}_{run[-1]}"), self._schema)
+
+    def _rows_in(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*map(literal_path, folders), recursiveFileLookup=True)

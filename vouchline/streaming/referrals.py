@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from vouchline.functions.clock import period_number, seconds_between
 from vouchline.operators.cleaning import usable_rows
 from vouchline.operators.frames import union_all
-from vouchline.operators.joins import join
+from vouchline.operators.joins import join_all_matches, matching
 from vouchline.plans.validation.enrichment import judge_with
 from vouchline.plans.validation.lookups import Lookups, narrowed_to
 from vouchline.plans.validation.rules import AS_OF, DEFAULT_POLICY, Policy
 from vouchline.schema import PAID, PAYMENTS, REFERRALS, REPORT_COLUMNS, cleaned_columns, ddl
 from vouchline.sources.exports import Tables, read_tables
-from vouchline.sources.scratch import output_folder
+from vouchline.sources.scratch import materialize, output_folder, scratch_scope
 from vouchline.sources.storage import child
 from vouchline.sources.stored import BatchTable
 from vouchline.streaming.runner import first_arrivals, read_arrivals, start
@@ -50,8 +50,9 @@ def start_validation(
 
     def store(new_rows: DataFrame, batch_id: int) -> None:
         referrals = seen.append(new_rows, batch_id)
-        lookups = Lookups.of_all_versions(narrowed_to(referrals, tables))
-        report.append(judge_with(referrals, lookups, policy), batch_id)
+        with scratch_scope():
+            lookups = Lookups.of_all_versions(narrowed_to(referrals, tables))
+            report.append(judge_with(referrals, lookups, policy), batch_id)
 
     writer = first_arrivals(usable_rows(raw_referrals, REFERRALS)).writeStream.foreachBatch(store)
     return start(writer, output_dir, "streamed_report", every)
@@ -74,19 +75,6 @@ def start_payment_matching(
     both feeds go into one stored history, in which a payment is an event without a referral id, and
     each batch is joined with the part of it that is near enough in time.
     """
-    spark = raw_referrals.sparkSession
-    schema = "transaction_id string, referral_id string, happened_at timestamp_ntz, period bigint"
-    history = BatchTable(spark, child(output_dir, "payment_match_history"), schema)
-    matches = matches_table(spark, output_dir)
-
-    def store(new_rows: DataFrame, batch_id: int) -> None:
-        period = period_number(F.col("happened_at"), MATCH_WINDOW_SECONDS)
-        new = history.append(new_rows.withColumn("period", period), batch_id)
-        first, last = new.agg(F.min("period") - 1, F.max("period") + 1).first()
-        old = history.read(before=batch_id).where(F.col("period").between(first, last))
-        found = _match(new, old.unionByName(new)).unionByName(_match(old, new))
-        matches.append(found, batch_id)
-
     referred = usable_rows(raw_referrals, REFERRALS).where("transaction_id IS NOT NULL")
     paid = usable_rows(raw_payments, PAYMENTS).where(F.col("transaction_status") == PAID)
     events = union_all(
@@ -95,10 +83,26 @@ def start_payment_matching(
             paid.selectExpr("transaction_id", "transaction_at AS happened_at"),
         ]
     )
-    writer = first_arrivals(events).writeStream.foreachBatch(store)
+    writer = first_arrivals(events).writeStream.foreachBatch(lambda new, batch_id: match_batch(new, batch_id, output_dir))
     return start(writer, output_dir, "payment_matches", every)
 
 
+def match_batch(events: DataFrame, batch_id: int, output_dir: str) -> None:
+    """Add new events to the history and store their matches. Only the periods next to theirs are read."""
+    spark = events.sparkSession
+    schema = "transaction_id string, referral_id string, happened_at timestamp_ntz, period bigint"
+    history = BatchTable(spark, child(output_dir, "payment_match_history"), schema, split_by="period")
+    period = period_number(F.col("happened_at"), MATCH_WINDOW_SECONDS)
+    new = history.append(events.withColumn("period", period), batch_id)
+    # All readable times together span fewer than 120,000 periods.
+    touched = new.select("period").distinct().collect()
+    old = history.read(before=batch_id, parts={row.period + step for row in touched for step in (-1, 0, 1)})
+    with scratch_scope():
+        relevant = materialize(matching(old, new, "transaction_id"))
+        found = _match(new, relevant.unionByName(new)).unionByName(_match(relevant, new))
+        matches_table(spark, output_dir).append(found, batch_id)
+
+
 def _match(with_referrals: DataFrame, with_payments: DataFrame) -> DataFrame:
     """Pair the referrals among some events with the payments among others.
 
@@ -116,7 +120,7 @@ def _match(with_referrals: DataFrame, with_payments: DataFrame) -> DataFrame:
     )
     lag = seconds_between(F.col("referral_at"), F.col("transaction_at"))
     return (
-        join(referrals, payments, ["transaction_id", "period"], "inner")
+        join_all_matches(referrals, payments, ["transaction_id", "period"], "inner")
         .where((lag > 0) & (lag <= MATCH_WINDOW_SECONDS))
         .withColumn("lag_seconds", lag.cast("double"))
     )

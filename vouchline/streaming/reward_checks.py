@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from vouchline.functions.clock import period_number, seconds_between
 from vouchline.operators.cleaning import convert_types, usable_rows
 from vouchline.operators.frames import keep_rows, named
-from vouchline.operators.joins import matching
 from vouchline.schema import LOGS, cleaned_columns, ddl
 from vouchline.sources.scratch import output_folder
 from vouchline.sources.storage import child
@@ -60,29 +59,25 @@ def start_grant_state(raw_log: DataFrame, output_dir: str, every: str | None = N
     return start(updating(table, state), output_dir, "grant_state", every)
 
 
-def sessions_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table that ``start_retry_sessions`` keeps, with one row per session."""
-    return KeyedTable(spark, child(output_dir, "retry_sessions"), _SESSION_SCHEMA, [_REFERRAL])
+def slots_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that ``start_retry_sessions`` keeps: the part of a session that falls in each slot."""
+    schema = f"{_SESSION_SCHEMA}, slot bigint"
+    return KeyedTable(spark, child(output_dir, "retry_slots"), schema, [_REFERRAL, "slot"])
+
+
+def read_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """One row per session, as of the last complete batch."""
+    return join_slots(slots_table(spark, output_dir).read())
 
 
 def start_retry_sessions(raw_log: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Group each referral's checks into sessions that end after a silence of over 30 minutes.
 
     Session windows would need a watermark and send a whole retry storm to one task. The stream
-    instead counts checks in fixed slots as long as the gap, inside which a session cannot break,
-    and each batch joins up the slots of the referrals that it touched. A late check can thus merge
-    two sessions, and a referral never has more than one row per slot.
+    instead counts checks in fixed slots as long as the gap, inside which a session cannot break. A batch
+    writes only the slots that it changed, and ``read_sessions`` joins them up. A late check thus merges
+    two sessions without either being rewritten.
     """
-    spark = raw_log.sparkSession
-    sessions = sessions_table(spark, output_dir)
-    slots = KeyedTable(
-        spark, child(output_dir, "retry_slots"), f"{_SESSION_SCHEMA}, slot bigint", [_REFERRAL, "slot"]
-    )
-
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        touched = slots.replace_keys(changed)
-        sessions.replace_keys(join_slots(matching(slots.read(), touched, _REFERRAL)))
-
     timed = keep_rows(convert_types(raw_log), F.isnotnull(_REFERRAL) & F.isnotnull("created_at"))
     counted = (
         first_arrivals(timed)
@@ -96,7 +91,7 @@ def start_retry_sessions(raw_log: DataFrame, output_dir: str, every: str | None
             )
         )
     )
-    writer = counted.writeStream.outputMode("update").foreachBatch(store)
+    writer = updating(slots_table(raw_log.sparkSession, output_dir), counted)
     return start(writer, output_dir, "retry_sessions", every)
 
 
@@ -142,4 +137,4 @@ def stream_retry_sessions(
     """Group reward checks into sessions as they arrive, to expose retry storms."""
     folder = output_folder(spark, output_dir, "retry-sessions")
     start_retry_sessions(read_arrivals(spark, data_dir, LOGS), folder).awaitTermination()
-    return sessions_table(spark, folder).read()
+    return read_sessions(spark, folder)
