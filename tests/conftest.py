@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.odd_tables import odd_measurements, odd_tables
+from tests.odd_tables import odd_measurements, odd_snapshot_times, odd_tables
 from tests.rows import write_tables
 
 
@@ -51,7 +51,8 @@ def large_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(), lineitem=odd_measurements())
+    others = {"lineitem": odd_measurements(), "user_log_times": odd_snapshot_times()}
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(), **others)
 
 
 @pytest.fixture

@@ -121,6 +121,16 @@ def odd_tables(seed: int = 7) -> dict[str, Rows]:
     }
 
 
+def odd_snapshot_times() -> Rows:
+    """Times for most snapshot ids: repeated, shared, unreadable, and at or just after referral times."""
+    pick = random.Random(7).choice
+    times = [str(moment + timedelta(seconds=step)) for moment in _MOMENTS for step in (0, 0, 0.25)]
+    return [
+        {"user_log_id": pick([None, *range(-2, 14)]), "snapshot_at": pick([*times, None, "soon"])}
+        for _ in range(26)
+    ]
+
+
 def odd_measurements() -> Rows:
     """A table without cleaning rules, holding NaN, both zeros and a time that Denver skips."""
     pick = random.Random(7).choice

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, bag, run_sql
 from tests.odd_tables import odd_tables
-from tests.rows import frame, programme, referral, tables_of, write_tables
+from tests.rows import frame, member, programme, referral, tables_of, write_tables
 from vouchline import jobs
 from vouchline.expected import expected_sql
 from vouchline.plans.maintenance.backfill import MONTH, MonthlyReport, backfill
@@ -54,6 +54,17 @@ def test_a_batch_table_holds_each_batch_once(spark, tmp_path):
     assert_same_rows(table.read(before=1), [("a", 0)])
 
 
+def test_many_batches_are_read_from_a_few_merged_runs(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), SCHEMA, split_by="value", merge_every=3)
+    rows = [(str(batch_id), batch_id % 2) for batch_id in range(13)]
+    for batch_id, row in enumerate(rows):
+        table.append(frame(spark, [row], SCHEMA), batch_id)
+    runs = {Path(file).parents[2].name for file in table.read().inputFiles()}
+    assert runs == {"batches_0_8", "batches_9_11", "batches_12_12"}
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.read(before=8, parts={1}), rows[1:8:2])
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_replaced(spark):
     first = ScratchTable(spark.range(5), counted=F.col("id") > 1)
     folder = Path(first.rows.inputFiles()[0].removeprefix("file://")).parent
@@ -156,3 +167,24 @@ def test_rebuilding_a_month_that_lost_its_referrals_leaves_no_stale_rows(spark,
     backfill(target, tables_of(spark, user_referrals=[january, february]))
     assert backfill(target, tables_of(spark, user_referrals=[january]), rebuild=[date(2025, 2, 1)]) == []
     assert_same_rows(target.read().select("referral_id"), [("kept",)])
+
+
+def test_a_stopped_erasure_can_be_repeated_and_leaves_no_copy(spark, tmp_path, monkeypatch, caplog):
+    data_dir, output = tmp_path / "data", tmp_path / "output"
+    members = [member("gone", phone_number="old"), member("gone", id=2, is_deleted="true"), member(name="Stays")]
+    referrals = [referral(referee_phone="old"), referral(), referral("r2", referrer_id="gone", referee_name="Guest")]
+    write_tables(data_dir, user_logs=members, user_referrals=referrals)
+    raw_files = files_in(data_dir)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr("vouchline.plans.maintenance.erasure.log.info", stop)
+        jobs.erase_deleted_members(spark, str(data_dir), str(output))
+    with caplog.at_level("INFO", "vouchline"):
+        rows = jobs.erase_deleted_members(spark, str(data_dir), str(output))
+    assert_same_rows(rows.select("person_name"), [("Stays",), ("Guest",), *[(None,)] * 4])
+    assert "erased 2 rows of user_logs" in caplog.text and "erased 2 rows of user_referrals" in caplog.text
+    assert files_in(output) == {Path(file.removeprefix("file://")) for file in rows.inputFiles()}
+    assert files_in(data_dir) == raw_files

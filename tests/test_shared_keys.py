@@ -49,7 +49,8 @@ def test_any_number_of_keys_can_be_split(spark, tiny_tasks):
     assert joined.groupby("key").task.nunique().median() >= 4
 
 
-def test_clocks_of_a_placeholder_id_are_compared_as_if_all_were_paired(spark, tmp_path):
+@pytest.mark.parametrize("name", ["timezone_sensitive_referrals", "verdict_history"])
+def test_a_placeholder_id_fares_as_if_all_its_rows_were_paired(spark, tmp_path, name):
     # Clocks going back in Denver, on Lord Howe and in Havana at a month end, going forward, and month ends.
     edges = [datetime(2025, 11, 2, 8), datetime(2025, 4, 5, 15), datetime(2020, 11, 1, 5), datetime(2025, 3, 9, 9)]
     edges += [datetime(2025, 5, 31, 17), datetime(2025, 6, 1), datetime(2024, 10, 31, 21)]
@@ -62,8 +63,7 @@ def test_clocks_of_a_placeholder_id_are_compared_as_if_all_were_paired(spark, tm
         + [payment(transaction_at=time, timezone_transaction=zone) for time in times for zone in zones],
     )
     data_dir = write_tables(tmp_path, **rows)
-    found = jobs.timezone_sensitive_referrals(spark, data_dir)
-    assert_matches_sql(found, data_dir, expected_sql("timezone_sensitive_referrals"))
+    assert_matches_sql(getattr(jobs, name)(spark, data_dir), data_dir, expected_sql(name))
 
 
 def test_64_million_pairs_are_judged_and_measured_without_being_made(spark, tmp_path):

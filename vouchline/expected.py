@@ -31,6 +31,18 @@ _SHORTHANDS = {
     "local": """timezone(CASE WHEN $2 IN (SELECT zone FROM known_zones) THEN $2 END,
         timezone('UTC', $1))""",
     "month": "date_trunc('month', $1)::DATE",
+    "verdict": """CASE
+        WHEN referral_status = 'Berhasil' THEN reward_value > 0
+            AND transaction_status = 'PAID'
+            AND transaction_type = 'NEW'
+            AND paid > referred
+            AND date_trunc('month', paid) = date_trunc('month', referred)
+            AND referrer_membership_expired >= $1
+            AND NOT referrer_is_deleted
+            AND referee_reward_granted
+        WHEN referral_status IN ('Menunggu', 'Tidak Berhasil') THEN reward_value = 0
+            AND (paid < referred OR transaction_status = 'PAID' AND paid > referred) IS NOT TRUE
+    END IS TRUE""",
     "percent": """(($1 * 2000000 + $2) // (2 * $2)
         - (($1 * 2000000 + $2) % (4 * $2) = 2 * $2)::INT)::DOUBLE / 10000""",
     "cells": """SELECT '$1' AS table_name, *

@@ -24,6 +24,7 @@ from vouchline.plans.cleaning.tables import (
 from vouchline.plans.estimates.exports import approx_hot_keys, approx_raw_profile
 from vouchline.plans.estimates.referrals import approx_payment_lag, approx_referee_reach
 from vouchline.plans.maintenance.backfill import backfill_report_by_month
+from vouchline.plans.maintenance.erasure import erase_deleted_members
 from vouchline.plans.maintenance.upsert import upsert_referrals
 from vouchline.plans.models.forecast import forecast_daily_referrals
 from vouchline.plans.models.predictions import predict_referral_success, score_leads
@@ -67,7 +68,9 @@ from vouchline.plans.validation.comparisons import (
     legacy_verdict_diff,
     timezone_sensitive_referrals,
 )
+from vouchline.plans.validation.history import verdict_history
 from vouchline.plans.validation.lookups import first_lead_rows
+from vouchline.plans.validation.membership import membership_at_referral_time
 from vouchline.plans.validation.report import (
     current_referral_report,
     enrich_referrals,
@@ -108,6 +111,7 @@ __all__ = [
     "conversion_cohorts",
     "current_referral_report",
     "enrich_referrals",
+    "erase_deleted_members",
     "export_report_csv",
     "first_lead_rows",
     "forecast_daily_referrals",
@@ -123,6 +127,7 @@ __all__ = [
     "linked_referral_clusters",
     "load_csv_folders",
     "member_history",
+    "membership_at_referral_time",
     "monthly_profile_drift",
     "normalize_csv_headers",
     "orphan_key_audit",
@@ -165,4 +170,5 @@ __all__ = [
     "validate_each_delivery",
     "validate_referrals",
     "validation_summary",
+    "verdict_history",
 ]

@@ -62,11 +62,18 @@ def _write_and_audit(typed: DataFrame, name: str, path: str) -> dict[str, object
     return {"table_name": name, "column_count": len(columns), **figures}
 
 
+def cleaned_folder(spark: SparkSession, data_dir: str, output_dir: str) -> str:
+    """Where the cleaned tables go. Raises ``ValueError`` if they would replace their own input."""
+    folder = child(output_dir, CLEANED_FOLDER)
+    if Storage(spark).is_same(str(data_dir), folder):
+        raise ValueError(f"the cleaned tables would replace their own input, {data_dir}")
+    return folder
+
+
 def clean_all_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the seven exports, store them for later jobs and audit what each one lost."""
     folder = output_folder(spark, output_dir, "cleaning")
-    if Storage(spark).is_same(str(data_dir), child(folder, CLEANED_FOLDER)):
-        raise ValueError(f"the cleaned tables would replace their own input, {data_dir}")
+    cleaned_folder(spark, data_dir, folder)
     return store_cleaned(read_tables(spark, data_dir), folder)
 
 

@@ -46,16 +46,5 @@ joined AS (
 )
 SELECT
     * EXCLUDE (referred, paid),
-    CASE
-        WHEN referral_status = 'Berhasil' THEN reward_value > 0
-            AND transaction_status = 'PAID'
-            AND transaction_type = 'NEW'
-            AND paid > referred
-            AND @month(paid) = @month(referred)
-            AND referrer_membership_expired >= TIMESTAMP '2025-12-09'
-            AND NOT referrer_is_deleted
-            AND referee_reward_granted
-        WHEN referral_status IN ('Menunggu', 'Tidak Berhasil') THEN reward_value = 0
-            AND (paid < referred OR transaction_status = 'PAID' AND paid > referred) IS NOT TRUE
-    END IS TRUE AS is_business_logic_valid
+    @verdict(TIMESTAMP '2025-12-09') AS is_business_logic_valid
 FROM joined

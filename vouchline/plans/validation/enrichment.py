@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +36,14 @@ _NEEDS_ZONE = {
 }
 
 
-def enrich(referrals: DataFrame, lookups: Lookups, lead_key: str) -> DataFrame:
+def enrich(referrals: DataFrame, lookups: Lookups, lead_key: str, carried: Sequence[str] = ()) -> DataFrame:
     """One row for each referral row and combination of its matches in the lookups.
 
     What is unknown counts against the referral: no reward, no grant, and a referrer who is both
-    deleted and long expired. ``lead_key`` is the column that names a lead referral's lead.
+    deleted and long expired. ``lead_key`` is the column that names a lead referral's lead. Of other
+    columns than a referral's own, only the ``carried`` ones stay.
     """
-    rows, sources = referrals.select(*RAW_COLUMNS[REFERRALS]), lookups.log_sources
+    rows, sources = referrals.select(*RAW_COLUMNS[REFERRALS], *carried), lookups.log_sources
     # Where the logs name the lead, their narrow rows are shuffled to it rather than the referrals.
     if lead_key in rows.columns:
         rows = lookups.with_lead(rows, lead_key)

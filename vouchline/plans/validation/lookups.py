@@ -35,7 +35,7 @@ _PAYMENT = (
     "timezone_transaction",
     "transaction_type",
 )
-_REFERRER = (
+REFERRER_COLUMNS = (
     "user_id AS referrer_id",
     "membership_expired_date AS referrer_membership_expired",
     "is_deleted AS referrer_is_deleted",
@@ -66,7 +66,7 @@ class Lookups:
             statuses=tables.cleaned(STATUSES).selectExpr(*_STATUS),
             rewards=tables.cleaned(REWARDS).selectExpr(*_REWARD),
             payments=tables.cleaned(PAYMENTS).selectExpr(*_PAYMENT),
-            referrers=tables.usable(MEMBERS).selectExpr(*_REFERRER).distinct(),
+            referrers=tables.usable(MEMBERS).selectExpr(*REFERRER_COLUMNS).distinct(),
             log_sources=tables.usable(LOGS).selectExpr(*_LOG_SOURCE).distinct(),
             grants=granted_checks(tables.usable(LOGS)),
             leads=first_entries(tables.usable(LEADS)),
@@ -84,7 +84,7 @@ class Lookups:
             statuses=latest(STATUSES, "id", "created_at").selectExpr(*_STATUS),
             rewards=latest(REWARDS, "id", "created_at").selectExpr(*_REWARD),
             payments=latest(PAYMENTS, "transaction_id", "transaction_at").selectExpr(*_PAYMENT),
-            referrers=latest(MEMBERS, "user_id", "id").selectExpr(*_REFERRER),
+            referrers=latest(MEMBERS, "user_id", "id").selectExpr(*REFERRER_COLUMNS),
             log_sources=latest_per_key(sources.dropna(), "referral_id", "source_transaction_id"),
             grants=granted_checks(tables.usable(LOGS)),
             leads=first_entries(tables.usable(LEADS)),

@@ -47,7 +47,7 @@ _FACTS = {
     "after": "local_transaction_at > local_referral_at",
     "before": "local_transaction_at < local_referral_at",
     "same_month": "transaction_month = referral_month",
-    "membership_active": "referrer_membership_expired >= TIMESTAMP_NTZ '{as_of}'",
+    "membership_active": "referrer_membership_expired >= CAST({day} AS TIMESTAMP_NTZ)",
     "not_deleted": "NOT referrer_is_deleted",
     "granted": "referee_reward_granted",
 }
@@ -86,13 +86,15 @@ REJECTING_RULES = {
 RULES = {**ACCEPTING_RULES, **REJECTING_RULES}
 
 
-def judge(localized: DataFrame, as_of: date) -> DataFrame:
+def judge(localized: DataFrame, as_of: date | None) -> DataFrame:
     """Add one boolean column for each fact, one for each rule, and the verdict.
 
-    A row is valid if some rule accepts it and none rejects it.
+    A row is valid if some rule accepts it and none rejects it. Memberships are judged on ``as_of``, or
+    without one on the UTC day of each referral.
     """
+    day = f"DATE '{as_of.isoformat()}'" if as_of else "date(referral_at)"
     facts = {
-        name: F.expr(f"coalesce({test.format(as_of=as_of.isoformat())}, false)")
+        name: F.expr(f"coalesce({test.format(day=day)}, false)")
         for name, test in _FACTS.items()
     }
     verdict = f"({' OR '.join(ACCEPTING_RULES)}) AND NOT ({' OR '.join(REJECTING_RULES)})"

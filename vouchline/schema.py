@@ -14,6 +14,7 @@ LEADS = "lead_log"
 REWARDS = "referral_rewards"
 STATUSES = "user_referral_statuses"
 UPLOADS = "csv_uploads"
+SNAPSHOT_TIMES = "user_log_times"
 
 # The columns of each raw export, in table order, with the type they arrive in.
 RAW_COLUMNS: dict[str, dict[str, str]] = {
