@@ -32,6 +32,11 @@ LAYOUTS = {
     "teasers": f"<article>{STORY}</article><article><h2>Next</h2><p>{prose(5, 15)}</article>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div></form>",
     "unclosed menu": f"<nav><ul>{LINKS}<article>{STORY}</article><footer>{CHATTER}",
+    "boxed paragraphs": f"<div><div><h1>{BLOCKS[0]}</h1></div></div>"
+    + "".join(f"<div class=box><div><p>{block}</div></div><div><img></div>" for block in BLOCKS[1:])
+    + "<div class=end><div><p>Imprint</div></div>",
+    "unmarked comments": f"<div><div class=a>{STORY}</div></div>" + f"<div><div class=b><p>{CHATTER}</div></div>" * 3,
+    "main in a wrapper": f'Skip<div class="content-sidebar-wrap"><main>{STORY}</main><div>{CHATTER}</div></div>',
     "hidden": f'<div hidden>{CHATTER}</div>{STORY}<p style="display: none">{CHATTER}</p><svg/>',
 }
 
@@ -66,8 +71,12 @@ def test_hostile_markup_takes_linear_time(unit):
 
 def test_surges_and_dives():
     weights = np.array([5, 0, 0, 0, 9, 200, 0, 0, 7, 0, 0, 0, 125, 0, 0, 0, 60, 0])
-    assert text_regions(weights, LineBlocks()) == [(4, 9), (12, 13)]
-    assert text_regions(weights, LineBlocks(min_region_share=0.7)) == [(4, 9)]
+    assert text_regions(weights, LineBlocks()) == [
+        (slice(0, 1), False),
+        (slice(4, 9), True),
+        (slice(12, 13), True),
+        (slice(16, 17), False),
+    ]
 
 
 def test_sample_gives_each_article(spark, sample_dir):

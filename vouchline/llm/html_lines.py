@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -27,7 +28,7 @@ _FURNITURE_WORDS = frozenset(
 )
 # A name that starts with one of these describes the layout around an element, as in "has-sidebar".
 _LAYOUT_WORDS = frozenset("has no with without category tag".split())
-_NEVER_FURNITURE = frozenset(("html", "body", "main"))
+_NEVER_FURNITURE = frozenset(("html", "body"))
 # Start tags that end an open element whose end tag may be left out.
 _ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDS |= {"tr": ("td", "th", "tr"), "a": ("a",)}
@@ -49,7 +50,12 @@ class Line(NamedTuple):
 
     text: str = ""
     link_chars: int = 0
-    is_heading: bool = False
+    heading: str = ""
+    """The tag of the heading that it is in, if any."""
+
+    style: int = 0
+    """A checksum of the tags and classes around it, which the paragraphs of one text share."""
+
     standing: int = 0
     """2 inside an article, 1 elsewhere in the page's main part, and 0 outside both."""
 
@@ -60,7 +66,8 @@ class _Element(NamedTuple):
     name: str = ""
     is_furniture: bool = False
     is_link: bool = False
-    is_heading: bool = False
+    heading: str = ""
+    style: int = 0
     standing: int = 0
 
 
@@ -78,7 +85,7 @@ def page_lines(page: str, trust_wrappers: bool = False) -> list[Line]:
         if text := " ".join("".join(part for part, _ in pending).split()):
             inside = next(element for part, element in pending if part.strip())
             link_chars = sum(len(" ".join(part.split())) for part, element in pending if element.is_link)
-            lines.append(Line(text, link_chars, inside.is_heading, inside.standing))
+            lines.append(Line(text, link_chars, inside.heading, inside.style, inside.standing))
         pending.clear()
 
     def close(name: str) -> _Element:
@@ -106,7 +113,7 @@ def page_lines(page: str, trust_wrappers: bool = False) -> list[Line]:
             while stack[-1].name in _ENDS.get(name, ()):
                 close(stack[-1].name)
             if name not in _VOID and not _SELF_CLOSING.search(attributes):
-                outer, inner = stack[-1], _open(name, attributes, stack[-1], trust_wrappers)
+                outer, inner = stack[-1], _open(name, attributes, stack[-1], len(lines), trust_wrappers)
                 stack.append(inner)
                 open_names[name] += 1
         if name in _CONTAINERS and not inner.is_furniture:
@@ -126,7 +133,7 @@ def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
     yield page[reached:], False, "", ""
 
 
-def _open(name: str, attributes: str, parent: _Element, trust_wrappers: bool) -> _Element:
+def _open(name: str, attributes: str, parent: _Element, line_no: int, trust_wrappers: bool) -> _Element:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     marks = {name} & _FURNITURE
     for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
@@ -135,16 +142,18 @@ def _open(name: str, attributes: str, parent: _Element, trust_wrappers: bool) ->
             marks |= _FURNITURE_WORDS.intersection(words)
     if parent.standing == 2 or name in _HEADINGS:
         marks.discard("header")
-    if trust_wrappers:
-        marks.discard("form")
     is_article = name == "article" or values.get("itemprop") == "articleBody"
-    standing = 2 if is_article else int(name == "main" or values.get("role") == "main")
+    is_main = name == "main" or values.get("role") == "main"
+    is_trusted = is_main or is_article and trust_wrappers
+    is_marked = parent.is_furniture or bool(marks - {"form"} if trust_wrappers else marks)
     is_hidden = "hidden" in values or bool(_UNSEEN.search(values.get("style", "")))
-    is_wrapped = parent.is_furniture and not (standing and trust_wrappers)
+    # Two articles are two texts, however alike they look.
+    look = f"{name} {line_no if is_article else values.get('class')}"
     return _Element(
         name,
-        is_wrapped or is_hidden or bool(marks),
-        parent.is_link or name == "a" and "href" in values,
-        parent.is_heading or name in _HEADINGS,
-        max(standing, parent.standing),
+        is_furniture=is_hidden or is_marked and not is_trusted,
+        is_link=parent.is_link or name == "a" and "href" in values,
+        heading=name if name in _HEADINGS else parent.heading,
+        style=zlib.crc32(look.encode(), parent.style),
+        standing=max(2 if is_article else int(is_main), parent.standing),
     )

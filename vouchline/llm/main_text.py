@@ -3,11 +3,15 @@
 With the markup stripped, an article is a run of long lines, while the rest of a page is short lines
 and links between many blank ones. The text length in a sliding window of lines *surges* where the
 article starts and *dives* to nothing where it ends. The text between those points is kept.
+
+Pictures and boxes can cut an article into several such regions, while readers' comments can surge as
+well. So the heaviest region leads, and those that are set in the same style go with it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,15 +27,25 @@ class LineBlocks:
     window_lines: int = 3
 
     surge_chars: int = 120
-    """The text in a window that starts a region, or the page's peak if that is lower."""
+    """The text in a window that counts as a surge, or the page's peak if that is lower."""
 
     min_region_share: float = 0.5
-    """How heavy a region must be against the heaviest. Equally heavy ones are all kept."""
+    """How heavy a surge in another style must be against the heaviest. Equally heavy ones are all kept."""
+
+    title_bonus: float = 4.0
+    """A region with a top-level heading counts as this many times as heavy."""
 
     max_link_share: float = 0.6
     """A line with more of its text in links weighs nothing."""
 
 
+class Region(NamedTuple):
+    """A run of lines between two dives, and whether it rises high enough to be a surge."""
+
+    lines: slice
+    surges: bool
+
+
 def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) -> DataFrame:
     """One row per page (``page_id``, ``url``, ``html``): its id, its URL and its main ``text``.
 
@@ -53,25 +67,42 @@ def main_text(page: str, settings: LineBlocks = LineBlocks()) -> str:
     """The main text of one page."""
     for trust_wrappers in (False, True):
         lines, weights = _weigh(page_lines(page, trust_wrappers), settings)
-        if regions := text_regions(weights, settings):
-            return "\n\n".join(line.text for surge, dive in regions for line in lines[surge:dive] if line.text)
+        if weights.any():
+            regions = _of_the_article(text_regions(weights, settings), lines, weights, settings)
+            return "\n\n".join(line.text for region in regions for line in lines[region.lines] if line.text)
     return ""
 
 
-def text_regions(weights: np.ndarray, settings: LineBlocks) -> list[tuple[int, int]]:
-    """The line of each surge, taken at the foot of its rise, and the line of the dive that follows."""
-    if not weights.any():
-        return []
+def text_regions(weights: np.ndarray, settings: LineBlocks) -> list[Region]:
+    """The lines from the foot of each rise in the distribution to the dive that follows it."""
     window = settings.window_lines
     blocks = np.convolve(weights, np.ones(window, np.int64))[window - 1 :]
     threshold = min(settings.surge_chars, blocks.max())
-    regions = []
-    for rise, dive in np.flatnonzero(np.diff(blocks > 0, prepend=False, append=False)).reshape(-1, 2):
-        if blocks[rise:dive].max() >= threshold:
-            regions.append((int(rise + (weights[rise:dive] > 0).argmax()), int(dive)))
-    totals = [weights[surge:dive].sum() for surge, dive in regions]
-    least = settings.min_region_share * max(totals)
-    return [region for region, total in zip(regions, totals) if total >= least]
+    return [
+        Region(slice(rise + (weights[rise:dive] > 0).argmax(), dive), blocks[rise:dive].max() >= threshold)
+        for rise, dive in np.flatnonzero(np.diff(blocks > 0, prepend=False, append=False)).reshape(-1, 2)
+    ]
+
+
+def _of_the_article(
+    regions: list[Region], lines: list[Line], weights: np.ndarray, settings: LineBlocks
+) -> list[Region]:
+    """The heavy surges, the regions in the style of the heaviest, and a title just before them all."""
+
+    def has_title(region: Region) -> bool:
+        return any(line.heading == "h1" for line in lines[region.lines])
+
+    def weight(region: Region) -> float:
+        return region.surges * weights[region.lines].sum() * (settings.title_bonus if has_title(region) else 1)
+
+    def style(region: Region) -> int:
+        return lines[region.lines.start + weights[region.lines].argmax()].style
+
+    heaviest = max(regions, key=weight)
+    least, body_style = settings.min_region_share * weight(heaviest), style(heaviest)
+    kept = [region for region in regions if weight(region) >= least or style(region) == body_style]
+    before = regions[: regions.index(kept[0])][-1:]
+    return kept if any(map(has_title, kept)) else [*filter(has_title, before), *kept]
 
 
 def _weigh(page: list[Line], settings: LineBlocks) -> tuple[list[Line], np.ndarray]:
@@ -91,6 +122,6 @@ def _weigh(page: list[Line], settings: LineBlocks) -> tuple[list[Line], np.ndarr
 
     def weight(line: Line) -> int:
         is_links = line.link_chars > settings.max_link_share * len(line.text)
-        return 0 if is_links and not line.is_heading and line.standing < 2 else len(line.text)
+        return 0 if is_links and not line.heading and line.standing < 2 else len(line.text)
 
     return lines, np.fromiter(map(weight, lines), np.int64)

@@ -53,7 +53,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 20_
 
     All other columns are carried along, and those two are replaced if they are there already. Of equally
     good places a piece takes the tightest. The result depends on ``doc_id``, ``piece`` and ``length``,
-    not on how rows are partitioned; only rows that are equal in all three may trade places.
+    not on how rows are partitioned, unless rows are equal in all three.
     """
     importable_by_workers(pieces.sparkSession)
     lot = F.xxhash64("doc_id", "piece", "length").alias("lot")
