@@ -17,7 +17,7 @@ from vouchline.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from vouchline.llm.simhash import drop_near_duplicates
 from vouchline.session import tune
 from vouchline.sources.exports import read_table
-from vouchline.sources.scratch import ScratchTable
+from vouchline.sources.scratch import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,6 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next."""
     docs, stored = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        stored = ScratchTable(stage(spark, docs, sf_dir), replaces=stored)
+        with scratch_scope() as scope:
+            stored = scope.keep(stage(spark, docs, sf_dir), replaces=stored)
         docs = stored.rows
     return docs
