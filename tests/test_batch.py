@@ -83,7 +83,8 @@ def test_times_in_the_years_0_and_10000_survive_the_report(spark, tmp_path):
         user_logs=[member(membership_expired_date="9999-12-31T23:59:59.123456-07:00")],
     )
     assert write_report_csv(build_report(tables_of(spark, **rows)), str(tmp_path)) == {True: 0, False: 1}
-    times = read_report_csv(spark, str(tmp_path)).selectExpr("string(referral_at)", "string(referrer_membership_expired)")
+    report = read_report_csv(spark, str(tmp_path))
+    times = report.selectExpr("string(referral_at)", "string(referrer_membership_expired)")
     assert_same_rows(times, [("0000-12-31 17:00:00", "+10000-01-01 06:59:59.123456")])
 
 

@@ -25,7 +25,7 @@ SCHEMA = "key string, value int"
 
 
 def files_in(folder: Path) -> set[Path]:
-    return set(folder.rglob("*.parquet"))
+    return set(filter(Path.is_file, folder.rglob("*.parquet")))
 
 
 def test_a_keyed_table_ignores_a_stopped_write_and_survives_compaction(spark, tmp_path):

@@ -56,7 +56,8 @@ def test_a_placeholder_id_fares_as_if_all_its_rows_were_paired(spark, tmp_path,
     edges += [datetime(2025, 5, 31, 17), datetime(2025, 6, 1), datetime(2024, 10, 31, 21)]
     steps = [-3601, -3600, -1800, -0.000001, 0, 900, 3599, 3600]
     times = [str(edge + timedelta(seconds=step)) for edge in edges for step in steps]
-    zones = ["America/Denver", "Australia/Lord_Howe", "America/Havana", "Africa/Cairo", "Asia/Jakarta", "EST", "?", "??"]
+    zones = ["America/Denver", "Australia/Lord_Howe", "America/Havana", "Africa/Cairo", "Asia/Jakarta"]
+    zones += ["EST", "?", "??"]
     rows = programme(
         user_referrals=[referral(time, referral_at=time, transaction_id=key) for time in times for key in ("t1", "t2")],
         paid_transactions=[payment("t2", timezone_transaction="?")]

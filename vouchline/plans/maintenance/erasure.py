@@ -24,6 +24,7 @@ PERSONAL_COLUMNS = {
     MEMBERS: ("user_id", "name", "phone_number"),
     REFERRALS: ("referral_id", "referee_name", "referee_phone"),
 }
+_SHOWN = ("row_key", "person_name", "phone", "erased")
 
 
 def erase(members: DataFrame, referrals: DataFrame) -> dict[str, DataFrame]:
@@ -64,7 +65,7 @@ def erase_deleted_members(spark: SparkSession, data_dir: str, output_dir: str |
         for name, table in zip(PERSONAL_COLUMNS, erased):
             stored = write_table(table.rows, table_path(folder, name))
             log.info("erased %d rows of %s", table.count, name)
-            shown[name] = stored.select(*PERSONAL_COLUMNS[name], "erased").toDF("row_key", "person_name", "phone", "erased")
+            shown[name] = stored.select(*PERSONAL_COLUMNS[name], "erased").toDF(*_SHOWN)
     return union_tables(shown)
 
 

@@ -73,12 +73,7 @@ def clean_records(files: DataFrame, *, signed_ids: bool = False) -> DataFrame:
     without records keeps one row with null ``fields`` and no copies. With ``signed_ids`` the bigint
     columns of declared tables may have a sign, as they may in a folder of exports.
     """
-
-    def converted(name: Column, text: Column) -> Column:
-        bigints = [f"{table}/{column}" for table, own in RAW_COLUMNS.items() for column in own if own[column] == "bigint"]
-        is_signed = F.concat_ws("/", "table_name", name).isin(*bigints) & F.lit(signed_ids)
-        return F.when(is_signed, read_whole_number(text, signed=True).cast("string")).otherwise(_converted_text(name, text))
-
+    converted = _converted_with_signs if signed_ids else _converted_text
     records = explode_records(bindable_files(files), keep_empty_files=True)
     return (
         records.withColumn("fields", F.zip_with("column_names", "fields", converted))
@@ -138,6 +133,12 @@ def _converted_text(name: Column, text: Column) -> Column:
     return converted
 
 
+def _converted_with_signs(name: Column, text: Column) -> Column:
+    bigints = [f"{table}/{column}" for table, own in RAW_COLUMNS.items() for column in own if own[column] == "bigint"]
+    signed = read_whole_number(text, signed=True).cast("string")
+    return F.when(F.concat_ws("/", "table_name", name).isin(*bigints), signed).otherwise(_converted_text(name, text))
+
+
 def _passes_null_rule() -> Column:
     """``schema.null_rule`` for records whose table and header are only known row by row."""
     table = F.col("table_name")

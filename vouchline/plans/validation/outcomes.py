@@ -38,12 +38,15 @@ def merge_alike(lookups: Lookups, dates: Collection[date], *, zones: bool = Fals
     last_reached = F.coalesce(*(F.when(expiry >= midnight, midnight) for midnight in midnights))
     referrers = lookups.referrers.withColumn("referrer_membership_expired", last_reached)
     sources = lookups.with_lead(lookups.log_sources, "source_transaction_id").select("referral_id", "lead")
-    sources = sources.withColumn("zone", F.col("lead.timezone_location"))
+    sources = sources.withColumns(
+        {"zone": F.col("lead.timezone_location"), "lead": F.col("lead").dropFields("timezone_location")}
+    )
     sources = _counted(sources, "log_sources", "zone", zones)
+    lead = F.col("lead").withField("timezone_location", F.col("zone"))
     return replace(
         lookups,
         referrers=_counted(referrers, "snapshots", "referrer_timezone", zones),
-        log_sources=sources.withColumn("lead", F.col("lead").withField("timezone_location", F.col("zone"))).drop("zone"),
+        log_sources=sources.withColumn("lead", lead).drop("zone"),
         keys_with_few_matches=frozenset({"referrer_id", "referral_id"}),
     )
 

@@ -79,7 +79,8 @@ def _records_of_blocks(lines: DataFrame) -> DataFrame:
         .withColumn("text", F.expr("if(is_unended, left(text, length(text) - 1), text)"))
         .groupBy("file", "chunk")
         .agg(*named(parts="sort_array(collect_list((split, block, text)))", is_utf8="bool_and(is_utf8)"))
-        .select("file", "is_utf8", *named(split="parts[0].split", block="parts[0].block", text="array_join(parts.text, '')"))
+        .withColumns({"start": F.expr("parts[0]"), "text": F.array_join("parts.text", "")})
+        .select("file", "start.split", "start.block", "text", "is_utf8")
     )
     chunks = placed.where("chunk IS NULL").select(*glued.columns).unionByName(glued)
     # The empty line in front keeps the start of a chunk from being taken for a byte-order mark.

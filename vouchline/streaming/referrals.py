@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ def start_payment_matching(
             paid.selectExpr("transaction_id", "transaction_at AS happened_at"),
         ]
     )
-    writer = first_arrivals(events).writeStream.foreachBatch(lambda new, batch_id: match_batch(new, batch_id, output_dir))
+    writer = first_arrivals(events).writeStream.foreachBatch(partial(match_batch, output_dir=output_dir))
     return start(writer, output_dir, "payment_matches", every)
 
 
