@@ -112,8 +112,9 @@ def _count_filtered_pairs(placed: DataFrame, max_distance: int) -> DataFrame:
         .where("shiftright(cell.mask, 8 * position) & 255 = 0")
         .selectExpr("cell", "position", "shiftright(fingerprint, 8 * position) & 255 AS byte", "fingerprint")
     )
+    # Spark would size a broadcast by the stored fingerprints, not by their far larger postings.
     met = postings.withColumnRenamed("fingerprint", "src").join(
-        postings.withColumnRenamed("fingerprint", "dst"), ["cell", "position", "byte"]
+        postings.withColumnRenamed("fingerprint", "dst").hint("merge"), ["cell", "position", "byte"]
     )
     tallies = met.where("src < dst").groupBy("cell", "src", "dst").count()
     candidates = tallies.where(CELL_BYTES + F.col("count") >= BYTES - max_distance)
