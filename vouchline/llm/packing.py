@@ -23,8 +23,9 @@ from pyspark.sql import types as T
 
 from vouchline.llm.batches import importable_by_workers, map_texts
 from vouchline.llm.encoding import TOKEN_ID, load_encoder
+from vouchline.operators.frames import named
 from vouchline.operators.joins import join
-from vouchline.sources.scratch import ScratchTable
+from vouchline.sources.scratch import ScratchTable, materialize
 
 _PIECES = "pieces array<struct<piece int, start long, length long, ids binary>>"
 _LAST_RESORT, _NEVER = 1 << 28, 1 << 29
@@ -56,21 +57,24 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 20_
     not on how rows are partitioned, unless rows are equal in all three.
     """
     importable_by_workers(pieces.sparkSession)
-    lot = F.xxhash64("doc_id", "piece", "length").alias("lot")
-    stored = ScratchTable(pieces.select(lot, F.col("length").cast("long"), F.struct("*").alias("row")))
+    numbered = pieces.select(
+        *named(piece_no=F.monotonically_increasing_id(), lot=F.xxhash64("doc_id", "piece", "length")),
+        *named(length=F.col("length").cast("long"), row=F.struct("*")),
+    )
+    stored = ScratchTable(numbered)
     shards = max(math.ceil(stored.count / shard_pieces), 1)
 
     def pack(shard: pa.Table) -> pa.Table:
-        lengths = shard["length"].fill_null(0).to_numpy()
-        order = np.lexsort((shard["lot"].to_numpy(), -lengths))
-        sequence, offset = sum_of_squares(lengths[order], capacity)[np.argsort(order)].T
-        first_id = shard["shard"][0].as_py()
-        return pa.table({"row": shard["row"], "sequence_id": sequence * shards + first_id, "offset": offset})
-
-    schema = T.StructType([stored.rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    placed = _deal(stored.rows, shards, shard_pieces).groupBy("shard").applyInArrow(pack, schema)
+        shard = shard.sort_by([("length", "descending"), ("lot", "ascending"), ("piece_no", "ascending")])
+        sequence, offset = sum_of_squares(shard["length"].fill_null(0).to_numpy(), capacity).T
+        sequence_id = sequence * shards + shard["shard"][0].as_py()
+        return pa.table({"piece_no": shard["piece_no"], "sequence_id": sequence_id, "offset": offset})
+
+    # Only the lengths go to the shards, so their size does not depend on what the pieces carry.
+    dealt = _deal(stored.rows.drop("row"), shards, shard_pieces)
+    places = dealt.groupBy("shard").applyInArrow(pack, "piece_no long, sequence_id long, offset long")
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return placed.select(row.alias("row")).select("row.*")
+    return stored.rows.join(places, "piece_no").select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -117,12 +121,9 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 def _deal(pieces: DataFrame, shards: int, shard_pieces: int) -> DataFrame:
     """Add a ``shard`` by each piece's lot. A lot that floods a shard is dealt out row by row."""
-    floods = pieces.groupBy("lot").count().where(F.col("count") > shard_pieces // 10)
-    numbered = pieces.withColumn("row_no", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    if floods.isEmpty():
-        return pieces.withColumn("shard", F.pmod("lot", F.lit(shards)))
-    dealt_by = F.when(F.isnull("count"), F.col("lot")).otherwise(F.col("row_no"))
-    return join(numbered, floods, "lot").withColumn("shard", F.pmod(dealt_by, F.lit(shards)))
+    floods = materialize(pieces.groupBy("lot").count().where(F.col("count") > shard_pieces // 10))
+    dealt_by = F.nvl2("count", F.xxhash64("piece_no"), F.col("lot"))
+    return join(pieces, floods, "lot").withColumn("shard", F.pmod(dealt_by, F.lit(shards))).drop("count")
 
 
 def _pieces(ids: bytes, capacity: int) -> list[tuple[int, int, int, bytes]]:
