@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tests.compare import assert_same_rows
 from tests.llm.samples import documents, odd_rows, stored_rows, with_clashes
 from vouchline.llm.encoding import Encoder, load_encoder
-from vouchline.llm.packing import assemble_sequences, cut_pieces, pack_pieces, sum_of_squares
+from vouchline.llm.packing import assemble_sequences, cut_pieces, pack_pieces, packing_order, sum_of_squares
 from vouchline.llm.queries import PACKING_TOKENIZER, packed_sequences, tokenizer_file
 
 FRAGMENTS = [*"at   \n\t\u00a0\u3000\x1c\x85.'1é语😀", "'s", "'ll", " the", "<|endoftext|>"]
@@ -78,6 +78,12 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
         gaps[sequence] -= length
 
 
+def test_pieces_of_middling_length_pack_tightly_without_small_ones_to_fill_the_gaps():
+    lengths = np.random.default_rng(0).integers(300, 900, 20_000)
+    sequences = sum_of_squares(lengths[packing_order(lengths, 2048)], 2048)[:, 0].max() + 1
+    assert sequences <= 1.01 * lengths.sum() / 2048
+
+
 def test_sample_is_packed_tightly(spark, sample_dir, tokenizer):
     rows = packed_sequences(spark, sample_dir).collect()
     expected = plain_pieces(tokenizer, stored_rows(sample_dir, "documents", "doc_id", "text"), 2048)

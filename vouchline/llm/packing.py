@@ -2,8 +2,8 @@
 
 With N(g) open sequences that have room for exactly g more tokens, each piece goes where the sum of
 N(g) squared becomes smallest. That keeps a stock of every gap, so that later pieces find a perfect fit.
-Long pieces go first, and the stock is used up at the end: once there are enough sequences to hold all
-tokens, a new one is opened only for a piece that fits nowhere.
+The stock is used up at the end: the last pieces go longest first, and once there are enough sequences
+to hold all tokens, a new one is opened only for a piece that fits nowhere.
 
 The rule is sequential, so pieces are dealt by a hash into shards of bounded size, each with the same
 mix of lengths, and the shards are packed side by side.
@@ -65,10 +65,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 20_
     shards = max(math.ceil(stored.count / shard_pieces), 1)
 
     def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "descending"), ("lot", "ascending"), ("piece_no", "ascending")])
-        sequence, offset = sum_of_squares(shard["length"].fill_null(0).to_numpy(), capacity).T
+        shard = shard.sort_by([("lot", "ascending"), ("piece_no", "ascending")])
+        lengths = shard["length"].fill_null(0).to_numpy()
+        order = packing_order(lengths, capacity)
+        sequence, offset = sum_of_squares(lengths[order], capacity).T
         sequence_id = sequence * shards + shard["shard"][0].as_py()
-        return pa.table({"piece_no": shard["piece_no"], "sequence_id": sequence_id, "offset": offset})
+        return pa.table({"piece_no": shard["piece_no"].take(order), "sequence_id": sequence_id, "offset": offset})
 
     # Only the lengths go to the shards, so their size does not depend on what the pieces carry.
     dealt = _deal(stored.rows.drop("row"), shards, shard_pieces)
@@ -88,6 +90,17 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def packing_order(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """The order in which to place shuffled pieces.
+
+    Those that cannot share a sequence with each other go first. The rest stay mixed, which keeps gaps of
+    all sizes in stock, but for as many at the end as there are sizes of gap.
+    """
+    long, short = np.flatnonzero(2 * lengths > capacity), np.flatnonzero(2 * lengths <= capacity)
+    last = short[:capacity]
+    return np.concatenate([long, short[capacity:], last[np.argsort(-lengths[last], kind="stable")]])
+
+
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """The sequence number and offset of each piece, placed in the given order."""
     if len(lengths) and not 1 <= lengths.min() <= lengths.max() <= capacity:
