@@ -12,7 +12,7 @@ from vouchline.operators.graph.roots import nearest_roots
 from vouchline.operators.joins import join
 from vouchline.schema import REFERRALS
 from vouchline.sources.exports import read_usable
-from vouchline.sources.scratch import materialize
+from vouchline.sources.scratch import materialize, materialize_result
 
 # Influence counts this many generations, each worth this much of the one before.
 GENERATIONS = 20
@@ -28,14 +28,13 @@ def referral_links(referrals: DataFrame) -> DataFrame:
 
 def trace_chains(referrals: DataFrame) -> DataFrame:
     """Each person's nearest founder, who was referred by nobody, and the generations between."""
-    return nearest_roots(referral_links(referrals)).selectExpr(
-        "node AS person_id", "root AS root_id", "int(depth) AS depth"
-    )
+    roots = materialize_result(lambda: nearest_roots(referral_links(referrals)))
+    return roots.selectExpr("node AS person_id", "root AS root_id", "int(depth) AS depth")
 
 
 def find_rings(referrals: DataFrame) -> DataFrame:
     """The people in every largest set of two or more who can all reach one another."""
-    members = materialize(strongly_connected_components(referral_links(referrals)))
+    members = materialize_result(lambda: strongly_connected_components(referral_links(referrals)))
     rings = members.groupBy("component").agg(*named(ring_id="min(node)", ring_size="count(*)"))
     return with_component_totals(members, rings).withColumnRenamed("node", "person_id")
 

@@ -6,6 +6,7 @@ of them finds its payment by an as-of join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -25,7 +26,7 @@ from vouchline.plans.validation.rules import AS_OF, DEFAULT_POLICY, VERDICT, jud
 from vouchline.schema import NEW_MEMBERSHIP, PAYMENTS, REFERRALS
 from vouchline.session import concurrently
 from vouchline.sources.exports import Tables
-from vouchline.sources.scratch import materialize
+from vouchline.sources.scratch import materialize, materialize_result
 
 STATE = ("referral_status", "transaction_status", "reward_value", "referee_reward_granted", VERDICT)
 
@@ -35,6 +36,13 @@ _CLAIM = [_KEY, "referral_at"]
 
 def build_verdict_history(tables: Tables, as_of: date = AS_OF) -> DataFrame:
     """One row for each referral and unbroken period of equal ``STATE``. The last period has no end."""
+    starts = materialize_result(lambda: _changes(_states(tables, as_of), "referral_id", "from_at", STATE))
+    periods = next_event(starts, starts.withColumnRenamed("from_at", "until_at"), "referral_id", "from_at", "until_at")
+    return periods.selectExpr("referral_id", "run_no AS period_no", "from_at", "until_at", *STATE)
+
+
+def _states(tables: Tables, as_of: date) -> DataFrame:
+    """Each referral's ``STATE`` at every turning point ``from_at``."""
     lookups = Lookups.of_latest_versions(tables)
     # A grant without a time has always been known.
     grants = lookups.grants.groupBy("referral_id").agg(
@@ -60,10 +68,7 @@ def build_verdict_history(tables: Tables, as_of: date = AS_OF) -> DataFrame:
         | {"referee_reward_granted": F.expr("coalesce(always_granted OR granted_at <= from_at, false)")}
     )
     judged = judge(localize(as_known_then, DEFAULT_POLICY.default_zone), as_of)
-    states = materialize(judged.select("referral_id", "from_at", *STATE))
-    starts = materialize(_changes(states, "referral_id", "from_at", STATE))
-    periods = next_event(starts, starts.withColumnRenamed("from_at", "until_at"), "referral_id", "from_at", "until_at")
-    return periods.selectExpr("referral_id", "run_no AS period_no", "from_at", "until_at", *STATE)
+    return materialize(judged.select("referral_id", "from_at", *STATE))
 
 
 def _versions(referrals: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def _greatest_rows(rows: DataFrame, keys: list[str], first: str | None = None) -
     return top_per_key(rows, keys, order, 1, "rank").drop("rank")
 
 
-def _changes(rows: DataFrame, key: str, time: str, state: list[str] | tuple[str, ...]) -> DataFrame:
+def _changes(rows: DataFrame, key: str, time: str, state: Sequence[str]) -> DataFrame:
     """The rows whose state differs from that of their key's row before, numbered in ``run_no``."""
 
     def first_of_each_run(part: DataFrame, crowded: bool) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -94,6 +94,12 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return ScratchTable(frame, partition_by=partition_by).rows
 
 
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` gives, and remove the scratch tables that it needed on the way."""
+    with scratch_scope() as scope:
+        return scope.keep(build()).rows
+
+
 def plainly_named_copy(spark: SparkSession, path: str) -> str:
     """A scratch copy of a file that Spark's readers pass over because its name starts with ``_`` or ``.``."""
     copy = child(_new_scratch_folder(spark), "copy")
