@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vouchline.llm.corpus import PLAIN_WORD, let, plain_words, row_key, text_or_empty, without
 from vouchline.operators.frames import named
 from vouchline.operators.joins import join
-from vouchline.sources.scratch import ScratchTable, materialize
+from vouchline.sources.scratch import ScratchTable, materialize, materialize_result
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     documents each get a row, other columns are ignored, and an empty benchmark hits nothing.
     """
     windows = materialize(item_windows(benchmark, overlap.window_words))
-    found = materialize(occurrences(docs, windows, overlap))
+    found = materialize_result(lambda: occurrences(docs, windows, overlap))
     span = F.struct("start", (F.col("start") + F.size("window")).alias("end"))
     spans = found.groupBy("row_key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
     items = (

@@ -28,7 +28,7 @@ from vouchline.llm.corpus import keyed_rows, row_key, text_or_empty
 from vouchline.llm.identifiers import KINDS, TELLTALE, find_identifiers
 from vouchline.operators.frames import named, union_all
 from vouchline.operators.joins import join
-from vouchline.sources.scratch import materialize
+from vouchline.sources.scratch import materialize, materialize_result
 
 SPAN_KINDS = (*KINDS, "term")
 _TERM = re.compile(r"[^\W\d_]{2,}")
@@ -61,7 +61,8 @@ def find_private_spans(docs: DataFrame, policy: DisclosurePolicy = DisclosurePol
     repeated rows each count and each get a row, other columns are ignored, and an empty table gives
     no rows.
     """
-    listed = join(docs.select("doc_id", row_key()), _spans_by_row(docs, policy), "row_key")
+    spans = materialize_result(lambda: _spans_by_row(docs, policy))
+    listed = join(docs.select("doc_id", row_key()), spans, "row_key")
     return listed.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -75,7 +76,8 @@ def sanitize(
     length goes into ``length_column``, if one is named.
     """
     suspect = text_or_empty().rlike(TELLTALE)
-    listed = join(keyed_rows(docs.where(suspect)), _spans_by_row(docs, policy), "row_key")
+    spans = materialize_result(lambda: _spans_by_row(docs, policy))
+    listed = join(keyed_rows(docs.where(suspect)), spans, "row_key")
     rewritten = F.arrow_udf(_replace_spans, "string")(readable_text("row.text"), "spans")
     row = F.col("row").withField("text", F.coalesce(rewritten, "row.text"))
     if length_column:
@@ -150,7 +152,7 @@ def _spans_by_row(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     once = spans.groupBy("row_key", "kind", "start", "end").agg(strictest)
     rank = F.array_position(F.lit(list(SPAN_KINDS)), F.col("kind"))
     entry = F.struct("start", rank, F.struct("kind", "start", "end", "replacement").alias("span"))
-    return materialize(once.groupBy("row_key").agg(F.sort_array(F.collect_list(entry)).span.alias("spans")))
+    return once.groupBy("row_key").agg(F.sort_array(F.collect_list(entry)).span.alias("spans"))
 
 
 def _mentions(text: str, context_terms: int) -> list[tuple]:

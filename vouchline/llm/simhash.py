@@ -23,7 +23,7 @@ from vouchline.llm.corpus import keyed_rows, row_key
 from vouchline.operators.frames import named, union_all
 from vouchline.operators.graph.components import connected_components
 from vouchline.operators.joins import join
-from vouchline.sources.scratch import ScratchTable, materialize
+from vouchline.sources.scratch import ScratchTable, materialize, materialize_result
 
 HASH_SEED = 42
 BYTES = 8
@@ -45,9 +45,12 @@ def near_duplicate_groups(
     standing = F.struct(F.isnull("doc_id").alias("unnamed"), "row_key")
     classes = materialize(printed.groupBy("fingerprint").agg(F.min(standing).alias("first")))
 
-    links = materialize(close_links(classes.select("fingerprint"), max_distance, max_cell_size))
-    linked = connected_components(links).withColumnRenamed("node", "fingerprint")
-    members = materialize(join(linked, classes, "fingerprint", "inner"))
+    def linked_classes() -> DataFrame:
+        links = materialize(close_links(classes.select("fingerprint"), max_distance, max_cell_size))
+        linked = connected_components(links).withColumnRenamed("node", "fingerprint")
+        return join(linked, classes, "fingerprint", "inner")
+
+    members = materialize_result(linked_classes)
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
     led = join(members, leaders, "component", "inner").select("fingerprint", "leader")
     firsts = join(classes, led, "fingerprint").selectExpr("fingerprint", "coalesce(leader, first) AS first")
