@@ -42,6 +42,11 @@ def test_forgetting_changes_no_count(model, counter, sample_dir, monkeypatch):
         assert counter.prefix_counts([text])[0].tolist() == encoded_prefixes(model, text)
 
 
+def test_very_long_words_take_linear_time(model, counter):
+    texts = ["ab" * 300_000, "ac" * 300_000]
+    assert [counts[-1] for counts in counter.prefix_counts(texts)] == [len(model.encode(text)) for text in texts]
+
+
 def test_sample(spark, sample_dir, model):
     texts = dict(stored_rows(sample_dir, "documents", "doc_id", "text"))
     found = document_tokens(spark, sample_dir).collect()

@@ -25,7 +25,8 @@ from vouchline.llm.word_memo import WordMemo
 SPACE_MARK = "▁"
 # A text on which a model must agree with the table before it is used.
 _PROBE = "Ａ ﬁne  day,\tisn't it?\nUnbelievably éasy: 12345 reinterpretations "
-_REMEMBERED_PAIRS = 400_000
+# How much work is kept for reuse. These bound time and memory, and change no count.
+_REMEMBERED_PAIRS, _SHARED_ROWS = 400_000, 32
 
 
 def prefix_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
@@ -105,7 +106,7 @@ class PrefixCounter:
                 piece = self._last_piece(word, end, last_pieces)
                 counts.append(counts[-len(piece)] + 1 if piece else counts[-1] + len(word[end - 1].encode()))
                 last_pieces.append(piece)
-            steps[word], solved = array("i", map(sub, counts[1:], counts)).tobytes(), word
+            steps[word], solved = array("i", map(sub, counts[1:], counts)).tobytes(), word[:_SHARED_ROWS]
         return [steps[word] for word in words]
 
     def _last_piece(self, word: str, end: int, last_pieces: list[str]) -> str:
