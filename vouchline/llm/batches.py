@@ -16,18 +16,16 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vouchline.llm.corpus import text_or_empty
-from vouchline.session import is_local
 
 SLICE_BYTES = 4 << 20
 
 
 def importable_by_workers(spark: SparkSession) -> None:
-    """Let local Python workers import this package. On a cluster it is installed or in ``--py-files``."""
-    if is_local(spark):
-        environment = spark.sparkContext.environment
-        known = environment.get("PYTHONPATH", "").split(os.pathsep)
-        folders = dict.fromkeys([*known, str(Path(__file__).resolve().parents[2])])
-        environment["PYTHONPATH"] = os.pathsep.join(filter(None, folders))
+    """Let Python workers that share this file system import the package. Others need it installed."""
+    environment = spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    folders = dict.fromkeys([*known, str(Path(__file__).resolve().parents[2])])
+    environment["PYTHONPATH"] = os.pathsep.join(filter(None, folders))
 
 
 def readable_text(column: str = "text") -> Column:

@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vouchline.llm.batches import importable_by_workers, map_texts
 from vouchline.llm.encoding import TOKEN_ID, load_encoder

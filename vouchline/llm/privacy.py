@@ -31,7 +31,8 @@ from vouchline.operators.joins import join
 from vouchline.sources.scratch import materialize, materialize_result
 
 SPAN_KINDS = (*KINDS, "term")
-_TERM = re.compile(r"[^\W\d_]{2,}")
+# A longer run of letters counts as several terms, which bounds the context that each identifier carries.
+_TERM = re.compile(r"[^\W\d_]{2,64}")
 _MENTIONS = """mentions array<struct<kind string, start int, end int, entity string,
     nearby array<struct<term string, start int, end int>>>>"""
 
