@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from tests.rows import frame
 from vouchline.operators.graph.components import with_component_totals
 from vouchline.operators.joins import join, join_all_matches
-from vouchline.operators.sequences import in_sequence, next_event
+from vouchline.operators.sequences import in_sequence, latest_version, next_event
 from vouchline.operators.skew import crowded_keys, is_small, per_key
 from vouchline.session import tune
 
@@ -115,3 +115,18 @@ def test_next_event_equals_a_search_through_all_pairs(spark, tiny_tasks):
     ]
     tables = frame(spark, points, "key string, start int"), frame(spark, events, "key string, time int")
     assert_same_rows(next_event(*tables, "key", "start", "time"), expected)
+
+
+def test_an_as_of_join_equals_a_search_through_all_pairs(spark, tiny_tasks):
+    chance = random.Random(17)
+    keys, times = ["hot"] * 40 + [None, *"abcxyz"], [None, *range(40)]
+    points = [(chance.choice(keys), chance.choice(times), note) for note in range(400)]
+    versions = sorted({(chance.choice(keys[38:]), chance.choice(times)) for _ in range(16)}, key=repr)
+
+    def latest(key, time):
+        started = [since for other, since in versions if None not in (key, time, since) and other == key]
+        return max((since for since in started if since <= time), default=None)
+
+    tables = frame(spark, points, "key string, time int, note int"), frame(spark, versions, "key string, since int")
+    found = latest_version(*tables, "key", at="time", since="since")
+    assert_same_rows(found.select("note", "version.since"), [(note, latest(key, time)) for key, time, note in points])

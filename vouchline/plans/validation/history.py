@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.functions.clock import known_zone, local_time, month_of
@@ -88,22 +88,47 @@ def _versions(referrals: DataFrame) -> DataFrame:
 def _payment_turning_points(versions: DataFrame, payments: DataFrame) -> DataFrame:
     """For each transaction id and referral time, the payment times ``from_at`` which the rules may differ.
 
-    Payments in a row that agree in their labels, clock and month differ only in whether they come before,
-    with or after the referral. So a run needs judging at its start and where it reaches or passes that.
+    A run of payments that look alike to a referral needs judging only at its start, and where it reaches
+    or passes the referral's time. From another month, only their status shows and whether their zone is
+    known. Their type shows within the month, and their clock only at a month end or a clock change.
     """
-    paid, zone = F.col("transaction_at"), F.col("zone")
-    traits = {
-        "is_new": F.col("transaction_type") == NEW_MEMBERSHIP,
-        "month": month_of(local_time(paid, zone)),
-        "offset": local_time(paid, zone) - paid,
-    }
-    described = payments.withColumn("zone", known_zone("timezone_transaction")).withColumns(traits)
-    starts = _changes(described, _KEY, "transaction_at", ["transaction_status", "zone", *traits])
-    runs = materialize(starts.select(_KEY, paid, zone, "offset"))
-    met = join_all_matches(versions.select(*_CLAIM).distinct(), runs, _KEY, "inner")
-
-    level = local_time(F.col("referral_at"), zone) - F.col("offset")
-    marks = F.explode(F.array(level - F.expr("INTERVAL 1 MICROSECOND"), level)).alias("mark")
+    referred, paid, zone = F.col("referral_at"), F.col("transaction_at"), F.col("zone")
+    margin = F.expr("INTERVAL 2 DAYS")
+
+    def offset(moment: Column) -> Column:
+        return local_time(moment, zone) - moment
+
+    def views(scope: Column, *months: Column) -> Column:
+        return F.array_distinct(F.array(*(F.struct(*named(scope=scope, month=month)) for month in months)))
+
+    described = payments.withColumn("zone", known_zone("timezone_transaction")).withColumns(
+        {
+            "has_zone": zone.isNotNull(),
+            "is_new": F.col("transaction_type") == NEW_MEMBERSHIP,
+            "month": month_of(local_time(paid, zone)),
+            "offset": offset(paid),
+            "changing_clock": F.when(offset(paid - margin) != offset(paid + margin), F.struct(zone, offset(paid))),
+        }
+    )
+
+    def run_starts(seen_from: Column, *traits: str) -> DataFrame:
+        starts = _changes(described, _KEY, "transaction_at", ["transaction_status", "has_zone", *traits])
+        return starts.select(_KEY, paid, zone, "offset", F.explode(seen_from).alias("view"))
+
+    from_afar = views(F.lit("afar"), F.lit(None).cast("date"))
+    entered_and_left = F.col("month"), F.coalesce("previous.month", "month")
+    runs = [
+        run_starts(from_afar),
+        run_starts(views(F.lit("mid-month"), *entered_and_left), "is_new", "month", "changing_clock"),
+        run_starts(views(F.lit("month end"), *entered_and_left), "is_new", "month", "zone", "offset"),
+    ]
+    earliest, latest = month_of(referred - margin), month_of(referred + margin)
+    from_near = views(F.when(earliest == latest, "mid-month").otherwise("month end"), earliest, latest)
+    claims = versions.select(*_CLAIM).dropna().distinct().withColumn("view", F.explode(F.concat(from_afar, from_near)))
+    met = join_all_matches(claims, materialize(union_all(runs)), [_KEY, "view"], "inner")
+
+    levels, tick = (referred, local_time(referred, zone) - F.col("offset")), F.expr("INTERVAL 1 MICROSECOND")
+    marks = F.explode(F.array_distinct(F.array(*levels, *(level - tick for level in levels)))).alias("mark")
     passings = next_event(met.select(*_CLAIM, marks).dropna().distinct(), payments, _KEY, "mark", "transaction_at")
     return union_all(rows.select(*_CLAIM, paid.alias("from_at")) for rows in (met, passings))
 
@@ -114,11 +139,11 @@ def _greatest_rows(rows: DataFrame, keys: list[str], first: str | None = None) -
 
 
 def _changes(rows: DataFrame, key: str, time: str, state: Sequence[str]) -> DataFrame:
-    """The rows whose state differs from that of their key's row before, numbered in ``run_no``."""
+    """The rows whose state differs from the ``previous`` one of their key, numbered in ``run_no``."""
 
     def first_of_each_run(part: DataFrame, crowded: bool) -> DataFrame:
         walked = in_sequence(part, key, [time], state=state, crowded=crowded)
-        return walked.where(~F.struct(*state).eqNullSafe(F.col("previous"))).select(*rows.columns, "run_no")
+        return walked.where(~F.struct(*state).eqNullSafe(F.col("previous"))).select(*rows.columns, "previous", "run_no")
 
     return per_key(rows, key, first_of_each_run)
 
