@@ -82,7 +82,8 @@ def remove_repeated_passages(
         return sent.groupBy("bucket").applyInArrow(step, from_arrow_schema(_REPLIES))
 
     probes = slabs.applyInArrow(lambda own: search.index_and_probe(own), from_arrow_schema(_PROBES))
-    hits = per_bucket(_match_probes, probes)
+    # Both later steps read the hits from this one shuffle instead of matching the probes again.
+    hits = per_bucket(_match_probes, probes).repartition("slab")
     earliest = per_bucket(_find_earliest, per_slab(search.extend_hits, _WINDOWS, hits))
     return per_slab(search.cut_repeats, _RESULT, hits.unionByName(earliest))
 
