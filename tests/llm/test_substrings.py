@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.samples import documents, odd_rows, prose, runs, spaced_words, stored_rows, with_clashes
 from vouchline.llm.queries import repeated_passages
-from vouchline.llm.substrings import remove_repeated_passages
+from vouchline.llm.substrings import LEAST_SLAB_BYTES, fitting_slab_bytes, remove_repeated_passages
 
 
 def plain_removal(rows, window):
@@ -54,6 +54,13 @@ def test_repeats_are_maximal_and_name_their_source(spark):
     assert repeats == {1: [], 2: [], 3: [(2, 122, 1), (123, 173, 2)]}
 
 
+@pytest.mark.parametrize("text_bytes", [0, 10**9, 10**12, 10**14])
+def test_slabs_keep_rows_packed_and_tasks_small(text_bytes):
+    slab_bytes = fitting_slab_bytes(text_bytes, slabs_per_bucket=2)
+    buckets = text_bytes / slab_bytes / 2
+    assert LEAST_SLAB_BYTES <= slab_bytes <= 64 << 20 and slab_bytes >= 60 * buckets
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None)], []], ids=["odd", "null", "empty"])
 def test_odd_rows(spark, rows):
     found = remove_repeated_passages(with_clashes(documents(spark, rows)))

@@ -8,7 +8,7 @@ earlier occurrence. The work has three steps:
    words confirms them and finds their earliest document, so occurrences are never paired.
 3. Confirmed windows that overlap or touch are chained into maximal repeats, which are removed.
 
-Documents are dealt once into *slabs* of bounded size, and hashes into *buckets*. A slab sends each
+Documents are dealt once into *slabs* of a few megabytes, and hashes into *buckets*. A slab sends each
 bucket one packed row without repeats, so a passage in a third of the corpus costs a bucket no more
 than two entries per slab. Spark groups the rows, and nothing is broadcast or collected.
 """
@@ -31,6 +31,10 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from vouchline.llm.batches import importable_by_workers, readable_text
 from vouchline.session import shuffle_width
 
+LEAST_SLAB_BYTES = 4 << 20
+# The text that one packed row should at least stand for: about ten words.
+_ROW_TEXT_BYTES = 64
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
 # A window's 128-bit digest: one part chooses its bucket, and the rest tells it apart there.
 _DIGEST = np.dtype([("route", "<u4"), ("rest", "V12")])
@@ -50,7 +54,7 @@ _RESULT = pa.schema(
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, slab_bytes: int = 4 << 20, slabs_per_bucket: int = 2
+    docs: DataFrame, window: int = 50, slab_bytes: int | None = None, slabs_per_bucket: int = 2
 ) -> DataFrame:
     """Remove each word that lies in ``window`` words which also occur in a document with a smaller id.
 
@@ -60,13 +64,15 @@ def remove_repeated_passages(
 
     A null text has no words. Rows with equal ids do not remove from each other, and a row with a null
     id neither loses words nor causes a loss. Other columns are ignored, and an empty table gives no
-    rows. The two sizes only steer the work: a task needs about 25 times ``slab_bytes`` of memory.
+    rows. The two sizes only steer the work: a task needs about 25 times ``slab_bytes`` of memory,
+    which is ``fitting_slab_bytes`` unless it is given.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     spark = docs.sparkSession
     importable_by_workers(spark)
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slab_bytes = slab_bytes or fitting_slab_bytes(text_bytes, slabs_per_bucket)
     n_slabs = max(math.ceil(text_bytes / slab_bytes), shuffle_width(spark))
     search = _Search(window, buckets=max(n_slabs // slabs_per_bucket, shuffle_width(spark)))
 
@@ -88,6 +94,15 @@ def remove_repeated_passages(
     return per_slab(search.cut_repeats, _RESULT, hits.unionByName(earliest))
 
 
+def fitting_slab_bytes(text_bytes: int, slabs_per_bucket: int = 2) -> int:
+    """The smallest slabs whose packed rows still hold several words: 4 MB up to 0.5 TB, and 57 MB at 100 TB.
+
+    A bucket gets at most one row from each slab. At this size, even a passage that is in all slabs
+    therefore adds only a fraction to its bucket's usual load.
+    """
+    return max(math.isqrt(_ROW_TEXT_BYTES * text_bytes // slabs_per_bucket), LEAST_SLAB_BYTES)
+
+
 class _Slab:
     """The words of some documents in one row, ordered by id so that every step sees the same places."""
 
@@ -204,45 +219,49 @@ class _Search:
 
 def _match_probes(sent: pa.Table) -> pa.Table:
     """Tell each slab which probes hit a block, leaving out blocks that only met themselves."""
-    probes = _unpack(sent["probes"], np.uint32)
-    ordered = np.sort(np.concatenate(probes))
+    probes, bounds = _unpack(sent["probes"], np.uint32)
+    ordered = np.sort(probes)
     repeated = ordered[1:][ordered[1:] == ordered[:-1]]
-    anchors = np.intersect1d(repeated, np.concatenate(_unpack(sent["blocks"], np.uint32)))
-    is_hit = _split_like(_among(np.concatenate(probes), anchors), probes)
-    return _reply(sent, "hits", [own[hit] for own, hit in zip(probes, is_hit)])
+    is_hit = _among(probes, np.intersect1d(repeated, _unpack(sent["blocks"], np.uint32)[0]))
+    return _reply(sent, "hits", probes[is_hit], np.append(0, is_hit.cumsum())[bounds])
 
 
 def _find_earliest(sent: pa.Table) -> pa.Table:
     """Tell each slab the earliest document of each of its windows."""
-    owners = _unpack(sent["owners"], np.int64)
-    codes = _codes(np.concatenate(_unpack(sent["digests"], _DIGEST["rest"])))
+    owners, bounds = _unpack(sent["owners"], np.int64)
+    codes = _codes(_unpack(sent["digests"], _DIGEST["rest"])[0])
     earliest = np.full(codes.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(earliest, codes, np.concatenate(owners))
-    return _reply(sent, "earliest", _split_like(earliest[codes], owners))
+    np.minimum.at(earliest, codes, owners)
+    return _reply(sent, "earliest", earliest[codes], bounds)
 
 
-def _reply(sent: pa.Table, about: str, answers: list[np.ndarray]) -> pa.Table:
-    columns = [sent["slab"], sent["bucket"], [about] * len(answers), [part.tobytes() for part in answers]]
-    return pa.table(columns, _REPLIES).filter([len(part) > 0 for part in answers])
+def _reply(sent: pa.Table, about: str, answers: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    columns = [sent["slab"], sent["bucket"], pa.repeat(about, sent.num_rows), _cells(answers, bounds)]
+    return pa.table(columns, _REPLIES).filter(np.diff(bounds) > 0)
 
 
 def _answers(replies: pa.Table, about: str, dtype: type) -> np.ndarray:
     answers = replies.filter(pc.equal(replies["about"], about)).sort_by("bucket")["answer"]
-    return np.frombuffer(b"".join(answers.to_pylist()), dtype)
+    return _unpack(answers, dtype)[0]
 
 
-def _pack(values: np.ndarray, buckets: np.ndarray, used: np.ndarray) -> list[bytes]:
+def _pack(values: np.ndarray, buckets: np.ndarray, used: np.ndarray) -> pa.Array:
     """The bytes of each used bucket's values, which are ordered by bucket."""
-    cuts = [*np.searchsorted(buckets, used).tolist(), len(values)]
-    return [values[start:end].tobytes() for start, end in pairwise(cuts)]
+    return _cells(values, np.append(np.searchsorted(buckets, used), len(values)))
 
 
-def _unpack(column: pa.ChunkedArray, dtype: type | np.dtype) -> list[np.ndarray]:
-    return [np.frombuffer(packed.as_buffer(), dtype) for packed in column]
+def _cells(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary cell with the values between each two bounds."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
-def _split_like(values: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray]:
-    return np.split(values, np.cumsum([len(part) for part in parts])[:-1])
+def _unpack(column: pa.ChunkedArray, dtype: type | np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds that ``_cells`` were made from."""
+    cells = column.cast(pa.large_binary()).combine_chunks()
+    together = pa.LargeListArray.from_arrays([0, len(cells)], cells)
+    values = np.frombuffer(pc.binary_join(together, pa.scalar(b"", cells.type))[0].as_py(), dtype)
+    return values, np.append(0, pc.binary_length(cells).to_numpy().cumsum() // values.itemsize)
 
 
 def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
