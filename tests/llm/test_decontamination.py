@@ -53,11 +53,12 @@ def test_odd_rows_and_items(spark):
     assert_same_rows(summary(found), plain_overlap(odd_rows(), ODD_ITEMS))
 
 
-def test_dense_chance_matches_without_broadcasts(spark, settings):
+@pytest.mark.parametrize("overlap", [Overlap(max_broadcast_shingles=0), Overlap()], ids=["shuffled", "broadcast"])
+def test_dense_chance_matches(spark, settings, overlap):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     rows = [(n, prose(n, n, vocabulary=3)) for n in range(90)]
     benchmark = [(n, prose(("item", n), 3 + n % 14, vocabulary=3)) for n in range(60)]
-    found = find_contamination(documents(spark, rows), items(spark, benchmark), Overlap(max_broadcast_shingles=0))
+    found = find_contamination(documents(spark, rows), items(spark, benchmark), overlap)
     assert_same_rows(summary(found), plain_overlap(rows, benchmark))
 
 

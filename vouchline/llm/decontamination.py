@@ -5,7 +5,8 @@ A stretch of a document that holds m of a window's n shingles must hold one of i
 that prefix is joined to the documents, so common phrases make no candidates. Candidates that cannot fit
 are dropped by length and position, and the others are verified word by word.
 
-Everything runs in Spark's own functions.
+The postings keep their few words for that, so no text is ever shuffled. Everything runs in Spark's own
+functions.
 """
 
 from __future__ import annotations
@@ -81,8 +82,7 @@ def occurrences(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFr
     """Each ``row_key``, ``start`` and ``window`` where a document holds a window."""
     shingles = _window_shingles(windows, overlap)
     postings = materialize(_postings(docs, shingles, overlap))
-    candidates = materialize(_candidates(postings, _prefixes(shingles, postings, overlap)))
-    return _verified(candidates, docs, overlap)
+    return _verified(_candidates(postings, _prefixes(shingles, postings, overlap)), postings, overlap)
 
 
 def _window_shingles(windows: DataFrame, overlap: Overlap) -> DataFrame:
@@ -94,7 +94,7 @@ def _window_shingles(windows: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _postings(docs: DataFrame, shingles: DataFrame, overlap: Overlap) -> DataFrame:
-    """Every place where a document holds a shingle of the benchmark."""
+    """Every place where a document holds a shingle of the benchmark, with the words ``seen`` there."""
     short = shingles.select(F.size("window").alias("n")).where(F.col("n") < overlap.shingle_words)
     widths = [overlap.shingle_words, *short.agg(F.collect_set("n")).first()[0]]
     known = ScratchTable(shingles.select("shingle").distinct())
@@ -106,6 +106,7 @@ def _postings(docs: DataFrame, shingles: DataFrame, overlap: Overlap) -> DataFra
         "row_key",
         position,
         F.size(words).alias("n_words"),
+        F.slice(words, position + 1, overlap.shingle_words).alias("seen"),
         F.explode(F.array(*(_shingle(words, position, width) for width in widths))).alias("shingle"),
     )
     return placed.join(vocabulary, "shingle", "semi")
@@ -116,7 +117,8 @@ def _prefixes(shingles: DataFrame, postings: DataFrame, overlap: Overlap) -> Dat
     counted = join(shingles, postings.groupBy("shingle").count(), "shingle")
     rarity = F.row_number().over(Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset"))
     ranked = counted.withColumn("rarity", rarity)
-    return ranked.where(F.col("rarity") <= _allowed_misses(overlap) + 1).select("shingle", "window", "offset")
+    prefix_length = _shingle_count(overlap) - _required_shingles(overlap) + 1
+    return ranked.where(F.col("rarity") <= prefix_length).select("shingle", "window", "offset")
 
 
 def _candidates(postings: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -126,30 +128,24 @@ def _candidates(postings: DataFrame, prefixes: DataFrame) -> DataFrame:
     return met.where(long_enough & in_bounds).select("row_key", "start", "window").distinct()
 
 
-def _verified(candidates: DataFrame, docs: DataFrame, overlap: Overlap) -> DataFrame:
-    """Compare each candidate with the document's own words, which are fetched once per start."""
+def _verified(candidates: DataFrame, postings: DataFrame, overlap: Overlap) -> DataFrame:
+    """The candidates with enough shingles that stand in their place word for word."""
+    offset, width = F.col("offset"), F.least(F.size("window"), F.lit(overlap.shingle_words))
+    due = candidates.withColumn("offset", F.explode(_starts(F.col("window"), overlap.shingle_words)))
+    # Spark would size a broadcast by the stored postings, whose words compress to almost nothing.
+    places = postings.select("row_key", "position", "seen").distinct().hint("merge")
+    met = due.withColumn("position", F.col("start") + offset).join(places, ["row_key", "position"])
+    in_place = met.where(F.slice("window", offset + 1, width) == F.slice("seen", 1, width))
+    counted = in_place.groupBy("row_key", "start", "window").count()
+    return counted.where(F.col("count") >= _required_shingles(overlap)).drop("count")
 
-    def stretches(words: Column) -> Column:
-        def stretch(start: Column) -> Column:
-            seen = F.array(*(F.get(words, start + step) for step in range(overlap.window_words)))
-            return F.struct(*named(start=start, seen=seen))
 
-        return F.transform("starts", stretch)
+def _shingle_count(overlap: Overlap) -> Column:
+    return F.greatest(F.size("window") - overlap.shingle_words + 1, F.lit(1))
 
-    def differs(offset: Column) -> Column:
-        width = F.least(F.size("window"), F.lit(overlap.shingle_words))
-        return F.slice("window", offset + 1, width) != F.slice("seen", offset + 1, width)
 
-    wanted = candidates.groupBy("row_key").agg(F.collect_set("start").alias("starts"))
-    texts = join(docs.select(row_key(), "text"), wanted, "row_key", "inner")
-    seen = texts.select("row_key", F.inline(let(plain_words(text_or_empty()), stretches))).distinct()
-    misses = F.size(F.filter(_starts(F.col("window"), overlap.shingle_words), differs))
-    return candidates.join(seen, ["row_key", "start"]).where(misses <= _allowed_misses(overlap)).drop("seen")
-
-
-def _allowed_misses(overlap: Overlap) -> Column:
-    shingles = F.greatest(F.size("window") - overlap.shingle_words + 1, F.lit(1))
-    return shingles - F.ceil(shingles * F.lit(overlap.min_containment).cast("decimal(10, 9)"))
+def _required_shingles(overlap: Overlap) -> Column:
+    return F.ceil(_shingle_count(overlap) * F.lit(overlap.min_containment).cast("decimal(10, 9)"))
 
 
 def _starts(words: Column, width: int) -> Column:
