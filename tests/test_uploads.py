@@ -19,10 +19,11 @@ from tests.rows import referral, write_csv_tables, write_tables
 from vouchline import jobs
 from vouchline.expected import expected_sql
 from vouchline.plans.batch import run_batch
-from vouchline.plans.uploads.deliveries import read_cleaned_table, read_loaded_table
+from vouchline.plans.uploads.deliveries import read_cleaned_table, read_loaded_table, store_loaded
 from vouchline.schema import COLUMN_KINDS, COMPLETE_ROW_TABLES, CRITICAL_REFERRAL_COLUMNS, RAW_COLUMNS, Kind
 from vouchline.session import concurrently
 from vouchline.sources.report_csv import read_report_csv
+from vouchline.sources.uploads import read_uploads
 
 COLUMNS = list(RAW_COLUMNS["user_referrals"])
 HEADER = ",".join(COLUMNS)
@@ -140,6 +141,23 @@ def test_every_file_gets_its_outcome(spark, uploads_dir, files, tmp_path):
         read_loaded_table(spark, str(tmp_path), "b", "notes")
 
 
+def test_a_table_is_read_from_its_own_shelf_alone(spark, uploads_dir, tmp_path, settings):
+    jobs.load_csv_folders(spark, uploads_dir, str(tmp_path))
+    wanted = [("delivery", "=", "a"), ("table_name", "=", "notes")]
+    others = [part for part in tmp_path.glob("loaded_records/*/*.parquet") if not pq.read_table(part, filters=wanted)]
+    for part in others:
+        # Damage that is made up for the test: opening this file would now fail.
+        part.write_bytes(b"not Parquet any more")
+    settings({"spark.sql.shuffle.partitions": 3})
+    assert others and read_loaded_table(spark, str(tmp_path), "a", "notes").count() == 4
+
+
+def test_without_files_no_table_is_found(spark, uploads_dir, tmp_path):
+    assert store_loaded(read_uploads(spark, uploads_dir).limit(0), str(tmp_path)).isEmpty()
+    with pytest.raises(KeyError):
+        read_loaded_table(spark, str(tmp_path), "a", "notes")
+
+
 def test_headers_are_normalised(spark, uploads_dir, files):
     expected = [
         (file.path, number, raw, name, file.names.count(name) > 1)

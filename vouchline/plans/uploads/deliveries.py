@@ -19,6 +19,7 @@ from vouchline.schema import (
     REFERRALS,
     Kind,
 )
+from vouchline.session import MAX_SHUFFLE_PARTITIONS, shuffle_width
 from vouchline.sources.scratch import output_folder
 from vouchline.sources.storage import child
 from vouchline.sources.stored import write_table
@@ -31,7 +32,9 @@ LOADED_RECORDS = "loaded_records"
 CLEANED_RECORDS = "cleaned_records"
 
 _FILE = ("file_path", "delivery", "table_name")
+_SHELVED = "delivery string, table_name string, column_names array<string>, fields array<string>, shelf int"
 _FAILURES_LOGGED = 20
+_SHELF_COUNTS = [1 << bits for bits in range(MAX_SHUFFLE_PARTITIONS.bit_length())]
 
 
 def store_loaded(files: DataFrame, output_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def store_loaded(files: DataFrame, output_dir: str) -> DataFrame:
     )
     listed = [*_FILE, "outcome", "row_count", "column_count", "failure"]
     records = explode_records(sized, keep_empty_files=True)
-    stored = write_table(
+    stored = _write_on_shelves(
         records.select(*listed, "column_names", "record_no", "fields"),
         child(output_dir, LOADED_RECORDS),
     )
@@ -85,7 +88,7 @@ def clean_records(files: DataFrame, *, signed_ids: bool = False) -> DataFrame:
 
 def store_cleaned_records(files: DataFrame, output_dir: str) -> DataFrame:
     """Store ``clean_records`` and return what cleaning removed from each file."""
-    stored = write_table(clean_records(files), child(output_dir, CLEANED_RECORDS))
+    stored = _write_on_shelves(clean_records(files), child(output_dir, CLEANED_RECORDS))
     return stored.groupBy("file_path", "table_name").agg(
         *named(
             rows_in="sum(copies)",
@@ -102,19 +105,33 @@ def read_loaded_table(spark: SparkSession, output_dir: str, delivery: str, table
 
     A name that is there already gets the number of its field, as in ``note (3)``.
     """
-    records = spark.read.parquet(child(output_dir, LOADED_RECORDS))
+    records = spark.read.schema(f"outcome string, {_SHELVED}").parquet(child(output_dir, LOADED_RECORDS))
     return _as_table(records.where("outcome = 'loaded'"), delivery, table)
 
 
 def read_cleaned_table(spark: SparkSession, output_dir: str, delivery: str, table: str) -> DataFrame:
     """One delivered table as ``store_cleaned_records`` kept it: typed, distinct and usable."""
-    records = spark.read.parquet(child(output_dir, CLEANED_RECORDS))
+    records = spark.read.schema(f"usable boolean, {_SHELVED}").parquet(child(output_dir, CLEANED_RECORDS))
     usable = records.withColumn("fields", F.when(F.col("usable"), F.col("fields")))
     return convert_types(_as_table(usable, delivery, table))
 
 
+def _write_on_shelves(records: DataFrame, path: str) -> DataFrame:
+    """Store each delivered table on one *shelf*: a folder that it shares with others, to keep files large."""
+    shelves = max(count for count in _SHELF_COUNTS if count <= shuffle_width(records.sparkSession))
+    shelved = records.withColumn("shelf", _shelf(F.col("delivery"), F.col("table_name"), shelves))
+    ordered = shelved.hint("rebalance", "shelf").sortWithinPartitions("shelf", "delivery", "table_name")
+    return write_table(ordered, path, partition_by="shelf")
+
+
+def _shelf(delivery: Column, table: Column, shelves: int) -> Column:
+    """No two of the ``_SHELF_COUNTS`` share a number, so a reader need not know which was used."""
+    return shelves + F.pmod(F.hash(delivery, table), F.lit(shelves))
+
+
 def _as_table(records: DataFrame, delivery: str, table: str) -> DataFrame:
-    chosen = records.where((F.col("delivery") == delivery) & (F.col("table_name") == table))
+    on_shelf = F.col("shelf").isin(*(_shelf(F.lit(delivery), F.lit(table), count) for count in _SHELF_COUNTS))
+    chosen = records.where(on_shelf & (F.col("delivery") == delivery) & (F.col("table_name") == table))
     header = chosen.select("column_names").first()
     if header is None:
         raise KeyError(f"delivery {delivery} has no readable table {table}")

@@ -24,9 +24,9 @@ _MARKER = "_COMPLETE_"
 _ALL_ROWS, _SOME_KEYS = "all-rows", "some-keys"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a job's output in place of that of its previous run, and read it back."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
