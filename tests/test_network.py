@@ -11,6 +11,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.rows import referral, write_tables
 from vouchline import jobs
+from vouchline.operators.graph import cycles
 from vouchline.session import concurrently
 from vouchline.sources import scratch
 from vouchline.sources.scratch import new_folder
@@ -83,6 +84,14 @@ def test_rings(spark, links_dir):
     assert_same_rows(jobs.circular_referrals(spark, links_dir), expected)
 
 
+def test_label_search_across_merges_of_its_tables(spark, monkeypatch):
+    monkeypatch.setattr(cycles, "_MAX_LABEL_TABLES", 3)
+    links = [*chain("ring", 20), ("ring0020", "ring0000"), ("a", "b"), ("b", "a")]
+    found = cycles._search_by_labels(spark.createDataFrame(links, "src string, dst string").coalesce(1))
+    members = neighbours((component, node) for node, component in found.collect())
+    assert sorted(map(sorted, members.values())) == [["a", "b"], [f"ring{place:04}" for place in range(21)]]
+
+
 def test_a_thousand_people_with_two_referrers_each_take_few_passes(spark, tmp_path, monkeypatch):
     ladder = [(f"p{place:04}", f"p{place + step:04}") for place in range(1000) for step in (1, 2)]
     links = [*ladder, ("p0600", "p0100"), ("late root", "side door"), ("side door", "p0900")]

@@ -16,6 +16,8 @@ from vouchline.sources.scratch import ScratchTable, materialize
 
 # Trimming goes on while a pass leaves no more than this share of the edges.
 _WORTH_TRIMMING = 0.9
+# The tables of changed labels are merged when there are this many.
+_MAX_LABEL_TABLES = 8
 
 
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
@@ -129,25 +131,31 @@ def _lowest_both_ways(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the lowest-ranked that reaches it and that it reaches, itself included.
 
     Labels flow along the edges and against them in the same passes. A node also takes the label of
-    the node that it is labelled with, which lets labels leap along chains.
+    the node that it is labelled with, which lets labels leap along chains. A pass sends only the labels
+    that just changed along the edges, and writes only those that it changes.
     """
     flows = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, node, receiver)")
     labels = flows.groupBy("forward", F.col("receiver").alias("node")).agg(
         F.min(F.least(ranked("node", seed), ranked("receiver", seed))).alias("label")
     )
-    step = None
-    while step is None or step.count:
+    tables = [ScratchTable(labels)]
+    news = labels = tables[0].rows
+    while tables[-1].count:
+        if len(tables) == _MAX_LABEL_TABLES:
+            tables = [ScratchTable(labels, replaces=tables[0])]
+            labels = tables[0].rows
         leaps = labels.selectExpr("forward", "label.node AS node", "node AS receiver")
-        offers = join(flows.unionByName(leaps), labels, ["node", "forward"], "inner")
-        step = ScratchTable(
+        offers = union_all(join(*sides, ["node", "forward"], "inner") for sides in [(flows, news), (leaps, labels)])
+        lowered = (
             union_all([labels, offers.selectExpr("forward", "receiver AS node", "label AS offer")])
             .groupBy("forward", "node")
-            .agg(*named(label="least(min(label), min(offer))", changed="min(offer) < min(label)")),
-            counted=F.col("changed"),
-            replaces=step,
+            .agg(*named(before="min(label)", offer="min(offer)"))
+            .where("offer < before")
         )
-        labels = step.rows.drop("changed")
-    return labels.groupBy("node").agg(
+        tables.append(ScratchTable(lowered.selectExpr("forward", "node", "offer AS label")))
+        news, history = tables[-1].rows, union_all(table.rows for table in tables)
+        labels = history.groupBy("forward", "node").agg(*named(label="min(label)"))
+    return materialize(labels).groupBy("node").agg(
         *named(
             upstream="min(if(forward, label.node, NULL))",
             downstream="min(if(forward, NULL, label.node))",
