@@ -62,6 +62,16 @@ def test_dense_chance_matches(spark, settings, overlap):
     assert_same_rows(summary(found), plain_overlap(rows, benchmark))
 
 
+def test_an_instruction_that_many_items_and_documents_share(spark, settings):
+    limits = {"spark.vouchline.skew.fanOut": 4, "spark.vouchline.skew.rowsPerTask": 1600}
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, **limits})
+    instruction = prose("instruction", 12)
+    benchmark = [(n, f"{instruction} {prose(('question', n), 4)}") for n in range(40)]
+    rows = [(n, f"{prose(n, n % 5)} {instruction if n % 3 else ''} {prose(('question', n), 4)}") for n in range(90)]
+    found = find_contamination(documents(spark, rows), items(spark, benchmark))
+    assert_same_rows(summary(found), plain_overlap(rows, benchmark))
+
+
 def test_partial_containment_needs_a_longer_prefix(spark):
     rows = [(n, prose(n, 40, vocabulary=2)) for n in range(30)]
     windows = runs(plain_words(prose("item", 14, vocabulary=2)), 10)

@@ -109,6 +109,16 @@ def test_sanitize_changes_only_what_is_private(spark):
     assert_same_rows(sanitized, [expected(*row) for row in docs.collect()])
 
 
+def test_a_hidden_term_is_hidden_throughout_its_document(spark):
+    far = prose("between", 40, vocabulary=20)
+    letter = f"😀 Dear MARLOWE, {far} ask Marlowe at m.z@mail.test {far} Marlowe's marlowes"
+    unrelated = "Marlowe was seen elsewhere"
+    docs = documents(spark, [*neighbourhood(), (500, letter), (500, letter), (501, unrelated)])
+    hidden = f"😀 Dear [REDACTED], {far} ask [REDACTED] at [EMAIL] {far} [REDACTED]'s marlowes"
+    sanitized = sanitize(docs, DisclosurePolicy(stem_letters=4)).where("doc_id >= 500")
+    assert_same_rows(sanitized.select("doc_id", "text"), [(500, hidden), (500, hidden), (501, unrelated)])
+
+
 @pytest.mark.parametrize("rows", [[*odd_rows(), *[(None, "a@b.c")] * 2], []], ids=["odd", "empty"])
 def test_odd_rows(spark, rows):
     found = find_private_spans(with_clashes(documents(spark, rows))).collect()

@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.samples import documents, odd_rows, prose, runs, spaced_words, stored_rows, with_clashes
 from vouchline.llm.queries import repeated_passages
-from vouchline.llm.substrings import LEAST_SLAB_BYTES, fitting_slab_bytes, remove_repeated_passages
+from vouchline.llm.substrings import LEAST_SLAB_BYTES, deal_into_slabs, fitting_slab_bytes, remove_repeated_passages
 
 
 def plain_removal(rows, window):
@@ -54,6 +54,17 @@ def test_repeats_are_maximal_and_name_their_source(spark):
     assert repeats == {1: [], 2: [], 3: [(2, 122, 1), (123, 173, 2)]}
 
 
+@pytest.mark.parametrize(
+    "flood", [(50, prose(3, 60)), (None, prose(3, 60)), (None, None)], ids=["repeated", "nameless", "blank"]
+)
+def test_a_flood_of_equal_rows_is_spread_over_the_slabs(spark, flood):
+    rows = [*((n, prose(n % 70, 60)) for n in range(100)), *[flood] * 400]
+    docs = documents(spark, rows)
+    dealt, _ = deal_into_slabs(docs, slab_bytes=5000, slabs_per_bucket=2)
+    assert max(row["count"] for row in dealt.groupBy("slab").count().collect()) < 100
+    assert_same_rows(remove_repeated_passages(docs, slab_bytes=5000).drop("repeats"), plain_removal(rows, 50))
+
+
 @pytest.mark.parametrize("text_bytes", [0, 10**9, 10**12, 10**14])
 def test_slabs_keep_rows_packed_and_tasks_small(text_bytes):
     slab_bytes = fitting_slab_bytes(text_bytes, slabs_per_bucket=2)

@@ -5,8 +5,9 @@ A stretch of a document that holds m of a window's n shingles must hold one of i
 that prefix is joined to the documents, so common phrases make no candidates. Candidates that cannot fit
 are dropped by length and position, and the others are verified word by word.
 
-The postings keep their few words for that, so no text is ever shuffled. Everything runs in Spark's own
-functions.
+The postings keep their few words for that, so no text is ever shuffled. An instruction that many items
+share may also stand in many documents, so both joins to the benchmark are split by the rows that they
+make. Everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vouchline.llm.corpus import PLAIN_WORD, let, plain_words, row_key, text_or_empty, without
 from vouchline.operators.frames import named
-from vouchline.operators.joins import join
+from vouchline.operators.joins import join, join_all_matches
 from vouchline.sources.scratch import ScratchTable, materialize, materialize_result
 
 
@@ -55,7 +56,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     span = F.struct("start", (F.col("start") + F.size("window")).alias("end"))
     spans = found.groupBy("row_key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
     items = (
-        join(found.select("row_key", "window").distinct(), windows, "window", "inner")
+        join_all_matches(found.select("row_key", "window").distinct(), windows, "window", "inner")
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
@@ -82,7 +83,8 @@ def occurrences(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFr
     """Each ``row_key``, ``start`` and ``window`` where a document holds a window."""
     shingles = _window_shingles(windows, overlap)
     postings = materialize(_postings(docs, shingles, overlap))
-    return _verified(_candidates(postings, _prefixes(shingles, postings, overlap)), postings, overlap)
+    prefixes = materialize(_prefixes(shingles, postings, overlap))
+    return _verified(_candidates(postings, prefixes), postings, overlap)
 
 
 def _window_shingles(windows: DataFrame, overlap: Overlap) -> DataFrame:
@@ -122,10 +124,11 @@ def _prefixes(shingles: DataFrame, postings: DataFrame, overlap: Overlap) -> Dat
 
 
 def _candidates(postings: DataFrame, prefixes: DataFrame) -> DataFrame:
-    met = join(postings, prefixes, "shingle", "inner").withColumn("start", F.expr("position - offset"))
+    met = join_all_matches(postings.drop("seen"), prefixes, "shingle", "inner")
+    placed = met.withColumn("start", F.expr("position - offset"))
     long_enough = F.col("n_words") >= F.size("window")
     in_bounds = F.col("start").between(0, F.col("n_words") - F.size("window"))
-    return met.where(long_enough & in_bounds).select("row_key", "start", "window").distinct()
+    return placed.where(long_enough & in_bounds).select("row_key", "start", "window").distinct()
 
 
 def _verified(candidates: DataFrame, postings: DataFrame, overlap: Overlap) -> DataFrame:

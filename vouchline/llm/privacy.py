@@ -8,7 +8,8 @@ term t discloses about an entity c::
 
 N counts all documents, n(c) and n(t) those with the entity or the term, and n(c, t) those with the term
 near the entity. At 1 the term names the entity as surely as the identifier does. A term that discloses
-too much is generalised to its first letters, or removed if even those disclose too much.
+too much is generalised to its first letters, or removed if even those disclose too much. That holds for
+the whole document: a name hidden beside an address must not be left standing in the greeting.
 """
 
 from __future__ import annotations
@@ -25,16 +26,16 @@ from pyspark.sql import functions as F
 
 from vouchline.llm.batches import importable_by_workers, map_texts, readable_text, slices
 from vouchline.llm.corpus import keyed_rows, row_key, text_or_empty
-from vouchline.llm.identifiers import KINDS, TELLTALE, find_identifiers
-from vouchline.operators.frames import named, union_all
+from vouchline.llm.identifiers import KINDS, TELLTALE, Identifier, find_identifiers
+from vouchline.operators.frames import named
 from vouchline.operators.joins import join
 from vouchline.sources.scratch import materialize, materialize_result
 
 SPAN_KINDS = (*KINDS, "term")
 # A longer run of letters counts as several terms, which bounds the context that each identifier carries.
 _TERM = re.compile(r"[^\W\d_]{2,64}")
-_MENTIONS = """mentions array<struct<kind string, start int, end int, entity string,
-    nearby array<struct<term string, start int, end int>>>>"""
+_FINDINGS = """mentions array<struct<kind string, start int, end int, entity string, nearby array<string>>>,
+    places array<struct<term string, start array<int>, end array<int>>>"""
 
 
 @dataclass(frozen=True)
@@ -87,16 +88,20 @@ def sanitize(
     return listed.select(row.alias("row")).select("row.*").union(docs.where(~suspect))
 
 
-def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Each ``entity`` and ``term`` that disclose too much, with the ``disclosure`` and a ``replacement``."""
+def revealing_terms(docs: DataFrame, findings: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each ``entity`` and ``term`` that disclose too much, with the ``disclosure`` and a ``replacement``.
+
+    ``findings`` are the stored ``entity_mentions`` of ``docs``.
+    """
     total = docs.count()
+    mentions = findings.select("doc_no", F.inline("mentions"))
     stem = F.left("term", F.lit(policy.stem_letters)).alias("stem")
     terms = materialize(term_frequencies(docs))
     # The commonest term is a lower bound of a stem's documents, which errs towards removal.
     stems = terms.groupBy(stem).agg(F.max("term_docs").alias("stem_docs"))
     entities = mentions.groupBy("entity").agg(F.count_distinct("doc_no").alias("entity_docs"))
     met = mentions.select(
-        "entity", "doc_no", F.xxhash64("nearby.term").alias("context"), F.explode("nearby.term").alias("term")
+        "entity", "doc_no", F.xxhash64("nearby").alias("context"), F.explode("nearby").alias("term")
     ).select("*", stem)
     with_term = met.groupBy("entity", "term", "stem").agg(
         *named(with_term="count(DISTINCT doc_no)", contexts="count(DISTINCT context)")
@@ -120,16 +125,14 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: DisclosurePoli
 
 
 def entity_mentions(docs: DataFrame, context_terms: int) -> DataFrame:
-    """One row per identifier, with the terms ``nearby``. ``doc_no`` holds only once it is stored."""
-    listed = map_texts(
-        docs.where(text_or_empty().rlike(TELLTALE)),
-        [row_key()],
-        _MENTIONS,
-        lambda texts: [(_mentions(text, context_terms),) for text in texts],
-    )
-    return listed.withColumn("doc_no", F.monotonically_increasing_id()).select(
-        "row_key", "doc_no", F.inline("mentions")
-    )
+    """One row per document with identifiers. Its ``doc_no`` holds only once it is stored.
+
+    ``mentions`` lists the identifiers with the terms ``nearby``, and ``places`` has the starts and ends
+    of all occurrences of those terms, so that the text is not needed again to locate them.
+    """
+    suspects = docs.where(text_or_empty().rlike(TELLTALE))
+    listed = map_texts(suspects, [row_key()], _FINDINGS, lambda texts: [_findings(t, context_terms) for t in texts])
+    return listed.where("size(mentions) > 0").withColumn("doc_no", F.monotonically_increasing_id())
 
 
 def term_frequencies(docs: DataFrame) -> DataFrame:
@@ -140,35 +143,49 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
 
 
 def _spans_by_row(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    mentions = materialize(entity_mentions(docs, policy.context_terms))
-    nearby = mentions.select("row_key", "entity", F.lit("term").alias("kind"), F.inline("nearby"))
-    spans = union_all(
-        [
-            mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind"))),
-            join(nearby, revealing_terms(docs, mentions, policy), ["entity", "term"], "inner"),
-        ]
+    findings = materialize(entity_mentions(docs, policy.context_terms))
+    mentions = findings.select("row_key", F.inline("mentions"))
+    masked = mentions.select("row_key", "kind", "start", "end").withColumn(
+        "replacement", F.format_string("[%s]", F.upper("kind"))
     )
-    # A term near two entities is removed if either asks for that.
-    strictest = F.min_by("replacement", F.endswith("replacement", F.lit("*"))).alias("replacement")
-    once = spans.groupBy("row_key", "kind", "start", "end").agg(strictest)
+    once = masked.unionByName(_term_spans(findings, revealing_terms(docs, findings, policy))).distinct()
     rank = F.array_position(F.lit(list(SPAN_KINDS)), F.col("kind"))
     entry = F.struct("start", rank, F.struct("kind", "start", "end", "replacement").alias("span"))
     return once.groupBy("row_key").agg(F.sort_array(F.collect_list(entry)).span.alias("spans"))
 
 
-def _mentions(text: str, context_terms: int) -> list[tuple]:
+def _term_spans(findings: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Every occurrence of a term in the documents where it stands near an entity that it reveals."""
+    mentions = findings.select("row_key", F.inline("mentions"))
+    nearby = mentions.select("row_key", "entity", F.explode("nearby").alias("term"))
+    # A term near two entities is removed if either asks for that.
+    strictest = F.min_by("replacement", F.endswith("replacement", F.lit("*"))).alias("replacement")
+    hidden = join(nearby, revealing, ["entity", "term"], "inner").groupBy("row_key", "term").agg(strictest)
+    places = findings.select("row_key", F.inline("places"))
+    return join(places, materialize(hidden), ["row_key", "term"], "inner").select(
+        "row_key", F.lit("term").alias("kind"), F.inline(F.arrays_zip("start", "end")), "replacement"
+    )
+
+
+def _findings(text: str, context_terms: int) -> tuple[list[tuple], list[tuple]]:
     identifiers = find_identifiers(text)
     if not identifiers:
-        return []
+        return [], []
     terms, reached = [], 0
     for start, end in [*((found.start, found.end) for found in identifiers), (len(text), len(text))]:
         terms += [(match[0].lower(), *match.span()) for match in _TERM.finditer(text, reached, start)]
         reached = max(reached, end)
-    places = (bisect_left(terms, found.start, key=lambda term: term[1]) for found in identifiers)
-    return [
-        (*found, terms[max(place - context_terms, 0) : place + context_terms])
-        for found, place in zip(identifiers, places)
-    ]
+
+    def around(found: Identifier) -> list[str]:
+        place = bisect_left(terms, found.start, key=lambda term: term[1])
+        return [term for term, _, _ in terms[max(place - context_terms, 0) : place + context_terms]]
+
+    mentions = [(*found, around(found)) for found in identifiers]
+    places = {term: [] for *_, nearby in mentions for term in nearby}
+    for term, start, end in terms:
+        if term in places:
+            places[term].append((start, end))
+    return mentions, [(term, *zip(*spans)) for term, spans in places.items()]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,11 +29,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from vouchline.llm.batches import importable_by_workers, readable_text
+from vouchline.llm.corpus import text_or_empty
+from vouchline.operators.frames import named
 from vouchline.session import shuffle_width
+from vouchline.sources.scratch import materialize
 
 LEAST_SLAB_BYTES = 4 << 20
 # The text that one packed row should at least stand for: about ten words.
 _ROW_TEXT_BYTES = 64
+# What a document weighs beside its text, so that empty ones fill a slab too.
+_EMPTY_ROW_BYTES = 16
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 # A window's 128-bit digest: one part chooses its bucket, and the rest tells it apart there.
@@ -71,15 +76,10 @@ def remove_repeated_passages(
         raise ValueError("a window needs at least one word")
     spark = docs.sparkSession
     importable_by_workers(spark)
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slab_bytes = slab_bytes or fitting_slab_bytes(text_bytes, slabs_per_bucket)
-    n_slabs = max(math.ceil(text_bytes / slab_bytes), shuffle_width(spark))
+    dealt, n_slabs = deal_into_slabs(docs, slab_bytes, slabs_per_bucket)
+    slabs = dealt.repartition("slab").groupBy("slab")
     search = _Search(window, buckets=max(n_slabs // slabs_per_bucket, shuffle_width(spark)))
 
-    texts = docs.select(F.col("doc_id").cast("long"), readable_text().cast("binary").alias("text"))
-    slab = F.pmod(F.hash("doc_id", "text"), F.lit(n_slabs))
-    slabs = texts.withColumn("slab", slab).repartition("slab").groupBy("slab")
-
     def per_slab(step: Callable[..., pa.Table], schema: pa.Schema, replies: DataFrame) -> DataFrame:
         together = slabs.cogroup(replies.groupBy("slab"))
         return together.applyInArrow(lambda own, received: step(own, received), from_arrow_schema(schema))
@@ -94,6 +94,27 @@ def remove_repeated_passages(
     return per_slab(search.cut_repeats, _RESULT, hits.unionByName(earliest))
 
 
+def deal_into_slabs(docs: DataFrame, slab_bytes: int | None, slabs_per_bucket: int) -> tuple[DataFrame, int]:
+    """Each ``doc_id`` and ``text`` with its ``slab``, and the number of slabs.
+
+    Rows are dealt by their content, so that a repeated task deals them alike. If the repeats of one row
+    would flood its slab, rows are dealt by their place instead, and stored so that this deal holds.
+    """
+    weight = F.octet_length(text_or_empty()) + _EMPTY_ROW_BYTES
+    equal_rows = docs.groupBy(F.xxhash64("doc_id", "text")).agg(*named(total=F.sum(weight), single=F.max(weight)))
+    text_bytes, repeated_bytes = (n or 0 for n in equal_rows.selectExpr("sum(total)", "max(total - single)").first())
+    slab_bytes = slab_bytes or fitting_slab_bytes(text_bytes, slabs_per_bucket)
+    n_slabs = max(math.ceil(text_bytes / slab_bytes), shuffle_width(docs.sparkSession))
+    texts = docs.select(F.col("doc_id").cast("long"), readable_text().cast("binary").alias("text"))
+
+    def dealt_by(*lot: Column | str) -> DataFrame:
+        return texts.withColumn("slab", F.pmod(F.hash(*lot), F.lit(n_slabs)))
+
+    if repeated_bytes > slab_bytes:
+        return materialize(dealt_by(F.monotonically_increasing_id())), n_slabs
+    return dealt_by("doc_id", "text"), n_slabs
+
+
 def fitting_slab_bytes(text_bytes: int, slabs_per_bucket: int = 2) -> int:
     """The smallest slabs whose packed rows still hold several words: 4 MB up to 0.5 TB, and 57 MB at 100 TB.
 
