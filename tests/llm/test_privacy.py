@@ -51,6 +51,11 @@ def neighbourhood():
     return list(enumerate(texts))
 
 
+def greetings():
+    """Texts that make the word of greeting a common one."""
+    return [(300 + n, f"Dear {prose(n, 5, vocabulary=20)}") for n in range(40)]
+
+
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_identifiers_match_the_plain_patterns(text):
@@ -119,6 +124,19 @@ def test_a_hidden_term_is_hidden_throughout_its_document(spark):
     assert_same_rows(sanitized.select("doc_id", "text"), [(500, hidden), (500, hidden), (501, unrelated)])
 
 
+def test_a_revealing_term_is_hidden_where_it_only_stands_far_from_the_entity(spark):
+    far = prose("between", 40, vocabulary=20)
+    docs = documents(spark, [*neighbourhood(), (500, f"Dear Marlowe, {far} m.z@mail.test"), *greetings()])
+    assert sanitize(docs).where("doc_id = 500").first().text == f"Dear mar*, {far} [EMAIL]"
+
+
+def test_terms_are_counted_with_an_entity_at_any_distance_and_inside_it(spark):
+    letters = [(500 + n, f"Dear Quillon, {prose(n, 40, vocabulary=20)} quillon@post.example") for n in range(3)]
+    docs = documents(spark, [*neighbourhood(), *letters, (510, "ask quillon@post.example"), *greetings()])
+    terms = revealing_terms(docs, materialize(entity_mentions(docs, 10)), DisclosurePolicy())
+    assert_same_rows(terms.where("entity LIKE 'q%'"), [("quillon@post.example", "quillon", 1.0, "[REDACTED]")])
+
+
 @pytest.mark.parametrize("rows", [[*odd_rows(), *[(None, "a@b.c")] * 2], []], ids=["odd", "empty"])
 def test_odd_rows(spark, rows):
     found = find_private_spans(with_clashes(documents(spark, rows))).collect()

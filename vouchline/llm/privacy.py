@@ -6,10 +6,10 @@ term t discloses about an entity c::
 
     disclosure = PMI(c; t) / IC(c) = log(N n(c, t) / (n(c) n(t))) / log(N / n(c))
 
-N counts all documents, n(c) and n(t) those with the entity or the term, and n(c, t) those with the term
-near the entity. At 1 the term names the entity as surely as the identifier does. A term that discloses
-too much is generalised to its first letters, or removed if even those disclose too much. That holds for
-the whole document: a name hidden beside an address must not be left standing in the greeting.
+N counts all documents, n(c) and n(t) those with the entity or the term, and n(c, t) those with both,
+however far apart. At 1 the term names the entity as surely as the identifier does. A term that discloses
+too much is generalised to its first letters, or removed if even those disclose too much. That holds
+throughout every document with the entity: a name must not be left in the greeting of a signed letter.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,11 +29,11 @@ from vouchline.llm.batches import importable_by_workers, map_texts, readable_tex
 from vouchline.llm.corpus import keyed_rows, row_key, text_or_empty
 from vouchline.llm.identifiers import KINDS, TELLTALE, Identifier, find_identifiers
 from vouchline.operators.frames import named
-from vouchline.operators.joins import join
+from vouchline.operators.joins import join, join_all_matches
 from vouchline.sources.scratch import materialize, materialize_result
 
 SPAN_KINDS = (*KINDS, "term")
-# A longer run of letters counts as several terms, which bounds the context that each identifier carries.
+# A longer run of letters counts as several terms, which bounds the size of a key.
 _TERM = re.compile(r"[^\W\d_]{2,64}")
 _FINDINGS = """mentions array<struct<kind string, start int, end int, entity string, nearby array<string>>>,
     places array<struct<term string, start array<int>, end array<int>>>"""
@@ -40,13 +41,13 @@ _FINDINGS = """mentions array<struct<kind string, start int, end int, entity str
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
-    """How much the words around an identifier may give away."""
+    """How much the words of a document with an identifier may give away."""
 
     max_disclosure: float = 0.8
     """A term is hidden if it discloses at least this share of an entity's information."""
 
     context_terms: int = 10
-    """The terms on each side of an identifier that count as near it."""
+    """The terms on each side of an identifier that make up its surroundings."""
 
     min_contexts: int = 2
     """The different surroundings in which a term must meet the entity. Copies are no new evidence."""
@@ -93,42 +94,16 @@ def revealing_terms(docs: DataFrame, findings: DataFrame, policy: DisclosurePoli
 
     ``findings`` are the stored ``entity_mentions`` of ``docs``.
     """
-    total = docs.count()
-    mentions = findings.select("doc_no", F.inline("mentions"))
-    stem = F.left("term", F.lit(policy.stem_letters)).alias("stem")
-    terms = materialize(term_frequencies(docs))
-    # The commonest term is a lower bound of a stem's documents, which errs towards removal.
-    stems = terms.groupBy(stem).agg(F.max("term_docs").alias("stem_docs"))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("doc_no").alias("entity_docs"))
-    met = mentions.select(
-        "entity", "doc_no", F.xxhash64("nearby").alias("context"), F.explode("nearby").alias("term")
-    ).select("*", stem)
-    with_term = met.groupBy("entity", "term", "stem").agg(
-        *named(with_term="count(DISTINCT doc_no)", contexts="count(DISTINCT context)")
-    )
-    with_stem = met.groupBy("entity", "stem").agg(F.count_distinct("doc_no").alias("with_stem"))
-
-    def disclosure(together: str, alone: str) -> Column:
-        information = F.log(total / F.col("entity_docs"))
-        return F.try_divide(information + F.log(F.col(together) / F.col(alone)), information)
-
-    supported = with_term.where(F.col("contexts") >= policy.min_contexts)
-    counted = join(join(supported, entities, "entity", "inner"), terms, "term", "inner")
-    risky = counted.withColumn("disclosure", disclosure("with_term", "term_docs")).where(
-        F.col("disclosure") >= policy.max_disclosure
-    )
-    stem_is_safe = (disclosure("with_stem", "stem_docs") < policy.max_disclosure) & F.expr("stem <> term")
-    replacement = F.when(stem_is_safe, F.concat("stem", F.lit("*"))).otherwise("[REDACTED]")
-    return join(join(risky, with_stem, ["entity", "stem"], "inner"), stems, "stem", "inner").select(
-        "entity", "term", "disclosure", replacement.alias("replacement")
-    )
+    entities = _entities(findings)
+    _, revealing = _judge_pairs(docs, findings, entities, policy)
+    return join(entities, revealing, "cohort", "inner").select("entity", "term", "disclosure", "replacement")
 
 
 def entity_mentions(docs: DataFrame, context_terms: int) -> DataFrame:
     """One row per document with identifiers. Its ``doc_no`` holds only once it is stored.
 
-    ``mentions`` lists the identifiers with the terms ``nearby``, and ``places`` has the starts and ends
-    of all occurrences of those terms, so that the text is not needed again to locate them.
+    ``mentions`` lists the identifiers. ``places`` has every term of the document with the starts and ends
+    of its occurrences outside them, so that the text is not needed again to locate them.
     """
     suspects = docs.where(text_or_empty().rlike(TELLTALE))
     listed = map_texts(suspects, [row_key()], _FINDINGS, lambda texts: [_findings(t, context_terms) for t in texts])
@@ -148,21 +123,73 @@ def _spans_by_row(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     masked = mentions.select("row_key", "kind", "start", "end").withColumn(
         "replacement", F.format_string("[%s]", F.upper("kind"))
     )
-    once = masked.unionByName(_term_spans(findings, revealing_terms(docs, findings, policy))).distinct()
+    pairs, revealing = _judge_pairs(docs, findings, _entities(findings), policy)
+    once = masked.unionByName(_term_spans(findings, pairs, revealing)).distinct()
     rank = F.array_position(F.lit(list(SPAN_KINDS)), F.col("kind"))
     entry = F.struct("start", rank, F.struct("kind", "start", "end", "replacement").alias("span"))
     return once.groupBy("row_key").agg(F.sort_array(F.collect_list(entry)).span.alias("spans"))
 
 
-def _term_spans(findings: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Every occurrence of a term in the documents where it stands near an entity that it reveals."""
-    mentions = findings.select("row_key", F.inline("mentions"))
-    nearby = mentions.select("row_key", "entity", F.explode("nearby").alias("term"))
-    # A term near two entities is removed if either asks for that.
+def _entities(findings: DataFrame) -> DataFrame:
+    """Each ``entity`` with its ``entity_docs`` and the ``cohort`` that it is judged in.
+
+    The entities that occur in only one text all score alike. They share a cohort, so that a long list of
+    addresses is paired with its terms only once. Any other entity is a cohort of its own.
+    """
+    held = findings.select("doc_no", "row_key.content", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    cohort = "if(min(content) = max(content), concat('#', min(doc_no)), entity)"
+    return materialize(held.groupBy("entity").agg(*named(entity_docs="count(*)", cohort=cohort)))
+
+
+def _judge_pairs(
+    docs: DataFrame, findings: DataFrame, entities: DataFrame, policy: DisclosurePolicy
+) -> tuple[DataFrame, DataFrame]:
+    """The ``_candidate_pairs``, and each ``cohort`` and ``term`` among them that disclose too much."""
+    total = docs.count()
+    terms = materialize(term_frequencies(docs))
+    # As n(c, t) <= n(c), no commoner term can reach the threshold.
+    bound = F.col("entity_docs") * F.pow(total / F.col("entity_docs"), 1 - policy.max_disclosure)
+    pairs = _candidate_pairs(findings, entities.withColumn("max_term_docs", F.ceil(bound)), terms)
+    with_term = pairs.groupBy("cohort", "entity_docs", "term", "term_docs").agg(
+        *named(with_term="count(DISTINCT doc_no)", contexts="count(DISTINCT context)", is_readable="any(is_readable)")
+    )
+    stem = F.left("term", F.lit(policy.stem_letters)).alias("stem")
+    # The commonest term is a lower bound of a stem's documents, which errs towards removal. If that term
+    # is beyond the bound, the stem is safe anyway; if not, the pairs hold all terms of the stem.
+    stems = terms.groupBy(stem).agg(F.max("term_docs").alias("stem_docs"))
+    with_stem = pairs.groupBy("cohort", stem).agg(F.count_distinct("doc_no").alias("with_stem"))
+
+    def disclosure(together: str, alone: str) -> Column:
+        information = F.log(total / F.col("entity_docs"))
+        return F.try_divide(information + F.log(F.col(together) / F.col(alone)), information)
+
+    with_term = with_term.where(F.col("contexts") >= policy.min_contexts)
+    scored = with_term.where("is_readable").select("*", stem, disclosure("with_term", "term_docs").alias("disclosure"))
+    risky = scored.where(F.col("disclosure") >= policy.max_disclosure)
+    stem_is_safe = (disclosure("with_stem", "stem_docs") < policy.max_disclosure) & F.expr("stem <> term")
+    replacement = F.when(stem_is_safe, F.concat("stem", F.lit("*"))).otherwise("[REDACTED]")
+    revealing = join(join(risky, with_stem, ["cohort", "stem"], "inner"), stems, "stem", "inner")
+    return pairs, revealing.select("cohort", "term", "disclosure", replacement.alias("replacement"))
+
+
+def _candidate_pairs(findings: DataFrame, entities: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each document, its cohorts paired with all of its terms that are within their ``max_term_docs``."""
+    held = findings.select("doc_no", F.inline("mentions")).selectExpr("doc_no", "entity", "xxhash64(nearby) AS context")
+    cohorts = materialize(join(held, entities, "entity", "inner").drop("entity").distinct())
+    widest = cohorts.groupBy("doc_no").agg(F.max("max_term_docs").alias("widest"))
+    places = findings.select("doc_no", F.inline("places"))
+    counted = join(places.select("doc_no", "term", *named(is_readable="size(start) > 0")), terms, "term", "inner")
+    rare = materialize(join(counted, widest, "doc_no", "inner").where("term_docs <= widest").drop("widest"))
+    return materialize(join_all_matches(rare, cohorts, "doc_no", "inner").where("term_docs <= max_term_docs"))
+
+
+def _term_spans(findings: DataFrame, pairs: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Every occurrence of a term in the documents that hold an entity that it reveals."""
+    # A term that reveals two entities is removed if either asks for that.
     strictest = F.min_by("replacement", F.endswith("replacement", F.lit("*"))).alias("replacement")
-    hidden = join(nearby, revealing, ["entity", "term"], "inner").groupBy("row_key", "term").agg(strictest)
-    places = findings.select("row_key", F.inline("places"))
-    return join(places, materialize(hidden), ["row_key", "term"], "inner").select(
+    hidden = join(pairs, revealing, ["cohort", "term"], "inner").groupBy("doc_no", "term").agg(strictest)
+    places = findings.select("doc_no", "row_key", F.inline("places"))
+    return join(places, materialize(hidden), ["doc_no", "term"], "inner").select(
         "row_key", F.lit("term").alias("kind"), F.inline(F.arrays_zip("start", "end")), "replacement"
     )
 
@@ -181,11 +208,17 @@ def _findings(text: str, context_terms: int) -> tuple[list[tuple], list[tuple]]:
         return [term for term, _, _ in terms[max(place - context_terms, 0) : place + context_terms]]
 
     mentions = [(*found, around(found)) for found in identifiers]
-    places = {term: [] for *_, nearby in mentions for term in nearby}
+    places = {term: ([], []) for term in _distinct_terms(text, identifiers)}
     for term, start, end in terms:
-        if term in places:
-            places[term].append((start, end))
-    return mentions, [(term, *zip(*spans)) for term, spans in places.items()]
+        places[term][0].append(start)
+        places[term][1].append(end)
+    return mentions, [(term, *spans) for term, spans in places.items()]
+
+
+def _distinct_terms(text: str, identifiers: list[Identifier]) -> set[str]:
+    """The terms of a text, those inside identifiers included. None runs across an identifier's edge."""
+    edges = sorted({0, len(text), *(edge for found in identifiers for edge in (found.start, found.end))})
+    return set().union(*(map(str.lower, _TERM.findall(text, start, end)) for start, end in pairwise(edges)))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +226,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for part in slices(batch):
             for text in part[0].to_pylist():
-                counts.update(set(map(str.lower, _TERM.findall(text))))
+                # Only an email address can start or end within a run of letters.
+                counts.update(_distinct_terms(text, find_identifiers(text) if "@" in text else []))
         yield pa.record_batch(
             {"term": pa.array(list(counts), pa.string()), "docs": pa.array(list(counts.values()), pa.int64())}
         )
