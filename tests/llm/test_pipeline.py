@@ -46,7 +46,9 @@ def test_each_stage_takes_effect_on_odd_rows(spark, folder):
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(folder)).collect()
     assert_same_rows([(row.doc_id,) for row in pieces if row.piece == 0], docs.select("doc_id"))
     (ids,) = (np.frombuffer(row.ids, "<u4") for row in pieces if row.doc_id == 103)
-    assert Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).decode(ids[:-1]).endswith("write to [EMAIL]")
+    packed = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).decode(ids[:-1])
+    # "write" and "to" occur in no other document, so they name the address as surely as it does itself.
+    assert packed.endswith(" [REDACTED] [REDACTED] [EMAIL]") and len(packed.split()) == 33
 
 
 @pytest.mark.parametrize("rows, kept", [(PLANTED, {100, 103, *range(200, 220)}), ([], set())], ids=["some", "none"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pytest
@@ -82,12 +83,13 @@ def test_sample(spark, sample_dir):
 
 def test_disclosure_is_the_share_of_the_entitys_information(spark):
     docs = documents(spark, [*neighbourhood(), (500, "Zyxwick was seen elsewhere")])
-    terms = revealing_terms(docs, materialize(entity_mentions(docs, 10)), DisclosurePolicy())
+    terms = revealing_terms(docs, materialize(entity_mentions(docs)), DisclosurePolicy())
     total = len(neighbourhood()) + 1
     assert_same_rows(
         terms,
         [
             ("m.z@mail.test", "marlowe", 1.0, "mar*"),
+            *(("10.0.0.7", term, 1.0, "[REDACTED]") for term in ("lonely", "wrote", "from")),
             ("m.z@mail.test", "zyxwick", math.log(total * 4 / (4 * 5)) / math.log(total / 4), "[REDACTED]"),
         ],
     )
@@ -98,8 +100,8 @@ def test_sanitize_changes_only_what_is_private(spark):
     docs = with_clashes(documents(spark, rows))
     changes = {
         "Marlowe Zyxwick at m.z@mail.test": "mar* [REDACTED] at [EMAIL]",
-        "10.0.0.7": "[IP]",
-        "+4111111111111111 or +1 555 010 9999@mail.test": "+[CARD] or [PHONE]",
+        "Lonely wrote from 10.0.0.7": "[REDACTED] [REDACTED] [REDACTED] [IP]",
+        "+4111111111111111 or +1 555 010 9999@mail.test": "+[CARD] [REDACTED] [PHONE]",
     }
 
     def expected(doc_id, text, lang, source, n_chars, *rest):
@@ -114,12 +116,17 @@ def test_sanitize_changes_only_what_is_private(spark):
     assert_same_rows(sanitized, [expected(*row) for row in docs.collect()])
 
 
-def test_a_hidden_term_is_hidden_throughout_its_document(spark):
+@pytest.mark.parametrize("other_uses", [0, 3])
+def test_a_hidden_term_is_hidden_throughout_its_document(spark, other_uses):
     far = prose("between", 40, vocabulary=20)
     letter = f"😀 Dear MARLOWE, {far} ask Marlowe at m.z@mail.test {far} Marlowe's marlowes"
     unrelated = "Marlowe was seen elsewhere"
-    docs = documents(spark, [*neighbourhood(), (500, letter), (500, letter), (501, unrelated)])
+    others = [(400 + n, "Dear marlowes") for n in range(other_uses)]
+    docs = documents(spark, [*neighbourhood(), *others, (500, letter), (500, letter), (501, unrelated)])
     hidden = f"😀 Dear [REDACTED], {far} ask [REDACTED] at [EMAIL] {far} [REDACTED]'s marlowes"
+    if not other_uses:
+        # These two words then occur only with the address, and so reveal it as well.
+        hidden = hidden.replace("Dear", "[REDACTED]").replace("marlowes", "[REDACTED]")
     sanitized = sanitize(docs, DisclosurePolicy(stem_letters=4)).where("doc_id >= 500")
     assert_same_rows(sanitized.select("doc_id", "text"), [(500, hidden), (500, hidden), (501, unrelated)])
 
@@ -133,10 +140,50 @@ def test_a_revealing_term_is_hidden_where_it_only_stands_far_from_the_entity(spa
 def test_terms_are_counted_with_an_entity_at_any_distance_and_inside_it(spark):
     letters = [(500 + n, f"Dear Quillon, {prose(n, 40, vocabulary=20)} quillon@post.example") for n in range(3)]
     docs = documents(spark, [*neighbourhood(), *letters, (510, "ask quillon@post.example"), *greetings()])
-    terms = revealing_terms(docs, materialize(entity_mentions(docs, 10)), DisclosurePolicy())
+    terms = revealing_terms(docs, materialize(entity_mentions(docs)), DisclosurePolicy())
     assert_same_rows(terms.where("entity LIKE 'q%'"), [("quillon@post.example", "quillon", 1.0, "[REDACTED]")])
 
 
+def test_entities_that_are_seen_once_are_judged(spark):
+    docs = documents(spark, [*neighbourhood(), (500, "ask Quillon at 10.1.1.1 10.1.1.2 today")])
+    assert sanitize(docs).where("doc_id = 500").first().text == "ask [REDACTED] at [IP] [IP] today"
+
+
+def test_term_spans_equal_those_from_scoring_every_pair(spark, sample_dir):
+    rows = stored_rows(sample_dir, "documents", "doc_id", "text")
+    letters = re.compile(r"[^\W\d_]{2,64}")
+    terms = [{term.lower() for term in letters.findall(text or "")} for _, text in rows]
+    term_docs, stem_docs, holders = Counter(term for own in terms for term in own), Counter(), defaultdict(set)
+    for term, count in term_docs.items():
+        stem_docs[term[:3]] = max(stem_docs[term[:3]], count)
+    for no, (_, text) in enumerate(rows):
+        for found in find_identifiers(text or ""):
+            holders[found.value].add(no)
+
+    def reveals(together, alone, entity_docs):
+        return math.log(len(rows) * together / (entity_docs * alone)) / math.log(len(rows) / entity_docs) >= 0.8
+
+    removed = defaultdict(dict)
+    for held in holders.values():
+        with_stem = Counter(stem for no in held for stem in {term[:3] for term in terms[no]})
+        for term, count in Counter(term for no in held for term in terms[no]).items():
+            if reveals(count, term_docs[term], len(held)):
+                wholly = len(term) <= 3 or reveals(with_stem[term[:3]], stem_docs[term[:3]], len(held))
+                for no in held:
+                    removed[no][term] = wholly or removed[no].get(term, False)
+    expected = []
+    for no, own in removed.items():
+        doc_id, text = rows[no]
+        for _, start, end in plain_identifiers(text):
+            text = text[:start] + " " * (end - start) + text[end:]
+        for match in letters.finditer(text):
+            if (term := match[0].lower()) in own:
+                expected.append((doc_id, *match.span(), "[REDACTED]" if own[term] else f"{term[:3]}*"))
+    spans = find_private_spans(documents(spark, rows)).selectExpr("doc_id", "inline(spans)")
+    assert expected
+    assert_same_rows(spans.where("kind = 'term'").drop("kind"), expected)
+
+
 @pytest.mark.parametrize("rows", [[*odd_rows(), *[(None, "a@b.c")] * 2], []], ids=["odd", "empty"])
 def test_odd_rows(spark, rows):
     found = find_private_spans(with_clashes(documents(spark, rows))).collect()

@@ -10,12 +10,12 @@ N counts all documents, n(c) and n(t) those with the entity or the term, and n(c
 however far apart. At 1 the term names the entity as surely as the identifier does. A term that discloses
 too much is generalised to its first letters, or removed if even those disclose too much. That holds
 throughout every document with the entity: a name must not be left in the greeting of a signed letter.
+Every entity is judged, so one that is seen only once takes the rarest words of its document with it.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,7 +35,7 @@ from vouchline.sources.scratch import materialize, materialize_result
 SPAN_KINDS = (*KINDS, "term")
 # A longer run of letters counts as several terms, which bounds the size of a key.
 _TERM = re.compile(r"[^\W\d_]{2,64}")
-_FINDINGS = """mentions array<struct<kind string, start int, end int, entity string, nearby array<string>>>,
+_FINDINGS = """mentions array<struct<kind string, start int, end int, entity string>>,
     places array<struct<term string, start array<int>, end array<int>>>"""
 
 
@@ -46,12 +46,6 @@ class DisclosurePolicy:
     max_disclosure: float = 0.8
     """A term is hidden if it discloses at least this share of an entity's information."""
 
-    context_terms: int = 10
-    """The terms on each side of an identifier that make up its surroundings."""
-
-    min_contexts: int = 2
-    """The different surroundings in which a term must meet the entity. Copies are no new evidence."""
-
     stem_letters: int = 3
     """The letters that a generalised term keeps."""
 
@@ -99,14 +93,14 @@ def revealing_terms(docs: DataFrame, findings: DataFrame, policy: DisclosurePoli
     return join(entities, revealing, "cohort", "inner").select("entity", "term", "disclosure", "replacement")
 
 
-def entity_mentions(docs: DataFrame, context_terms: int) -> DataFrame:
+def entity_mentions(docs: DataFrame) -> DataFrame:
     """One row per document with identifiers. Its ``doc_no`` holds only once it is stored.
 
     ``mentions`` lists the identifiers. ``places`` has every term of the document with the starts and ends
     of its occurrences outside them, so that the text is not needed again to locate them.
     """
     suspects = docs.where(text_or_empty().rlike(TELLTALE))
-    listed = map_texts(suspects, [row_key()], _FINDINGS, lambda texts: [_findings(t, context_terms) for t in texts])
+    listed = map_texts(suspects, [row_key()], _FINDINGS, lambda texts: [_findings(text) for text in texts])
     return listed.where("size(mentions) > 0").withColumn("doc_no", F.monotonically_increasing_id())
 
 
@@ -118,7 +112,7 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
 
 
 def _spans_by_row(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    findings = materialize(entity_mentions(docs, policy.context_terms))
+    findings = materialize(entity_mentions(docs))
     mentions = findings.select("row_key", F.inline("mentions"))
     masked = mentions.select("row_key", "kind", "start", "end").withColumn(
         "replacement", F.format_string("[%s]", F.upper("kind"))
@@ -151,7 +145,7 @@ def _judge_pairs(
     bound = F.col("entity_docs") * F.pow(total / F.col("entity_docs"), 1 - policy.max_disclosure)
     pairs = _candidate_pairs(findings, entities.withColumn("max_term_docs", F.ceil(bound)), terms)
     with_term = pairs.groupBy("cohort", "entity_docs", "term", "term_docs").agg(
-        *named(with_term="count(DISTINCT doc_no)", contexts="count(DISTINCT context)", is_readable="any(is_readable)")
+        *named(with_term="count(*)", is_readable="any(is_readable)")
     )
     stem = F.left("term", F.lit(policy.stem_letters)).alias("stem")
     # The commonest term is a lower bound of a stem's documents, which errs towards removal. If that term
@@ -163,7 +157,6 @@ def _judge_pairs(
         information = F.log(total / F.col("entity_docs"))
         return F.try_divide(information + F.log(F.col(together) / F.col(alone)), information)
 
-    with_term = with_term.where(F.col("contexts") >= policy.min_contexts)
     scored = with_term.where("is_readable").select("*", stem, disclosure("with_term", "term_docs").alias("disclosure"))
     risky = scored.where(F.col("disclosure") >= policy.max_disclosure)
     stem_is_safe = (disclosure("with_stem", "stem_docs") < policy.max_disclosure) & F.expr("stem <> term")
@@ -174,7 +167,7 @@ def _judge_pairs(
 
 def _candidate_pairs(findings: DataFrame, entities: DataFrame, terms: DataFrame) -> DataFrame:
     """For each document, its cohorts paired with all of its terms that are within their ``max_term_docs``."""
-    held = findings.select("doc_no", F.inline("mentions")).selectExpr("doc_no", "entity", "xxhash64(nearby) AS context")
+    held = findings.select("doc_no", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
     cohorts = materialize(join(held, entities, "entity", "inner").drop("entity").distinct())
     widest = cohorts.groupBy("doc_no").agg(F.max("max_term_docs").alias("widest"))
     places = findings.select("doc_no", F.inline("places"))
@@ -194,25 +187,18 @@ def _term_spans(findings: DataFrame, pairs: DataFrame, revealing: DataFrame) ->
     )
 
 
-def _findings(text: str, context_terms: int) -> tuple[list[tuple], list[tuple]]:
+def _findings(text: str) -> tuple[list[tuple], list[tuple]]:
     identifiers = find_identifiers(text)
     if not identifiers:
         return [], []
-    terms, reached = [], 0
+    places, reached = {term: ([], []) for term in _distinct_terms(text, identifiers)}, 0
     for start, end in [*((found.start, found.end) for found in identifiers), (len(text), len(text))]:
-        terms += [(match[0].lower(), *match.span()) for match in _TERM.finditer(text, reached, start)]
+        for match in _TERM.finditer(text, reached, start):
+            starts, ends = places[match[0].lower()]
+            starts.append(match.start())
+            ends.append(match.end())
         reached = max(reached, end)
-
-    def around(found: Identifier) -> list[str]:
-        place = bisect_left(terms, found.start, key=lambda term: term[1])
-        return [term for term, _, _ in terms[max(place - context_terms, 0) : place + context_terms]]
-
-    mentions = [(*found, around(found)) for found in identifiers]
-    places = {term: ([], []) for term in _distinct_terms(text, identifiers)}
-    for term, start, end in terms:
-        places[term][0].append(start)
-        places[term][1].append(end)
-    return mentions, [(term, *spans) for term, spans in places.items()]
+    return identifiers, [(term, *spans) for term, spans in places.items()]
 
 
 def _distinct_terms(text: str, identifiers: list[Identifier]) -> set[str]:
