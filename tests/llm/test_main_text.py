@@ -47,6 +47,27 @@ def test_layouts(layout):
     assert main_text(f"{head}<body class='sidebar'>{LAYOUTS[layout]}</body>") == "\n\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize(
+    "title, lengths",
+    [
+        ("none", [300, 2000]),
+        ("with the lead", [400, 700]),
+        ("with the lead", [300, 200, 2000]),
+        ("apart", [300, 2000]),
+        ("apart", [2000, 200, 1500]),
+    ],
+)
+def test_parts_in_different_styles_are_all_kept(title, lengths):
+    blocks = [prose(n, 400)[:length].strip() for n, length in enumerate(lengths)]
+    parts = [f"<p>{block}" for block in blocks]
+    if title != "none":
+        blocks.insert(0, "A title")
+        parts[:1] = ["<h1>A title</h1>", parts[0]] if title == "apart" else [f"<h1>A title</h1>{parts[0]}"]
+    boxes = ["Buy now", *parts, "Imprint"]
+    page = "".join(f"<div class=part{n}><div>{box}</div></div>" for n, box in enumerate(boxes))
+    assert main_text(page) == "\n\n".join(blocks)
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

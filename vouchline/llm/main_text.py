@@ -5,11 +5,13 @@ and links between many blank ones. The text length in a sliding window of lines
 article starts and *dives* to nothing where it ends. The text between those points is kept.
 
 Pictures and boxes can cut an article into several such regions, while readers' comments can surge as
-well. So the heaviest region leads, and those that are set in the same style go with it.
+well. So the heavy regions and those in their style make the body, and every surge from the title to
+the end of that body is kept.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -30,10 +32,10 @@ class LineBlocks:
     """The text in a window that counts as a surge, or the page's peak if that is lower."""
 
     min_region_share: float = 0.5
-    """How heavy a surge in another style must be against the heaviest. Equally heavy ones are all kept."""
+    """How heavy a surge in another style must be against the heaviest for the body to reach as far as it."""
 
     title_bonus: float = 4.0
-    """A region with a top-level heading counts as this many times as heavy."""
+    """In the contest for the lead, a region with a top-level heading counts as this many times as heavy."""
 
     max_link_share: float = 0.6
     """A line with more of its text in links weighs nothing."""
@@ -87,22 +89,41 @@ def text_regions(weights: np.ndarray, settings: LineBlocks) -> list[Region]:
 def _of_the_article(
     regions: list[Region], lines: list[Line], weights: np.ndarray, settings: LineBlocks
 ) -> list[Region]:
-    """The heavy surges, the regions in the style of the heaviest, and a title just before them all."""
-
-    def has_title(region: Region) -> bool:
-        return any(line.heading == "h1" for line in lines[region.lines])
-
-    def weight(region: Region) -> float:
-        return region.surges * weights[region.lines].sum() * (settings.title_bonus if has_title(region) else 1)
-
-    def style(region: Region) -> int:
-        return lines[region.lines.start + weights[region.lines].argmax()].style
-
-    heaviest = max(regions, key=weight)
-    least, body_style = settings.min_region_share * weight(heaviest), style(heaviest)
-    kept = [region for region in regions if weight(region) >= least or style(region) == body_style]
-    before = regions[: regions.index(kept[0])][-1:]
-    return kept if any(map(has_title, kept)) else [*filter(has_title, before), *kept]
+    """The body, its title, and every surge from that title to the end of the body, however light."""
+    numbers = range(len(regions))
+    titled = [any(line.heading == "h1" for line in lines[region.lines]) for region in regions]
+    weight = [region.surges * weights[region.lines].sum() for region in regions]
+    style = [lines[region.lines.start + weights[region.lines].argmax()].style for region in regions]
+    paragraphs = [(weights[region.lines] >= settings.surge_chars).sum() for region in regions]
+
+    rank = [weight[no] * (settings.title_bonus if titled[no] else 1) for no in numbers]
+    leader = max(numbers, key=rank.__getitem__)
+    body = {no for no in numbers if rank[no] >= settings.min_region_share * rank[leader] or style[no] == style[leader]}
+
+    # Boxes that repeat one style after a titled text, each with fewer paragraphs than it, are comments.
+    later = numbers[leader + 1 :]
+    repeated = {look for look, boxes in Counter(style[no] for no in later).items() if boxes > 1 and titled[leader]}
+    comments = repeated - {style[no] for no in later if paragraphs[no] >= paragraphs[leader]}
+    sequels = [no for no in later if style[no] not in comments]
+    heaviest = max([leader, *sequels], key=weight.__getitem__)
+    least = settings.min_region_share * weight[heaviest]
+    body |= {no for no in sequels if weight[no] >= least or style[no] == style[heaviest]}
+
+    first, last = min(body), max(body)
+    if not any(titled[no] for no in body):
+        first = _opening(regions, titled, first)
+    return [regions[no] for no in range(first, last + 1) if no == first or no in body or regions[no].surges]
+
+
+def _opening(regions: list[Region], titled: list[bool], body: int) -> int:
+    """Where the article starts whose untitled body starts at the region numbered ``body``.
+
+    A title that neither surges nor stands right before a surge is taken for the name of the site.
+    """
+    for no in reversed(range(body)):
+        if titled[no] and (no + 1 == body or regions[no].surges or regions[no + 1].surges):
+            return no
+    return next((no for no in range(body) if regions[no].surges), body)
 
 
 def _weigh(page: list[Line], settings: LineBlocks) -> tuple[list[Line], np.ndarray]:
