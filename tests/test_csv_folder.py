@@ -16,7 +16,9 @@ from tests.rows import frame
 from vouchline.functions.coercion import read_text
 from vouchline.operators.frames import union_tables
 from vouchline.sources.csv_folder import SkippedTable, load_csv_folder
+from vouchline.sources.csv_lines import read_records
 from vouchline.sources.report_csv import write_csv
+from vouchline.sources.storage import Storage
 from vouchline.sources.uploads import explode_records, field_named, parse_uploads
 
 
@@ -139,6 +141,24 @@ def test_files_are_read_like_delivered_ones(spark, tmp_path, settings, split_byt
     assert_same_rows(union_tables(tables), delivered)
 
 
+@pytest.mark.parametrize("name", ["_x", ".é [1], 100%"])
+def test_tasks_read_a_file_with_a_hidden_name_where_it_lies(spark, tmp_path, settings, monkeypatch, name):
+    settings({"spark.sql.files.maxPartitionBytes": 10_000})
+    seen = []
+
+    def watched(session, path, **options):
+        records = read_records(session, path, **options)
+        system, location = Storage(session).locate(path)
+        seen.append((system.resolvePath(location).toUri().getPath(), records.select("split").distinct().count() > 1))
+        return records
+
+    monkeypatch.setattr("vouchline.sources.csv_folder.read_records", watched)
+    rows = [(number, f"é{number}") for number in range(3000)]
+    loaded = load(spark, tmp_path, {f"{name}.csv": "a,b\n" + "".join(f"{a},{b}\n" for a, b in rows)})
+    assert_same_rows(loaded.tables[name], rows)
+    assert seen == [(str(tmp_path / f"{name}.csv"), True)]
+
+
 def test_thousands_of_noisy_parts_are_read_as_the_grammar_says(spark, tmp_path):
     chance, pieces = random.Random(8), [*ONE_LINE, *LINE_BREAKS]
     parts = {

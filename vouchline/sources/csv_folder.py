@@ -27,7 +27,7 @@ from vouchline.operators.joins import join
 from vouchline.schema import COLUMN_KINDS, RAW_COLUMNS
 from vouchline.session import concurrently, tune
 from vouchline.sources.csv_lines import read_records
-from vouchline.sources.scratch import materialize, plainly_named_copy, scratch_scope
+from vouchline.sources.scratch import materialize, scratch_scope
 from vouchline.sources.storage import Entry, Storage
 
 log = logging.getLogger(__name__)
@@ -87,8 +87,8 @@ def load_csv_folder(spark: SparkSession, folder: str) -> CsvFolder:
 def _load_table(spark: SparkSession, name: str, entry: Entry) -> tuple[DataFrame | SkippedTable, DataFrame]:
     is_hidden_from_spark = entry.name.startswith(("_", ".")) and not entry.is_folder
     with scratch_scope() as scope:
-        path = plainly_named_copy(spark, entry.path) if is_hidden_from_spark else entry.path
-        records = scope.keep(_parse(read_records(spark, path))).rows
+        path, options = Storage(spark).plain_alias(entry.path) if is_hidden_from_spark else (entry.path, {})
+        records = scope.keep(_parse(read_records(spark, path, **options))).rows
         files = scope.keep(_inspect(records)).rows
     figures = named(first_file="min(file)", files="count(*)", row_count="sum(row_count)")
     layouts = sorted(files.groupBy("names", "failure").agg(*figures).collect(), key=lambda row: row.first_file)

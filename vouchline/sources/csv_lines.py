@@ -23,13 +23,14 @@ _PLAIN_FILE_SIZE = r"if(_metadata.file_name RLIKE '[.](bz2|deflate|gz|lz4|snappy
 _BYTE_ORDER_MARK_BYTES = 3
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The text of every ``record`` of a file or a folder of files, headers included.
 
     ``split`` and ``place`` give the order within a ``file``. Empty lines are null records, so that
     a file of nothing else still has a row. ``is_utf8`` is false on some row of a file that is not.
+    ``options`` go to the reader.
     """
-    texts = spark.read.text(literal_path(path), lineSep="\n", recursiveFileLookup=True)
+    texts = spark.read.options(**options).text(literal_path(path), lineSep="\n", recursiveFileLookup=True)
     fit_shuffles(spark, estimated_bytes(texts))
     lines = texts.selectExpr(
         "_metadata.file_path AS file",

@@ -100,13 +100,6 @@ def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
         return scope.keep(build()).rows
 
 
-def plainly_named_copy(spark: SparkSession, path: str) -> str:
-    """A scratch copy of a file that Spark's readers pass over because its name starts with ``_`` or ``.``."""
-    copy = child(_new_scratch_folder(spark), "copy")
-    Storage(spark).copy(path, copy)
-    return copy
-
-
 @contextmanager
 def _current(scope: ScratchScope | None) -> Iterator[None]:
     token = _scope.set(scope)

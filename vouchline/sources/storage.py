@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from hashlib import sha256
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -37,7 +38,6 @@ class Storage:
 
     def __init__(self, spark: SparkSession):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
         self._conf = spark._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
@@ -70,10 +70,17 @@ class Storage:
             return False
         return True
 
-    def copy(self, path: str, new_path: str) -> None:
-        """Copy a file to an unused path, leaving the original in place."""
-        delete_source = overwrite = False
-        self._file_util.copy(*self.locate(path), *self.locate(new_path), delete_source, overwrite, self._conf)
+    def plain_alias(self, path: str) -> tuple[str, dict[str, str]]:
+        """Another path to a file that Spark passes over because its name starts with ``_`` or ``.``.
+
+        The path is a link in a Hadoop mount table that exists only in the reader options given with it.
+        Tasks thus read their own byte ranges of the original, and nothing is copied or written.
+        """
+        system, location = self.locate(path)
+        target = system.makeQualified(location).toUri().toString()
+        # Hadoop caches a mount table by its name, so each target needs its own.
+        table = f"vouchline-{sha256(target.encode()).hexdigest()[:32]}"
+        return f"viewfs://{table}/file", {f"fs.viewfs.mounttable.{table}.link./file": target}
 
     def touch(self, path: str) -> None:
         """Create an empty marker file."""
