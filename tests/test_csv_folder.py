@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -15,6 +17,7 @@ from tests.plain_csv import parse
 from tests.rows import frame
 from vouchline.functions.coercion import read_text
 from vouchline.operators.frames import union_tables
+from vouchline.session import steady_splits
 from vouchline.sources.csv_folder import SkippedTable, load_csv_folder
 from vouchline.sources.csv_lines import read_records
 from vouchline.sources.report_csv import write_csv
@@ -200,3 +203,33 @@ def test_any_text_survives_writing_and_loading(spark, tmp_path, pieces):
     tables = load(spark, tmp_path, files).tables
     for name in ("ours", "unix", "windows"):
         assert_same_rows(tables[name], rows)
+
+
+@pytest.mark.parametrize("split_bytes", [700, 128 << 20])
+def test_records_are_whole_wherever_splits_and_batches_end(spark, tmp_path, settings, split_bytes):
+    settings(
+        {
+            "spark.sql.files.maxPartitionBytes": split_bytes,
+            "spark.sql.files.openCostInBytes": 0,
+            "spark.sql.files.maxPartitionNum": 4,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": 3,
+        }
+    )
+    rows = [*awkward_rows(ONE_LINE + LINE_BREAKS), ("long\n" * 600, 'a,"\n' * 600, "end")]
+    text = io.StringIO()
+    csv.writer(text).writerows([("a", "b", "c"), *rows])
+    (tmp_path / "parts.csv").mkdir()
+    (tmp_path / "parts.csv/plain.csv").write_bytes(text.getvalue().encode())
+    (tmp_path / "parts.csv/packed.csv.gz").write_bytes(gzip.compress(text.getvalue().encode()))
+    with steady_splits(spark):
+        assert_same_rows(load_csv_folder(spark, str(tmp_path), in_place=True).tables["parts"], rows * 2)
+
+
+@pytest.mark.parametrize("record", ["1,x\n", '1,"x\ny"\n'], ids=["one line", "multiline"])
+def test_a_table_read_in_place_fails_if_its_file_is_split_otherwise(spark, tmp_path, settings, record):
+    (tmp_path / "user_referral_statuses.csv").write_text("id,description\n" + record * 1000)
+    stored, in_place = (load_csv_folder(spark, str(tmp_path), in_place=choice).tables for choice in (False, True))
+    settings({"spark.sql.files.maxPartitionBytes": 1000})
+    assert len(stored["user_referral_statuses"].collect()) == 1000
+    with pytest.raises(PySparkException, match="split otherwise"):
+        in_place["user_referral_statuses"].collect()

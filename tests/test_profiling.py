@@ -51,3 +51,10 @@ def test_preview_sorts_by_value_with_nulls_last(spark):
         preview(table, 2),
         [(1, "size", "9", 1), (1, "note", "—", 1), (2, "size", "10", 1), (2, "note", "b", 1)],
     )
+
+
+def test_a_profile_is_the_same_column_by_column(spark):
+    rows = [("f" * 32, 9, float("nan"), True), ("g", 10, 0.0, None), ("0" * 32, None, -0.0, False)]
+    rows += [(None, 10, 2.5, True)]
+    table = frame(spark, rows * 2, "`hashed.id` string, value bigint, frequency double, flag boolean")
+    assert_same_rows(profile_table(table, by_column=True), profile_table(table))

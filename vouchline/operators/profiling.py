@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vouchline.functions.compact import compact, expand, recoded
 from vouchline.functions.formatting import NO_VALUE, value_text
 from vouchline.functions.numbers import percentage
 from vouchline.functions.text import quoted, text_array
-from vouchline.operators.frames import named
+from vouchline.operators.frames import named, union_all
 from vouchline.operators.ranking import top_per_key
 
 
@@ -40,6 +41,18 @@ class Cells:
             .withColumn("filled", F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in self.slots)))
         )
 
+    def frequencies_by_column(self) -> DataFrame:
+        """How often each value occurs, from a scan of each column that shuffles only its values and their counts."""
+
+        def counted(column_no: int, field: T.StructField) -> DataFrame:
+            texts = ["value"] if field.dataType == T.StringType() else []
+            values = recoded(self._table.select(F.col(quoted(field.name)).alias("value")), texts, compact)
+            counts = recoded(values.groupBy("value").agg(F.count("*").alias("frequency")), texts, expand)
+            cell = self._cell(column_no, T.StructField("value", field.dataType))
+            return counts.select(*named(cell=cell), "frequency").select("cell.*", "frequency")
+
+        return union_all(counted(*column) for column in enumerate(self._table.schema))
+
     def column_name(self) -> Column:
         return text_array(self._table.columns)[F.col("column_no")].alias("column_name")
 
@@ -77,15 +90,16 @@ class Cells:
 
 
 def profile_table(
-    table: DataFrame, table_name: str = "unknown", *, ties_as_text: bool = False
+    table: DataFrame, table_name: str = "unknown", *, ties_as_text: bool = False, by_column: bool = False
 ) -> DataFrame:
     """One row per column: nulls, distinct values, the most frequent value and the numeric range.
 
     NaN counts as null. Ties for the top value go to the smallest value, or with ``ties_as_text`` to
-    the smallest text. An empty table has an empty profile.
+    the smallest text. An empty table has an empty profile. ``by_column`` gives the same profile with
+    smaller shuffles, and suits a table that is read straight from columnar files.
     """
     cells = Cells(table)
-    frequencies, values = cells.frequencies(), cells.slots
+    frequencies, values = cells.frequencies_by_column() if by_column else cells.frequencies(), cells.slots
     if ties_as_text:
         # Only numbers sort differently as text, so millions of times need not be formatted.
         frequencies, values = frequencies.withColumn("digits", cells.digits()), ["digits", *values]

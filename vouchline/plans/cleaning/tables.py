@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vouchline.functions.compact import compact, expand, recoded
 from vouchline.functions.logic import count_true
 from vouchline.functions.text import quoted, title_case
 from vouchline.operators.cleaning import clean_table, is_usable
 from vouchline.operators.frames import literal_frame, named
 from vouchline.schema import LOGS, MEMBERS, PAYMENTS, REFERRALS, TABLE_NAMES, null_rule
-from vouchline.session import concurrently
+from vouchline.session import COMPACT_CODEC, concurrently
 from vouchline.sources.exports import Tables, read_table, read_tables, table_path
 from vouchline.sources.scratch import output_folder
 from vouchline.sources.storage import Storage, child
@@ -56,8 +57,10 @@ def _write_and_audit(typed: DataFrame, name: str, path: str) -> dict[str, object
         null_cells=F.sum(F.when(usable, nulls)),
     )
     audit = Observation()
-    distinct = typed.groupBy(*columns).agg(F.count("*").alias(_COPIES))
-    distinct.observe(audit, *counts).where(usable).drop(_COPIES).write.parquet(path, mode="overwrite")
+    texts = [column for column, data_type in typed.dtypes if data_type == "string"]
+    distinct = recoded(typed, texts, compact).groupBy(*columns).agg(F.count("*").alias(_COPIES))
+    kept = distinct.observe(audit, *counts).where(usable).drop(_COPIES)
+    recoded(kept, texts, expand).write.parquet(path, mode="overwrite", compression=COMPACT_CODEC)
     figures = {figure: value or 0 for figure, value in audit.get.items()}
     return {"table_name": name, "column_count": len(columns), **figures}
 

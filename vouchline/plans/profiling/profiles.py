@@ -35,13 +35,15 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     return try_profiles(spark, tables)[0]
 
 
-def try_profiles(spark: SparkSession, tables: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, str]]:
+def try_profiles(
+    spark: SparkSession, tables: Mapping[str, DataFrame], *, by_column: bool = False
+) -> tuple[DataFrame, dict[str, str]]:
     """``profile_tables``, and the reason for each table that it had to leave out."""
     failures = {}
 
     def profile(name: str) -> list[dict[str, object]]:
         try:
-            columns = profile_table(tables[name], name, ties_as_text=True).collect()
+            columns = profile_table(tables[name], name, ties_as_text=True, by_column=by_column).collect()
         except (PySparkException, Py4JJavaError) as error:
             log.error("could not profile %s: %s", name, error)
             failures[name] = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]

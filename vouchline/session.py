@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -39,6 +40,8 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 MAX_CONCURRENT_ACTIONS = 16
+# Snappy, Spark's default, only finds repeats, and so leaves ids and names at nearly their full size.
+COMPACT_CODEC = "zstd"
 
 # A shuffle starts with one partition for this much of the largest table, up to a limit beyond which
 # fetching its many small blocks would cost more than spilling does.
@@ -47,6 +50,7 @@ MAX_SHUFFLE_PARTITIONS = 50_000
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # The value that this package last gave to that setting. Any other is the user's.
 FITTED_PARTITIONS = "spark.vouchline.fittedPartitions"
+MIN_FILE_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 
 def tune(spark: SparkSession) -> SparkSession:
@@ -73,6 +77,19 @@ def fit_shuffles(spark: SparkSession, table_bytes: int) -> None:
         spark.conf.set(INITIAL_PARTITIONS, needed)
 
 
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Within a block, split files alike each time they are read, even if executors come and go."""
+    if spark.conf.get(MIN_FILE_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(MIN_FILE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(MIN_FILE_PARTITIONS)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

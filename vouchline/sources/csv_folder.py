@@ -4,8 +4,8 @@ Each top-level ``<table>.csv`` is a table, as one file or as a folder of parts.
 read by the grammar of ``functions/csv_text.py``, like delivered ones. Spark's own CSV reader is not
 used: it binds fields by position, takes a cut-off file without complaint and has other quoting rules.
 
-The records are parsed once and stored. What is known about each file stays in a table, and only the
-distinct headers are collected.
+The records are parsed once and stored, unless the caller reads them only once. What is known about each
+file stays in a table, and only the distinct headers are collected.
 """
 
 from __future__ import annotations
@@ -19,15 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchline.functions.coercion import read_text, read_whole_number
-from vouchline.functions.csv_text import ends_inside_quote, split_fields
+from vouchline.functions.csv_text import count_fields, ends_inside_quote, split_fields
 from vouchline.functions.inference import inferred_type
 from vouchline.functions.text import quoted, standard_name_of, text_array
 from vouchline.operators.frames import empty_frame, literal_frame, named, union_all
 from vouchline.operators.joins import join
 from vouchline.schema import COLUMN_KINDS, RAW_COLUMNS
-from vouchline.session import concurrently, tune
+from vouchline.session import concurrently, steady_splits, tune
 from vouchline.sources.csv_lines import read_records
-from vouchline.sources.scratch import materialize, scratch_scope
+from vouchline.sources.scratch import materialize, materialize_result
 from vouchline.sources.storage import Entry, Storage
 
 log = logging.getLogger(__name__)
@@ -54,12 +54,15 @@ class CsvFolder:
     files: DataFrame
 
 
-def load_csv_folder(spark: SparkSession, folder: str) -> CsvFolder:
+def load_csv_folder(spark: SparkSession, folder: str, *, in_place: bool = False) -> CsvFolder:
     """Load every top-level CSV of a folder under its stem, with standard column names.
 
     Declared tables get the types of their raw export; for the others types are inferred. Inside a folder
     of parts, empty files and names that start with ``_`` or ``.`` are markers, not parts. Raises if the
     path is not a folder, or if column names collide in a declared table.
+
+    With ``in_place`` no copy of the records is stored, and each use of a table parses its files again.
+    The load and those uses must then lie within one ``steady_splits``.
     """
     storage = Storage(tune(spark))
     if not storage.exists(folder):
@@ -70,13 +73,14 @@ def load_csv_folder(spark: SparkSession, folder: str) -> CsvFolder:
 
     def load(name: str) -> tuple[DataFrame | SkippedTable, DataFrame]:
         try:
-            return _load_table(spark, name, entries[name])
+            return _load_table(spark, name, entries[name], in_place)
         except (PySparkException, Py4JJavaError):
             if entries[name].is_folder or storage.can_open(entries[name].path):
                 raise
             return _skipped_whole(spark, name, entries[name], "cannot be opened")
 
-    loaded = dict(zip(entries, concurrently(spark, load, entries)))
+    with steady_splits(spark):
+        loaded = dict(zip(entries, concurrently(spark, load, entries)))
     return CsvFolder(
         tables={name: table for name, (table, _) in loaded.items() if isinstance(table, DataFrame)},
         skipped={name: table for name, (table, _) in loaded.items() if isinstance(table, SkippedTable)},
@@ -84,12 +88,17 @@ def load_csv_folder(spark: SparkSession, folder: str) -> CsvFolder:
     )
 
 
-def _load_table(spark: SparkSession, name: str, entry: Entry) -> tuple[DataFrame | SkippedTable, DataFrame]:
+def _load_table(
+    spark: SparkSession, name: str, entry: Entry, in_place: bool
+) -> tuple[DataFrame | SkippedTable, DataFrame]:
     is_hidden_from_spark = entry.name.startswith(("_", ".")) and not entry.is_folder
-    with scratch_scope() as scope:
-        path, options = Storage(spark).plain_alias(entry.path) if is_hidden_from_spark else (entry.path, {})
-        records = scope.keep(_parse(read_records(spark, path, **options))).rows
-        files = scope.keep(_inspect(records)).rows
+    path, options = Storage(spark).plain_alias(entry.path) if is_hidden_from_spark else (entry.path, {})
+
+    def parsed() -> DataFrame:
+        return _parse(read_records(spark, path, **options))
+
+    records = parsed() if in_place else materialize_result(parsed)
+    files = materialize_result(lambda: _inspect(records))
     figures = named(first_file="min(file)", files="count(*)", row_count="sum(row_count)")
     layouts = sorted(files.groupBy("names", "failure").agg(*figures).collect(), key=lambda row: row.first_file)
     if not layouts:
@@ -127,7 +136,7 @@ def _skipped_whole(spark: SparkSession, name: str, entry: Entry, reason: str) ->
 def _parse(records: DataFrame) -> DataFrame:
     record = F.col("record")
     parsed = {"fields": split_fields(record), "is_cut_off": record.contains('"') & ends_inside_quote(record)}
-    return records.withColumns(parsed).withColumn("width", F.array_size("fields")).drop("record")
+    return records.withColumns(parsed).withColumn("width", count_fields(record)).drop("record")
 
 
 def _inspect(records: DataFrame) -> DataFrame:

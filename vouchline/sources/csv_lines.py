@@ -1,8 +1,9 @@
-"""Split CSV files of any size into records, in parallel.
+"""Split CSV files of any size into records, in parallel and without shuffling their text.
 
 Usually a line is a record. Where fields hold line breaks, a task that starts in the middle of a file
-cannot tell whether it is inside a quoted field. Lines are then gathered into blocks, and each block is
-tried from both starting points. Chaining those two answers through a file settles where every block starts.
+cannot tell whether it is inside a quoted field. Each split of a file is then tried from both starting
+points, and chaining those two answers through the file settles where every split starts. Tasks glue
+their own lines together, and only the records that cross from one split into the next are shuffled.
 """
 
 from __future__ import annotations
@@ -10,15 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vouchline.functions.csv_text import ends_inside_quote, split_records
+from vouchline.functions.csv_text import ends_inside_quote
 from vouchline.operators.frames import named
 from vouchline.operators.skew import estimated_bytes
 from vouchline.session import fit_shuffles
-from vouchline.sources.scratch import materialize
+from vouchline.sources.scratch import ScratchTable, materialize
 from vouchline.sources.storage import literal_path
 
-_LINES_PER_BLOCK = 512
-_BLOCK = ["file", "split", "block"]
+_SPLIT = ["file", "split"]
 _PLAIN_FILE_SIZE = r"if(_metadata.file_name RLIKE '[.](bz2|deflate|gz|lz4|snappy|zst)$', NULL, _metadata.file_size)"
 _BYTE_ORDER_MARK_BYTES = 3
 
@@ -28,27 +28,46 @@ def read_records(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
     ``split`` and ``place`` give the order within a ``file``. Empty lines are null records, so that
     a file of nothing else still has a row. ``is_utf8`` is false on some row of a file that is not.
-    ``options`` go to the reader.
+    ``options`` go to the reader. The result reads the files anew and fails if they are then split
+    otherwise, so make and use it within ``steady_splits``.
     """
     texts = spark.read.options(**options).text(literal_path(path), lineSep="\n", recursiveFileLookup=True)
     fit_shuffles(spark, estimated_bytes(texts))
+    line = F.col("line")
     lines = texts.selectExpr(
         "_metadata.file_path AS file",
         f"{_PLAIN_FILE_SIZE} AS file_size",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
         "concat(value, '\\n') AS line",
+    ).withColumns(
+        {
+            # Whether the line ends inside a quote when it starts outside or inside one.
+            "from_outside": line.contains('"') & ends_inside_quote(line),
+            "from_inside": ~line.contains('"') | ends_inside_quote(F.concat(F.lit('"'), line)),
+        }
     )
-    return _records_of_lines(lines) if _each_line_is_a_record(lines) else _records_of_blocks(lines)
+    splits = ScratchTable(_measure_splits(lines), counted=F.expr("breaks_a_field OR (has_cr AND is_unended)"))
+    return (_records_across_lines if splits.count else _records_of_lines)(lines, splits.rows)
 
 
-def _each_line_is_a_record(lines: DataFrame) -> bool:
-    """False if a field holds a line break, or if a file may end in a CR that belongs to its last field."""
-    line = F.col("line")
-    may_end_in_cr = F.bool_or(line.endswith("\r\n")) & _lacks_last_line_end(F.sum(F.octet_length(line)))
-    irregular = F.bool_or(line.contains('"') & ends_inside_quote(line)) | may_end_in_cr
-    files = lines.groupBy("file", "file_size").agg(irregular.alias("irregular"))
-    return not files.agg(F.bool_or("irregular")).first()[0]
+def _measure_splits(lines: DataFrame) -> DataFrame:
+    """One row for each split. A line is certain if it ends alike however it starts."""
+    certain_place = "if(from_outside = from_inside, place, NULL)"
+    splits = lines.groupBy(*_SPLIT, "file_size").agg(
+        *named(
+            first_place="min(place)",
+            last_place="max(place)",
+            line_bytes="sum(octet_length(line))",
+            has_cr=F.bool_or(F.col("line").endswith("\r\n")),
+            breaks_a_field="bool_or(from_outside)",
+            last_certain=f"max({certain_place})",
+            certainly_inside=f"max_by(from_outside, {certain_place})",
+        )
+    )
+    is_last = F.lead("split").over(_in_file_order()).isNull()
+    is_unended = is_last & _lacks_last_line_end(F.sum("line_bytes").over(_in_file_order()))
+    return splits.withColumns({"is_last": is_last, "is_unended": is_unended})
 
 
 def _lacks_last_line_end(line_bytes: Column) -> Column:
@@ -56,73 +75,115 @@ def _lacks_last_line_end(line_bytes: Column) -> Column:
     return (line_bytes - F.col("file_size")).isin(1, 1 - _BYTE_ORDER_MARK_BYTES)
 
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
+def _with_splits(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add to each line what is known about its split, and fail if it no longer lies there."""
+    moved = F.raise_error(F.concat("file", F.lit(" changed, or was split otherwise, while it was read")))
+    place = F.when(F.expr("place BETWEEN first_place AND last_place"), F.col("place")).otherwise(moved)
+    return lines.join(F.broadcast(splits.drop("file_size")), _SPLIT, "left").withColumn("place", place)
+
+
+def _records_of_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
     record = r"nullif(substring_index(substring_index(line, '\r\n', 1), '\n', 1), '')"
-    return lines.select("file", "split", "place", *named(record=record, is_utf8="is_valid_utf8(line)"))
+    return _with_splits(lines, splits).select(*_SPLIT, "place", *named(record=record, is_utf8="is_valid_utf8(line)"))
 
 
-def _records_of_blocks(lines: DataFrame) -> DataFrame:
-    """Most blocks are split as they are. Those that share a record are glued together first."""
-    blocks = materialize(_blocks(lines))
-    earlier = _in_file_order().rowsBetween(Window.unboundedPreceding, -1)
-    is_last = F.lead("block").over(_in_file_order()).isNull()
-    places = _settled(blocks).select(
-        *_BLOCK,
-        *named(
-            is_glued=F.col("ends_inside") | F.last("ends_inside").over(earlier),
-            is_unended=is_last & _lacks_last_line_end(F.sum("text_bytes").over(_in_file_order())),
-            chunk=F.count_if(~F.col("ends_inside")).over(earlier),
-        ),
-    )
-    placed = blocks.join(places.where("is_glued OR is_unended"), _BLOCK, "left")
-    glued = (
-        placed.where("chunk IS NOT NULL")
-        .withColumn("text", F.expr("if(is_unended, left(text, length(text) - 1), text)"))
-        .groupBy("file", "chunk")
-        .agg(*named(parts="sort_array(collect_list((split, block, text)))", is_utf8="bool_and(is_utf8)"))
-        .withColumns({"start": F.expr("parts[0]"), "text": F.array_join("parts.text", "")})
-        .select("file", "start.split", "start.block", "text", "is_utf8")
-    )
-    chunks = placed.where("chunk IS NULL").select(*glued.columns).unionByName(glued)
-    # The empty line in front keeps the start of a chunk from being taken for a byte-order mark.
-    records = split_records(F.concat(F.lit("\n"), "text"))
-    return chunks.select("*", F.posexplode_outer(records).alias("position", "record")).selectExpr(
-        "file", "split", f"block * {_LINES_PER_BLOCK} + position AS place", "record", "is_utf8"
-    )
+def _records_across_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Most records lie within one split. The pieces of the others are put together afterwards."""
+    settled = ScratchTable(_settled(_tried_both_ways(lines, splits)), counted=F.col("starts_inside"))
 
+    def ending(start: str) -> str:
+        """A split's first line is certain now, and its last line always ends a piece."""
+        on_first_line = "if(starts_inside, from_inside, from_outside)"
+        return f"place < last_place AND if(place = first_place, {on_first_line}, {start})"
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    """Runs of lines, with whether each ends inside a quote when it starts outside or inside one."""
-    with_quotes = F.array_join(F.filter("lines", lambda line: line.contains('"')), "")
-    return (
-        lines.withColumn("block", F.expr(f"place DIV {_LINES_PER_BLOCK}"))
-        .groupBy(*_BLOCK, "file_size")
-        .agg(*named(lines="sort_array(collect_list((place, line))).line"))
-        .select(
-            *_BLOCK,
-            "file_size",
-            *named(
-                text=F.array_join("lines", ""),
-                from_outside=ends_inside_quote(with_quotes),
-                from_inside=ends_inside_quote(F.concat(F.lit('"'), with_quotes)),
-            ),
-        )
-        .withColumns({"text_bytes": F.octet_length("text"), "is_utf8": F.is_valid_utf8("text")})
+    marked = _with_splits(lines, settled.rows).select(
+        "first_place",
+        "place",
+        *named(from_outside=ending("from_outside"), from_inside=ending("from_inside"), text="binary(line)"),
+    )
+    pieces = _glued(marked).join(F.broadcast(settled.rows), "first_place")
+    pieces = pieces.withColumn("is_unended", F.expr("is_unended AND end_place = last_place"))
+    if not settled.count:
+        return _without_line_end(pieces)
+
+    continues = F.expr("starts_inside AND place = first_place")
+    is_shared = continues | F.expr("ends_inside AND end_place = last_place AND NOT is_last")
+    in_order = "sort_array(collect_list((split, place, string(text) AS text)))"
+    shared = (
+        pieces.where(is_shared)
+        .withColumn("record_no", F.count_if(~continues).over(_in_file_order("place")))
+        .groupBy("file", "record_no")
+        .agg(*named(parts=in_order, is_unended="bool_or(is_unended)"))
+        .withColumns({"start": F.expr("parts[0]"), "text": F.array_join("parts.text", "").cast("binary")})
+        .select("file", "start.split", "start.place", "text", "is_unended")
+    )
+    return _without_line_end(pieces.where(~is_shared)).unionByName(materialize(_without_line_end(shared)))
+
+
+def _without_line_end(records: DataFrame) -> DataFrame:
+    line_end = r"if(endswith(text, binary('\r\n')) AND is_unended IS NOT TRUE, 2, 1)"
+    record = f"nullif(string(substring(text, 1, length(text) - {line_end})), '')"
+    return records.select(*_SPLIT, "place", *named(record=record, is_utf8="is_valid_utf8(string(text))"))
+
+
+def _glued(lines: DataFrame) -> DataFrame:
+    """Within each task, join every line that ends inside a quote to the next, from ``place`` to ``end_place``."""
+
+    def glue(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        waiting = []
+        for batch in batches:
+            outside, inside = (batch[name].to_numpy(zero_copy_only=False) for name in ("from_outside", "from_inside"))
+            # The rule of ``_settled``, line by line.
+            turned = np.logical_xor.accumulate(outside & ~inside)
+            certain = np.maximum.accumulate(np.where(outside == inside, np.arange(len(batch)), -1))
+            unturned = np.where(certain < 0, bool(waiting), (outside != turned)[certain])
+            ends = np.flatnonzero(unturned == turned) + sum(map(len, waiting))
+            if len(batch):
+                waiting.append(batch)
+            if len(ends):
+                (rows,) = pa.Table.from_batches(waiting).combine_chunks().to_batches()
+                bounds = np.append(0, ends + 1)
+                parts = pa.LargeListArray.from_arrays(bounds, rows["text"])
+                text = pc.binary_join(parts, pa.scalar(b"", rows["text"].type))
+                places = [rows["first_place"].take(ends), rows["place"].take(bounds[:-1]), rows["place"].take(ends)]
+                yield pa.record_batch([*places, text], names=["first_place", "place", "end_place", "text"])
+                waiting = [rows.slice(bounds[-1])] if bounds[-1] < len(rows) else []
+
+    return lines.mapInArrow(glue, "first_place bigint, place bigint, end_place bigint, text binary")
+
+
+def _tried_both_ways(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add whether each split that another follows ends inside a quote when it starts outside or inside one."""
+    turning = "NOT is_last AND place > coalesce(last_certain, -1) AND from_outside"
+    turns = _with_splits(lines, splits).where(turning).groupBy(*_SPLIT).count()
+    turned = "(coalesce(count, 0) % 2 = 1)"
+    return splits.join(turns, _SPLIT, "left").select(
+        *splits.columns,
+        *named(
+            from_outside=f"coalesce(certainly_inside, false) <> {turned}",
+            from_inside=f"coalesce(certainly_inside, true) <> {turned}",
+        ),
     )
 
 
-def _settled(blocks: DataFrame) -> DataFrame:
-    """Add whether each block really ``ends_inside`` a quote. The window does not carry the text.
+def _settled(splits: DataFrame) -> DataFrame:
+    """Add whether each split really ``starts_inside`` a quote and ``ends_inside`` one.
 
-    What counts is the last block that ends alike however it starts, and how many since then have
+    What counts is the last split that ends alike however it starts, and how many since then have
     turned outside into inside and back.
     """
     so_far = _in_file_order()
     turned = F.count_if(F.expr("from_outside AND NOT from_inside")).over(so_far) % 2 == 1
     certain = F.expr("if(from_outside = from_inside, from_outside <> turned, NULL)")
     unturned = F.coalesce(F.last(certain, ignorenulls=True).over(so_far), F.lit(False))
-    return blocks.withColumn("turned", turned).withColumn("ends_inside", unturned != F.col("turned"))
+    ended = splits.withColumn("turned", turned).withColumn("ends_inside", unturned != F.col("turned"))
+    started = ended.withColumn("starts_inside", F.lag("ends_inside", default=False).over(so_far))
+    return started.drop("from_outside", "from_inside", "turned")
 
 
-def _in_file_order() -> WindowSpec:
-    return Window.partitionBy("file").orderBy("split", "block")
+def _in_file_order(*within_split: str) -> WindowSpec:
+    return Window.partitionBy("file").orderBy("split", *within_split)

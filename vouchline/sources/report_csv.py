@@ -14,11 +14,12 @@ SINGLE_FILE_NAME = "report.csv"
 _UTC_OFFSET = "+00:00"
 
 
-def write_csv(table: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(table: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None) -> None:
     """Write UTF-8 parts with a header each, doubled quotes and all padding kept."""
     table.write.csv(
         path,
         mode=mode,
+        compression=compression,
         header=True,
         escape='"',
         lineSep="\n",
