@@ -10,10 +10,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
-from tests.rows import check, frame, member, payment, programme, referral, write_csv_tables
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.rows import check, frame, member, payment, programme, referral, write_csv_tables, write_tables
+from vouchline.expected import expected_sql
 from vouchline.functions.compact import compact, expand
 from vouchline.plans.batch import run_batch
+from vouchline.sources.report_csv import read_report_csv, write_report_csv
 
 REFERRALS = 20_000
 
@@ -77,3 +79,17 @@ def test_a_batch_run_does_not_copy_its_files_again_and_again(spark, tmp_path, ex
     input_dir = write_csv_tables(tmp_path / "input", **exports)
     moved = traffic(spark, lambda: run_batch(spark, input_dir, str(tmp_path / "output")))
     assert size_of(tmp_path / "output") < moved < 4 * size_of(input_dir)
+
+
+def test_a_batch_report_is_joined_on_short_ids_and_shows_the_full_ones(spark, tmp_path, exports, monkeypatch):
+    moved, verdicts = [], {}
+
+    def measured(*arguments, **options):
+        moved.append(traffic(spark, lambda: verdicts.update(write_report_csv(*arguments, **options))))
+        return verdicts
+
+    monkeypatch.setattr("vouchline.plans.batch.write_report_csv", measured)
+    run_batch(spark, write_csv_tables(tmp_path / "input", **exports), str(tmp_path))
+    data_dir = write_tables(tmp_path / "data", **exports)
+    assert_matches_sql(read_report_csv(spark, str(tmp_path)), data_dir, expected_sql("validate_referrals"))
+    assert size_of(tmp_path / "report") < moved[0] < 2.9 * size_of(tmp_path / "report")
