@@ -15,6 +15,7 @@ from tests.rows import check, frame, member, payment, programme, referral, write
 from vouchline.expected import expected_sql
 from vouchline.functions.compact import compact, expand
 from vouchline.plans.batch import run_batch
+from vouchline.plans.validation.history import verdict_history
 from vouchline.sources.report_csv import read_report_csv, write_report_csv
 
 REFERRALS = 20_000
@@ -93,3 +94,10 @@ def test_a_batch_report_is_joined_on_short_ids_and_shows_the_full_ones(spark, tm
     data_dir = write_tables(tmp_path / "data", **exports)
     assert_matches_sql(read_report_csv(spark, str(tmp_path)), data_dir, expected_sql("validate_referrals"))
     assert size_of(tmp_path / "report") < moved[0] < 2.9 * size_of(tmp_path / "report")
+
+
+def test_a_history_moves_only_what_the_rules_read(spark, tmp_path, exports):
+    data_dir, result = write_tables(tmp_path / "data", **exports), str(tmp_path / "history")
+    moved = traffic(spark, lambda: verdict_history(spark, data_dir).write.parquet(result))
+    assert_matches_sql(spark.read.parquet(result), data_dir, expected_sql("verdict_history"))
+    assert size_of(result) < moved < 10 * size_of(data_dir)

@@ -35,25 +35,26 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> st
 
 
 class ScratchScope:
-    """The scratch folders that a piece of work has made for itself."""
+    """The scratch folders that a piece of work has made for itself, and the Parquet codec that it wants for them."""
 
-    def __init__(self, outer: ScratchScope | None):
+    def __init__(self, outer: ScratchScope | None, codec: str | None = None):
         self.outer = outer
+        self.codec = codec
         self.folders: list[tuple[SparkSession, str]] = []
 
     def keep(self, frame: DataFrame, replaces: ScratchTable | None = None) -> ScratchTable:
         """Store a result so that it outlives this scope."""
         with _current(self.outer):
-            return ScratchTable(frame, replaces=replaces)
+            return ScratchTable(frame, replaces=replaces, codec=self.codec)
 
 
 _scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[ScratchScope]:
+def scratch_scope(codec: str | None = None) -> Iterator[ScratchScope]:
     """Remove the scratch tables made in a block when it ends. Nothing may read them afterwards."""
-    scope = ScratchScope(_scope.get())
+    scope = ScratchScope(_scope.get(), codec)
     try:
         with _current(scope):
             yield scope
@@ -76,13 +77,17 @@ class ScratchTable:
         counted: Column | None = None,
         replaces: ScratchTable | None = None,
         partition_by: Sequence[str] = (),
+        codec: str | None = None,
     ):
+        if codec is None and (scope := _scope.get()):
+            codec = scope.codec
         self._spark = frame.sparkSession
         self._path = _new_scratch_folder(self._spark)
         seen = Observation()
         tally = F.count("*") if counted is None else F.count_if(counted)
         writer = frame.observe(seen, tally.alias("count")).write.partitionBy(*partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(self._path)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(self._path, compression=codec)
         self.rows: DataFrame = self._spark.read.schema(frame.schema).parquet(self._path)
         self.count: int = seen.get["count"]
         if replaces is not None:
@@ -94,9 +99,9 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return ScratchTable(frame, partition_by=partition_by).rows
 
 
-def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+def materialize_result(build: Callable[[], DataFrame], codec: str | None = None) -> DataFrame:
     """``materialize`` what ``build`` gives, and remove the scratch tables that it needed on the way."""
-    with scratch_scope() as scope:
+    with scratch_scope(codec) as scope:
         return scope.keep(build()).rows
 
 
