@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.plain_csv import parse
 from tests.rows import frame
+from tests.stages import rows_read
 from vouchline.functions.coercion import read_text
 from vouchline.operators.frames import union_tables
 from vouchline.session import steady_splits
@@ -233,3 +234,35 @@ def test_a_table_read_in_place_fails_if_its_file_is_split_otherwise(spark, tmp_p
     assert len(stored["user_referral_statuses"].collect()) == 1000
     with pytest.raises(PySparkException, match="split otherwise"):
         in_place["user_referral_statuses"].collect()
+
+
+@pytest.mark.parametrize(("record", "passes"), [('1,"x"\n', 1), ('1,"x\ny"\n', 2)], ids=["one line", "multiline"])
+def test_headers_sizes_and_faults_take_no_pass_of_their_own(spark, tmp_path, record, passes):
+    text = "id,description\n" + record * 1000
+    (tmp_path / "user_referral_statuses.csv").write_text(text)
+    read = rows_read(spark, lambda: load_csv_folder(spark, str(tmp_path), in_place=True))
+    assert read // text.count("\n") == passes
+
+
+@pytest.mark.parametrize("in_place", [False, True])
+def test_the_header_is_the_first_record_whatever_surrounds_it(spark, tmp_path, settings, in_place):
+    settings({"spark.sql.files.maxPartitionBytes": 100})
+    contents = {
+        "late": "\r\n" * 200 + "a,b\n\nx,\nx,\na,b\n",
+        "broken": "\n" * 200 + '"a\n' + "z\n" * 100 + '",b\n,y\n',
+        "only_return": "\n\r",
+        "only_blank": "\n\r\n" * 100,
+        "long_at_the_end": "a,b\n" + "x,y\n" * 100 + "x,y,z",
+    }
+    for name, text in contents.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    with steady_splits(spark):
+        loaded = load_csv_folder(spark, str(tmp_path), in_place=in_place)
+        assert_same_rows(loaded.tables["late"], [("x", None), ("x", None), ("a", "b")])
+        assert_same_rows(loaded.tables["broken"], [(None, "y")])
+    assert loaded.tables["broken"].columns == ["a" + "\nz" * 100, "b"]
+    assert loaded.tables["only_return"].columns == ["unnamed_0"]
+    assert loaded.skipped == {
+        "only_blank": SkippedTable("no header"),
+        "long_at_the_end": SkippedTable("a record has more fields than the header"),
+    }

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import check, frame, member, payment, programme, referral, write_csv_tables, write_tables
+from tests.stages import stages_of
 from vouchline.expected import expected_sql
 from vouchline.functions.compact import compact, expand
 from vouchline.plans.batch import run_batch
@@ -45,22 +46,7 @@ def exports() -> dict:
 
 def traffic(spark, action: Callable[[], object]) -> int:
     """The bytes that an action shuffles, spills and writes."""
-    context = spark.sparkContext._jsc.sc()
-
-    def by_stage() -> dict[int, int]:
-        context.listenerBus().waitUntilEmpty()
-        tracker = spark.sparkContext.statusTracker()
-        numbers = {no for job in tracker.getJobIdsForGroup(group) for no in tracker.getJobInfo(job).stageIds}
-        stages = (context.statusStore().lastStageAttempt(no) for no in numbers if tracker.getStageInfo(no))
-        return {it.stageId(): it.shuffleWriteBytes() + it.diskBytesSpilled() + it.outputBytes() for it in stages}
-
-    group = f"traffic-{random.random()}"
-    spark.sparkContext.setJobGroup(group, "measured")
-    try:
-        action()
-    finally:
-        context.clearJobGroup()
-    return sum(by_stage().values())
+    return sum(it.shuffleWriteBytes() + it.diskBytesSpilled() + it.outputBytes() for it in stages_of(spark, action))
 
 
 def size_of(folder: str) -> int:

batch_run_manifest: inspect CSV files in their first pass

Symptom: A batch run read every CSV file three times before it began to clean it.
Evidence: Measuring the splits, checking the records and fetching the header each scanned all 2.6 million lines at ten times sf0.1.
Fix: The first pass also counts and checks the records and keeps each split's first one, which gives the header. Only tables whose lines are not whole records take a second pass.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3062 -> 2086 s, shuffle 5.13 -> 5.27 GB, spill 0.12 -> 0.00 GB, read 8.39 -> 6.44 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 1040 -> 268 MB; at 6 GB of input CPU 11979 -> 8571 s, shuffle 30.63 -> 31.74 GB, spill 1.42 -> 0.00 GB, read 49.37 -> 38.43 GB, longest task 76 -> 59 s, peak JVM execution memory of a task 1074 -> 805 MB; with hot keys, at 1 GB of input CPU 3248 -> 3306 s, shuffle 6.49 -> 6.63 GB, spill 0.13 -> 0.00 GB, read 8.97 -> 7.16 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 1040 -> 268 MB.

@@ -4,6 +4,7 @@ Each top-level ``<table>.csv`` is a table, as one file or as a folder of parts.
 read by the grammar of ``functions/csv_text.py``, like delivered ones. Spark's own CSV reader is not
 used: it binds fields by position, takes a cut-off file without complaint and has other quoting rules.
 
+One pass finds each file's header, size and faults, and a second is needed only where fields hold line breaks.
 The records are parsed once and stored, unless the caller reads them only once. What is known about each
 file stays in a table, and only the distinct headers are collected.
 """
@@ -26,7 +27,7 @@ from vouchline.operators.frames import empty_frame, literal_frame, named, union_
 from vouchline.operators.joins import join
 from vouchline.schema import COLUMN_KINDS, RAW_COLUMNS
 from vouchline.session import concurrently, steady_splits, tune
-from vouchline.sources.csv_lines import read_records
+from vouchline.sources.csv_lines import Lines, read_lines, read_records, record_figures
 from vouchline.sources.scratch import materialize, materialize_result
 from vouchline.sources.storage import Entry, Storage
 
@@ -93,12 +94,13 @@ def _load_table(
 ) -> tuple[DataFrame | SkippedTable, DataFrame]:
     is_hidden_from_spark = entry.name.startswith(("_", ".")) and not entry.is_folder
     path, options = Storage(spark).plain_alias(entry.path) if is_hidden_from_spark else (entry.path, {})
+    lines = read_lines(spark, path, **options)
 
     def parsed() -> DataFrame:
-        return _parse(read_records(spark, path, **options))
+        return _parse(read_records(spark, path, lines=lines, **options))
 
-    records = parsed() if in_place else materialize_result(parsed)
-    files = materialize_result(lambda: _inspect(records))
+    records = parsed() if in_place else materialize_result(lambda: parsed().drop("record"))
+    files = materialize(_inspect(_split_figures(lines, records)))
     figures = named(first_file="min(file)", files="count(*)", row_count="sum(row_count)")
     layouts = sorted(files.groupBy("names", "failure").agg(*figures).collect(), key=lambda row: row.first_file)
     if not layouts:
@@ -136,19 +138,30 @@ def _skipped_whole(spark: SparkSession, name: str, entry: Entry, reason: str) ->
 def _parse(records: DataFrame) -> DataFrame:
     record = F.col("record")
     parsed = {"fields": split_fields(record), "is_cut_off": record.contains('"') & ends_inside_quote(record)}
-    return records.withColumns(parsed).withColumn("width", count_fields(record)).drop("record")
+    return records.withColumns(parsed).withColumn("width", count_fields(record))
 
 
-def _inspect(records: DataFrame) -> DataFrame:
+def _split_figures(lines: Lines, records: DataFrame) -> DataFrame:
+    """The ``record_figures`` of each split, and whether a record that starts in it ``is_cut_off``."""
+    if lines.are_records:
+        return lines.splits.withColumn("is_cut_off", F.lit(False))
+    # Unless the fields are stored, only the first record of a split is taken apart.
+    fields = split_fields(F.col("record")) if "record" in records.columns else F.col("fields")
+    return records.groupBy("file", "split").agg(*record_figures(fields), *named(is_cut_off="bool_or(is_cut_off)"))
+
+
+def _inspect(splits: DataFrame) -> DataFrame:
     """For each file: where its ``header`` is, its column ``names``, its ``row_count`` and any ``failure``."""
-    figures = named(is_utf8="bool_and(is_utf8)", is_cut_off="bool_or(is_cut_off)", width="max(width)")
-    measured = materialize(
-        records.groupBy("file", "split")
-        .agg(*figures, *named(records="count(width)", place="min(if(width IS NULL, NULL, place))"))
-        .groupBy("file")
-        .agg(*figures, *named(row_count="sum(records) - 1", header="min(if(records > 0, (split, place), NULL))"))
+    measured = splits.groupBy("file").agg(
+        *named(
+            is_utf8="bool_and(all_utf8)",
+            is_cut_off="bool_or(is_cut_off)",
+            width="max(widest)",
+            row_count="sum(records) - 1",
+            header="min(if(records > 0, (split, first_record AS place), NULL))",
+            fields="min_by(first_fields, if(records > 0, split, NULL))",
+        )
     )
-    headers = records.join(measured.select("file", "header.*"), ["file", "split", "place"], "semi")
 
     def column_name(header: Column, place: Column) -> Column:
         return F.coalesce(F.nullif(standard_name_of(header), F.lit("")), F.format_string("unnamed_%d", place))
@@ -162,8 +175,8 @@ def _inspect(records: DataFrame) -> DataFrame:
         .when(F.col("width") > F.size("names"), "a record has more fields than the header")
         .when(F.size(repeated) > 0, F.concat(F.lit(f"{NAMES_COLLIDE}: "), colliding))
     )
-    names = headers.select("file", F.transform("fields", column_name).alias("names"))
-    return measured.join(names, "file", "left").select("file", "header", "names", "row_count", failure.alias("failure"))
+    with_names = measured.withColumn("names", F.transform("fields", column_name))
+    return with_names.select("file", "header", "names", "row_count", failure.alias("failure"))
 
 
 def _bind(records: DataFrame, files: DataFrame, columns: list[str]) -> DataFrame:

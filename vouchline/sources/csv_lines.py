@@ -8,10 +8,12 @@ their own lines together, and only the records that cross from one split into th
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vouchline.functions.csv_text import ends_inside_quote
+from vouchline.functions.csv_text import count_fields, ends_inside_quote, split_fields
 from vouchline.operators.frames import named
 from vouchline.operators.skew import estimated_bytes
 from vouchline.session import fit_shuffles
@@ -23,14 +25,32 @@ _PLAIN_FILE_SIZE = r"if(_metadata.file_name RLIKE '[.](bz2|deflate|gz|lz4|snappy
 _BYTE_ORDER_MARK_BYTES = 3
 
 
-def read_records(spark: SparkSession, path: str, **options: str) -> DataFrame:
+@dataclass(frozen=True)
+class Lines:
+    """The lines of some files, and what one pass has found out about each of their splits."""
+
+    rows: DataFrame
+    splits: DataFrame
+
+    are_records: bool
+    """Whether every line is a whole record. Only then do the ``record_figures`` in ``splits`` hold."""
+
+
+def read_records(spark: SparkSession, path: str, *, lines: Lines | None = None, **options: str) -> DataFrame:
     """The text of every ``record`` of a file or a folder of files, headers included.
 
     ``split`` and ``place`` give the order within a ``file``. Empty lines are null records, so that
     a file of nothing else still has a row. ``is_utf8`` is false on some row of a file that is not.
     ``options`` go to the reader. The result reads the files anew and fails if they are then split
-    otherwise, so make and use it within ``steady_splits``.
+    otherwise, so make and use it within ``steady_splits``. ``lines`` takes the path's ``read_lines``
+    if they are known already.
     """
+    lines = lines or read_lines(spark, path, **options)
+    return (_records_of_lines if lines.are_records else _records_across_lines)(lines.rows, lines.splits)
+
+
+def read_lines(spark: SparkSession, path: str, **options: str) -> Lines:
+    """Read a file or a folder of files once, and measure each split both as lines and as records."""
     texts = spark.read.options(**options).text(literal_path(path), lineSep="\n", recursiveFileLookup=True)
     fit_shuffles(spark, estimated_bytes(texts))
     line = F.col("line")
@@ -45,16 +65,34 @@ def read_records(spark: SparkSession, path: str, **options: str) -> DataFrame:
             # Whether the line ends inside a quote when it starts outside or inside one.
             "from_outside": line.contains('"') & ends_inside_quote(line),
             "from_inside": ~line.contains('"') | ends_inside_quote(F.concat(F.lit('"'), line)),
+            "record": F.expr(r"nullif(substring_index(substring_index(line, '\r\n', 1), '\n', 1), '')"),
+            "is_utf8": F.is_valid_utf8(line),
         }
     )
     splits = ScratchTable(_measure_splits(lines), counted=F.expr("breaks_a_field OR (has_cr AND is_unended)"))
-    return (_records_across_lines if splits.count else _records_of_lines)(lines, splits.rows)
+    return Lines(lines, splits.rows, are_records=not splits.count)
+
+
+def record_figures(fields: Column) -> list[Column]:
+    """Aggregates over the records of a split and their ``width``, with the ``fields`` of the first one."""
+    place = F.expr("if(width IS NULL, NULL, place)")
+    return named(
+        all_utf8="bool_and(is_utf8)",
+        records="count(width)",
+        first_record=F.min(place),
+        first_fields=F.min_by(fields, place),
+        # With a set among the aggregates, Spark keeps those fields in a hash table instead of sorting the split.
+        widest="array_max(collect_set(width))",
+    )
 
 
 def _measure_splits(lines: DataFrame) -> DataFrame:
     """One row for each split. A line is certain if it ends alike however it starts."""
     certain_place = "if(from_outside = from_inside, place, NULL)"
-    splits = lines.groupBy(*_SPLIT, "file_size").agg(
+    record = F.col("record")
+    counted = lines.withColumn("width", count_fields(record))
+    splits = counted.groupBy(*_SPLIT, "file_size").agg(
+        *record_figures(split_fields(record)),
         *named(
             first_place="min(place)",
             last_place="max(place)",
@@ -63,7 +101,7 @@ def _measure_splits(lines: DataFrame) -> DataFrame:
             breaks_a_field="bool_or(from_outside)",
             last_certain=f"max({certain_place})",
             certainly_inside=f"max_by(from_outside, {certain_place})",
-        )
+        ),
     )
     is_last = F.lead("split").over(_in_file_order()).isNull()
     is_unended = is_last & _lacks_last_line_end(F.sum("line_bytes").over(_in_file_order()))
@@ -83,8 +121,7 @@ def _with_splits(lines: DataFrame, splits: DataFrame) -> DataFrame:
 
 
 def _records_of_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    record = r"nullif(substring_index(substring_index(line, '\r\n', 1), '\n', 1), '')"
-    return _with_splits(lines, splits).select(*_SPLIT, "place", *named(record=record, is_utf8="is_valid_utf8(line)"))
+    return _with_splits(lines, splits).select(*_SPLIT, "place", "record", "is_utf8")
 
 
 def _records_across_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
