@@ -46,6 +46,11 @@ def test_a_profile_takes_one_scan(spark, sample_dir, plan_of):
     assert steps(plan, "Scan parquet") == 1 and "Expand" not in plan
 
 
+def test_a_profile_by_column_takes_one_scan_and_sorts_nothing(spark, sample_dir, plan_of):
+    plan = plan_of(profile_table(read_table(spark, sample_dir, "user_referrals"), by_column=True))
+    assert (steps(plan, "Scan parquet"), steps(plan, "Exchange"), steps(plan, "Sort")) == (1, 2, 0)
+
+
 def test_first_rows_are_chosen_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(jobs.first_lead_rows(spark, sample_dir)))
 

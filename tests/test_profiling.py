@@ -58,3 +58,20 @@ def test_a_profile_is_the_same_column_by_column(spark):
     rows += [(None, 10, 2.5, True)]
     table = frame(spark, rows * 2, "`hashed.id` string, value bigint, frequency double, flag boolean")
     assert_same_rows(profile_table(table, by_column=True), profile_table(table))
+
+
+def test_columns_that_share_values_keep_their_own_nulls_and_repeats(spark):
+    digest = "f" * 32
+    rows = [(digest, digest, None, float("nan")), (digest, "g", None, None), (None, "", None, 1.5)] * 2
+    table = frame(spark, rows, "one string, other string, blank string, rate double")
+    figures = "column_name", "row_count", "null_count", "distinct_count", "top_value", "top_value_freq"
+    assert_same_rows(
+        profile_table(table, by_column=True).select(*figures),
+        [
+            ("one", 6, 2, 1, digest, 4),
+            ("other", 6, 0, 3, "", 2),
+            ("blank", 6, 6, 0, None, None),
+            ("rate", 6, 4, 1, "1.5", 2),
+        ],
+    )
+    assert profile_table(table.limit(0), by_column=True).isEmpty()

@@ -9,9 +9,13 @@ from vouchline.session import (
     FITTED_PARTITIONS,
     INITIAL_PARTITIONS,
     MAX_SHUFFLE_PARTITIONS,
+    MAX_SPLIT_BYTES,
     SESSION_DEFAULTS,
+    SMALL_TASK_BYTES,
     concurrently,
     fit_shuffles,
+    shuffle_width,
+    small_tasks,
     tune,
 )
 from vouchline.sources.exports import read_table, read_tables
@@ -61,6 +65,18 @@ def test_a_shuffle_width_that_the_user_chose_stays(spark, settings):
     assert spark.conf.get(INITIAL_PARTITIONS) == "8"
 
 
+def test_small_tasks_grow_in_number_with_the_input_and_end_with_their_block(spark, settings):
+    before = spark.conf.getAll
+    with small_tasks(spark, 1000 * SMALL_TASK_BYTES):
+        assert (int(spark.conf.get(MAX_SPLIT_BYTES)), shuffle_width(spark)) == (SMALL_TASK_BYTES, 1000)
+    assert spark.conf.getAll == before
+
+    settings({MAX_SPLIT_BYTES: "1k", INITIAL_PARTITIONS: 8})
+    with small_tasks(spark, 1000 * SMALL_TASK_BYTES):
+        assert (int(spark.conf.get(MAX_SPLIT_BYTES)), shuffle_width(spark)) == (1024, 8)
+    assert spark.conf.get(MAX_SPLIT_BYTES) == "1k"
+
+
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     def is_there(table) -> bool:
         return Path(table.inputFiles()[0].removeprefix("file://")).exists()

@@ -33,25 +33,14 @@ class Cells:
 
     def frequencies(self, **groups: Column) -> DataFrame:
         """How often each value, null included, occurs in each column and named group of rows."""
-        cells = ", ".join(self._cell(*column) for column in enumerate(self._table.schema))
-        return (
-            self._table.select(*named(**groups), F.expr(f"inline(array({cells}))"))
-            .groupBy(*groups, "column_no", *self.slots)
-            .agg(F.count("*").alias("frequency"))
-            .withColumn("filled", F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in self.slots)))
-        )
+        filled = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in self.slots))
+        return self._counted(self._table, **groups).withColumn("filled", filled)
 
     def frequencies_by_column(self) -> DataFrame:
-        """How often each value occurs, from a scan of each column that shuffles only its values and their counts."""
-
-        def counted(column_no: int, field: T.StructField) -> DataFrame:
-            texts = ["value"] if field.dataType == T.StringType() else []
-            values = recoded(self._table.select(F.col(quoted(field.name)).alias("value")), texts, compact)
-            counts = recoded(values.groupBy("value").agg(F.count("*").alias("frequency")), texts, expand)
-            cell = self._cell(column_no, T.StructField("value", field.dataType))
-            return counts.select(*named(cell=cell), "frequency").select("cell.*", "frequency")
-
-        return union_all(counted(*column) for column in enumerate(self._table.schema))
+        """The ``frequencies`` of each column, for which texts are counted and shuffled in their short form."""
+        texts = [field.name for field in self._table.schema if field.dataType == T.StringType()]
+        slots = [slot for slot, data_type in zip(self.slots, self._types) if data_type == T.StringType()]
+        return recoded(self._counted(recoded(self._table, texts, compact)), slots, expand)
 
     def column_name(self) -> Column:
         return text_array(self._table.columns)[F.col("column_no")].alias("column_name")
@@ -71,6 +60,14 @@ class Cells:
         """The value in a row's slots as text, if it is a number."""
         return self._cast((T.NumericType,), "string")
 
+    def _counted(self, rows: DataFrame, /, **groups: Column) -> DataFrame:
+        cells = ", ".join(self._cell(*column) for column in enumerate(self._table.schema))
+        return (
+            rows.select(*named(**groups), F.expr(f"inline(array({cells}))"))
+            .groupBy(*groups, "column_no", *self.slots)
+            .agg(F.count("*").alias("frequency"))
+        )
+
     def _cast(self, kinds: tuple[type[T.DataType], ...], target: str) -> Column:
         chosen = [value.cast(target) for value, data_type in self._values() if isinstance(data_type, kinds)]
         return F.coalesce(*chosen, F.lit(None).cast(target))
@@ -113,17 +110,19 @@ def profile_table(
 def summarize_frequencies(
     frequencies: DataFrame, keys: Sequence[str], values: Sequence[str], *, text: Column, number: Column
 ) -> DataFrame:
-    """The profile of each column that ``keys`` name, from the ``frequency`` of its ``values``.
+    """The profile of each column that ``keys`` name, from the ``frequency`` of each of its distinct ``values``.
 
     ``text`` and ``number`` show a value in those forms. The top value is given in both; it is left
     out if the column is empty or every row differs.
     """
     filled = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in values))
     candidate = F.struct(*named(rarity="-frequency"), *values)
+    # A column has one such row at most. With a list among the aggregates, Spark finds the top without sorting.
+    nulls = F.collect_list(F.when(~filled, F.col("frequency")))
     columns = frequencies.groupBy(*keys).agg(
         *named(
             row_count="sum(frequency)",
-            null_count=F.sum(F.when(filled, 0).otherwise(F.col("frequency"))),
+            null_count=F.coalesce(F.get(nulls, 0), F.lit(0)),
             distinct_count=F.count_if(filled),
             top=F.min(F.when(filled, candidate)),
             min_value=F.min(number),

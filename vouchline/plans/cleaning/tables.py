@@ -11,7 +11,7 @@ from vouchline.functions.text import quoted, title_case
 from vouchline.operators.cleaning import clean_table, is_usable
 from vouchline.operators.frames import literal_frame, named
 from vouchline.schema import LOGS, MEMBERS, PAYMENTS, REFERRALS, TABLE_NAMES, null_rule
-from vouchline.session import COMPACT_CODEC, concurrently
+from vouchline.session import COMPACT_CODEC, SMALL_TASK_BYTES, concurrently
 from vouchline.sources.exports import Tables, read_table, read_tables, table_path
 from vouchline.sources.scratch import output_folder
 from vouchline.sources.storage import Storage, child
@@ -60,7 +60,9 @@ def _write_and_audit(typed: DataFrame, name: str, path: str) -> dict[str, object
     texts = [column for column, data_type in typed.dtypes if data_type == "string"]
     distinct = recoded(typed, texts, compact).groupBy(*columns).agg(F.count("*").alias(_COPIES))
     kept = distinct.observe(audit, *counts).where(usable).drop(_COPIES)
-    recoded(kept, texts, expand).write.parquet(path, mode="overwrite", compression=COMPACT_CODEC)
+    # A row group is the least that a later task can read.
+    writer = recoded(kept, texts, expand).write.option("parquet.block.size", SMALL_TASK_BYTES)
+    writer.parquet(path, mode="overwrite", compression=COMPACT_CODEC)
     figures = {figure: value or 0 for figure, value in audit.get.items()}
     return {"table_name": name, "column_count": len(columns), **figures}
 

@@ -51,6 +51,9 @@ INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # The value that this package last gave to that setting. Any other is the user's.
 FITTED_PARTITIONS = "spark.vouchline.fittedPartitions"
 MIN_FILE_PARTITIONS = "spark.sql.files.minPartitionNum"
+MAX_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+# How much of a Parquet table a task takes if it holds an entry for every cell, rather than for every row.
+SMALL_TASK_BYTES = 32 * 1024 * 1024
 
 
 def tune(spark: SparkSession) -> SparkSession:
@@ -90,6 +93,22 @@ def steady_splits(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(MIN_FILE_PARTITIONS)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, table_bytes: int) -> Iterator[None]:
+    """Within a block, read and shuffle tables of up to ``table_bytes`` in pieces of ``SMALL_TASK_BYTES`` or less."""
+    before = {name: spark.conf.get(name, None) for name in (MAX_SPLIT_BYTES, INITIAL_PARTITIONS, FITTED_PARTITIONS)}
+    spark.conf.set(MAX_SPLIT_BYTES, min(spark._jconf.filesMaxPartitionBytes(), SMALL_TASK_BYTES))
+    fit_shuffles(spark, table_bytes * INPUT_BYTES_PER_PARTITION // SMALL_TASK_BYTES)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
