@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchline.operators.frames import named
 from vouchline.operators.joins import fanning_keys, join, matching
 from vouchline.operators.ranking import first_per_key, latest_per_key
 from vouchline.operators.skew import is_small
@@ -102,6 +103,17 @@ class Lookups:
         found = concurrently(self.grants.sparkSession, lambda key: fanning_keys(self.by_key[key], [key]), unsure)
         return {key: keys for key, keys in zip(unsure, found) if keys.count}
 
+    def with_one_scan_of(self, logs: DataFrame) -> Lookups:
+        """Take all sources and the grants from one grouping of the usable ``logs``, for a plan that joins both."""
+        checks = (
+            logs.where("user_referral_id IS NOT NULL")
+            .groupBy("user_referral_id", "source_transaction_id")
+            .agg(*named(is_reward_granted="bool_or(is_reward_granted IS TRUE)"))
+        )
+        # This drops no row. It keeps the flag in both branches, and Spark shares only a shuffle that is the same.
+        sources = checks.where("is_reward_granted IS NOT NULL").selectExpr(*_LOG_SOURCE)
+        return replace(self, log_sources=sources, grants=granted_checks(checks))
+
     def with_lead(self, rows: DataFrame, lead_key: str) -> DataFrame:
         """Add the zone and category of the lead that a column names, as the struct ``lead``."""
         leads = self.leads.selectExpr(

@@ -85,7 +85,8 @@ def under_policy(tables: Tables, policy: Policy) -> Tables:
 def judge_referrals(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The rows of the report with every column behind them: matches, local times, facts, rules."""
     tables = under_policy(tables, policy)
-    return judge_with(tables.cleaned(REFERRALS), Lookups.of_all_versions(tables), policy)
+    lookups = Lookups.of_all_versions(tables).with_one_scan_of(tables.usable(LOGS))
+    return judge_with(tables.cleaned(REFERRALS), lookups, policy)
 
 
 def with_compact_ids(tables: Tables) -> CleanedTables:
