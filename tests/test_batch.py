@@ -10,13 +10,17 @@ import pytest
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
 from tests.rows import check, member, programme, referral, tables_of, write_csv_tables, write_tables
+from tests.stages import rows_read
 from vouchline.cli import main
 from vouchline.expected import expected_sql
 from vouchline.operators.profiling import profile_table
 from vouchline.plans.batch import run_batch
 from vouchline.plans.maintenance.refresh import report_table
-from vouchline.plans.validation.report import build_report
+from vouchline.plans.validation.report import build_report, require_inputs
 from vouchline.schema import REPORT_COLUMNS
+from vouchline.session import steady_splits
+from vouchline.sources.csv_folder import load_csv_folder
+from vouchline.sources.exports import Tables
 from vouchline.sources.report_csv import read_report_csv, write_report_csv
 
 
@@ -50,6 +54,22 @@ def test_bad_input_fails_before_any_output_is_written(spark, tmp_path):
     assert not (tmp_path / "output").exists()
 
 
+def test_the_search_for_a_usable_referral_ends_at_the_first_one(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 20_000})
+
+    def read_to_check(name: str, referrals: list[dict]) -> int:
+        input_dir = write_csv_tables(tmp_path / name, user_referrals=referrals)
+        with steady_splits(spark):
+            tables = Tables(spark, load_csv_folder(spark, input_dir, in_place=True).tables)
+            return rows_read(spark, lambda: require_inputs(tables))
+
+    usable, unusable = referral(referee_name="vel\noru"), [referral(None), referral(referral_at="soon")] * 500
+    assert read_to_check("first", [usable] * 2000) < 1000
+    assert read_to_check("last", [*unusable, usable]) > len(unusable)
+    with pytest.raises(ValueError, match="no usable rows"):
+        read_to_check("none", unusable)
+
+
 def test_the_manifest_accounts_for_strays_and_failed_profiles(spark, tmp_path, monkeypatch):
     def profile_or_fail(table, name, **options):
         """A failure made up for the test."""

@@ -115,6 +115,20 @@ def test_types_of_undeclared_tables_are_inferred(spark, tmp_path):
     assert_same_rows(targets, [(3, 1.0, True, None, "1.5"), (None, 25.0, False, None, "-2")])
 
 
+def test_columns_that_start_with_text_need_no_pass_for_their_types(spark, tmp_path):
+    (tmp_path / "clubs.csv").write_text("club,zone\n7,\n" + "north,east\n" * 20_000)
+    assert rows_read(spark, lambda: load_csv_folder(spark, str(tmp_path), in_place=True)) // 20_000 == 1
+
+
+def test_the_last_row_can_still_decide_a_type(spark, tmp_path):
+    text = "word,whole,rate,code,late,never\n" + "x,1,1,1,,NA\n" * 5000 + "2,2,2.5,two,true,\n"
+    tables = load(spark, tmp_path, {"targets.csv": text, "template.csv": "a,b\n"}).tables
+    kinds = [kind for _, kind in tables["targets"].dtypes]
+    assert kinds == ["string", "bigint", "double", "string", "boolean", "string"]
+    assert_same_rows(tables["targets"], [("x", 1, 1.0, "1", None, None)] * 5000 + [("2", 2, 2.5, "two", True, None)])
+    assert tables["template"].dtypes == [("a", "string"), ("b", "string")]
+
+
 def test_blank_headers_are_named_by_position(spark, tmp_path):
     notes = load(spark, tmp_path, {"notes.csv": ",note, \n0,a,\n"}).tables["notes"]
     assert notes.columns == ["unnamed_0", "note", "unnamed_2"]

batch_run_manifest: stop reading a CSV table once the answer is known

Symptom: A batch run parsed all referrals to learn that one is usable, and a whole undeclared table to learn that its columns are text.
Evidence: At ten times sf0.1 those two steps read 446,596 and 320,335 rows and took 11.4 CPU seconds.
Fix: Both stop at the rows that settle the question. A column that could still be a number or a flag is inferred from all rows as before, and a table without rows is not read for its types.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3062 -> 2086 s, shuffle 5.13 -> 5.27 GB, spill 0.12 -> 0.00 GB, read 8.39 -> 6.44 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 1040 -> 268 MB; at 6 GB of input CPU 11979 -> 8571 s, shuffle 30.63 -> 31.74 GB, spill 1.42 -> 0.00 GB, read 49.37 -> 38.43 GB, longest task 76 -> 59 s, peak JVM execution memory of a task 1074 -> 805 MB; with hot keys, at 1 GB of input CPU 3248 -> 3306 s, shuffle 6.49 -> 6.63 GB, spill 0.13 -> 0.00 GB, read 8.97 -> 7.16 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 1040 -> 268 MB.

@@ -60,7 +60,8 @@ def require_inputs(tables: Tables) -> None:
         lacking = [name for name in required if name not in present]
         if lacking:
             raise ValueError(f"{table} lacks the columns {', '.join(lacking)}")
-    if tables.usable(REFERRALS).isEmpty():
+    # ``isEmpty`` would start a task for every split of these rows. ``take`` stops at the first that has one.
+    if not tables.usable(REFERRALS).select("user_referral_status_id").take(1):
         raise ValueError(f"{REFERRALS} has no usable rows")
 
 

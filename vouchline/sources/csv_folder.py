@@ -35,6 +35,8 @@ log = logging.getLogger(__name__)
 
 NO_HEADER, NAMES_COLLIDE = "no header", "column names collide"
 _FILE_LIST_SCHEMA = "table_name string, file_path string, row_count bigint, column_count int, failure string"
+# So many rows are looked at before a whole table is read for its types. The types never depend on this number.
+_LEADING_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -126,7 +128,8 @@ def _load_table(
         ),
         "failure",
     )
-    return _with_raw_types(_bind(records, files, columns), name) if columns else skipped, listing
+    row_count = sum(layout.row_count for layout in layouts if not layout.failure)
+    return _with_raw_types(_bind(records, files, columns), name, row_count) if columns else skipped, listing
 
 
 def _skipped_whole(spark: SparkSession, name: str, entry: Entry, reason: str) -> tuple[SkippedTable, DataFrame]:
@@ -187,16 +190,21 @@ def _bind(records: DataFrame, files: DataFrame, columns: list[str]) -> DataFrame
     return rows.select(*(F.get("fields", F.col("places")[no]).alias(name) for no, name in enumerate(columns)))
 
 
-def _with_raw_types(table: DataFrame, name: str) -> DataFrame:
+def _with_raw_types(table: DataFrame, name: str, row_count: int) -> DataFrame:
     def text(column: str) -> Column:
         return read_text(F.col(quoted(column)))
 
+    def types_of(rows: DataFrame, columns: list[str]) -> dict[str, str | None]:
+        if not (columns and row_count):
+            return dict.fromkeys(columns)
+        return dict(zip(columns, rows.agg(*(inferred_type(text(column)) for column in columns)).first()))
+
     if name in RAW_COLUMNS:
         numbers = [column for column in table.columns if RAW_COLUMNS[name].get(column) == "bigint"]
         return table.withColumns({column: read_whole_number(text(column), signed=True) for column in numbers})
     # Cleaning converts the columns whose names it knows, and needs their text to do so.
     unknown = [column for column in table.columns if column not in COLUMN_KINDS]
-    types = table.agg(*(inferred_type(text(column)) for column in unknown)).first() if unknown else ()
-    return table.withColumns(
-        {column: text(column).cast(found or "string") for column, found in zip(unknown, types)}
-    )
+    # One value that is only text settles its column. Any other type has to hold for all rows.
+    types = types_of(table.coalesce(1).limit(_LEADING_ROWS), unknown) if row_count > _LEADING_ROWS else {}
+    types |= types_of(table, [column for column in unknown if types.get(column) != "string"])
+    return table.withColumns({column: text(column).cast(found or "string") for column, found in types.items()})
