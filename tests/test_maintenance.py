@@ -9,9 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, bag, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, bag, run_sql
 from tests.odd_tables import odd_tables
-from tests.rows import frame, member, programme, referral, tables_of, write_tables
+from tests.rows import check, frame, member, payment, programme, referral, tables_of, write_tables
+from tests.stages import rows_read
 from vouchline import jobs
 from vouchline.expected import expected_sql
 from vouchline.plans.maintenance.backfill import MONTH, MonthlyReport, backfill
@@ -124,6 +125,28 @@ def test_a_refresh_equals_a_full_report_and_can_be_repeated(spark, odd_dir, tmp_
     assert first_files < files_in(tmp_path / "output")
 
 
+def test_storing_and_refreshing_read_each_lookup_once_and_hold_nothing_afterwards(spark, tmp_path):
+    copies = 1000
+    rows = programme(
+        user_referrals=[referral(), referral(), referral("r2", referrer_id=None, transaction_id=None), referral(None)],
+        user_referral_logs=[check(), check(None)] * (copies // 2),
+        paid_transactions=[payment(transaction_location=str(number)) for number in range(copies)],
+        user_logs=[member(), member(None)] * (copies // 2),
+    )
+    data_dir = write_tables(tmp_path / "data", **rows | {"paid_transactions": [payment()] * copies})
+    table, tables = report_table(spark, str(tmp_path)), read_tables(spark, data_dir)
+    arrivals = tables_of(spark, user_referrals=[referral()])
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert rows_read(spark, lambda: store_report(table, tables)) // copies == 3
+    assert rows_read(spark, lambda: refresh_report(table, tables, arrivals)) // copies == 3
+    assert_matches_sql(table.read().drop("change_kind"), data_dir, expected_sql("validate_referrals"))
+
+    hot_dir = write_tables(tmp_path / "hot", **rows)
+    store_report(table, read_tables(spark, hot_dir))
+    assert_matches_sql(table.read().drop("change_kind"), hot_dir, expected_sql("validate_referrals"))
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+
+
 def test_a_backfill_stores_placeholder_dates_like_any_other(spark, tmp_path):
     months = {"0001-01-01": "0001-01-01", "1582-10-10": "1582-10-01", "9999-12-31": "9999-12-01"}
     months |= {"0001-01-01T00:00:00+07:00": "0000-12-01", "9999-12-31T23:59:59-07:00": "+10000-01-01"}

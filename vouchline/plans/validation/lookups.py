@@ -15,7 +15,7 @@ from vouchline.operators.skew import is_small
 from vouchline.schema import LEADS, LOGS, MEMBERS, PAYMENTS, RAW_COLUMNS, REFERRALS, REWARDS, STATUSES
 from vouchline.session import concurrently
 from vouchline.sources.exports import Tables, read_usable
-from vouchline.sources.scratch import ScratchTable, materialize
+from vouchline.sources.scratch import ScratchScope, ScratchTable, materialize
 
 # For each lookup table, its key and the referral column that points at it.
 LOOKUP_KEYS = {
@@ -103,17 +103,26 @@ class Lookups:
         found = concurrently(self.grants.sparkSession, lambda key: fanning_keys(self.by_key[key], [key]), unsure)
         return {key: keys for key, keys in zip(unsure, found) if keys.count}
 
-    def with_one_scan_of(self, logs: DataFrame) -> Lookups:
-        """Take all sources and the grants from one grouping of the usable ``logs``, for a plan that joins both."""
+    def with_one_scan_of(self, logs: DataFrame, scope: ScratchScope | None = None) -> Lookups:
+        """Take all sources and the grants from one grouping of the usable ``logs``, for a plan that joins both.
+
+        A ``scope`` holds that grouping, so that several plans can share it.
+        """
         checks = (
             logs.where("user_referral_id IS NOT NULL")
             .groupBy("user_referral_id", "source_transaction_id")
             .agg(*named(is_reward_granted="bool_or(is_reward_granted IS TRUE)"))
         )
+        if scope:
+            checks = scope.hold(checks)
         # This drops no row. It keeps the flag in both branches, and Spark shares only a shuffle that is the same.
         sources = checks.where("is_reward_granted IS NOT NULL").selectExpr(*_LOG_SOURCE)
         return replace(self, log_sources=sources, grants=granted_checks(checks))
 
+    def held_in(self, scope: ScratchScope) -> Lookups:
+        """Reduce the payments and referrers only once, however many plans use them."""
+        return replace(self, payments=scope.hold(self.payments), referrers=scope.hold(self.referrers))
+
     def with_lead(self, rows: DataFrame, lead_key: str) -> DataFrame:
         """Add the zone and category of the lead that a column names, as the struct ``lead``."""
         leads = self.leads.selectExpr(

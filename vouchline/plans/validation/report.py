@@ -29,7 +29,7 @@ from vouchline.schema import (
 )
 from vouchline.sources.exports import CleanedTables, Tables, read_tables
 from vouchline.sources.report_csv import read_report_text, write_report_csv
-from vouchline.sources.scratch import output_folder
+from vouchline.sources.scratch import ScratchScope, output_folder
 
 # The columns of each table that validation cannot do without.
 REQUIRED_COLUMNS = {
@@ -83,11 +83,15 @@ def under_policy(tables: Tables, policy: Policy) -> Tables:
     return tables.replacing(changed)
 
 
-def judge_referrals(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The rows of the report with every column behind them: matches, local times, facts, rules."""
+def judge_referrals(tables: Tables, policy: Policy = DEFAULT_POLICY, scope: ScratchScope | None = None) -> DataFrame:
+    """The rows of the report with every column behind them: matches, local times, facts, rules.
+
+    Name the ``scope`` within which the rows are written, if there is one. The search for hot keys and
+    the joins then share one reading of the logs, payments and members.
+    """
     tables = under_policy(tables, policy)
-    lookups = Lookups.of_all_versions(tables).with_one_scan_of(tables.usable(LOGS))
-    return judge_with(tables.cleaned(REFERRALS), lookups, policy)
+    lookups = Lookups.of_all_versions(tables).with_one_scan_of(tables.usable(LOGS), scope)
+    return judge_with(tables.cleaned(REFERRALS), lookups.held_in(scope) if scope else lookups, policy)
 
 
 def with_compact_ids(tables: Tables) -> CleanedTables:

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,12 @@ class ScratchScope:
         self.outer = outer
         self.codec = codec
         self.folders: list[tuple[SparkSession, str]] = []
+        self.held: list[DataFrame] = []
+
+    def hold(self, frame: DataFrame) -> DataFrame:
+        """Keep a frame on the executors' disks from its first use until this scope ends. Lost parts are redone."""
+        self.held.append(frame)
+        return frame.persist(StorageLevel.DISK_ONLY)
 
     def keep(self, frame: DataFrame, replaces: ScratchTable | None = None) -> ScratchTable:
         """Store a result so that it outlives this scope."""
@@ -59,6 +66,8 @@ def scratch_scope(codec: str | None = None) -> Iterator[ScratchScope]:
         with _current(scope):
             yield scope
     finally:
+        for frame in scope.held:
+            frame.unpersist()
         for spark, folder in scope.folders:
             _remove_scratch_folder(spark, folder)
 
