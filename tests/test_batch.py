@@ -16,7 +16,7 @@ from vouchline.expected import expected_sql
 from vouchline.operators.profiling import profile_table
 from vouchline.plans.batch import run_batch
 from vouchline.plans.maintenance.refresh import report_table
-from vouchline.plans.validation.report import build_report, require_inputs
+from vouchline.plans.validation.report import build_report, control_totals, require_inputs
 from vouchline.schema import REPORT_COLUMNS
 from vouchline.session import steady_splits
 from vouchline.sources.csv_folder import load_csv_folder
@@ -97,6 +97,41 @@ def test_the_manifest_accounts_for_strays_and_failed_profiles(spark, tmp_path, m
     assert len(records_in(tmp_path / "output/report")) == 1
 
 
+@pytest.mark.parametrize(
+    ("flags", "failing", "read_again"),
+    [(["true", "true", None], None, set()), (["true", "no"], "user_referrals", {"user_referrals", "user_referral_logs"})],
+    ids=["profiled", "no top value and no profile"],
+)
+def test_totals_read_only_what_the_profiles_do_not_tell(spark, tmp_path, monkeypatch, flags, failing, read_again):
+    def profile_or_fail(table, name, **options):
+        """A failure made up for the test."""
+        return table.select("no such column") if name == failing else profile_table(table, name, **options)
+
+    def watched(*arguments):
+        totals = control_totals(*arguments)
+        read.append({Path(file).parent.stem for file in totals.inputFiles()})
+        return totals
+
+    read = []
+    monkeypatch.setattr("vouchline.plans.profiling.profiles.profile_table", profile_or_fail)
+    monkeypatch.setattr("vouchline.plans.batch.control_totals", watched)
+    rows = programme(
+        user_referrals=[referral(), referral(), referral(referee_name=None), referral("r2"), referral(None)],
+        user_referral_logs=[check(None, id=number, is_reward_granted=flag) for number, flag in enumerate(flags)] * 2,
+    )
+    summary = run_batch(spark, write_csv_tables(tmp_path / "input", **rows), str(tmp_path / "output"))
+    assert_matches_sql(summary.totals, write_tables(tmp_path / "data", **rows), expected_sql("validation_summary"))
+    assert read == [read_again]
+
+
+def test_a_cleaned_table_is_read_once_for_its_profile_and_once_for_the_report(spark, tmp_path):
+    members = [member(id=number) for number in range(2000)]
+    input_dir = write_csv_tables(tmp_path / "input", user_referrals=[referral()], user_logs=members)
+    file_passes = 2
+    read = rows_read(spark, lambda: run_batch(spark, input_dir, str(tmp_path / "output")))
+    assert read // len(members) == file_passes + 2
+
+
 def test_times_in_the_years_0_and_10000_survive_the_report(spark, tmp_path):
     rows = programme(
         user_referrals=[referral(referral_at="0001-01-01T00:00:00+07:00")],
